@@ -25,7 +25,7 @@ def number_role_contacts(segments: DataFrame, users: DataFrame, memberships: Dat
 
 
 def summarize_segments(segments: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Businesses, idle businesses, orders and contact emails for each segment and in 'total', zero if there are none."""
+    """Businesses, idle businesses, orders and contact emails for each segment, even an empty one, and in 'total'."""
     figures = ("businesses", "without_orders", "order_count", "emails")
     contributions = (
         constant_rows(segments.sparkSession, "segment", SEGMENTS)

@@ -11,36 +11,20 @@ from ticketloom.functions.labels import split_tag_names
 from ticketloom.functions.text import folded
 from ticketloom.operators.contacts import member_emails
 from ticketloom.operators.listings import first_listings
-from ticketloom.operators.relational import join_lookup
+from ticketloom.operators.relational import broadcast_checked, join_lookup
 from ticketloom.operators.report_records import parse_records, sound_records
 from ticketloom.operators.segments import segment_businesses
 from ticketloom.settings import DEFAULT_RULES, SegmentRules
-from ticketloom.sources.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
+from ticketloom.sources.schemas import WAREHOUSE_TABLES
 from ticketloom.sources.store import open_store
 from ticketloom.sources.tables import read_table, read_tables
 
-# For each table and check, how many of a distinct row's `copies` fail it.
+# The checks of each warehouse table.
 INTEGRITY_CHECKS = {
-    "fct_orders": {
-        "order_unknown_business": "IF(business_known, 0, copies)",
-        "order_repeated": "copies - 1",
-        "order_status_variant": "IF(status != 'paid' AND folded_status = 'paid', copies, 0)",
-        "paid_order_incomplete": "IF(status = 'paid' AND (created_at IS NULL OR pay_amount_eur IS NULL), copies, 0)",
-    },
-    "dim_businesses": {
-        "business_null_status": "IF(verification_status IS NULL, 1, 0)",
-        "business_success_undated": "IF(verification_status = 'success' AND verification_success_at IS NULL, 1, 0)",
-        "business_bad_email": "IF(email_valid, 0, 1)",
-    },
-    "dim_users": {
-        "user_bad_email": "IF(email_valid, 0, 1)",
-        "user_shared_email": "IF(email_shared, 1, 0)",
-    },
-    "bridge_business_users": {
-        "membership_unknown_business": "IF(business_known, 0, copies)",
-        "membership_unknown_user": "IF(user_known, 0, copies)",
-        "membership_repeated": "copies - 1",
-    },
+    "fct_orders": ("order_unknown_business", "order_repeated", "order_status_variant", "paid_order_incomplete"),
+    "dim_businesses": ("business_null_status", "business_success_undated", "business_bad_email"),
+    "dim_users": ("user_bad_email", "user_shared_email"),
+    "bridge_business_users": ("membership_unknown_business", "membership_unknown_user", "membership_repeated"),
 }
 
 _STALE_REASON = """
@@ -51,21 +35,21 @@ _STALE_REASON = """
 """
 
 
-def find_integrity_faults(orders: DataFrame, businesses: DataFrame, users: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Each distinct warehouse row as a JSON ``record``, once for every check it fails, with its ``failed_rows``."""
-    known_businesses = businesses.selectExpr("entity_id AS business_id", "true AS business_known")
-    known_users = users.selectExpr("entity_id AS user_id", "true AS user_known")
-    users = users.withColumns({"email": folded("entity_email"), "email_valid": is_valid_email("entity_email")})
-    shared = users.where("email != ''").groupBy("email").agg(F.expr("count(*) > 1 AS email_shared"))
-    orders = _distinct_rows(orders).withColumns({"business_id": F.col("entity_id"), "folded_status": folded("status")})
-    memberships = join_lookup(_distinct_rows(memberships), known_users, ["user_id"], "left")
-    evidence = (
-        join_lookup(orders, known_businesses, ["business_id"], "left"),
-        businesses.withColumn("email_valid", is_valid_email("entity_email")),
-        join_lookup(users, shared.where("email_shared"), ["email"], "left"),
-        join_lookup(memberships, known_businesses, ["business_id"], "left"),
+def find_integrity_faults(
+    orders: DataFrame, businesses: DataFrame, users: DataFrame, memberships: DataFrame
+) -> DataFrame:
+    """Warehouse rows as a JSON ``record`` for every check they fail, with how many ``failed_rows`` each stands for."""
+    business_checks = {
+        "business_null_status": "verification_status IS NULL",
+        "business_success_undated": "verification_status = 'success' AND verification_success_at IS NULL",
+        "business_bad_email": "NOT _valid_email",
+    }
+    return (
+        _order_faults(orders, businesses)
+        .union(_failing(businesses.withColumn("_valid_email", is_valid_email("entity_email")), business_checks))
+        .union(_user_faults(users))
+        .union(_membership_faults(memberships, businesses, users))
     )
-    return reduce(DataFrame.union, map(_failed_checks, WAREHOUSE_TABLES, evidence))
 
 
 def count_integrity_faults(faults: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,7 +57,7 @@ def count_integrity_faults(faults: DataFrame, tables: Mapping[str, DataFrame]) -
     checked = (
         tables[table]
         .selectExpr("count(*) AS checked_rows")
-        .selectExpr(f"explode(array{tuple(checks)}) AS check_name", "checked_rows")
+        .selectExpr(f"explode(array{checks}) AS check_name", "checked_rows")
         for table, checks in INTEGRITY_CHECKS.items()
     )
     failed = faults.groupBy("check_name").agg(F.sum("failed_rows").alias("failed_rows"))
@@ -168,14 +152,49 @@ def report_tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_tags(sound_records(parse_records(read_table(spark, data_dir, "report_records"))))
 
 
-def _distinct_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _order_faults(orders: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Only ids are shuffled: the order ids to find repeats, and the business ids to find the few unknown ones."""
+    unknown = orders.select("entity_id").distinct().join(businesses, "entity_id", "left_anti")
+    unknown = broadcast_checked(unknown.selectExpr("entity_id", "true AS _unknown"))
+    evidence = join_lookup(orders, unknown, ["entity_id"], "left").withColumn("_status", folded("status"))
+    checks = {
+        "order_unknown_business": "entity_id IS NULL OR _unknown",
+        "order_status_variant": "status != 'paid' AND _status = 'paid'",
+        "paid_order_incomplete": "status = 'paid' AND (created_at IS NULL OR pay_amount_eur IS NULL)",
+    }
+    deliveries = orders.groupBy("order_id").agg(F.count("*").alias("_copies"))
+    return _failing(evidence, checks).union(_failing(deliveries, {"order_repeated": "_copies - 1"}))
+
 
+def _user_faults(users: DataFrame) -> DataFrame:
+    users = users.withColumns({"_email": folded("entity_email"), "_valid_email": is_valid_email("entity_email")})
+    shared = users.where("_email != ''").groupBy("_email").agg(F.expr("count(*) > 1 AS _shared")).where("_shared")
+    checks = {"user_bad_email": "NOT _valid_email", "user_shared_email": "_shared"}
+    return _failing(join_lookup(users, shared, ["_email"], "left"), checks)
 
-def _failed_checks(table: str, evidence: DataFrame) -> DataFrame:
-    outcomes = ", ".join(f"'{name}', bigint({failed})" for name, failed in INTEGRITY_CHECKS[table].items())
+
+def _membership_faults(memberships: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+    evidence = (
+        memberships.groupBy(*memberships.columns)
+        .agg(F.count("*").alias("_copies"))
+        .join(users.selectExpr("entity_id AS user_id", "true AS _known_user"), "user_id", "left")
+        .join(businesses.selectExpr("entity_id AS business_id", "true AS _known_business"), "business_id", "left")
+    )
+    checks = {
+        "membership_unknown_business": "IF(_known_business, 0, _copies)",
+        "membership_unknown_user": "IF(_known_user, 0, _copies)",
+        "membership_repeated": "_copies - 1",
+    }
+    return _failing(evidence, checks)
+
+
+def _failing(evidence: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    """A check is an SQL condition or a number of failed rows. Columns that start with '_' stay out of the record."""
+    failed = {name: f"bigint({check})" for name, check in checks.items()}
+    outcomes = ", ".join(f"'{name}', {rows}" for name, rows in failed.items())
+    record = ", ".join(column for column in evidence.columns if not column.startswith("_"))
     return (
-        evidence.selectExpr("*", f"explode(map({outcomes})) AS (check_name, failed_rows)")
+        evidence.where(" OR ".join(f"{rows} > 0" for rows in failed.values()))
+        .selectExpr(f"to_json(struct({record})) AS record", f"explode(map({outcomes})) AS (check_name, failed_rows)")
         .where("failed_rows > 0")
-        .selectExpr("check_name", f"to_json(struct({', '.join(TABLE_SCHEMAS[table])})) AS record", "failed_rows")
     )

@@ -60,7 +60,9 @@ def measure_vip_distance(links: DataFrame, vips: DataFrame) -> DataFrame:
 
 def linked_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of businesses that share users, directly or through others: duplicate accounts and merchant groups."""
-    businesses, users, memberships = read_tables(spark, data_dir, "dim_businesses", "dim_users", "bridge_business_users")
+    businesses, users, memberships = read_tables(
+        spark, data_dir, "dim_businesses", "dim_users", "bridge_business_users"
+    )
     return group_businesses(businesses, known_memberships(businesses, users, memberships))
 
 

@@ -22,7 +22,7 @@ def with_resolution_hours(tickets: DataFrame) -> DataFrame:
 
 
 def time_first_responses(tickets: DataFrame, comments: DataFrame) -> DataFrame:
-    """Each ticket's turns by side, the wait from the merchant's first comment to the next agent's, and who spoke last."""
+    """Each ticket's turns, its wait from the merchant's first comment to the next agent's, and who spoke last."""
     said = comments.where(has_text("body")).select("ticket_id", "comment_id", "author_id", "created_at").distinct()
     turns = materialize(
         with_ticket(said, tickets, "requester_id").select(

@@ -86,7 +86,7 @@ def approx_affected_businesses(spark: SparkSession, data_dir: str, *, output_dir
 def approx_order_value_quantiles(
     spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each merchant's typical and large order values, to judge what a failed payment costs it."""
+    """Each merchant's typical and large order values, to gauge what a failed payment costs it."""
     return estimate_order_values(read_table(spark, data_dir, "fct_orders"), rules)
 
 

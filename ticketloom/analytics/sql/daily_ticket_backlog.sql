@@ -5,7 +5,8 @@ WITH used AS (
         if(solved_at IS NULL, NULL, greatest(opened_on, timezone('UTC', solved_at)::DATE)) AS closed_on
     FROM support_tickets JOIN {{listings}} ON ticket_id = id
 ), days AS (
-    SELECT unnest(generate_series(min(opened_on), max(coalesce(closed_on, opened_on)), INTERVAL 1 DAY))::DATE AS backlog_day
+    SELECT unnest(generate_series(min(opened_on), max(coalesce(closed_on, opened_on)), INTERVAL 1 DAY))::DATE
+        AS backlog_day
     FROM used
 )
 SELECT

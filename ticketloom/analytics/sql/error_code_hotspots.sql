@@ -5,7 +5,8 @@ WITH coded AS (
 )
 SELECT
     component,
-    row_number() OVER (PARTITION BY component ORDER BY count(DISTINCT ticket_id) DESC, folded_code)::INTEGER AS code_rank,
+    row_number() OVER (PARTITION BY component ORDER BY count(DISTINCT ticket_id) DESC, folded_code)::INTEGER
+        AS code_rank,
     folded_code AS error_code,
     count(DISTINCT ticket_id) AS tickets,
     count(DISTINCT business_id) AS businesses,

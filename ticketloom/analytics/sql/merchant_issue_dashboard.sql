@@ -1,12 +1,14 @@
 WITH issues AS {{technical_issues}}, merchants AS (
-    SELECT business_id, last(business_type ORDER BY analysed_at, row_no) AS business_type, count(DISTINCT ticket_id) AS tickets
+    SELECT
+        business_id, last(business_type ORDER BY analysed_at, row_no) AS business_type,
+        count(DISTINCT ticket_id) AS tickets
     FROM issue_rows
     WHERE business_id IS NOT NULL
     GROUP BY business_id
 ), histories AS (
     SELECT
-        business_id, count(DISTINCT ticket_id) AS with_issue, count(DISTINCT ticket_id) FILTER (unresolved) AS still_open,
-        max(analysed_at) AS last_issue_at
+        business_id, count(DISTINCT ticket_id) AS with_issue,
+        count(DISTINCT ticket_id) FILTER (unresolved) AS still_open, max(analysed_at) AS last_issue_at
     FROM issues
     GROUP BY ALL
 ), components AS (

@@ -10,6 +10,7 @@ SELECT
     count(*) FILTER (verified_at IS NULL) AS never_verified,
     count(*) FILTER (verified_at <= reported_at) AS verified_before,
     count(*) FILTER (verified_at > reported_at) AS verified_after,
-    avg(epoch_us(verified_at) - epoch_us(reported_at)) FILTER (verified_at > reported_at) / 86400e6 AS mean_days_to_verify
+    avg(epoch_us(verified_at) - epoch_us(reported_at)) FILTER (verified_at > reported_at) / 86400e6
+        AS mean_days_to_verify
 FROM reporters
 GROUP BY ALL

@@ -18,7 +18,8 @@ WITH businesses AS (
     UNION ALL
     SELECT count(*), MAP {
         'business_null_status': count(*) - count(verification_status),
-        'business_success_undated': count(*) FILTER (verification_status = 'success' AND verification_success_at IS NULL),
+        'business_success_undated':
+            count(*) FILTER (verification_status = 'success' AND verification_success_at IS NULL),
         'business_bad_email': count(*) FILTER (bad_email)
     } FROM businesses
     UNION ALL

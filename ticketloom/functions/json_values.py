@@ -1,6 +1,6 @@
 """Strict JSON parsing.
 
-``from_json`` forgives too much to judge a document by: it takes single quotes, turns numbers into strings and
+``from_json`` forgives too much to validate a document: it takes single quotes, turns numbers into strings and
 cannot tell an absent key from a null one. The variant parser does none of that.
 """
 

@@ -18,7 +18,6 @@ from ticketloom.sources.scratch import materialize
 from ticketloom.sources.store import Figures, open_store
 from ticketloom.sources.tables import read_tables
 
-DEFAULT_CUTOFF = months_before(DEFAULT_AS_OF, 3)
 TRAINING_QUARTERS = 4
 
 # What is known about a business at the end of a quarter in which it was paid.
@@ -96,11 +95,11 @@ def merchant_quarters(orders: DataFrame, businesses: DataFrame, report: DataFram
 
 
 def predict_merchant_dormancy(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Score the merchants that were paid in the quarter before ``cutoff``, and show which of them then fell silent."""
+    """Score the merchants that were active three whole months ago, and show which of them have been silent since."""
     tables = read_tables(spark, data_dir, "fct_orders", "dim_businesses", "issue_rows")
-    quarters = materialize(merchant_quarters(*tables, cutoff))
+    quarters = materialize(merchant_quarters(*tables, months_before(as_of.replace(day=1), 3)))
     store = open_store(spark, output_dir, "dormancy_model")
     scored = DormancyModel.train_and_score(quarters.where("quarter < -1"), quarters.where("quarter = -1"), store)
     return scored.rows.select("business_id", "risk", "went_dormant")

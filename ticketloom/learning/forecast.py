@@ -12,8 +12,6 @@ from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import read_tables
 from ticketloom.vocabulary import CATEGORIES
 
-DEFAULT_FIRST_DAY = months_before(DEFAULT_AS_OF, 1)
-
 HISTORY_WEEKS = 52
 # A week counts half as much towards a category's level as the one this many weeks later.
 HALF_LIFE_WEEKS = 4
@@ -56,7 +54,7 @@ def forecast_counts(daily_counts: DataFrame, first_day: date, days: int = 28) ->
     )
 
 
-def forecast_issue_volume(spark: SparkSession, data_dir: str, *, first_day: date = DEFAULT_FIRST_DAY) -> DataFrame:
-    """Forecast four weeks of daily tickets for each issue category, for staffing."""
+def forecast_issue_volume(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The four-week staffing forecast as it stood a month ago, beside what then came in."""
     daily_counts = daily_category_counts(*read_tables(spark, data_dir, "issue_rows", "support_tickets"))
-    return forecast_counts(daily_counts, first_day)
+    return forecast_counts(daily_counts, months_before(as_of, 1))

@@ -24,8 +24,8 @@ from ticketloom.sources.store import Figures, open_store
 from ticketloom.sources.tables import read_table, read_tables
 from ticketloom.vocabulary import CATEGORIES, NO_ISSUE
 
-DEFAULT_CUTOFF = months_before(DEFAULT_AS_OF, 6)
-
+# The tickets of this many months before the reporting date are scored; the earlier ones are learnt from.
+SCORED_MONTHS = 6
 # The commonest terms that a model keeps. This bounds the model, which every task holds.
 VOCABULARY_SIZE = 1 << 16
 MAX_ITERATIONS = 20
@@ -155,53 +155,57 @@ def filing_terms(tickets: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def triage_technical_tickets(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Score the tickets from ``cutoff`` on by how likely they are technical, so that model calls go to those first."""
-    history, recent = _labelled_tickets(spark, data_dir, cutoff)
+    """Score the recent tickets by how likely they are technical, so that model calls go to those first."""
+    history, recent = _labelled_tickets(spark, data_dir, as_of)
     scored = TechnicalTriage.train_and_score(history, recent, open_store(spark, output_dir, "triage_model"))
     return scored.rows.selectExpr("id AS ticket_id", "score")
 
 
 def predict_issue_category(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the tickets from ``cutoff`` on a primary category, learnt from the earlier hand labels."""
-    history, recent = _labelled_tickets(spark, data_dir, cutoff)
+    """Give the recent tickets a primary category, learnt from the earlier hand labels."""
+    history, recent = _labelled_tickets(spark, data_dir, as_of)
     scored = CategoryClassifier.train_and_score(history, recent, open_store(spark, output_dir, "category_model"))
     return scored.rows.selectExpr("id AS ticket_id", "predicted_category", "confidence")
 
 
 def predict_taxonomy_tags(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the tickets from ``cutoff`` on zero or more taxonomy tags, learnt from the earlier hand labels."""
+    """Give the recent tickets zero or more taxonomy tags, learnt from the earlier hand labels."""
     names = string_array(tag["tag_name"] for tag in taxonomy_entries(read_table(spark, data_dir, "issue_taxonomy")))
-    history, recent = _labelled_tickets(spark, data_dir, cutoff)
+    history, recent = _labelled_tickets(spark, data_dir, as_of)
     history = history.withColumn("reviewed_tags", F.array_intersect("reviewed_tags", names))
     scored = TagClassifier.train_and_score(history, recent, open_store(spark, output_dir, "tag_model"))
     return scored.rows.selectExpr("id AS ticket_id", "predicted_tags")
 
 
 def predict_resolution_time(
-    spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict how long each ticket from ``cutoff`` on will take, from the tickets that were solved before."""
+    """Predict how long each recent ticket will take, from the tickets that were solved before."""
     tickets, comments = read_tables(spark, data_dir, "support_tickets", "ticket_comments")
     filed = filing_terms(with_resolution_hours(tickets), comments)
     filed = materialize(filed.select("id", "created_at", "solved_at", "hours", "terms"))
-    history = filed.where(F.col("solved_at") < utc_midnight(cutoff))
+    history = filed.where(F.col("solved_at") < _cutoff(as_of))
     median = history.agg(F.percentile_approx("hours", 0.5)).scalar()
-    recent = filed.where(F.col("created_at") >= utc_midnight(cutoff)).withColumn("median_hours", median)
+    recent = filed.where(F.col("created_at") >= _cutoff(as_of)).withColumn("median_hours", median)
     scored = ResolutionTimeModel.train_and_score(history, recent, open_store(spark, output_dir, "resolution_model"))
     return scored.rows.selectExpr("id AS ticket_id", "predicted_hours")
 
 
-def _labelled_tickets(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def _cutoff(as_of: date) -> Column:
+    return utc_midnight(months_before(as_of, SCORED_MONTHS))
+
+
+def _labelled_tickets(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
     """The tickets with their terms and hand labels: those created before the cut-off, and the others."""
     tickets, comments = read_tables(spark, data_dir, "support_tickets", "ticket_comments")
     tickets = materialize(ticket_terms(tickets, comments).select("id", "created_at", *_LABELS, "terms"))
-    is_history = F.col("created_at") < utc_midnight(cutoff)
+    is_history = F.col("created_at") < _cutoff(as_of)
     return tickets.where(is_history), tickets.where(~is_history)
 
 

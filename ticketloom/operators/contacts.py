@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.emails import email_domain
 from ticketloom.functions.labels import segment_rank
-from ticketloom.functions.text import folded
+from ticketloom.functions.text import folded, has_text
 from ticketloom.operators.relational import broadcast_if_small, first_rows, join_lookup
 from ticketloom.settings import DEFAULT_RULES, SegmentRules
 from ticketloom.vocabulary import BUSINESS_COLUMNS
@@ -79,25 +79,23 @@ def attach_contacts(segments: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-def email_owners(directory: DataFrame) -> DataFrame:
+def listed_contacts(directory: DataFrame) -> DataFrame:
+    """The reverse of ``attach_contacts``: one row for each entry of a published directory's lists."""
+    return directory.selectExpr("business_id", "explode(role_emails) AS email")
+
+
+def email_owners(segments: DataFrame, contacts: DataFrame) -> DataFrame:
     """The one business that each folded ``email`` belongs to: the first by segment, then by id."""
-    claims = (
-        directory.selectExpr(
-            "business_id",
-            "type AS business_type",
-            "order_count AS business_order_count",
-            "explode(array_append(role_emails, main_email)) AS email",
-        )
-        .withColumn("email", folded("email"))
-        .where("email != ''")
+    businesses = segments.selectExpr("business_id", "type AS business_type", "order_count AS business_order_count")
+    addresses = contacts.select("business_id", "email").union(segments.select("business_id", "main_email"))
+    claims = addresses.where(has_text("email")).withColumn("email", folded("email"))
+    return first_rows(
+        join_lookup(claims, businesses, ["business_id"]), ["email"], [segment_rank("business_type"), "business_id"]
     )
-    return first_rows(claims, ["email"], [segment_rank("business_type"), "business_id"])
 
 
-def attribute_tickets(tickets: DataFrame, directory: DataFrame) -> DataFrame:
+def attribute_tickets(tickets: DataFrame, owners: DataFrame) -> DataFrame:
     """Every ticket with the business that owns its requester's address; the business columns are null if none does."""
     requests = tickets.selectExpr("id AS ticket_id", "subject", "requester_email")
-    owned = join_lookup(
-        requests.withColumn("email", folded("requester_email")), email_owners(directory), ["email"], "left"
-    )
+    owned = join_lookup(requests.withColumn("email", folded("requester_email")), owners, ["email"], "left")
     return owned.select("ticket_id", *BUSINESS_COLUMNS, "subject", "requester_email")

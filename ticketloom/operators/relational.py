@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions import ColumnOrName
 from ticketloom.functions.json_values import string_array
+from ticketloom.sources.scratch import materialize_tallying
 
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -16,6 +18,12 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= BROADCAST_ROW_LIMIT else rows
 
 
+def broadcast_checked(rows: DataFrame) -> DataFrame:
+    """Compute and measure rows that are usually few. They are broadcast if they are small, and otherwise shuffle."""
+    rows, figures = materialize_tallying(rows, {"bytes": "coalesce(sum(octet_length(to_json(struct(*)))), 0)"})
+    return F.broadcast(rows) if figures["bytes"] <= BROADCAST_BYTE_LIMIT else rows
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can always split a hot key of ``rows`` over many tasks.
 

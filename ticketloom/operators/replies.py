@@ -33,11 +33,11 @@ def unwrapped_reply(reply: ColumnOrName) -> Column:
 
 def mark_readable(calls: DataFrame) -> DataFrame:
     """Add ``readable``: whether a call got status 200 and a ``reply`` that is one JSON object."""
-    return _with_members(calls, ["summary"]).drop("_members")
+    return _with_members(calls, ["summary"]).drop("_text", "_members")
 
 
 def parse_analyses(calls: DataFrame) -> DataFrame:
-    """Add ``readable``, a ``verdict`` and what an extraction reply says: ``summary``, raw tags and ``issues``.
+    """Add ``readable``, a ``verdict`` and an extraction reply's ``summary``, raw tags, ``issues`` and ``issue_count``.
 
     The verdict is 'no_reply', 'unreadable', 'incomplete' or 'complete'; the contents are null unless it is the last.
     """
@@ -58,20 +58,21 @@ def parse_analyses(calls: DataFrame) -> DataFrame:
         "summary": summary,
         "raw_discovery_tags": F.coalesce(typed_value("_members.raw_discovery_tags", "array<string>"), string_array([])),
         # Read from the text, because a variant would print the error code 1.0 as 1.
-        "issues": F.coalesce(F.from_json(unwrapped_reply("reply"), _ISSUES_SCHEMA)["technical_issues"], F.array()),
+        "issues": F.coalesce(F.from_json("_text", _ISSUES_SCHEMA)["technical_issues"], F.array()),
+        "issue_count": F.zeroifnull(F.array_size(typed_value("_members.technical_issues", "array<variant>"))),
     }
     members = _with_members(calls, ["summary", "raw_discovery_tags", "technical_issues"])
     return (
         with_computed(members, "verdict", verdict)
         .withColumns({name: F.when(F.expr("verdict = 'complete'"), value) for name, value in contents.items()})
-        .drop("_members")
+        .drop("_text", "_members")
     )
 
 
 def parse_tag_names(calls: DataFrame) -> DataFrame:
     """Add ``readable`` and a tagging reply's ``tag_names``, which is '' unless the reply holds such a string."""
     tag_names = or_empty(string_value("_members.tag_names"))
-    return _with_members(calls, ["tag_names"]).withColumn("tag_names", tag_names).drop("_members")
+    return _with_members(calls, ["tag_names"]).withColumn("tag_names", tag_names).drop("_text", "_members")
 
 
 def attempts_made(calls: DataFrame, policy: CallPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -101,5 +102,6 @@ def calls_of(calls: DataFrame, stage: str) -> DataFrame:
 
 
 def _with_members(calls: DataFrame, keys: Iterable[str]) -> DataFrame:
-    members = F.when(F.expr("http_status = 200"), object_members(unwrapped_reply("reply"), keys))
-    return with_computed(calls, "_members", members).withColumn("readable", F.isnotnull("_members"))
+    texts = calls.withColumn("_text", F.when(F.expr("http_status = 200"), unwrapped_reply("reply")))
+    parsed = with_computed(texts, "_members", object_members("_text", keys))
+    return parsed.withColumn("readable", F.isnotnull("_members"))

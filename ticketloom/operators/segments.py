@@ -9,6 +9,7 @@ from ticketloom.functions.dates import iso_text, utc_midnight
 from ticketloom.operators.orders import paid_orders, paid_volume
 from ticketloom.operators.relational import broadcast_if_small
 from ticketloom.settings import DEFAULT_RULES, SegmentRules
+from ticketloom.sources.scratch import materialize
 
 IS_VERIFIED = "verification_status = 'success' AND deleted_at IS NULL"
 
@@ -39,7 +40,7 @@ def segment_businesses(orders: DataFrame, businesses: DataFrame, rules: SegmentR
     A business that is no VIP needs a verification status and must not be deleted. Only VIPs carry
     ``total_amount_eur``, and only the two verified segments a ``verification_date``.
     """
-    volume = paid_volume(paid_orders(orders, rules.recent_since))
+    volume = materialize(paid_volume(paid_orders(orders, rules.recent_since)))
     vips = _top_businesses(volume, businesses, rules.vip_count).select("business_id", "vip_rank")
     return (
         businesses.withColumnRenamed("entity_id", "business_id")

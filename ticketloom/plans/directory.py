@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.operators.contacts import attach_contacts, attribute_tickets, directory_contacts
+from ticketloom.operators.contacts import attach_contacts, attribute_tickets, directory_contacts, email_owners
 from ticketloom.operators.segments import segment_businesses, warehouse_before
 from ticketloom.settings import DEFAULT_RULES, SegmentRules, months_before
 from ticketloom.sources.json_files import read_directory
@@ -13,7 +13,7 @@ from ticketloom.sources.schemas import WAREHOUSE_TABLES
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.segment_files import write_ticket_lists
 from ticketloom.sources.store import DELETED, JobResult, Store, open_store, segment_counts, write_json_lines
-from ticketloom.sources.tables import read_table, read_tables
+from ticketloom.sources.tables import read_tables
 from ticketloom.vocabulary import SEGMENTS
 
 _DIRECTORY_TALLY = {
@@ -47,9 +47,9 @@ def publish_directory(directory: DataFrame, store: Store) -> JobResult:
     return JobResult(read_directory(store.spark, path), commit.figures)
 
 
-def publish_ticket_lists(tickets: DataFrame, directory: DataFrame, store: Store) -> JobResult:
+def publish_ticket_lists(tickets: DataFrame, owners: DataFrame, store: Store) -> JobResult:
     """Overwrite ``lists`` with one CSV set of tickets a segment, and ``unowned`` with the tickets of strangers."""
-    attributed = materialize(attribute_tickets(tickets, directory))
+    attributed = materialize(attribute_tickets(tickets, owners))
     owned = attributed.where("business_id IS NOT NULL").drop("requester_email")
     unowned = attributed.where("business_id IS NULL").select("ticket_id", "requester_email", "subject")
     with store.commit("lists") as commit:
@@ -93,9 +93,10 @@ def segment_ticket_files(
     spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:
     """File each ticket under the business that owns its requester's address, and write the lists by segment."""
-    tickets = read_table(spark, data_dir, "support_tickets")
-    directory = build_directory(*read_tables(spark, data_dir, *WAREHOUSE_TABLES), rules)
-    return publish_ticket_lists(tickets, directory, open_store(spark, output_dir, "ticket_lists")).rows
+    orders, businesses, users, memberships, tickets = read_tables(spark, data_dir, *WAREHOUSE_TABLES, "support_tickets")
+    segments = materialize(segment_businesses(orders, businesses, rules))
+    owners = email_owners(segments, directory_contacts(segments, users, memberships, rules))
+    return publish_ticket_lists(tickets, owners, open_store(spark, output_dir, "ticket_lists")).rows
 
 
 def directory_refresh(
@@ -115,6 +116,7 @@ def directory_refresh(
     if not store.folders("segments"):
         day = backfill_as_of or months_before(rules.as_of, 6)
         earlier = segment_businesses(*warehouse_before(orders, businesses, day), replace(rules, as_of=day))
+        first_rows = earlier.selectExpr("business_id", "type", "order_count", f"false AS {DELETED}")
         with store.commit("backfill") as commit:
-            commit.overwrite("segments", earlier.selectExpr("business_id", "type", "order_count", f"false AS {DELETED}"))
+            commit.overwrite("segments", first_rows)
     return refresh_segments(segment_businesses(orders, businesses, rules), store).rows

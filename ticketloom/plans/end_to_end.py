@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.model.backends import ModelBackend, RecordedBackend
+from ticketloom.model.backends import ModelBackend, configured_backend
 from ticketloom.model.prompts import EXTRACTION_TEMPLATE, TAGGING_TEMPLATE
+from ticketloom.operators.contacts import email_owners, listed_contacts
 from ticketloom.operators.issues import as_report_text
 from ticketloom.plans.directory import build_directory, publish_directory, publish_ticket_lists
 from ticketloom.plans.extraction import IssueExtraction
@@ -19,7 +20,7 @@ from ticketloom.sources.scratch import new_folder
 from ticketloom.sources.segment_files import read_transcripts
 from ticketloom.sources.store import Figures, JobResult, Store, open_store
 from ticketloom.sources.tables import read_table
-from ticketloom.vocabulary import BUSINESS_COLUMNS
+from ticketloom.vocabulary import BUSINESS_COLUMNS, EXTRACT_STAGE, TAG_STAGE
 
 STAGES = ("directory", "ticket_lists", "transcripts", "issue_report", "final_report")
 
@@ -39,7 +40,7 @@ class InputFiles:
 class Workflow:
     """The five stages over one output folder. Each reads what the one before it stored, so each can run alone.
 
-    A model stage without a backend replays the recorded calls.
+    A model stage without a backend uses the model that the session's settings name, or else the recorded calls.
     """
 
     spark: SparkSession
@@ -82,7 +83,8 @@ class Workflow:
     def ticket_lists(self) -> JobResult:
         """File the tickets under the published directory's businesses."""
         directory = read_directory(self.spark, self.store("directory").latest("directory"))
-        return publish_ticket_lists(self._table("support_tickets"), directory, self.store("ticket_lists"))
+        owners = email_owners(directory, listed_contacts(directory))
+        return publish_ticket_lists(self._table("support_tickets"), owners, self.store("ticket_lists"))
 
     def transcripts(self) -> JobResult:
         """Transcribe the listed tickets."""
@@ -102,12 +104,12 @@ class Workflow:
 
     def extraction(self) -> IssueExtraction:
         """The stage that keeps the issue report."""
-        backend = self.extraction_backend or RecordedBackend(self._table("model_calls"))
+        backend = self.extraction_backend or configured_backend(self.spark, self.data_dir, EXTRACT_STAGE)
         return IssueExtraction(self.store("issue_report"), backend, self.extraction_template, self.links, self.batches)
 
     def tagging(self) -> TagStandardization:
         """The stage that keeps the final report."""
-        backend = self.tagging_backend or RecordedBackend(self._table("model_calls"))
+        backend = self.tagging_backend or configured_backend(self.spark, self.data_dir, TAG_STAGE)
         path = self.files.taxonomy
         taxonomy = read_taxonomy(self.spark, path) if path else self._table("issue_taxonomy")
         return TagStandardization(

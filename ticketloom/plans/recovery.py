@@ -26,11 +26,7 @@ def replay_until_done(calls: DataFrame, policy: CallPolicy = DEFAULT_POLICY) ->
     outcomes = (
         parse_analyses(calls_of(calls, EXTRACT_STAGE))
         .selectExpr(
-            "ticket_id",
-            "call_id",
-            "int(readable) AS readable",
-            "int(verdict = 'complete') AS complete",
-            "array_size(issues) AS issue_count",
+            "ticket_id", "call_id", "int(readable) AS readable", "int(verdict = 'complete') AS complete", "issue_count"
         )
         .distinct()
     )

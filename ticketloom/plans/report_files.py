@@ -22,15 +22,11 @@ def import_report(records: DataFrame, store: Store, links: LinkPrefixes = DEFAUL
     return JobResult(commit.written("report"), commit.figures)
 
 
-def export_report(report: DataFrame, row_order: str, store: Store, links: LinkPrefixes = DEFAULT_LINKS) -> str:
-    """Overwrite ``csv`` with files that, taken in name order, hold the report by segment and ticket.
-
-    ``row_order`` is the column that orders the rows of one ticket. Returns the folder of the files.
-    """
+def export_report(report: DataFrame, store: Store, links: LinkPrefixes = DEFAULT_LINKS) -> str:
+    """Overwrite ``csv`` with files that, in name order, hold the report by segment and ticket; return their folder."""
+    write = partial(write_report_csv, links=links)
     with store.commit("export") as commit:
-        return commit.overwrite(
-            "csv", in_export_order(report, row_order), partial(write_report_csv, links=links), segment_counts()
-        )
+        return commit.overwrite("csv", in_export_order(report), write, segment_counts())
 
 
 def load_taxonomy(path: str, store: Store) -> JobResult:
@@ -54,4 +50,4 @@ def report_csv_export(
 ) -> DataFrame:
     """Export the issue report for a spreadsheet, and return the files' rows as they read back."""
     report = read_table(spark, data_dir, "issue_rows")
-    return read_export(spark, export_report(report, "row_no", open_store(spark, output_dir, "report_export"), links))
+    return read_export(spark, export_report(report, open_store(spark, output_dir, "report_export"), links))

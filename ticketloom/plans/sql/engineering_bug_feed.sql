@@ -2,7 +2,8 @@ WITH sightings AS (
     SELECT
         *,
         nullif(trim(system_message, {{white_space}}), '') AS message,
-        row_number() OVER (PARTITION BY folded_category, component, folded_code, ticket_id ORDER BY analysed_at DESC) AS age
+        row_number() OVER (PARTITION BY folded_category, component, folded_code, ticket_id ORDER BY analysed_at DESC)
+            AS age
     FROM {{technical_issues}}
     WHERE unresolved
 )

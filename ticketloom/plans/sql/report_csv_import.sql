@@ -7,8 +7,10 @@ WITH records AS (
     WHERE regexp_full_match(',' || raw_record, '(,("([^"]|"")*"|[^",\r\n]*)){15}(\r?\n)?')
 ), labelled AS (
     SELECT *, [if(regexp_full_match(text, '[0-9]{1,18}'), try_cast(text AS BIGINT), NULL) FOR text IN [
-        if(f[1] ^@ '=HYPERLINK', split_part(f[1], '"', 4), regexp_replace(f[1], '^https://helpdesk\.example/tickets/', '')),
-        if(f[2] ^@ '=HYPERLINK', split_part(f[2], '"', 4), regexp_replace(f[2], '^https://admin\.example/businesses/', '')),
+        if(f[1] ^@ '=HYPERLINK', split_part(f[1], '"', 4),
+            regexp_replace(f[1], '^https://helpdesk\.example/tickets/', '')),
+        if(f[2] ^@ '=HYPERLINK', split_part(f[2], '"', 4),
+            regexp_replace(f[2], '^https://admin\.example/businesses/', '')),
         f[4]
     ]] AS numbers
     FROM records

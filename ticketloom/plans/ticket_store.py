@@ -15,13 +15,13 @@ def ingest_export(lines: DataFrame, store: Store) -> JobResult:
     with store.commit("export") as commit:
         commit.append("tickets", exported_tickets(parsed))
         commit.append("quarantine", rejected_lines(parsed), tally=QUARANTINE_TALLY)
-    comments = "IF(reason IS NULL, coalesce(ticket.comments, array()), NULL)"
+    comments = "IF(reason IS NULL, coalesce(comments, array()), NULL)"
     account = parsed.selectExpr(
         "line_no",
         "CASE WHEN reason IS NULL THEN 'loaded' WHEN reason = 'no_id' THEN reason ELSE 'rejected' END AS outcome",
-        "ticket.ticket_id",
-        "ticket.requester_id",
-        "ticket.updated_at",
+        "ticket_id",
+        "requester_id",
+        "updated_at",
         f"array_size({comments}) AS comment_count",
         f"array_size(filter({comments}, entry -> entry.body IS NULL)) AS bodiless_count",
     )

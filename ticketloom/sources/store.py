@@ -144,6 +144,10 @@ class Store:
         """All rows of a Parquet dataset."""
         return self.spark.read.parquet(*self._required_folders(dataset))
 
+    def read_history(self, dataset: str) -> DataFrame:
+        """All rows of a Parquet dataset, each with the ``commit_no`` that wrote it."""
+        return _with_commit_no(self.read(dataset))
+
     def read_keyed(self, dataset: str, keys: Sequence[str]) -> DataFrame:
         """The newest row of each key of a Parquet dataset whose commits are upserts of at most one row a key.
 
@@ -152,13 +156,8 @@ class Store:
         folders = self._required_folders(dataset)
         rows = self.spark.read.parquet(*folders)
         if len(folders) > 1:
-            commit_no = F.regexp_extract("_metadata.file_path", r"/(\d{8})-[^/]*(?:/[^/]+){3}\z", 1)
-            rows = (
-                rows.withColumn("_commit", commit_no)
-                .withColumn("_age", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_commit"))))
-                .where("_age = 1")
-                .drop("_commit", "_age")
-            )
+            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit_no")))
+            rows = _with_commit_no(rows).withColumn("_age", age).where("_age = 1").drop("commit_no", "_age")
         return rows.where(f"NOT {DELETED}").drop(DELETED) if DELETED in rows.columns else rows
 
     def compact(self, dataset: str, keys: Sequence[str]) -> None:
@@ -182,3 +181,8 @@ class Store:
 def open_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:
     """A job's store below ``output_dir``, or a new one in the shared checkpoint folder if none is given."""
     return Store(spark, f"{str(output_dir).rstrip('/')}/{job}" if output_dir else new_folder(spark, job))
+
+
+def _with_commit_no(rows: DataFrame) -> DataFrame:
+    number = F.regexp_extract("_metadata.file_path", r"/(\d{8})-[^/]*(?:/[^/]+){3}\z", 1)
+    return rows.withColumn("commit_no", number.cast("int"))

@@ -1,5 +1,7 @@
 WITH gaps AS (
-    SELECT *, epoch_us(created_at) - lag(epoch_us(created_at)) OVER (PARTITION BY requester_id ORDER BY created_at) AS gap
+    SELECT
+        *,
+        epoch_us(created_at) - lag(epoch_us(created_at)) OVER (PARTITION BY requester_id ORDER BY created_at) AS gap
     FROM support_tickets
     WHERE requester_id IS NOT NULL
 ), numbered AS (
