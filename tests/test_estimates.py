@@ -98,6 +98,6 @@ def test_the_sample_is_full_in_every_stratum_and_ignores_row_order(spark, data_d
 
 def test_the_sample_favours_neither_low_ids_nor_tickets_with_many_rows(spark):
     tickets = [*range(40), *list(range(20)) * 5]
-    rows = [{"business_type": "vip", "category": str(stratum), "ticket_id": no} for stratum in range(100) for no in tickets]
+    rows = [{"business_type": "vip", "category": str(kind), "ticket_id": no} for kind in range(100) for no in tickets]
     drawn = values(draw_sample(table(spark, "issue_rows", rows)), "ticket_id")
     assert 0.46 < sum(ticket_id < 20 for ticket_id in drawn) / len(drawn) < 0.54

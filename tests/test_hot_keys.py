@@ -49,7 +49,8 @@ def test_quantiles_are_exact_across_slices(spark, spread_out):
 
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
-    rows = spark.range(60_000, numPartitions=12).selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "sha1(string(id)) AS x")
+    numbers = spark.range(60_000, numPartitions=12)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "sha1(string(id)) AS x")
     sizes = rows.groupBy("key").count()
 
     def is_split(joined) -> bool:

@@ -12,7 +12,8 @@ from ticketloom.sources.tables import read_table
 
 
 def export(spark, *lines):
-    return table(spark, "ticket_lines", enumerate(line if isinstance(line, str) else json.dumps(line) for line in lines))
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    return table(spark, "ticket_lines", enumerate(texts))
 
 
 def test_ingested_tickets_keep_their_comments_in_order(spark, store):

@@ -83,7 +83,8 @@ def test_tags_agree_with_the_hand_labels(spark, large_dir, tmp_path):
     rows = with_tickets(predict_taxonomy_tags(spark, large_dir, output_dir=tmp_path), large_dir)
     known = {tag["tag_name"] for tag in input_rows(large_dir, "issue_taxonomy")}
     assert all(row["predicted_tags"] == sorted(known.intersection(row["predicted_tags"])) for row in rows)
-    pairs = [(set(row["predicted_tags"]), set(row["reviewed_tags"])) for row in rows if row["reviewed_tags"] is not None]
+    labelled = [row for row in rows if row["reviewed_tags"] is not None]
+    pairs = [(set(row["predicted_tags"]), set(row["reviewed_tags"])) for row in labelled]
     f1 = 2 * sum(len(given & true) for given, true in pairs) / sum(len(given) + len(true) for given, true in pairs)
     assert f1 >= 0.45
     assert open_store(spark, tmp_path, "tag_model").figures()["f1"] == pytest.approx(f1)
@@ -100,7 +101,8 @@ def test_resolution_times_beat_the_median(spark, small_dir):
 @pytest.mark.parametrize("query", TICKET_MODELS)
 def test_the_scored_tickets_outcomes_do_not_reach_their_predictions(spark, awkward_dir, tmp_path, query):
     hidden = dict.fromkeys(["reviewed_category", "reviewed_tags", "solved_at", "satisfaction", "status"])
-    tickets = [{**row, **hidden} if row["created_at"] >= CUTOFF else row for row in input_rows(awkward_dir, "support_tickets")]
+    tickets = input_rows(awkward_dir, "support_tickets")
+    tickets = [{**row, **hidden} if row["created_at"] >= CUTOFF else row for row in tickets]
     blind_dir = write_tables(tmp_path, {**AwkwardTables(seed=1).tables(), "support_tickets": tickets})
     for informed, blind in zip(tuples(query(spark, awkward_dir)), tuples(query(spark, blind_dir)), strict=True):
         assert informed[:-1] == blind[:-1] and informed[-1] == pytest.approx(blind[-1])

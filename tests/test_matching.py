@@ -96,7 +96,7 @@ def test_a_draft_prefers_a_recorded_resolution_to_the_last_agent_comment(spark):
     report = [{"ticket_id": no, "raw_discovery_tags": [tag], "resolution": " "} for no, tag in tags.items()]
     report.append({"ticket_id": 11, "resolution": "Raise the limit. "})
     tickets = [{"id": no, "requester_id": 7, "solved_at": utc("2025-01-01") if no > 10 else None} for no in [*tags, 4]]
-    comments = [(1, 11, 9, "Done"), (2, 12, 9, "One moment"), (3, 12, 9, "<b>Clear the cache.</b>"), (4, 12, 7, "Thanks")]
+    comments = [(1, 11, 9, "Done"), (2, 12, 9, "Wait"), (3, 12, 9, "<b>Clear the cache.</b>"), (4, 12, 7, "Thanks")]
     inputs = {"issue_rows": report, "support_tickets": tickets, "ticket_comments": comments}
 
     drafts = tuples(draft_answers(*(table(spark, name, rows) for name, rows in inputs.items())))

@@ -61,7 +61,7 @@ def test_all_kinds_of_failure_share_one_budget(monkeypatch):
 
 
 def test_the_worker_and_the_jvm_accept_the_same_replies(spark, data_dir):
-    unusual = ['{"a": NaN}', '{"a": 1, "a": 2}', "{} x", "```\n{}", "```\n\n```", "\ufeff{}", "[" * 5000, '{"a": 1e999}']
+    unusual = ['{"a": NaN}', '{"a": 1, "a": 2}', "{} x", "```\n{}", "```\n\n```", "\ufeff{}", "[" * 5000, '{"a":1e999}']
     replies = read_table(spark, data_dir, "model_calls").select("reply").union(frame(spark, "reply", zip(unusual)))
     for row in dicts(mark_readable(replies.withColumn("http_status", F.lit(200)))):
         assert calling.is_readable(row["reply"]) == row["readable"], row["reply"]

@@ -89,7 +89,7 @@ def test_adopted_tickets_are_neither_transcribed_nor_asked_about(spark, store):
 
 
 def test_tagging_asks_once_a_ticket_and_lists_unknown_names(spark, store):
-    report = [issue_row(1, 1, "a", "b"), issue_row(2, 1, "a"), issue_row(3, 2), issue_row(4, 3, "c"), issue_row(5, 4, "d")]
+    report = [issue_row(*row) for row in [(1, 1, "a", "b"), (2, 1, "a"), (3, 2), (4, 3, "c"), (5, 4, "d")]]
     backend = WatchedBackend(spark, {1: json.dumps({"tag_names": "Known, Made Up"}), 3: "Sorry.", 4: "{}"})
     taxonomy = table(spark, "issue_taxonomy", [("Known", None, ["é"])])
     stage = TagStandardization(store, backend, taxonomy, template="{summary}|{raw_discovery_tags}|{issue_types}")

@@ -21,7 +21,7 @@ MERGE_LANES = 64
 
 
 def sketch_businesses(report: DataFrame) -> DataFrame:
-    """For each component and month (``period``), the number of issues and a mergeable ``sketch`` of their businesses."""
+    """For each component and month (``period``), its issues and a mergeable ``sketch`` of their businesses."""
     month = F.left(utc_day("analysed_at").cast("string"), F.lit(len("yyyy-mm")))
     return (
         component_issues(report)

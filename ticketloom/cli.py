@@ -20,6 +20,7 @@ from ticketloom.operators.segments import rank_vips
 from ticketloom.plans.analysis_tables import write_analysis_tables
 from ticketloom.plans.end_to_end import STAGES, InputFiles, Workflow
 from ticketloom.plans.extraction import IssueExtraction
+from ticketloom.plans.model_stage import whole_report
 from ticketloom.plans.report_files import export_report
 from ticketloom.session import build_session
 from ticketloom.settings import DEFAULT_LINKS, DEFAULT_RULES, LinkPrefixes, SegmentRules
@@ -80,7 +81,7 @@ def _run_stages(arguments: argparse.Namespace) -> None:
 
 def _export_report(arguments: argparse.Namespace) -> None:
     spark = _session()
-    report = open_store(spark, arguments.output, arguments.report).read("report")
+    report = whole_report(open_store(spark, arguments.output, arguments.report))
     print(export_report(report, open_store(spark, arguments.output, f"{arguments.report}_export"), _links(arguments)))
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions import ColumnOrName
+from ticketloom.functions.dates import utc_day
 from ticketloom.functions.text import or_empty, strip_markup
+from ticketloom.operators.relational import first_rows
 
 # Terms are hashed to this many values, which bounds a ticket's set however long its thread is.
 TERM_BUCKETS = 1 << 20
@@ -17,31 +19,30 @@ def plain_words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)
 
 
-def with_phrases(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add ``phrases``: the distinct words of a text and its pairs of neighbouring words."""
-    pairs = "zip_with(_words, slice(_words, 2, size(_words)), (word, next) -> concat(word, ' ', next))"
-    return rows.withColumn("_words", plain_words(text)).selectExpr(
-        "* EXCEPT (_words)", f"array_compact(array_union(_words, {pairs})) AS phrases"
-    )
-
-
-def hashed_terms(phrases: ColumnOrName) -> Column:
-    """A list of phrases as the names of their hash buckets."""
-    return F.transform(phrases, lambda phrase: F.pmod(F.xxhash64(phrase), F.lit(TERM_BUCKETS)).cast("string"))
-
-
 def ticket_terms(tickets: DataFrame, comments: DataFrame) -> DataFrame:
-    """Add ``terms`` to tickets: the hashed phrases of the subject and of the whole text of all comments."""
-    texts = tickets.selectExpr("id", "subject AS text").union(comments.select("ticket_id", spaced_text("body")))
+    """Add ``terms`` to tickets: the hashed words and word pairs of the subject and of the whole of every comment."""
+    # The space keeps the words on either side of a tag apart.
+    comment_texts = comments.select("ticket_id", strip_markup(F.replace("body", F.lit("<"), F.lit(" <"))))
     terms = (
-        with_phrases(texts, "text")
-        .select("id", F.explode_outer(hashed_terms("phrases")).alias("term"))
+        tickets.selectExpr("id", "subject AS text")
+        .union(comment_texts)
+        .select("id", plain_words("text").alias("words"))
+        .selectExpr("id", "words", "posexplode_outer(words) AS (place, word)")
+        .selectExpr("id", "explode(array(hash(word), hash(word, get(words, place + 1)))) AS term")
         .groupBy("id")
-        .agg(F.array_append(F.collect_set("term"), COMMON_TERM).alias("terms"))
+        .agg(F.expr(f"CAST(collect_set(pmod(term, {TERM_BUCKETS})) AS array<string>) AS terms"))
     )
-    return tickets.join(terms, "id")
-
-
-def spaced_text(body: ColumnOrName) -> Column:
-    """A comment without markup, with the words on either side of a tag kept apart."""
-    return strip_markup(F.replace(body, F.lit("<"), F.lit(" <")))
+    return tickets.join(terms, "id").withColumn("terms", F.array_append("terms", COMMON_TERM))
+
+
+def filing_terms(tickets: DataFrame, comments: DataFrame) -> DataFrame:
+    """Add ``terms`` for what is known when a ticket is filed: its subject, first comment and circumstances."""
+    circumstances = {
+        "priority": "priority",
+        "channel": "channel",
+        "requester": "requester_id",
+        "weekday": F.weekday(utc_day("created_at")),
+    }
+    facts = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in circumstances.items()))
+    filed = ticket_terms(tickets, first_rows(comments, ["ticket_id"], ["comment_id"]))
+    return filed.withColumn("terms", F.concat("terms", facts))

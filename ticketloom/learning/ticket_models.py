@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.analytics.service import with_resolution_hours
-from ticketloom.functions.dates import utc_day, utc_midnight
+from ticketloom.functions.dates import utc_midnight
 from ticketloom.functions.json_values import string_array
-from ticketloom.learning.features import hashed_terms, ticket_terms
+from ticketloom.learning.features import filing_terms, ticket_terms
 from ticketloom.learning.predictor import Predictor, area_under_curve
-from ticketloom.operators.relational import first_rows
 from ticketloom.operators.taxonomy import taxonomy_entries
 from ticketloom.settings import DEFAULT_AS_OF, months_before
 from ticketloom.sources.scratch import materialize
@@ -145,15 +144,6 @@ class ResolutionTimeModel(Predictor):
         return {"predicted_hours": F.lit(24.0)}
 
 
-def filing_terms(tickets: DataFrame, comments: DataFrame) -> DataFrame:
-    """Add ``terms`` for what is known when a ticket is filed: its subject, first comment and circumstances."""
-    circumstances = {"priority": "priority", "channel": "channel", "requester": "requester_id"}
-    circumstances["weekday"] = F.weekday(utc_day("created_at"))
-    facts = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in circumstances.items()))
-    filed = ticket_terms(tickets, first_rows(comments, ["ticket_id"], ["comment_id"]))
-    return filed.withColumn("terms", F.array_union("terms", hashed_terms(facts)))
-
-
 def triage_technical_tickets(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
@@ -210,7 +200,9 @@ def _labelled_tickets(spark: SparkSession, data_dir: str, as_of: date) -> tuple[
 
 
 def _vectorizer(examples: int) -> CountVectorizer:
-    return CountVectorizer(inputCol="terms", outputCol="features", minDF=min(2, examples), vocabSize=VOCABULARY_SIZE)
+    """The more examples there are, the more must have a term: rare terms cost training time and tell little."""
+    min_examples = min(examples, max(2, math.isqrt(examples) // 8))
+    return CountVectorizer(inputCol="terms", outputCol="features", minDF=min_examples, vocabSize=VOCABULARY_SIZE)
 
 
 def _penalty(strength: float, examples: int) -> dict[str, float]:

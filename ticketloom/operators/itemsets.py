@@ -46,8 +46,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
 def _branch(tails: DataFrame) -> DataFrame:
     """Move each item of a tail to the prefix in turn, keeping the items after it."""
     return (
-        tails.selectExpr("*", "posexplode(tail) AS (place, item)")
-        .where("place + 1 < size(tail)")
+        tails.selectExpr("*", "posexplode(slice(tail, 1, greatest(size(tail) - 1, 0))) AS (place, item)")
         .selectExpr("array_append(prefix, item) AS prefix", "slice(tail, place + 2, size(tail)) AS tail", "baskets")
         .groupBy("prefix", "tail")
         .agg(F.sum("baskets").alias("baskets"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.operators.relational import broadcast_if_small, join_lookup
-from ticketloom.sources.scratch import materialize
+from ticketloom.sources.scratch import materialize_tallying
 
 
 def scan_in_order(
@@ -26,9 +26,9 @@ def scan_in_order(
     ``previous`` gains a twin ``previous_<name>`` with the value of the row before.
     """
     # The cuts come from a sample, so they are fixed on disk before two branches of the plan rely on them.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    handovers = broadcast_if_small(_handovers(sliced, keys, order, totals, previous), slice_count)
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, figures = materialize_tallying(sliced, {"cuts": "coalesce(max(_slice), 0)"})
+    handovers = broadcast_if_small(_handovers(sliced, keys, order, totals, previous), figures["cuts"])
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -77,7 +77,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 def _handovers(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str], previous: Sequence[str]
 ) -> DataFrame:
-    """What a group brings into a slice. Only one group can cross a cut, so there are fewer rows than slices."""
+    """What a group brings into a slice. Only one group can cross a cut, so there is one row a cut at most."""
     runs = sliced.groupBy(*keys, "_slice").agg(
         *(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()),
         *(F.max_by(name, F.struct(*order)).alias(name) for name in previous),

@@ -9,7 +9,7 @@ from ticketloom.functions import ColumnOrName
 from ticketloom.functions.json_values import string_array
 from ticketloom.sources.scratch import materialize_tallying
 
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 64 << 20
 
 

@@ -9,6 +9,9 @@ from ticketloom.functions.text import cleaned_message, or_empty
 from ticketloom.operators.ordering import number_rows
 from ticketloom.operators.relational import join_lookup, with_computed
 
+_AFTER_SPEAKER = ":\n"
+_BETWEEN_TURNS = "\n\n"
+
 
 def usable_comments(comments: DataFrame) -> DataFrame:
     """The comments that still say something once cleaned, with ``cleaned_text`` for ``body``. Copies stay."""
@@ -46,6 +49,18 @@ def transcribe_threads(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def measure_threads(tickets: DataFrame, comments: DataFrame) -> DataFrame:
+    """Add the ``characters`` that ``transcribe_threads`` would give each ticket, without bringing a thread together."""
+    turns = usable_comments(comments).selectExpr("ticket_id", "comment_id", "author_id", "length(cleaned_text) AS size")
+    framed = F.col("size") + F.length(speaker("author_id", "requester_id")) + len(_AFTER_SPEAKER + _BETWEEN_TURNS)
+    sizes = (
+        join_lookup(turns.distinct(), tickets.select("ticket_id", "requester_id"), ["ticket_id"])
+        .groupBy("ticket_id")
+        .agg((F.sum(framed) - len(_BETWEEN_TURNS)).alias("characters"))
+    )
+    return tickets.join(sizes, "ticket_id", "left").fillna({"characters": 0})
+
+
 def transcribe_export(exported: DataFrame, listings: DataFrame) -> DataFrame:
     """Each exported ticket that has a listing: its ``line_no``, the listing's columns and ``cleaned_conversation``."""
     cleaned = F.transform(
@@ -61,6 +76,6 @@ def transcribe_export(exported: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _conversation(turns: ColumnOrName, requester_id: str) -> Column:
     labelled = F.transform(
-        turns, lambda turn: F.concat(speaker(turn["author_id"], requester_id), F.lit(":\n"), turn["cleaned_text"])
+        turns, lambda turn: F.concat_ws(_AFTER_SPEAKER, speaker(turn["author_id"], requester_id), turn["cleaned_text"])
     )
-    return or_empty(F.array_join(labelled, "\n\n"))
+    return or_empty(F.array_join(labelled, _BETWEEN_TURNS))

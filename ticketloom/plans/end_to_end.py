@@ -1,6 +1,7 @@
 """All stages in a row, from the warehouse and the helpdesk to the tagged final report."""
 
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from ticketloom.operators.contacts import email_owners, listed_contacts
 from ticketloom.operators.issues import as_report_text
 from ticketloom.plans.directory import build_directory, publish_directory, publish_ticket_lists
 from ticketloom.plans.extraction import IssueExtraction
+from ticketloom.plans.model_stage import ModelStage, whole_report
 from ticketloom.plans.tagging import TagStandardization
 from ticketloom.plans.transcripts import publish_export_transcripts, publish_thread_transcripts
 from ticketloom.settings import DEFAULT_LINKS, DEFAULT_RULES, LinkPrefixes, SegmentRules
@@ -27,13 +29,18 @@ STAGES = ("directory", "ticket_lists", "transcripts", "issue_report", "final_rep
 
 @dataclass(frozen=True)
 class InputFiles:
-    """Files that take the place of an input table or of an earlier stage's output."""
+    """Files that take the place of an input table or of an earlier stage's output.
+
+    The two earlier reports are CSV files that were made elsewhere. Their tickets count as done.
+    """
 
     ticket_lists: str | None = None
     ticket_export: str | None = None
     transcripts: str | None = None
     issue_report: str | None = None
     taxonomy: str | None = None
+    earlier_issue_report: str | None = None
+    earlier_final_report: str | None = None
 
 
 @dataclass
@@ -56,10 +63,10 @@ class Workflow:
     files: InputFiles = InputFiles()
 
     def __post_init__(self) -> None:
-        self._tables: dict[str, DataFrame] = {}
+        self._table = cache(partial(read_table, self.spark, self.data_dir))
 
     def run_all(self) -> dict[str, Figures]:
-        """Check every input, then run the stages in order. Tickets that an earlier run finished are not repeated."""
+        """Open every input, then run the stages in order. Tickets that an earlier run finished are not repeated."""
         for name in (*WAREHOUSE_TABLES, "support_tickets"):
             self._table(name)
         if self.files.ticket_export:
@@ -105,16 +112,19 @@ class Workflow:
     def extraction(self) -> IssueExtraction:
         """The stage that keeps the issue report."""
         backend = self.extraction_backend or configured_backend(self.spark, self.data_dir, EXTRACT_STAGE)
-        return IssueExtraction(self.store("issue_report"), backend, self.extraction_template, self.links, self.batches)
+        stage = IssueExtraction(self.store("issue_report"), backend, self.extraction_template, self.links, self.batches)
+        self._adopt(self.files.earlier_issue_report, stage)
+        return stage
 
     def tagging(self) -> TagStandardization:
         """The stage that keeps the final report."""
         backend = self.tagging_backend or configured_backend(self.spark, self.data_dir, TAG_STAGE)
         path = self.files.taxonomy
         taxonomy = read_taxonomy(self.spark, path) if path else self._table("issue_taxonomy")
-        return TagStandardization(
-            self.store("final_report"), backend, taxonomy, self.tagging_template, self.links, self.batches
-        )
+        store = self.store("final_report")
+        stage = TagStandardization(store, backend, taxonomy, self.tagging_template, self.links, self.batches)
+        self._adopt(self.files.earlier_final_report, stage)
+        return stage
 
     def store(self, stage: str) -> Store:
         """Where a stage keeps its output."""
@@ -126,12 +136,11 @@ class Workflow:
     def _stored_issue_report(self) -> DataFrame:
         if self.files.issue_report:
             return read_report_csv(self.spark, self.files.issue_report, self.links)
-        return self.store("issue_report").read("report")
+        return whole_report(self.store("issue_report"))
 
-    def _table(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
-        return self._tables[name]
+    def _adopt(self, path: str | None, stage: ModelStage) -> None:
+        if path:
+            stage.adopt(read_report_csv(self.spark, path, self.links).where("ticket_id IS NOT NULL"))
 
 
 def all_stages_end_to_end(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

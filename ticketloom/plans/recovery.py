@@ -54,11 +54,12 @@ def find_outdated_analyses(report: DataFrame, comments: DataFrame) -> DataFrame:
     analysed = report.groupBy("ticket_id").agg(
         F.max("analysed_at").alias("last_analysed_at"), F.count("*").alias("stale_rows")
     )
+    said = comments.where(has_text("body")).select("ticket_id", "comment_id", "created_at").distinct()
     return (
-        join_lookup(comments.where(has_text("body")), analysed, ["ticket_id"])
+        join_lookup(said, analysed, ["ticket_id"])
         .where("created_at > last_analysed_at")
         .groupBy("ticket_id", "last_analysed_at", "stale_rows")
-        .agg(F.count_distinct("comment_id").alias("new_comments"), F.max("created_at").alias("last_comment_at"))
+        .agg(F.count("*").alias("new_comments"), F.max("created_at").alias("last_comment_at"))
         .select("ticket_id", "last_analysed_at", "new_comments", "last_comment_at", "stale_rows")
     )
 

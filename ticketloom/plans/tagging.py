@@ -41,7 +41,8 @@ class TagStandardization(ModelStage):
     def adopt_records(self, records: DataFrame) -> None:
         """Adopt the raw CSV records of an unfinished report. Damaged ones are set aside and finish no ticket."""
         parsed = parse_records(records, self.links)
-        self.adopt(sound_records(parsed), quarantine=damaged_records(parsed))
+        sound = sound_records(parsed).withColumn("raw_discovery_tags", F.array("raw_discovery_tags"))
+        self.adopt(sound, quarantine=damaged_records(parsed))
 
     def run(self, issue_report: DataFrame) -> JobResult:
         """Tag the pending tickets of an issue report, and return the rows that were appended."""

@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The JSON reader would otherwise refuse a transcript of more than 20 million characters.
+_LONGEST_TEXT = 2**31 - 1
 _NUMBER_COLUMNS = ("Id", "business_id", "business_order_count")
 _OWN_COLUMNS = ("business_type", "row_no")
 _LIST_SCHEMA = "id bigint, business_id bigint, business_order_count bigint, business_type string, row_no bigint"
@@ -62,7 +64,7 @@ def read_transcripts(spark: SparkSession, folder: str, *extra_columns: str) -> D
     schema = ", ".join(f"`{column}` string" for column in (*_NUMBER_COLUMNS, *extra_columns, "cleaned_conversation"))
     transcripts = [
         spark.read.schema(schema)
-        .options(multiLine=_holds_arrays(Folder(spark, folder), name), mode="FAILFAST")
+        .options(multiLine=_holds_arrays(Folder(spark, folder), name), mode="FAILFAST", maxStringLen=_LONGEST_TEXT)
         .json(f"{folder}/{name}")
         .withColumn("business_type", F.lit(segment))
         for segment, name in _segment_entries(spark, folder, "json")

@@ -1,5 +1,5 @@
 """Jobs that keep their results current as rows arrive.
 
 Rows may arrive repeated, out of order and weeks late, and all of them count. No job sets a watermark, so state
-grows with the number of keys; on a cluster, keep it in RocksDB.
+grows with the number of keys; the settings in ``ticketloom.session`` keep it in RocksDB.
 """

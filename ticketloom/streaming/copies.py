@@ -1,0 +1,25 @@
+"""Repeated deliveries in a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each row once, in the batch that first brings it. Rows with the same ``keys``, if given, must be copies."""
+    return thin_copies(rows).dropDuplicates(list(keys) or None)
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that arrive close together, without a shuffle.
+
+    Streaming deduplication and joins do not combine rows before they shuffle, so a row that is delivered millions
+    of times would otherwise send all its copies to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.numbers import euro_total
-from ticketloom.operators.orders import distinct_paid_orders
+from ticketloom.operators.orders import paid_orders
 from ticketloom.sources.store import open_store
+from ticketloom.streaming.copies import first_deliveries
 from ticketloom.streaming.job import AggregateJob
 
 
@@ -18,7 +19,7 @@ class PaidVolumeStream(AggregateJob):
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return (
-            distinct_paid_orders(rows)
+            first_deliveries(paid_orders(rows), "order_id")
             .groupBy("business_id", F.trunc("created_at", "month").alias("month_start"))
             .agg(F.count("*").alias("paid_orders"), euro_total(F.sum("pay_amount_eur")).alias("volume_eur"))
         )
@@ -33,8 +34,7 @@ class ModelErrorStream(AggregateJob):
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return (
-            rows.select("call_id", "provider", "called_at", "http_status", "latency_ms")
-            .dropDuplicates(["call_id"])
+            first_deliveries(rows.select("call_id", "provider", "called_at", "http_status", "latency_ms"), "call_id")
             .groupBy("provider", F.window("called_at", "6 hours", "3 hours")["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("calls"),
