@@ -100,6 +100,6 @@ def predict_merchant_dormancy(
     """Score the merchants that were active three whole months ago, and show which of them have been silent since."""
     tables = read_tables(spark, data_dir, "fct_orders", "dim_businesses", "issue_rows")
     quarters = materialize(merchant_quarters(*tables, months_before(as_of.replace(day=1), 3)))
-    store = open_store(spark, output_dir, "dormancy_model")
-    scored = DormancyModel.train_and_score(quarters.where("quarter < -1"), quarters.where("quarter = -1"), store)
+    history, latest = quarters.where(f"quarter BETWEEN {-1 - TRAINING_QUARTERS} AND -2"), quarters.where("quarter = -1")
+    scored = DormancyModel.train_and_score(history, latest, open_store(spark, output_dir, "dormancy_model"))
     return scored.rows.select("business_id", "risk", "went_dormant")

@@ -1,6 +1,6 @@
 """Reading what a language model replied, and replaying a log of calls under the attempt budget."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ from ticketloom.settings import DEFAULT_POLICY, CallPolicy
 from ticketloom.vocabulary import EXTRACT_STAGE, ISSUE_FIELDS, TAG_STAGE
 
 _ISSUES_SCHEMA = f"technical_issues array<struct<{', '.join(f'{field}: string' for field in ISSUE_FIELDS)}>>"
-_REQUEST = ["stage", "ticket_id"]
 
 
 def unwrapped_reply(reply: ColumnOrName) -> Column:
@@ -75,24 +74,29 @@ def parse_tag_names(calls: DataFrame) -> DataFrame:
     return _with_members(calls, ["tag_names"]).withColumn("tag_names", tag_names).drop("_text", "_members")
 
 
-def attempts_made(calls: DataFrame, policy: CallPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The logged calls that one run makes for each stage and ticket, numbered by ``attempt_no``.
+def attempts_made(
+    calls: DataFrame, policy: CallPolicy = DEFAULT_POLICY, request: Sequence[str] = ("ticket_id",)
+) -> DataFrame:
+    """The logged calls that one run makes for each request, numbered by ``attempt_no``.
 
-    These are the distinct calls in order, up to the first ``readable`` one or the end of the budget.
+    These are the distinct calls in order, up to the first ``readable`` one or the end of the budget. All columns
+    are shuffled, so replies should be parsed and cut down to what is needed beforehand.
     """
-    budget = top_rows(calls.dropDuplicates(["call_id"]), _REQUEST, ["call_id"], policy.max_attempts, "attempt_no")
-    earlier = Window.partitionBy(*_REQUEST).orderBy("call_id").rowsBetween(Window.unboundedPreceding, -1)
+    budget = top_rows(calls.distinct(), request, ["call_id"], policy.max_attempts, "attempt_no")
+    earlier = Window.partitionBy(*request).orderBy("call_id").rowsBetween(Window.unboundedPreceding, -1)
     return budget.withColumn("_answers", F.count_if("readable").over(earlier)).where("_answers = 0").drop("_answers")
 
 
-def extraction_answers(calls: DataFrame) -> DataFrame:
-    """Each ticket's first readable extraction call within the budget, parsed. It need not be complete."""
-    return attempts_made(parse_analyses(calls_of(calls, EXTRACT_STAGE)).drop("reply")).where("readable")
+def extraction_answers(calls: DataFrame, *contents: str) -> DataFrame:
+    """Each ticket whose first readable extraction call within the budget is complete, with SQL ``contents`` of it."""
+    parsed = parse_analyses(calls_of(calls, EXTRACT_STAGE))
+    attempts = attempts_made(parsed.selectExpr("call_id", "ticket_id", "readable", "verdict", *contents))
+    return attempts.where("verdict = 'complete'")
 
 
 def tagging_answers(calls: DataFrame) -> DataFrame:
     """``ticket_id`` and ``tag_names`` of each ticket's first readable tagging call within the budget."""
-    parsed = parse_tag_names(calls_of(calls, TAG_STAGE)).select("call_id", *_REQUEST, "readable", "tag_names")
+    parsed = parse_tag_names(calls_of(calls, TAG_STAGE)).select("call_id", "ticket_id", "readable", "tag_names")
     return attempts_made(parsed).where("readable").select("ticket_id", "tag_names")
 
 

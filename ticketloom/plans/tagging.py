@@ -46,7 +46,8 @@ class TagStandardization(ModelStage):
 
     def run(self, issue_report: DataFrame) -> JobResult:
         """Tag the pending tickets of an issue report, and return the rows that were appended."""
-        return self._run(taggable_rows(issue_report).where("ticket_id IS NOT NULL"), _fullest_cases)
+        rows = taggable_rows(issue_report).where("ticket_id IS NOT NULL")
+        return self._run(rows, _fullest_cases(rows))
 
     def run_with_status(self, issue_report: DataFrame) -> DataFrame:
         """Like ``run``, but return the rows of failed tickets too, untagged; ``status`` is 'ok' or 'failed'."""

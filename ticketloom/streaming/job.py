@@ -15,6 +15,10 @@ from ticketloom.sources.tables import read_table
 
 # An upserted table is rewritten as one folder after this many batches, which bounds what a reader has to merge.
 COMPACT_EVERY = 50
+# A backfill gives each state partition at least about this many rows.
+MIN_PARTITION_ROWS = 10_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int = 16 << 30) -> DataFrame:
@@ -43,9 +47,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result so far."""
 
-    def run(self, arrivals_dir: str) -> None:
-        """Process the files in ``<arrivals_dir>/<table>`` and wait for the queries to end."""
-        queries = self.start(*(read_arrivals(self.store.spark, f"{arrivals_dir}/{name}", name) for name in self.feeds))
+    def run(self, arrivals_dir: str, state_partitions: int | None = None) -> None:
+        """Process the files in ``<arrivals_dir>/<table>`` and wait for the queries to end.
+
+        A job's first run fixes its number of state partitions, by default the session's shuffle partitions.
+        """
+        spark = _with_partitions(self.store.spark, state_partitions) if state_partitions else self.store.spark
+        queries = self.start(*(read_arrivals(spark, f"{arrivals_dir}/{name}", name) for name in self.feeds))
         try:
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
@@ -58,11 +66,14 @@ class StreamJob(ABC):
         spark = self.store.spark
         arrivals_dir = new_folder(spark, "arrivals")
         tables = {name: read_table(spark, data_dir, name) for name in self.feeds}
+        # Adaptive execution cannot merge state partitions, and each costs several files a batch.
+        needed = 1 + sum(rows.count() for rows in tables.values()) // MIN_PARTITION_ROWS
+        state_partitions = min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
         for delivery in range(deliveries):
             for name, rows in tables.items():
                 share = rows.where(F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries)) == delivery)
                 share.write.mode("append").parquet(f"{arrivals_dir}/{name}")
-            self.run(arrivals_dir)
+            self.run(arrivals_dir, state_partitions)
         return self.result()
 
     def _each_batch(
@@ -106,3 +117,12 @@ class AggregateJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.store.read_keyed(self.dataset, self.keys)
+
+
+def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like the given one but for its shuffle partitions. The given one stays as it is."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, _SHUFFLE_PARTITIONS: str(partitions)}.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
