@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketloom.sources.schemas import TABLE_SCHEMAS
 
@@ -90,7 +89,8 @@ def dicts(rows: DataFrame) -> list[dict]:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, in ascending order with nulls first."""
     chosen = rows.select(*columns) if columns else rows
-    return [tuple(row.values()) for row in dicts(chosen.repartition(1).sortWithinPartitions(F.struct("*")))]
+    in_order = chosen.repartition(1).sortWithinPartitions(*(f"`{name}`" for name in chosen.columns))
+    return [tuple(row.values()) for row in dicts(in_order)]
 
 
 def values(rows: DataFrame, column: str) -> list:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import Interrupted, frame, table, tuples, values
-from ticketloom.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
+from ticketloom.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder, write_pass
 from ticketloom.sources.store import DELETED
 from ticketloom.sources.tables import SchemaMismatch, conform, read_table
 
@@ -82,3 +82,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_size_estimate_does_not_grow_from_pass_to_pass(spark):
+    rows = spark.range(10, numPartitions=1)
+    for _ in range(4):
+        rows, figures = write_pass(rows.join(rows, "id"), {"rows": "count(*)"})
+    assert figures == {"rows": 10}
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000

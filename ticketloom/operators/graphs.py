@@ -1,7 +1,8 @@
 """Connected components, distances and chain roots, for graphs and chains of any size.
 
 Edges are undirected and have the columns ``a`` and ``b``. They are spread over tasks as edges, not by node, so a
-hub burdens no single task. Every pass ends in a checkpoint, and the loops run until nothing changes.
+hub burdens no single task. Every pass ends in the shared checkpoint folder, and the loops run until nothing
+changes.
 """
 
 from itertools import count
@@ -9,9 +10,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.graph_tasks import merge_locally, relax_locally
+from ticketloom.operators.graph_tasks import CHUNK_EDGES, merge_locally, relax_locally
 from ticketloom.operators.relational import join_lookup
-from ticketloom.sources.scratch import materialize, materialize_tallying
+from ticketloom.sources.scratch import materialize, materialize_tallying, write_pass
+
+PASSES_BEFORE_PACKING = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = stars.groupBy("node").agg(
             F.expr(f"min_by(root, xxhash64({level}, root)) AS component"), F.expr("min(root) != max(root) AS is_torn")
         )
-        choices, figures = materialize_tallying(choices, {"torn": "count_if(is_torn)"})
+        choices, figures = write_pass(choices, {"torn": "count_if(is_torn)"})
         merges.append(choices.drop("is_torn"))
         if not figures["torn"]:
             break
@@ -48,33 +51,24 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` connected to a source, with its ``distance`` in edges and the lowest ``source`` that near.
 
     ``sources`` has a ``node`` and a bigint ``source``. A pass carries labels at least one edge further, and as far
-    as a task's own edges reach. Settled edges are dropped, so the long tails of a graph end up in few tasks and
-    are finished in a few passes.
+    as a task's own edges reach. Settled edges are dropped. Those that outlast the first passes form long tails,
+    and are packed into full tasks, where a label travels far in one pass.
     """
-    edges, sources = materialize(edges), materialize(sources)
-    components = connected_components(edges)
-    seeded = components.join(sources, "node").select("component")
-    reachable = join_lookup(components, seeded, ["component"], "left_semi").selectExpr("node AS a")
-    edges = join_lookup(edges, reachable, ["a"], "left_semi")
-
+    sources = materialize(sources)
+    edges = _reachable_edges(materialize(edges), sources)
     labels = sources.selectExpr("node", "0L AS distance", "source")
-    schema = f"node {labels.schema['node'].dataType.simpleString()}, distance bigint, source bigint"
     settled = 0
-    while settled is not None:
-        edges = edges.select("a", "b")
+    for number in count():
         for end in "ab":
             edges = join_lookup(edges, labels.toDF(end, f"{end}_distance", f"{end}_source"), [end], "left")
-        edges = materialize(edges.where(f"coalesce(least(a_distance, b_distance) >= {settled}, true)"))
-        offers = edges.mapInArrow(relax_locally, schema).selectExpr("*", "true AS is_new")
-        best = (
-            offers.union(labels.selectExpr("*", "false"))
-            .groupBy("node")
-            .agg(F.expr("min(struct(distance, source, is_new)) AS best"))
-            .select("node", "best.*")
-        )
-        best, figures = materialize_tallying(best, {"settled": "min(IF(is_new, distance, NULL))"})
-        labels, settled = best.drop("is_new"), figures["settled"]
-    return labels
+        unsettled = edges.where(f"coalesce(least(a_distance, b_distance) >= {settled}, true)")
+        edges, figures = materialize_tallying(unsettled, {"edges": "count(*)"})
+        if number >= PASSES_BEFORE_PACKING:
+            edges = edges.coalesce(1 + figures["edges"] // CHUNK_EDGES)
+        labels, settled = _improved_labels(labels, edges)
+        if settled is None:
+            return labels
+        edges = edges.select("a", "b")
 
 
 def chain_roots(parents: DataFrame) -> DataFrame:
@@ -84,7 +78,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     """
     links = parents.selectExpr("node", "parent AS root", "1 AS hops", "true AS is_open")
     while True:
-        links, figures = materialize_tallying(links, {"open": "count_if(is_open)"})
+        links, figures = write_pass(links, {"open": "count_if(is_open)"})
         if not figures["open"]:
             return links.drop("is_open")
         onward = links.selectExpr("node AS root", "struct(root, hops, is_open) AS onward")
@@ -95,3 +89,26 @@ def chain_roots(parents: DataFrame) -> DataFrame:
             "coalesce(onward.is_open, false) AS is_open",
         )
         links = jumped.union(links.where("NOT is_open")).hint("rebalance")
+
+
+def _reachable_edges(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The edges of the components that hold a source. All others would stay unsettled to the end."""
+    components = connected_components(edges)
+    seeded = components.join(sources, "node").select("component")
+    reachable = join_lookup(components, seeded, ["component"], "left_semi").selectExpr("node AS a")
+    return join_lookup(edges, reachable, ["a"], "left_semi")
+
+
+def _improved_labels(labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, int | None]:
+    """The labels after one more pass, and the least distance that changed. Up to that one, all labels are final."""
+    schema = f"node {labels.schema['node'].dataType.simpleString()}, distance bigint, source bigint"
+    best = (
+        edges.mapInArrow(relax_locally, schema)
+        .selectExpr("*", "true AS is_new")
+        .union(labels.selectExpr("*", "false"))
+        .groupBy("node")
+        .agg(F.expr("min(struct(distance, source, is_new)) AS best"))
+        .select("node", "best.*")
+    )
+    best, figures = write_pass(best, {"least_changed": "min(IF(is_new, distance, NULL))"})
+    return best.drop("is_new"), figures["least_changed"]

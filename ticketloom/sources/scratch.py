@@ -42,6 +42,19 @@ def materialize_tallying(rows: DataFrame, tally: Mapping[str, str]) -> tuple[Dat
     return materialize(watched), observation.get
 
 
+def write_pass(rows: DataFrame, tally: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize_tallying``, for the rows that one pass of a loop hands to the next.
+
+    A checkpoint inherits its plan's size estimate. Self-joins square that number pass after pass, until after some
+    fifteen passes the planner takes minutes to multiply it. A written table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "pass")
+    watched, observation = observed(rows, tally)
+    watched.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
 def observed(rows: DataFrame, tally: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     """The same rows, and an observation that holds the named SQL aggregates once they have been written."""
     observation = Observation()
