@@ -8,14 +8,21 @@ from tests.support import session_settings, write_tables
 from ticketloom.session import build_session
 from ticketloom.sources.store import Store
 
+JVM_OPTIONS = [
+    # No text may depend on the machine's locale.
+    "-Dfile.encoding=US-ASCII",
+    # The tests run many short jobs, for which the optimizing compiler costs more than it gains.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
-        # The tests run many short jobs, for which the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Days, weeks and months are UTC whatever the session says, so the tests run in a zone with clock changes.

@@ -16,7 +16,7 @@ from ticketloom.sources.segment_files import read_ticket_lists, read_transcripts
 from ticketloom.sources.tables import SchemaMismatch
 from ticketloom.vocabulary import REPORT_COLUMNS
 
-HARD_TEXT = ' "a", \\b\r\nc\nd\ré\\ '
+HARD_TEXTS = [' "a", \\b\r\nc\nd é\\ ', "\rlone return", " padded ", '\\"']
 
 
 @pytest.fixture
@@ -127,15 +127,15 @@ def test_a_taxonomy_without_its_key_is_refused(spark, tmp_path):
 def test_an_export_is_ordered_across_files_that_each_have_a_header(spark, store, spread_out):
     segments = ["stray", "unverified", "vip"]
     rows = [
-        {"row_no": no, "ticket_id": 100 - no // 2, "business_type": segments[no % 3], "summary": f"{no}{HARD_TEXT}"}
-        for no in range(200)
+        {"row_no": no, "ticket_id": 100 - no // 2, "business_type": segments[no % 3], "summary": f"{no}{text}"}
+        for no, text in enumerate(HARD_TEXTS * 50)
     ]
     expected = sorted(rows, key=lambda row: (-segments.index(row["business_type"]), row["ticket_id"], row["row_no"]))
     folder = export_report(table(spark, "issue_rows", rows), store, LinkPrefixes("t/", "b/"))
 
     files, records = sorted(Path(folder).glob("part-*")), []
     for path in files:
-        assert path.read_bytes().startswith(",".join(REPORT_COLUMNS).encode() + b"\r\n")
+        assert path.read_bytes().startswith(",".join(REPORT_COLUMNS).encode() + b"\n")
         with path.open(newline="", encoding="utf-8") as text:
             records += csv.DictReader(text, strict=True)
     assert len(files) > 1

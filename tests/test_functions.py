@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import evaluate, utc
-from ticketloom.functions.csv_records import record_fields, record_text
+from ticketloom.functions.csv_records import record_fields
 from ticketloom.functions.dates import iso_text, parse_utc, seconds_after, utc_day
 from ticketloom.functions.emails import email_domain, is_valid_email
-from ticketloom.functions.json_values import object_members
+from ticketloom.functions.json_values import all_strings, strict_object
 from ticketloom.functions.labels import joined_tags, segment_rank, split_tag_names, standard_category
 from ticketloom.functions.links import link_formula, link_label
 from ticketloom.functions.numbers import plain_digits, whole_number
@@ -105,7 +105,20 @@ def test_only_one_strict_object_is_json(spark):
     rejected = ["{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "\n"}', "[{}]", "null", "", None]
     followed = ["{} x", "{}{}", "{}}", "{}]", "{},{}"]
     cases = {"{}": True, ' {"a": null}\r': True, **dict.fromkeys(rejected + followed, False)}
-    assert_maps(spark, lambda text: F.isnotnull(object_members(text, ["a"])), cases)
+    assert_maps(spark, lambda text: F.isnotnull(strict_object(text)), cases)
+
+
+def test_json_types_are_checked_at_every_depth(spark):
+    def fits(text):
+        shape = strict_object(text, "a array<struct<n bigint, s variant>>")
+        return shape.isNotNull() & all_strings(shape["a"]["s"])
+
+    fitting = ["{}", '{"a": null}', '{"a": []}', '{"a": [null, {}, {"n": -1, "s": "é", "é": 1, "è": []}]}']
+    members = ['"n": "1"', '"n": 1.0', f'"n": {2**63}', '"n": true', '"s": 1', '"s": ["x"]', '"s": {"é": 1, "è": 2}']
+    lists = ["{}", '"[]"', '""', "[[]]", "[1]", '[""]', '[{"n": ""}]', *(f"[{{{member}}}]" for member in members)]
+    misfits = [f'{{"a": {value}}}' for value in lists]
+    cases = {**dict.fromkeys(fitting, True), **dict.fromkeys(misfits, False)}
+    assert_maps(spark, fits, cases)
 
 
 def test_broken_csv_quoting_is_not_repaired(spark):
@@ -119,10 +132,11 @@ def test_a_very_long_csv_field_is_read_whole(spark):
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('a,"\\ \r\né'), min_size=2, max_size=4), min_size=20, max_size=40))
-def test_csv_records_survive_writing_and_reading(spark, records):
-    texts = evaluate(spark, record_text, records)
-    assert [next(csv.reader(io.StringIO(text, newline=""), strict=True)) for text in texts] == records
-    assert evaluate(spark, record_fields, texts) == records
+def test_csv_records_read_back_as_they_were_written(spark, records):
+    texts = [io.StringIO() for _ in records]
+    for text, record in zip(texts, records):
+        csv.writer(text).writerow(record)
+    assert evaluate(spark, record_fields, [text.getvalue() for text in texts]) == records
 
 
 def test_template_values_are_not_expanded_again(spark):

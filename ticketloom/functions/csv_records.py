@@ -1,16 +1,9 @@
-"""Single RFC 4180 records.
-
-Spark's CSV reader repairs broken quoting silently, and its writer cannot end records with CRLF without also
-rewriting the newlines inside values. These expressions do neither.
-"""
+"""Single RFC 4180 records. Spark's CSV reader repairs broken quoting silently, so it cannot tell damaged ones."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketloom.functions import ColumnOrName
-from ticketloom.functions.text import or_empty
-
-RECORD_END = "\r\n"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
@@ -21,13 +14,3 @@ def record_fields(record: ColumnOrName) -> Column:
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     # Each quote goes, but one that directly follows an inner quote stays: it is the escaped one.
     return F.when(is_record, F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"("?)', "$1")))
-
-
-def record_text(fields: ColumnOrName) -> Column:
-    """One record from a list of texts, quoted only where needed. Null gives an empty field."""
-    return F.array_join(F.transform(fields, _quoted), ",")
-
-
-def _quoted(field: Column) -> Column:
-    escaped = F.replace(or_empty(field), F.lit('"'), F.lit('""'))
-    return F.when(escaped.rlike(r'[",\r\n]'), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(escaped)

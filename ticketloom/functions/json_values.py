@@ -1,7 +1,8 @@
 """Strict JSON parsing.
 
-``from_json`` forgives too much to validate a document: it takes single quotes, turns numbers into strings and
-cannot tell an absent key from a null one. The variant parser does none of that.
+Left to itself, ``from_json`` takes single quotes, ignores text after the object and reads any value as a string.
+To find out whether a member really is a string, parse it as a variant first. Its text must still be read as a
+string: a variant decodes text in the JVM's default character set, which on Java 17 need not be UTF-8.
 """
 
 import json
@@ -12,43 +13,35 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions import ColumnOrName
 
-# JSON types, as patterns over what `schema_of_variant` prints. A list may hold nulls.
-INTEGER = "BIGINT"
-STRING = "STRING"
-STRING_LIST = "ARRAY<(?:VOID|STRING)>"
-OBJECT_LIST = "ARRAY<(?:VOID>|OBJECT<)"
+# The parser would otherwise refuse a text of more than 20 million characters.
+WHOLE_TEXTS = {"maxStringLen": str(2**31 - 1)}
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-def members_schema(keys: Iterable[str]) -> str:
-    """The type of a struct that holds the given keys' values as variants."""
-    return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
 
-
-def object_members(text: ColumnOrName, keys: Iterable[str]) -> Column:
-    """The given keys of a JSON object as a struct of variants; null unless the text is one strict object.
-
-    An absent key is an SQL null, a key that is set to ``null`` is a variant null.
-    """
+def strict_object(text: ColumnOrName, members: str = "") -> Column:
+    """The text as a struct of the declared members; null unless it is one strict JSON object that fits them."""
     # The parser stops at the end of the first value. Inside a wrapper, text after the object is a syntax error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(wrapped, "$[0].value", members_schema(keys))
-
-
-def is_null_or(value: ColumnOrName, json_type: str) -> Column:
-    """Whether a variant is absent, null or of the given JSON type. Never null."""
-    return F.regexp_like(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), F.lit(rf"\A(?:VOID|{json_type})"))
+    wrapped = F.concat(F.lit('{"wrapper":[{"value":'), text, F.lit("}]}"))
+    schema = f"wrapper array<struct<value struct<{members}>>>, damage string"
+    parsed = F.array(F.from_json(wrapped, schema, {**_STRICT, **WHOLE_TEXTS}))
+    sound = F.get(F.filter(parsed, lambda document: document["damage"].isNull()), 0)
+    return F.get(sound["wrapper"], 0)["value"]
 
 
-def typed_value(value: ColumnOrName, data_type: str) -> Column:
-    """A variant as the given Spark type; null if it does not convert."""
-    return F.try_variant_get(value, "$", data_type)
-
-
-def string_value(value: ColumnOrName) -> Column:
-    """A variant's text if it is a JSON string; otherwise null."""
-    return F.when(is_null_or(value, STRING), typed_value(value, "string"))
+def all_strings(variants: Column) -> Column:
+    """Whether a list of variants holds nothing but strings and nulls. True if the list itself is null."""
+    return F.coalesce(F.forall(variants, _is_string_or_null), F.lit(True))
 
 
 def string_array(values: Iterable[str]) -> Column:
     """A constant list of strings that keeps its type when it is empty."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def _is_string_or_null(value: Column) -> Column:
+    # Lists and objects are ruled out first, because describing one would decode its keys.
+    as_object, as_list = (F.try_variant_get(value, "$", nested) for nested in ("struct<>", "array<boolean>"))
+    is_scalar = F.isnull(as_object) & F.isnull(as_list)
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.when(is_scalar, kind.isin("STRING", "VOID")).otherwise(False)

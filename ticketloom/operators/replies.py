@@ -1,26 +1,22 @@
 """Reading what a language model replied, and replaying a log of calls under the attempt budget."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions import ColumnOrName
-from ticketloom.functions.json_values import (
-    OBJECT_LIST,
-    STRING_LIST,
-    is_null_or,
-    object_members,
-    string_array,
-    string_value,
-    typed_value,
-)
+from ticketloom.functions.json_values import all_strings, strict_object
 from ticketloom.functions.text import or_empty, trimmed
 from ticketloom.operators.relational import top_rows, with_computed
 from ticketloom.settings import DEFAULT_POLICY, CallPolicy
 from ticketloom.vocabulary import EXTRACT_STAGE, ISSUE_FIELDS, TAG_STAGE
 
-_ISSUES_SCHEMA = f"technical_issues array<struct<{', '.join(f'{field}: string' for field in ISSUE_FIELDS)}>>"
+_ANALYSIS_SCHEMA = f"""
+    summary string, raw_discovery_tags array<string>,
+    technical_issues array<struct<{", ".join(f"{field}: string" for field in ISSUE_FIELDS)}>>
+"""
+_ANALYSIS_SHAPE = "summary variant, raw_discovery_tags array<variant>, technical_issues array<struct<>>"
 
 
 def unwrapped_reply(reply: ColumnOrName) -> Column:
@@ -32,7 +28,7 @@ def unwrapped_reply(reply: ColumnOrName) -> Column:
 
 def mark_readable(calls: DataFrame) -> DataFrame:
     """Add ``readable``: whether a call got status 200 and a ``reply`` that is one JSON object."""
-    return _with_members(calls, ["summary"]).drop("_text", "_members")
+    return _with_shape(calls, "").drop("_text", "_shape")
 
 
 def parse_analyses(calls: DataFrame) -> DataFrame:
@@ -40,12 +36,11 @@ def parse_analyses(calls: DataFrame) -> DataFrame:
 
     The verdict is 'no_reply', 'unreadable', 'incomplete' or 'complete'; the contents are null unless it is the last.
     """
-    summary = string_value("_members.summary")
     is_complete = (
-        ~F.startswith(summary, F.lit("Error:"))
-        & is_null_or("_members.raw_discovery_tags", STRING_LIST)
-        & F.isnotnull("_members.technical_issues")
-        & is_null_or("_members.technical_issues", OBJECT_LIST)
+        all_strings(F.array("_shape.summary"))
+        & F.expr("NOT startswith(string(_shape.summary), 'Error:')")
+        & all_strings(F.col("_shape.raw_discovery_tags"))
+        & F.expr("_shape.technical_issues IS NOT NULL OR array_contains(json_object_keys(_text), 'technical_issues')")
     )
     verdict = (
         F.when(F.expr("http_status IS DISTINCT FROM 200"), "no_reply")
@@ -53,25 +48,23 @@ def parse_analyses(calls: DataFrame) -> DataFrame:
         .when(is_complete, "complete")
         .otherwise("incomplete")
     )
-    contents = {
-        "summary": summary,
-        "raw_discovery_tags": F.coalesce(typed_value("_members.raw_discovery_tags", "array<string>"), string_array([])),
-        # Read from the text, because a variant would print the error code 1.0 as 1.
-        "issues": F.coalesce(F.from_json("_text", _ISSUES_SCHEMA)["technical_issues"], F.array()),
-        "issue_count": F.zeroifnull(F.array_size(typed_value("_members.technical_issues", "array<variant>"))),
-    }
-    members = _with_members(calls, ["summary", "raw_discovery_tags", "technical_issues"])
     return (
-        with_computed(members, "verdict", verdict)
-        .withColumns({name: F.when(F.expr("verdict = 'complete'"), value) for name, value in contents.items()})
-        .drop("_text", "_members")
+        with_computed(_with_shape(calls, _ANALYSIS_SHAPE), "verdict", verdict)
+        .withColumn("_said", F.when(F.expr("verdict = 'complete'"), strict_object("_text", _ANALYSIS_SCHEMA)))
+        .selectExpr(
+            "* EXCEPT (_text, _shape, _said)",
+            "_said.summary",
+            "IF(verdict = 'complete', coalesce(_said.raw_discovery_tags, array()), NULL) AS raw_discovery_tags",
+            "IF(verdict = 'complete', coalesce(_said.technical_issues, array()), NULL) AS issues",
+        )
+        .withColumn("issue_count", F.array_size("issues"))
     )
 
 
 def parse_tag_names(calls: DataFrame) -> DataFrame:
     """Add ``readable`` and a tagging reply's ``tag_names``, which is '' unless the reply holds such a string."""
-    tag_names = or_empty(string_value("_members.tag_names"))
-    return _with_members(calls, ["tag_names"]).withColumn("tag_names", tag_names).drop("_text", "_members")
+    said = F.when(all_strings(F.array("_shape.tag_names")), strict_object("_text", "tag_names string")["tag_names"])
+    return _with_shape(calls, "tag_names variant").withColumn("tag_names", or_empty(said)).drop("_text", "_shape")
 
 
 def attempts_made(
@@ -105,7 +98,8 @@ def calls_of(calls: DataFrame, stage: str) -> DataFrame:
     return calls.where(F.col("stage") == stage)
 
 
-def _with_members(calls: DataFrame, keys: Iterable[str]) -> DataFrame:
+def _with_shape(calls: DataFrame, members: str) -> DataFrame:
+    """Add the unwrapped ``_text``, ``readable``, and the ``_shape`` of a reply that fits the members."""
     texts = calls.withColumn("_text", F.when(F.expr("http_status = 200"), unwrapped_reply("reply")))
-    parsed = with_computed(texts, "_members", object_members("_text", keys))
-    return parsed.withColumn("readable", F.isnotnull("_members"))
+    shapes = with_computed(texts, "_shape", strict_object("_text", members))
+    return shapes.withColumn("readable", F.isnotnull("_shape") | F.isnotnull(strict_object("_text")))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.functions.json_values import WHOLE_TEXTS
 from ticketloom.functions.numbers import whole_number
 from ticketloom.sources.filesystem import Folder
 from ticketloom.sources.tables import SchemaMismatch
@@ -27,8 +28,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The JSON reader would otherwise refuse a transcript of more than 20 million characters.
-_LONGEST_TEXT = 2**31 - 1
 _NUMBER_COLUMNS = ("Id", "business_id", "business_order_count")
 _OWN_COLUMNS = ("business_type", "row_no")
 _LIST_SCHEMA = "id bigint, business_id bigint, business_order_count bigint, business_type string, row_no bigint"
@@ -64,7 +63,7 @@ def read_transcripts(spark: SparkSession, folder: str, *extra_columns: str) -> D
     schema = ", ".join(f"`{column}` string" for column in (*_NUMBER_COLUMNS, *extra_columns, "cleaned_conversation"))
     transcripts = [
         spark.read.schema(schema)
-        .options(multiLine=_holds_arrays(Folder(spark, folder), name), mode="FAILFAST", maxStringLen=_LONGEST_TEXT)
+        .options(multiLine=_holds_arrays(Folder(spark, folder), name), mode="FAILFAST", **WHOLE_TEXTS)
         .json(f"{folder}/{name}")
         .withColumn("business_type", F.lit(segment))
         for segment, name in _segment_entries(spark, folder, "json")
