@@ -16,7 +16,7 @@ from ticketloom.sources.segment_files import read_ticket_lists, read_transcripts
 from ticketloom.sources.tables import SchemaMismatch
 from ticketloom.vocabulary import REPORT_COLUMNS
 
-HARD_TEXTS = [' "a", \\b\r\nc\nd é\\ ', "\rlone return", " padded ", '\\"']
+HARD_TEXTS = [' "a", \\b\r\nc\nd é\\ ', "\rlone return", " padded ", '\\"\0"\0']
 
 
 @pytest.fixture
@@ -54,6 +54,12 @@ def test_a_listing_is_the_first_row_of_the_first_segment(spark, lists_dir):
     assert audit.figures == {"vip": 3, "verified": 0, "previously_verified": 0, "unverified": 2, "without_id": 1}
 
 
+def test_a_list_saved_by_a_spreadsheet_is_read(spark, tmp_path):
+    text = "Id,business_id,business_order_count,subject\r\n1,2,3,Café\r\n"
+    (tmp_path / "vip_conversations.csv").write_bytes(text.encode("utf-8-sig"))
+    assert tuples(read_ticket_lists(spark, str(tmp_path)), "id", "subject") == [(1, "Café")]
+
+
 def test_a_list_without_its_id_column_is_refused(spark, tmp_path):
     (tmp_path / "vip_conversations.csv").write_text("ticket,business_id,business_order_count\n1,2,3\n")
     with pytest.raises(SchemaMismatch, match="Id"):

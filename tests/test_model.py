@@ -20,7 +20,7 @@ from ticketloom.settings import CallPolicy
 from ticketloom.sources.tables import read_table
 from ticketloom.vocabulary import CATEGORIES
 
-NO_WAITS = CallPolicy(pause_seconds=0, retry_wait_seconds=0, concurrency=2)
+NO_WAITS = CallPolicy(pause_seconds=0, retry_wait_seconds=0, concurrency=6, threads_per_task=3)
 
 
 def playback_client():

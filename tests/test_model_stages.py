@@ -8,7 +8,7 @@ from tests.support import Interrupted, analysis, dicts, frame, input_rows, table
 from ticketloom.model.backends import RecordedBackend
 from ticketloom.plans import model_stage
 from ticketloom.plans.extraction import IssueExtraction, extract_issues_live_model
-from ticketloom.plans.tagging import TagStandardization, standardize_tags_live_model
+from ticketloom.plans.tagging import TagStandardization, standardize_tags_live_model, tag_cases
 from ticketloom.sources.report_csv import read_report_csv
 
 
@@ -133,3 +133,16 @@ def test_each_distinct_case_is_tagged_once(spark, awkward_dir):
     tagged = standardize_tags_live_model(spark, awkward_dir)
     assert tuples(tagged, "summary", "raw_discovery_tags") == sorted(case for case in cases if case[1])
     assert set(values(tagged.where("status = 'failed'"), "tag_names")) == {""}
+
+
+def test_a_case_is_asked_about_again_only_after_a_failure_or_a_new_taxonomy(spark, store):
+    report = table(spark, "issue_rows", [issue_row(1, 1, "a"), issue_row(2, 2, "a"), issue_row(3, 3, "b")])
+
+    def asked(tag_name: str, replies: dict[int, str]) -> tuple[list[int], list[str]]:
+        backend = WatchedBackend(spark, replies)
+        tagged = tag_cases(report, table(spark, "issue_taxonomy", [(tag_name,)]), backend, store)
+        return backend.asked, values(tagged, "status")
+
+    assert asked("Old", {1: "{}"}) == ([1, 3], ["failed", "ok"])
+    assert asked("Old", {3: "{}"}) == ([3], ["ok", "ok"])
+    assert asked("New", {}) == ([1, 3], ["failed", "failed"])

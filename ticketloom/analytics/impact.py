@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.dates import SECONDS_PER_DAY, seconds_between, utc_day
+from ticketloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_day
 from ticketloom.functions.labels import standard_category
 from ticketloom.functions.numbers import euro_total
 from ticketloom.functions.text import has_text, is_blank
@@ -122,20 +122,21 @@ def compare_orders(report: DataFrame, tickets: DataFrame, orders: DataFrame, day
 
 def trace_verification(report: DataFrame, tickets: DataFrame, businesses: DataFrame) -> DataFrame:
     """For each verification component, its reporters by whether they were verified never, before or after."""
+    micros_per_day = SECONDS_PER_DAY * MICROS_PER_SECOND
     faults = component_issues(report).where(standard_category("category") == VERIFICATION_CATEGORY)
     return (
         with_ticket(faults, tickets, "created_at")
         .groupBy("component", "business_id")
         .agg(F.min("created_at").alias("reported_at"))
         .join(businesses.withColumnRenamed("entity_id", "business_id"), "business_id")
-        .withColumn("days", seconds_between("reported_at", "verification_first_success_at") / SECONDS_PER_DAY)
+        .withColumn("micros", F.unix_micros("verification_first_success_at") - F.unix_micros("reported_at"))
         .groupBy("component")
         .agg(
             F.count("*").alias("businesses"),
-            F.expr("count_if(days IS NULL) AS never_verified"),
-            F.expr("count_if(days <= 0) AS verified_before"),
-            F.expr("count_if(days > 0) AS verified_after"),
-            F.expr("avg(days) FILTER (WHERE days > 0) AS mean_days_to_verify"),
+            F.expr("count_if(micros IS NULL) AS never_verified"),
+            F.expr("count_if(micros <= 0) AS verified_before"),
+            F.expr("count_if(micros > 0) AS verified_after"),
+            F.expr(f"avg(micros) FILTER (WHERE micros > 0) / {micros_per_day} AS mean_days_to_verify"),
         )
     )
 

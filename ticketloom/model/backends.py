@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from typing import Protocol
 
@@ -16,6 +17,7 @@ from ticketloom.model.clients import CLIENTS_BY_API
 from ticketloom.operators.relational import join_lookup
 from ticketloom.operators.replies import attempts_made, calls_of, mark_readable
 from ticketloom.settings import DEFAULT_POLICY, CallPolicy
+from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -34,7 +36,7 @@ class ModelBackend(Protocol):
 
 @dataclass(frozen=True)
 class LiveBackend:
-    """Calls a model from ``policy.concurrency`` tasks, each of which paces and retries its own requests."""
+    """Calls a model from as many tasks and threads as the policy allows, each pacing and retrying its own requests."""
 
     client: ModelClient
     policy: CallPolicy = DEFAULT_POLICY
@@ -46,31 +48,41 @@ class LiveBackend:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             client.check()
-            for batch in batches:
-                calls = [call_until_readable(client, text.as_py(), policy) for text in batch["_prompt"]]
-                yield batch.drop_columns("_prompt").append_column("calls", pa.array(calls, calls_type))
+            with ThreadPoolExecutor(policy.threads_per_task) as threads:
+                for batch in batches:
+                    prompts = batch["_prompt"].to_pylist()
+                    calls = list(threads.map(lambda text: call_until_readable(client, text, policy), prompts))
+                    yield batch.drop_columns("_prompt").append_column("calls", pa.array(calls, calls_type))
 
         # Prompts are rendered after the shuffle, which therefore carries neither template nor taxonomy.
-        prompted = requests.repartition(policy.concurrency).withColumn("_prompt", prompt)
+        prompted = requests.repartition(policy.concurrency // policy.threads_per_task).withColumn("_prompt", prompt)
         return prompted.mapInArrow(answer, StructType([*requests.schema, calls_field]))
 
 
-@dataclass(frozen=True)
 class RecordedBackend:
-    """Answers each ticket from a log of earlier calls, under the same attempt budget but without cost or waits."""
+    """Answers each ticket from a log of earlier calls, under the same attempt budget but without cost or waits.
 
-    call_log: DataFrame
-    policy: CallPolicy = DEFAULT_POLICY
+    The log is worked through once a stage, however many batches are then asked for.
+    """
+
+    def __init__(self, call_log: DataFrame, policy: CallPolicy = DEFAULT_POLICY):
+        self.call_log = call_log
+        self.policy = policy
+        self._recorded: dict[str, DataFrame] = {}
 
     def ask(self, requests: DataFrame, prompt: Column, stage: str) -> DataFrame:
+        if stage not in self._recorded:
+            self._recorded[stage] = materialize(self._calls_by_ticket(stage))
+        answered = join_lookup(requests, self._recorded[stage], ["ticket_id"], "left")
+        return answered.withColumn("calls", F.coalesce("calls", F.array()))
+
+    def _calls_by_ticket(self, stage: str) -> DataFrame:
         call = "struct(provider, called_at, latency_ms, http_status, reply) AS call"
-        recorded = (
+        return (
             attempts_made(mark_readable(calls_of(self.call_log, stage)), self.policy)
             .groupBy("ticket_id")
             .agg(F.expr(f"sort_array(collect_list(struct(attempt_no, {call}))).call AS calls"))
         )
-        answered = join_lookup(requests, recorded, ["ticket_id"], "left")
-        return answered.withColumn("calls", F.coalesce("calls", F.array()))
 
 
 def with_last_call(replies: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     def interpolated(share: float) -> str:
         position = f"{share}D * (_size - 1)"
         lower, upper = at(f"floor({position})"), at(f"ceil({position})")
-        return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
+        weight = f"max({position} - floor({position}))"
+        return f"{lower} * (1 - {weight}) + {upper} * {weight}"
 
     return sized.groupBy(*keys).agg(*(F.expr(f"{interpolated(share)} AS {name}") for name, share in quantiles.items()))
 

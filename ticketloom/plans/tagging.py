@@ -12,6 +12,7 @@ from ticketloom.operators.report_records import damaged_records, parse_records,
 from ticketloom.operators.taxonomy import count_unknown_names
 from ticketloom.plans.model_stage import ModelStage
 from ticketloom.settings import DEFAULT_LINKS, LinkPrefixes
+from ticketloom.sources.scratch import materialize
 from ticketloom.sources.store import Commit, JobResult, Store, open_store
 from ticketloom.sources.tables import read_tables
 from ticketloom.vocabulary import TAG_STAGE
@@ -66,6 +67,29 @@ class TagStandardization(ModelStage):
         return tagged.withColumn("subcategory", F.col("tag_names")).drop("tag_names")
 
 
+def tag_cases(
+    report: DataFrame, taxonomy: DataFrame, backend: ModelBackend, store: Store, template: str = TAGGING_TEMPLATE
+) -> DataFrame:
+    """Each distinct case with the model's ``tag_names`` and a ``status``, 'ok' or 'failed'.
+
+    Answers are kept under their prompt's hash. A later run asks only about new and failed cases, or about all of
+    them once the template or the taxonomy has changed.
+    """
+    prompt = tagging_prompt(template, taxonomy)
+    cases = materialize(_distinct_cases(report).withColumn("prompt_sha256", F.sha2(prompt, 256)))
+    pending = cases.dropDuplicates(["prompt_sha256"])
+    if store.folders("answers"):
+        pending = pending.join(store.read("answers").where("status = 'ok'"), "prompt_sha256", "left_anti")
+    answers = parse_tag_names(with_last_call(backend.ask(pending, prompt, TAG_STAGE))).selectExpr(
+        "prompt_sha256", "provider", "attempts", "reply", "IF(readable, 'ok', 'failed') AS status", "tag_names"
+    )
+    with store.commit("answers") as commit:
+        commit.append("answers", answers)
+    return cases.join(store.read_keyed("answers", ["prompt_sha256"]), "prompt_sha256").select(
+        "summary", "raw_discovery_tags", "row_count", "provider", "attempts", "status", "tag_names"
+    )
+
+
 def final_report_resume(
     spark: SparkSession, data_dir: str, *, backend: ModelBackend | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -103,18 +127,7 @@ def standardize_tags_live_model(spark: SparkSession, data_dir: str, *, output_di
     """
     report, taxonomy = read_tables(spark, data_dir, "issue_rows", "issue_taxonomy")
     backend = configured_backend(spark, data_dir, TAG_STAGE)
-    replies = backend.ask(_distinct_cases(report), tagging_prompt(TAGGING_TEMPLATE, taxonomy), TAG_STAGE)
-    with open_store(spark, output_dir, "case_tags").commit("replies") as commit:
-        commit.append("replies", replies)
-    return parse_tag_names(with_last_call(commit.written("replies"))).selectExpr(
-        "summary",
-        "raw_discovery_tags",
-        "row_count",
-        "provider",
-        "attempts",
-        "IF(readable, 'ok', 'failed') AS status",
-        "tag_names",
-    )
+    return tag_cases(report, taxonomy, backend, open_store(spark, output_dir, "case_tags"))
 
 
 def _distinct_cases(report: DataFrame) -> DataFrame:

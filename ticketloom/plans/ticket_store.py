@@ -29,7 +29,7 @@ def ingest_export(lines: DataFrame, store: Store) -> JobResult:
 
 
 def merge_export(lines: DataFrame, store: Store) -> JobResult:
-    """Upsert an export's newer versions into the keyed table ``tickets``.
+    """Upsert an export's newer versions into the keyed table ``tickets``, and note them in ``change_log``.
 
     Returns what the table then holds, each ticket with the ``action`` 'inserted', 'updated' or 'kept'.
     """
@@ -37,8 +37,9 @@ def merge_export(lines: DataFrame, store: Store) -> JobResult:
     changes = materialize(newer_versions(store.read_keyed("tickets", ["id"]), exported_tickets(parsed)))
     with store.commit("merge") as commit:
         commit.append("tickets", changes.drop("action"))
+        commit.append("change_log", changes.select("id", "action"))
         commit.overwrite("quarantine", rejected_lines(parsed), tally=QUARANTINE_TALLY)
-    merged = store.read_keyed("tickets", ["id"]).join(changes.select("id", "action"), "id", "left")
+    merged = store.read_keyed("tickets", ["id"]).join(commit.written("change_log"), "id", "left")
     return JobResult(merged.fillna({"action": "kept"}), commit.figures)
 
 

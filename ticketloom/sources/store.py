@@ -149,15 +149,18 @@ class Store:
         return _with_commit_no(self.read(dataset))
 
     def read_keyed(self, dataset: str, keys: Sequence[str]) -> DataFrame:
-        """The newest row of each key of a Parquet dataset whose commits are upserts of at most one row a key.
+        """The newest row of each key of a Parquet dataset whose commits hold at most one row a key, none of them null.
 
-        Merging on read lets an upsert cost as much as its changes, not as much as the table.
+        Merging on read lets an upsert cost as much as its changes, not as much as the table. While the changes are
+        few, the bulk of the table is not shuffled either.
         """
-        folders = self._required_folders(dataset)
-        rows = self.spark.read.parquet(*folders)
-        if len(folders) > 1:
+        bulk, *later = self._required_folders(dataset)
+        rows = self.spark.read.parquet(bulk)
+        if later:
+            changes = self.spark.read.schema(rows.schema).parquet(*later)
             age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit_no")))
-            rows = _with_commit_no(rows).withColumn("_age", age).where("_age = 1").drop("commit_no", "_age")
+            newest = _with_commit_no(changes).withColumn("_age", age).where("_age = 1").select(*rows.columns)
+            rows = newest.unionByName(rows.join(changes, list(keys), "left_anti"))
         return rows.where(f"NOT {DELETED}").drop(DELETED) if DELETED in rows.columns else rows
 
     def compact(self, dataset: str, keys: Sequence[str]) -> None:
