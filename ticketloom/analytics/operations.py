@@ -10,7 +10,7 @@ from ticketloom.operators.contacts import attribute_tickets, directory_contacts,
 from ticketloom.operators.issues import technical_issues
 from ticketloom.operators.listings import first_listings, listed_tickets
 from ticketloom.operators.ordering import exact_quantiles
-from ticketloom.operators.relational import broadcast_if_small
+from ticketloom.operators.relational import broadcast_if_small, join_lookup
 from ticketloom.operators.replies import mark_readable
 from ticketloom.operators.segments import rank_vips, segment_businesses
 from ticketloom.operators.transcripts import measure_threads
@@ -24,7 +24,7 @@ def size_pending_work(
     listed: DataFrame, comments: DataFrame, report: DataFrame, policy: CallPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """For each segment, the listed tickets that the report lacks, the size of their transcripts and the pacing time."""
-    pending = listed.join(report.select("ticket_id").distinct(), "ticket_id", "left_anti")
+    pending = materialize(join_lookup(listed, report.select("ticket_id").distinct(), ["ticket_id"], "left_anti"))
     return (
         measure_threads(pending, comments)
         .groupBy("business_type")

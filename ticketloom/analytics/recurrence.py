@@ -26,13 +26,10 @@ def rows_by_tag(report: DataFrame, tagged: DataFrame) -> DataFrame:
 
 def count_recurrences(tag_rows: DataFrame) -> DataFrame:
     """For each tag and segment, the tickets, the businesses, and the businesses that reported it more than once."""
-    tickets = tag_rows.groupBy("tag_name", "business_type", "business_id", "ticket_id").agg(
-        F.max("analysed_at").alias("seen_at")
-    )
     # A ticket can be filed under several businesses, so it is counted both by business and across them.
     key = ["tag_name", "business_type"]
-    counts = tickets.groupingSets([key, [*key, "business_id"]], *key, "business_id").agg(
-        F.count_distinct("ticket_id").alias("tickets"), F.max("seen_at").alias("seen_at")
+    counts = tag_rows.groupingSets([key, [*key, "business_id"]], *key, "business_id").agg(
+        F.count_distinct("ticket_id").alias("tickets"), F.max("analysed_at").alias("seen_at")
     )
     return counts.groupBy(*key).agg(
         F.max("tickets").alias("tickets"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.emails import email_domain
 from ticketloom.functions.labels import segment_rank
 from ticketloom.functions.text import folded, has_text
-from ticketloom.operators.relational import broadcast_if_small, first_rows, join_lookup
+from ticketloom.operators.relational import broadcast_checked, broadcast_if_small, first_rows, join_lookup
 from ticketloom.settings import DEFAULT_RULES, SegmentRules
 from ticketloom.vocabulary import BUSINESS_COLUMNS
 
@@ -30,8 +30,9 @@ def domain_contacts(
     """The undeleted users on each VIP's mail domain, and whether a role at the VIP already lists their address."""
     domains = vips.select("business_id", email_domain("main_email").alias("domain"))
     domains = broadcast_if_small(domains.where(~F.col("domain").isin(*rules.ignored_domains)), rules.vip_count)
+    members = memberships.join(domains, "business_id", "left_semi").select("business_id", "user_id").distinct()
     listed = (
-        member_emails(users, memberships.join(domains, "business_id", "left_semi"))
+        member_emails(users, broadcast_checked(members))
         .selectExpr("business_id", "user_email AS email", "true AS listed")
         .distinct()
     )

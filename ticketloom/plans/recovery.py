@@ -71,7 +71,7 @@ def count_progress(metadata: DataFrame, tickets: DataFrame, report: DataFrame, f
         first_listings(metadata)
         .join(tickets.selectExpr("id AS ticket_id", "true AS is_known"), "ticket_id", "left")
         .join(report.groupBy("ticket_id").agg(F.bool_or(has_raw_tags).alias("has_raw_tags")), "ticket_id", "left")
-        .join(final_report.selectExpr("ticket_id", "true AS is_tagged").distinct(), "ticket_id", "left")
+        .join(final_report.select("ticket_id").distinct().selectExpr("*", "true AS is_tagged"), "ticket_id", "left")
     )
     counts = states.groupBy("business_type").agg(
         F.count("*").alias("listed"),
