@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.operators.contacts import directory_contacts, domain_contacts, role_contacts
+from ticketloom.operators.contacts import domain_contacts, role_contacts, segments_and_contacts
 from ticketloom.operators.ordering import number_rows
 from ticketloom.operators.relational import constant_rows
 from ticketloom.operators.segments import find_dormant_verified, rank_vips, segment_businesses
@@ -63,9 +63,7 @@ def vip_domain_contacts(spark: SparkSession, data_dir: str, *, rules: SegmentRul
 
 def segment_statistics(spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
     """The directory in five rows. A VIP counts only as a VIP, so the segments add up to the total."""
-    orders, businesses, users, memberships = read_tables(spark, data_dir, *WAREHOUSE_TABLES)
-    segments = materialize(segment_businesses(orders, businesses, rules))
-    return summarize_segments(segments, directory_contacts(segments, users, memberships, rules))
+    return summarize_segments(*segments_and_contacts(*read_tables(spark, data_dir, *WAREHOUSE_TABLES), rules))
 
 
 def dormant_verified_businesses(

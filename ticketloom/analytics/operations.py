@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from ticketloom.functions.dates import utc_day
 from ticketloom.functions.emails import email_domain
 from ticketloom.functions.text import folded
-from ticketloom.operators.contacts import attribute_tickets, directory_contacts, email_owners
+from ticketloom.operators.contacts import attribute_tickets, email_owners, segments_and_contacts
 from ticketloom.operators.issues import technical_issues
 from ticketloom.operators.listings import first_listings, listed_tickets
 from ticketloom.operators.ordering import exact_quantiles
 from ticketloom.operators.relational import broadcast_if_small, join_lookup
 from ticketloom.operators.replies import mark_readable
-from ticketloom.operators.segments import rank_vips, segment_businesses
+from ticketloom.operators.segments import rank_vips
 from ticketloom.operators.transcripts import measure_threads
 from ticketloom.settings import DEFAULT_POLICY, DEFAULT_RULES, CallPolicy, SegmentRules
 from ticketloom.sources.schemas import WAREHOUSE_TABLES
@@ -115,9 +115,8 @@ def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unowned_ticket_domains(spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
     """Where the tickets come from that no stage sees, and whose contact list probably lacks their requesters."""
-    orders, businesses, users, memberships, tickets = read_tables(spark, data_dir, *WAREHOUSE_TABLES, "support_tickets")
-    segments = materialize(segment_businesses(orders, businesses, rules))
-    owners = email_owners(segments, directory_contacts(segments, users, memberships, rules))
+    *warehouse, tickets = read_tables(spark, data_dir, *WAREHOUSE_TABLES, "support_tickets")
+    owners = email_owners(*segments_and_contacts(*warehouse, rules))
     return trace_strangers(tickets, materialize(owners))
 
 

@@ -73,6 +73,7 @@ def _run_stages(arguments: argparse.Namespace) -> None:
         tagging_template=arguments.tagging_template or TAGGING_TEMPLATE,
         links=_links(arguments),
         batches=arguments.batches,
+        flat_contacts=arguments.flat_contacts,
         files=InputFiles(**{field.name: getattr(arguments, field.name) for field in fields(InputFiles)}),
     )
     figures = workflow.run_all() if arguments.stage == "all" else getattr(workflow, arguments.stage)().figures
@@ -168,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run_stages, "run all stages, or one", inputs, links, output)
     run.add_argument("stage", nargs="?", default="all", choices=("all", *STAGES))
     run.add_argument("--batches", type=int, default=1, help="how many commits a model stage splits its work into")
+    run.add_argument("--flat-contacts", action="store_true", help="publish contact emails as rows, not as lists")
     for stage in ("extraction", "tagging"):
         run.add_argument(f"--{stage}-template", type=_file_text, metavar="FILE", help=f"your own {stage} prompt")
     for field in fields(InputFiles):

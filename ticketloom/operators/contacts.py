@@ -7,7 +7,9 @@ from ticketloom.functions.emails import email_domain
 from ticketloom.functions.labels import segment_rank
 from ticketloom.functions.text import folded, has_text
 from ticketloom.operators.relational import broadcast_checked, broadcast_if_small, first_rows, join_lookup
+from ticketloom.operators.segments import segment_businesses
 from ticketloom.settings import DEFAULT_RULES, SegmentRules
+from ticketloom.sources.scratch import materialize
 from ticketloom.vocabulary import BUSINESS_COLUMNS
 
 
@@ -62,6 +64,18 @@ def directory_contacts(
     return by_role.unionByName(by_domain, allowMissingColumns=True)
 
 
+def segments_and_contacts(
+    orders: DataFrame,
+    businesses: DataFrame,
+    users: DataFrame,
+    memberships: DataFrame,
+    rules: SegmentRules = DEFAULT_RULES,
+) -> tuple[DataFrame, DataFrame]:
+    """The directory's two halves: one row a business, and one row a contact. The orders are read once."""
+    segments = materialize(segment_businesses(orders, businesses, rules))
+    return segments, directory_contacts(segments, users, memberships, rules)
+
+
 def attach_contacts(segments: DataFrame, contacts: DataFrame) -> DataFrame:
     """The directory: each business with ``role_emails``, first by role and user, then the colleagues by address.
 

@@ -5,7 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.operators.contacts import attach_contacts, attribute_tickets, directory_contacts, email_owners
+from ticketloom.operators.contacts import (
+    attach_contacts,
+    attribute_tickets,
+    email_owners,
+    listed_contacts,
+    segments_and_contacts,
+)
 from ticketloom.operators.segments import segment_businesses, warehouse_before
 from ticketloom.settings import DEFAULT_RULES, SegmentRules, months_before
 from ticketloom.sources.json_files import read_directory
@@ -16,6 +22,7 @@ from ticketloom.sources.store import DELETED, JobResult, Store, open_store, segm
 from ticketloom.sources.tables import read_tables
 from ticketloom.vocabulary import SEGMENTS
 
+_FLAT = "flat-directory"
 _DIRECTORY_TALLY = {
     **segment_counts("type"),
     **{f"{name}_emails": f"coalesce(sum(IF(type = '{name}', size(role_emails), 0)), 0)" for name in SEGMENTS},
@@ -28,25 +35,28 @@ _CHANGE = """
 """
 
 
-def build_directory(
-    orders: DataFrame,
-    businesses: DataFrame,
-    users: DataFrame,
-    memberships: DataFrame,
-    rules: SegmentRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Every business in a segment with its recent orders and contact emails. The orders are read once."""
-    segments = materialize(segment_businesses(orders, businesses, rules))
-    return attach_contacts(segments, directory_contacts(segments, users, memberships, rules))
-
-
-def publish_directory(directory: DataFrame, store: Store) -> JobResult:
+def publish_directory(segments: DataFrame, contacts: DataFrame, store: Store) -> JobResult:
     """Overwrite the dataset ``directory`` with one JSON record a business, counting businesses and emails."""
     with store.commit("directory") as commit:
-        path = commit.overwrite("directory", directory, write_json_lines, _DIRECTORY_TALLY)
+        path = commit.overwrite("directory", attach_contacts(segments, contacts), write_json_lines, _DIRECTORY_TALLY)
     return JobResult(read_directory(store.spark, path), commit.figures)
 
 
+def publish_flat_directory(segments: DataFrame, contacts: DataFrame, store: Store) -> JobResult:
+    """Like ``publish_directory``, but with the emails as rows of ``contacts``, so a business can have any number."""
+    with store.commit(_FLAT) as commit:
+        path = commit.overwrite("directory", segments, write_json_lines, segment_counts("type"))
+        commit.overwrite("contacts", contacts, tally=segment_counts())
+    return JobResult(read_directory(store.spark, path), commit.figures)
+
+
+def published_owners(store: Store) -> DataFrame:
+    """The owner of each address according to the directory that was last published, in either form."""
+    directory = read_directory(store.spark, store.latest("directory"))
+    contacts = store.read("contacts") if store.labels()[-1] == _FLAT else listed_contacts(directory)
+    return email_owners(directory, contacts)
+
+
 def publish_ticket_lists(tickets: DataFrame, owners: DataFrame, store: Store) -> JobResult:
     """Overwrite ``lists`` with one CSV set of tickets a segment, and ``unowned`` with the tickets of strangers."""
     attributed = materialize(attribute_tickets(tickets, owners))
@@ -85,17 +95,16 @@ def business_directory(
     spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:
     """Sort businesses into segments and publish them with their order counts and contact emails."""
-    directory = build_directory(*read_tables(spark, data_dir, *WAREHOUSE_TABLES), rules)
-    return publish_directory(directory, open_store(spark, output_dir, "directory")).rows
+    segments, contacts = segments_and_contacts(*read_tables(spark, data_dir, *WAREHOUSE_TABLES), rules)
+    return publish_directory(segments, contacts, open_store(spark, output_dir, "directory")).rows
 
 
 def segment_ticket_files(
     spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:
     """File each ticket under the business that owns its requester's address, and write the lists by segment."""
-    orders, businesses, users, memberships, tickets = read_tables(spark, data_dir, *WAREHOUSE_TABLES, "support_tickets")
-    segments = materialize(segment_businesses(orders, businesses, rules))
-    owners = email_owners(segments, directory_contacts(segments, users, memberships, rules))
+    *warehouse, tickets = read_tables(spark, data_dir, *WAREHOUSE_TABLES, "support_tickets")
+    owners = email_owners(*segments_and_contacts(*warehouse, rules))
     return publish_ticket_lists(tickets, owners, open_store(spark, output_dir, "ticket_lists")).rows
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.model.backends import ModelBackend, configured_backend
 from ticketloom.model.prompts import EXTRACTION_TEMPLATE, TAGGING_TEMPLATE
-from ticketloom.operators.contacts import email_owners, listed_contacts
+from ticketloom.operators.contacts import segments_and_contacts
 from ticketloom.operators.issues import as_report_text
-from ticketloom.plans.directory import build_directory, publish_directory, publish_ticket_lists
+from ticketloom.plans.directory import publish_directory, publish_flat_directory, publish_ticket_lists, published_owners
 from ticketloom.plans.extraction import IssueExtraction
 from ticketloom.plans.model_stage import ModelStage, whole_report
 from ticketloom.plans.tagging import TagStandardization
 from ticketloom.plans.transcripts import publish_export_transcripts, publish_thread_transcripts
 from ticketloom.settings import DEFAULT_LINKS, DEFAULT_RULES, LinkPrefixes, SegmentRules
-from ticketloom.sources.json_files import read_directory, read_export_lines, read_taxonomy
+from ticketloom.sources.json_files import read_export_lines, read_taxonomy
 from ticketloom.sources.report_csv import read_report_csv
 from ticketloom.sources.schemas import WAREHOUSE_TABLES
 from ticketloom.sources.scratch import new_folder
@@ -48,6 +48,7 @@ class Workflow:
     """The five stages over one output folder. Each reads what the one before it stored, so each can run alone.
 
     A model stage without a backend uses the model that the session's settings name, or else the recorded calls.
+    With ``flat_contacts`` the directory's emails are published as rows, not as one list a business.
     """
 
     spark: SparkSession
@@ -61,6 +62,7 @@ class Workflow:
     links: LinkPrefixes = DEFAULT_LINKS
     batches: int = 1
     files: InputFiles = InputFiles()
+    flat_contacts: bool = False
 
     def __post_init__(self) -> None:
         self._table = cache(partial(read_table, self.spark, self.data_dir))
@@ -84,13 +86,12 @@ class Workflow:
 
     def directory(self) -> JobResult:
         """Publish the business directory."""
-        directory = build_directory(*map(self._table, WAREHOUSE_TABLES), self.rules)
-        return publish_directory(directory, self.store("directory"))
+        publish = publish_flat_directory if self.flat_contacts else publish_directory
+        return publish(*segments_and_contacts(*map(self._table, WAREHOUSE_TABLES), self.rules), self.store("directory"))
 
     def ticket_lists(self) -> JobResult:
         """File the tickets under the published directory's businesses."""
-        directory = read_directory(self.spark, self.store("directory").latest("directory"))
-        owners = email_owners(directory, listed_contacts(directory))
+        owners = published_owners(self.store("directory"))
         return publish_ticket_lists(self._table("support_tickets"), owners, self.store("ticket_lists"))
 
     def transcripts(self) -> JobResult:
@@ -143,9 +144,11 @@ class Workflow:
             stage.adopt(read_report_csv(self.spark, path, self.links).where("ticket_id IS NOT NULL"))
 
 
-def all_stages_end_to_end(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Run every stage with the default settings and return the gist of the final report."""
-    workflow = Workflow(spark, data_dir, output_dir or new_folder(spark, "stages"))
+def all_stages_end_to_end(
+    spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES, output_dir: str | None = None
+) -> DataFrame:
+    """Run every stage and return the gist of the final report. ``Workflow`` takes templates and backends too."""
+    workflow = Workflow(spark, data_dir, output_dir or new_folder(spark, "stages"), rules, flat_contacts=True)
     workflow.run_all()
     return as_report_text(workflow.store("final_report").read("report")).select(
         "ticket_id",

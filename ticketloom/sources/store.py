@@ -13,6 +13,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,6 +103,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._known_commits: dict[str, list[str]] = {}
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
@@ -119,21 +121,22 @@ class Store:
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label has taken effect."""
-        return bool(self.folder.find(f"{_NUMBER}-{label}/{_MARKER}"))
+        return label in self.labels()
 
     def figures(self) -> Figures:
         """What the latest commit reported."""
-        commits = self._commits()
+        commits = list(self._commits())
         return json.loads(self.folder.read_bytes(f"{commits[-1]}/{_MARKER}", _MARKER_BYTES) or "{}") if commits else {}
 
     def folders(self, dataset: str) -> list[str]:
         """The folders that make up a dataset now, oldest first; none if it was never written."""
-        commits = set(self._commits())
         current: list[str] = []
-        for entry in self.folder.find(f"{_NUMBER}-*/*/{dataset}"):
-            name, kind, _ = entry.split("/")
-            if name in commits:
-                current = [entry] if kind == "full" else [*current, entry]
+        for entry in chain.from_iterable(self._commits().values()):
+            _, kind, name = entry.split("/")
+            if name == dataset:
+                if kind == "full":
+                    current.clear()
+                current.append(entry)
         return [self.folder.child(entry) for entry in current]
 
     def latest(self, dataset: str) -> str:
@@ -171,8 +174,13 @@ class Store:
         with self.commit("compaction") as commit:
             commit.overwrite(dataset, rows)
 
-    def _commits(self) -> list[str]:
-        return [entry.partition("/")[0] for entry in self.folder.find(f"{_NUMBER}-*/{_MARKER}")]
+    def _commits(self) -> dict[str, list[str]]:
+        """The dataset folders of each commit, oldest first. A commit never changes, so it is looked into once."""
+        names = self.folder.find(f"{_NUMBER}-*")
+        for name in names:
+            if name not in self._known_commits and self.folder.find(f"{name}/{_MARKER}"):
+                self._known_commits[name] = self.folder.find(f"{name}/{{added,full}}/*")
+        return {name: self._known_commits[name] for name in names if name in self._known_commits}
 
     def _required_folders(self, dataset: str) -> list[str]:
         folders = self.folders(dataset)
