@@ -19,6 +19,7 @@ from ticketloom.analytics.model_quality import suggest_known_names, unknown_tag_
 from ticketloom.analytics.raw_tags import raw_tag_variant_groups, standardize_tags_by_phrase
 from ticketloom.analytics.resolutions import draft_answers, draft_issue_resolutions, similar_solved_tickets
 from ticketloom.definitions import definition
+from ticketloom.operators import spelling
 from ticketloom.operators.itemsets import frequent_sets
 from ticketloom.operators.set_similarity import similar_sets
 
@@ -34,6 +35,23 @@ def test_raw_tag_variant_groups(spark, data_dir):
     )
 
 
+def test_edits_are_found_at_and_across_the_ends_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "BLOCK", 3)
+    draw = random.Random(0)
+    texts = sorted({"".join(draw.choices("ab🙂", k=draw.randint(1, 10))) for _ in range(400)})
+    pairs = [(first, second) for first in texts for second in texts if one_edit_apart(first, second)]
+    rows = frame(spark, "id text", zip(texts, texts))
+    assert tuples(spelling.one_edit_matches(rows.select("text"), rows.selectExpr("text AS phrase"))) == pairs
+    links = tuples(spelling.one_edit_links(rows))
+    assert groups_of(texts, neighbours_of(links)) == groups_of(texts, neighbours_of(pairs))
+
+
+def test_very_long_texts_are_compared_to_their_last_character(spark):
+    log = "".join(random.Random(0).choices("abcdefgh", k=100_000))
+    rows = frame(spark, "id text", enumerate([f"{log}x", f"{log}y", f"{log}zz"]))
+    assert tuples(spelling.one_edit_links(rows).distinct()) == [(1, 0)]
+
+
 def test_standardize_tags_by_phrase(spark, data_dir):
     taxonomy = input_rows(data_dir, "issue_taxonomy")
     phrases = {(tag["tag_name"], fold(phrase)) for tag in taxonomy for phrase in tag["raw_tags"] or []}

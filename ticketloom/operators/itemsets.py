@@ -16,15 +16,15 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     """Every sorted list of ``items`` that at least ``min_baskets`` baskets contain, with the number of ``baskets``.
 
     ``members`` has distinct pairs of ``basket`` and ``item``. Sets grow one item a pass. A working row is a
-    frequent ``prefix`` with the ``tail`` of a basket's later items that may still extend it; equal rows are merged,
-    and only frequent items are ever put in a list.
+    frequent ``prefix`` with the ``tail`` of a basket's later items that may still extend it; only frequent items
+    are ever put in a list. Rare items come first, so that the tails of different baskets soon become equal and merge.
     """
     singles = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")).where(f"baskets >= {min_baskets}"))
     found = [singles.selectExpr("array(item) AS items", "baskets")]
     tails = (
-        join_lookup(members, singles.select("item"), ["item"], "left_semi")
+        join_lookup(members, singles, ["item"])
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
+        .agg(F.expr("sort_array(collect_list(struct(baskets, item))).item AS tail"))
         .selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1L AS baskets")
     )
     for _ in range(1, max_size):
@@ -35,10 +35,10 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
             .agg(F.sum("baskets").alias("baskets"))
             .where(f"baskets >= {min_baskets}")
         )
-        found.append(extensions.selectExpr("array_append(prefix, item) AS items", "baskets"))
+        found.append(extensions.selectExpr("sort_array(array_append(prefix, item)) AS items", "baskets"))
         frequent = extensions.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
         tails = join_lookup(tails, frequent, ["prefix"]).selectExpr(
-            "prefix", "sort_array(array_intersect(frequent, tail)) AS tail", "baskets"
+            "prefix", "filter(tail, item -> array_contains(frequent, item)) AS tail", "baskets"
         )
     return reduce(DataFrame.union, found)
 

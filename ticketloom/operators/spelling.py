@@ -7,15 +7,17 @@ them equal. Those shortened forms are keys to group and join on.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Long texts are shortened block by block, so that each dropped character costs a block's work and not a text's.
+BLOCK = 256
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges ``a``-``b`` between the ids of distinct texts, which connect exactly those that single edits lead between.
 
     ``texts`` has an ``id`` and a ``text``. Texts that differ in the same place are all linked to one of them.
     """
-    # A digest keeps the shuffle linear in a text's length. A key is shared by at most one text for each character
-    # and place, so its window stays small.
-    keys = _shortened(texts, "text").selectExpr("id", "dropped_at", "unhex(md5(shortened)) AS key")
+    # A key is shared by at most one text for each character and place, so its window stays small.
+    keys = _shortened(texts, "text").select("id", "dropped_at", "key")
     whole_text = F.expr("max(IF(dropped_at = 0, id, NULL))").over(Window.partitionBy("key"))
     first_sibling = F.min("id").over(Window.partitionBy("key", "dropped_at"))
     return (
@@ -32,7 +34,7 @@ def one_edit_matches(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     plausible = texts.join(lengths, F.expr("length(text) = size"), "left_semi")
     return (
         _shortened(plausible, "text")
-        .join(_shortened(phrases, "phrase").drop("dropped_at"), "shortened")
+        .join(_shortened(phrases, "phrase").drop("dropped_at"), "key")
         .where("levenshtein(text, phrase, 1) = 1")
         .select("text", "phrase")
         .distinct()
@@ -40,7 +42,20 @@ def one_edit_matches(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _shortened(rows: DataFrame, column: str) -> DataFrame:
-    """Each text without the character ``dropped_at``, counted from 1, and once whole with ``dropped_at`` 0."""
-    return rows.selectExpr("*", f"explode(sequence(0, length({column}))) AS dropped_at").selectExpr(
-        "*", f"concat(left({column}, dropped_at - 1), substr({column}, dropped_at + 1)) AS shortened"
+    """For each block of a text, a ``key`` of the text without the block's character ``dropped_at``; 0 drops none.
+
+    A key digests what lies before the block, all but one character of the block, and what lies after those.
+    """
+    rest = f"IF(dropped_at = 0, left(_block, {BLOCK - 1}) || _longer_tail, overlay(_block, '', dropped_at, 1) || _tail)"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, length({column}), {BLOCK})) AS _start")
+        .selectExpr(
+            "*",
+            f"md5(left({column}, _start)) AS _head",
+            f"substr({column}, _start + 1, {BLOCK}) AS _block",
+            f"md5(substr({column}, _start + {BLOCK} + 1)) AS _tail",
+            f"md5(substr({column}, _start + {BLOCK})) AS _longer_tail",
+        )
+        .selectExpr("*", "explode(sequence(0, length(_block))) AS dropped_at")
+        .selectExpr(*rows.columns, "dropped_at", f"unhex(md5(_head || {rest})) AS key")
     )
