@@ -21,7 +21,7 @@ from ticketloom.analytics.resolutions import draft_answers, draft_issue_resoluti
 from ticketloom.definitions import definition
 from ticketloom.operators import spelling
 from ticketloom.operators.itemsets import frequent_sets
-from ticketloom.operators.set_similarity import similar_sets
+from ticketloom.operators.set_similarity import SHORTLIST, similar_sets
 
 
 def test_raw_tag_variant_groups(spark, data_dir):
@@ -89,16 +89,16 @@ def test_frequent_sets_of_large_overlapping_baskets(spark, spread_out):
     assert tuples(frequent_sets(members, min_baskets=3, max_size=4)) == expected
 
 
-@pytest.mark.parametrize(("threshold", "small_set"), [(0.5, 12), (0.5, 3), (0.7, 4)])
-def test_no_similar_set_is_missed_whatever_the_sizes(spark, threshold, small_set):
-    draw = random.Random(small_set)
+@pytest.mark.parametrize(("threshold", "seed", "shortlist"), [(0.5, 12, SHORTLIST), (0.5, 3, 2), (0.7, 4, 2)])
+def test_no_similar_set_is_missed_whatever_the_sizes(spark, threshold, seed, shortlist):
+    draw = random.Random(seed)
     sizes = [*(draw.choice([1, 2, 3, 4, 5, 6, 8, 12, 13, 14, 20, 26]) for _ in range(300)), 500]
     sets = {no: set(draw.sample(range(max(30, size)), size)) for no, size in enumerate(sizes)}
     for no in range(0, 300, 7):
         sets[no] = {*draw.sample(sorted(sets[no + 1]), len(sets[no + 1]) * 2 // 3), 1000 + no}
     members = frame(spark, "id item is_seeker", [(no, item, no % 2 == 0) for no in sets for item in sets[no]])
     seekers, offers = ({no: items for no, items in sets.items() if no % 2 == side} for side in (0, 1))
-    assert_valid_matches(tuples(similar_sets(members, threshold, small_set)), seekers, offers, threshold)
+    assert_valid_matches(tuples(similar_sets(members, threshold, shortlist)), seekers, offers, threshold)
 
 
 def test_similar_solved_tickets(spark, data_dir):

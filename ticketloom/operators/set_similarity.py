@@ -1,38 +1,33 @@
-"""Finding, for each set, another that is similar enough. The search is exact."""
+"""Finding, for each set, another that is similar enough. No existing match is missed.
+
+Two similar sets must share one of their rarest few items, so those are the keys on which sets meet. Where many are
+on offer under a key, a seeker is compared with a shortlist only. If that settles nothing, the crowd is split by the
+next item that could be shared, and so on. A match is found at the latest under the key of all its shared items,
+because there the shortlist starts with the smallest set that has them.
+"""
+
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.relational import first_rows, join_lookup
-from ticketloom.sources.scratch import materialize, materialize_tallying
+from ticketloom.operators.relational import first_rows, join_lookup, top_rows
+from ticketloom.sources.scratch import materialize, write_pass
 
-# Sets with up to this many shareable items are matched through their subsets.
-SMALL_SET = 12
+SHORTLIST = 32
 
 
-def similar_sets(members: DataFrame, threshold: float, small_set: int = SMALL_SET) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, shortlist: int = SHORTLIST) -> DataFrame:
     """Each seeking ``id`` with a ``match_id`` of at least this Jaccard ``similarity``, or nulls if there is none.
 
     ``members`` has distinct pairs of ``id`` and ``item``, and ``is_seeker``, which is false for the sets on offer.
-    Equal sets are searched for once. Small sets meet on their subsets, where only the best offer is kept, so no
-    pairs are formed however many sets are alike. What that cannot cover goes through a prefix filter.
     """
     members = materialize(members)
     sizes = materialize(members.groupBy("id", "is_seeker").agg(F.count("*").alias("size")))
-    sets, figures = materialize_tallying(_shareable_sets(members, sizes, threshold), {"longest": "max(size(items))"})
-    seekers = sets.where("is_seeker").select("items", "size").distinct()
-    offers = _best_offers(sets.where("NOT is_seeker").selectExpr("items AS offered", "struct(size, id) AS offer"))
-
-    matches = _match_by_subsets(
-        seekers.where(f"size(items) <= {small_set}"), offers.where(f"size(offered) <= {small_set}"), threshold
-    )
-    if (figures["longest"] or 0) > small_set:
-        # One offer a key settles whole families of look-alikes; the full search is left with the others.
-        for one_offer_a_key in (True, False):
-            matches = materialize(matches)
-            unmatched = seekers.join(matches, ["items", "size"], "left_anti")
-            matches = matches.union(_match_by_prefix(unmatched, offers, threshold, small_set, one_offer_a_key))
-
+    sets = materialize(_shareable_sets(members, sizes, threshold))
+    distinct_sets = sets.groupBy("is_seeker", "items", "size").agg(F.min("id").alias("id"))
+    matches = _search(distinct_sets, threshold, shortlist).drop("id")
     matched = join_lookup(sets.where("is_seeker"), matches, ["items", "size"]).select("id", "match_id", "similarity")
     return sizes.where("is_seeker").select("id").join(matched, "id", "left")
 
@@ -46,54 +41,58 @@ def _shareable_sets(members: DataFrame, sizes: DataFrame, threshold: float) -> D
     )
     # A set that dwarfs all on the other side matches none of them, and is never gathered into a list.
     largest = sizes.selectExpr("least(max(IF(is_seeker, size, 0)), max(IF(is_seeker, 0, size)))").scalar()
-    comparable = sizes.where(F.col("size") * threshold <= largest).drop("is_seeker")
+    comparable = sizes.where(F.expr(f"size * {threshold}") <= largest).drop("is_seeker")
     return (
         join_lookup(join_lookup(members, uses, ["item"]), comparable, ["id"])
         .groupBy("id", "is_seeker", "size")
         .agg(F.expr("sort_array(collect_list(struct(uses, item))).item AS items"))
-        .where(f"size(items) >= size * {threshold}")
     )
 
 
-def _best_offers(offers: DataFrame) -> DataFrame:
-    """Of the offers that share the same items, the smallest set is the most similar to anything."""
-    return offers.groupBy("offered").agg(F.min("offer").alias("offer"))
+def _search(sets: DataFrame, threshold: float, shortlist: int) -> DataFrame:
+    """A probe is a set under one ``key``, with the items ``passed`` so far and the overlap ``needed`` for a match."""
+    probes = sets.selectExpr("*", "'' AS key", "0 AS passed", f"int(ceil(size * {threshold})) AS needed")
+    found = []
+    for length in count(1):
+        probes = materialize(_lengthen_keys(probes, length))
+        seekers, offers = probes.where("is_seeker"), probes.where("NOT is_seeker")
+        listed = materialize(top_rows(offers, ["key"], ["size", "id"], shortlist, "place"))
+        found.append(materialize(_best_matches(seekers, listed, threshold)))
 
+        crowded = _smallest_by_key(listed).where(f"sets = {shortlist}")
+        unmatched = _against(seekers, crowded, threshold).join(found[-1], "id", "left_anti")
+        unmatched, figures = write_pass(unmatched, {"rows": "count(*)"})
+        if not figures["rows"]:
+            return reduce(DataFrame.union, found)
+        probes = unmatched.unionByName(_against(offers, _smallest_by_key(unmatched), threshold))
 
-def _match_by_subsets(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
-    """A pair's shared items are a large subset of both, so the best match is the best offer of one such subset."""
 
-    def subsets(sets: DataFrame, items: str, size: str) -> DataFrame:
-        return (
-            sets.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({items})) - 1)) AS mask")
-            .where(f"bit_count(mask) >= {size} * {threshold}")
-            .withColumn("offered", F.expr(f"filter({items}, (item, place) -> bit_get(mask, place) = 1)"))
-        )
-
-    best = _best_offers(subsets(offers, "offered", "offer.size"))
-    return _best_matches(join_lookup(subsets(seekers, "items", "size"), best, ["offered"]), "size(offered)", threshold)
+def _lengthen_keys(probes: DataFrame, length: int) -> DataFrame:
+    """Extend each key by every later item after which enough items remain to reach the needed overlap."""
+    choices = f"slice(items, passed + 1, greatest(size(items) - needed + {length} - passed, 0))"
+    return (
+        probes.selectExpr("*", f"posexplode({choices}) AS (skipped, item)")
+        .withColumns({"key": F.expr("md5(key || string(item))"), "passed": F.expr("passed + skipped + 1")})
+        .drop("skipped", "item")
+    )
 
 
-def _match_by_prefix(
-    seekers: DataFrame, offers: DataFrame, threshold: float, small_set: int, one_offer_a_key: bool
-) -> DataFrame:
-    """Match pairs with a large set in them. Similar sets must have one of their rarest few items in common."""
+def _best_matches(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
+    offers = offers.selectExpr("key", "id AS match_id", "items AS offered", "size AS offer_size")
+    scored = (
+        join_lookup(seekers, offers, ["key"])
+        .withColumn("shared", F.size(F.array_intersect("items", "offered")))
+        .where(f"shared * (1 + {threshold}) >= (size + offer_size) * {threshold}")
+        .selectExpr("id", "items", "size", "match_id", "shared / (size + offer_size - shared) AS similarity")
+    )
+    return first_rows(scored, ["id"], [F.desc("similarity"), "match_id"])
 
-    def prefixes(sets: DataFrame, items: str, size: str) -> DataFrame:
-        needed = f"int(ceil(greatest({size}, {small_set + 1}) * {threshold}))"
-        return sets.where(f"size({items}) >= {needed}").selectExpr(
-            "*", f"explode(slice({items}, 1, size({items}) - {needed} + 1)) AS key"
-        )
 
-    index = prefixes(offers, "offered", "offer.size")
-    if one_offer_a_key:
-        index = first_rows(index, ["key"], ["offer"])
-    pairs = join_lookup(prefixes(seekers, "items", "size"), index, ["key"])
-    return _best_matches(pairs, "size(array_intersect(items, offered))", threshold)
+def _smallest_by_key(probes: DataFrame) -> DataFrame:
+    return probes.groupBy("key").agg(F.min("size").alias("smallest"), F.count("*").alias("sets"))
 
 
-def _best_matches(pairs: DataFrame, shared: str, threshold: float) -> DataFrame:
-    scored = pairs.selectExpr(
-        "items", "size", "offer.id AS match_id", f"{shared} / (size + offer.size - {shared}) AS similarity"
-    )
-    return first_rows(scored.where(f"similarity >= {threshold}"), ["items", "size"], [F.desc("similarity"), "match_id"])
+def _against(probes: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """The probes under the other side's keys. The larger its smallest set there, the more overlap they need."""
+    needed = f"greatest(needed, int(ceil((size + smallest) * {threshold} / (1 + {threshold}))))"
+    return join_lookup(probes, others, ["key"]).withColumn("needed", F.expr(needed)).drop("smallest", "sets")
