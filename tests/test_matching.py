@@ -108,23 +108,30 @@ def test_similar_solved_tickets(spark, data_dir):
     assert_valid_matches(tuples(similar_solved_tickets(spark, data_dir)), seekers, offers, 0.5)
 
 
-def test_a_draft_prefers_a_recorded_resolution_to_the_last_agent_comment(spark):
+def test_a_draft_takes_the_best_basis_and_never_an_automatic_reply(spark):
     # The tickets and comments are made up for the test.
     tags = {1: "a", 2: "b", 3: "c", 11: "a", 12: "b"}
-    report = [{"ticket_id": no, "raw_discovery_tags": [tag], "resolution": " "} for no, tag in tags.items()]
-    report.append({"ticket_id": 11, "resolution": "Raise the limit. "})
-    tickets = [{"id": no, "requester_id": 7, "solved_at": utc("2025-01-01") if no > 10 else None} for no in [*tags, 4]]
+    gate_issue = {"category": "Other", "affected_component": "Gate"}
+    report = [
+        *({"ticket_id": no, "raw_discovery_tags": [tag], "resolution": " "} for no, tag in tags.items()),
+        *({"ticket_id": no, **gate_issue} for no in (1, 5)),
+        {"ticket_id": 11, "resolution": "Raise the limit. "},
+        {"ticket_id": 13, "resolution": "Sign in again.", **gate_issue},
+    ]
+    solved_at = {**dict.fromkeys(range(1, 6)), **dict.fromkeys(range(11, 14), utc("2025-01-01"))}
+    tickets = [{"id": no, "requester_id": 7, "solved_at": time} for no, time in solved_at.items()]
     comments = [(1, 11, 9, "Done"), (2, 12, 9, "Wait"), (3, 12, 9, "<b>Clear the cache.</b>"), (4, 12, 7, "Thanks")]
+    comments += [(100 + no, no, 0, "We got your message.") for no in range(30)]
     inputs = {"issue_rows": report, "support_tickets": tickets, "ticket_comments": comments}
 
     drafts = tuples(draft_answers(*(table(spark, name, rows) for name, rows in inputs.items())))
-    assert [draft[:4] for draft in drafts] == [
-        (1, 11, 1.0, "resolution"),
-        (2, 12, 1.0, "agent_reply"),
-        (3, None, None, "none"),
-        (4, None, None, "none"),
+    assert [(*lead, draft.partition(": ")[2]) for *lead, draft in drafts] == [
+        (1, 11, 1.0, "resolution", "Raise the limit."),
+        (2, 12, 1.0, "agent_reply", "Clear the cache."),
+        (3, None, None, "none", ""),
+        (4, None, None, "none", ""),
+        (5, 13, None, "component", "Sign in again."),
     ]
-    assert drafts[0][4].endswith(": Raise the limit.") and drafts[1][4].endswith(": Clear the cache.")
 
 
 def test_every_unsolved_ticket_gets_a_draft(spark, awkward_dir):

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.functions.json_values import string_array
 from ticketloom.functions.templates import fill_template
 from ticketloom.functions.text import has_text, trimmed
-from ticketloom.operators.issues import ticket_raw_tags, with_ticket
+from ticketloom.operators.issues import component_issues, ticket_raw_tags, with_ticket
 from ticketloom.operators.relational import first_rows, join_lookup
 from ticketloom.operators.set_similarity import similar_sets
 from ticketloom.operators.transcripts import usable_comments
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import read_tables
 
-# The wording of a draft, by what it is based on.
+# The wording of a draft by what it is based on, best basis first.
 DRAFT_TEMPLATES = {
     "resolution": "Thank you for your report. We have seen this before, and this solved it: {advice}",
+    "component": "Thank you for your report. For faults in this part of the platform, this has helped most: {advice}",
     "agent_reply": "Thank you for your report. In a similar case that is now solved, our answer was: {advice}",
     "none": "Thank you for your report. Please send us the exact error message and the time at which you saw it.",
 }
 
+# An author who writes on average this many comments for each different text is taken for an automatic responder.
+AUTOMATIC_REPEATS = 20
+
 
 def match_solved_tickets(report: DataFrame, tickets: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each unsolved ticket with raw tags, and a solved one of at least this Jaccard similarity if there is any."""
@@ -28,35 +33,31 @@ def match_solved_tickets(report: DataFrame, tickets: DataFrame, threshold: float
 
 
 def draft_answers(report: DataFrame, tickets: DataFrame, comments: DataFrame) -> DataFrame:
-    """A draft for every unsolved ticket, for an agent to check before sending.
+    """A draft for every unsolved ticket. It may quote another merchant's ticket, so an agent must check it.
 
-    The ``basis`` is the resolution recorded for a similar solved ticket, or else the last thing an agent wrote
-    there. A ticket with no such lead gets a request for details.
+    The ``basis`` is the first that there is of: the resolution recorded for a similar solved ticket, the commonest
+    resolution of solved tickets about the same component, and the last thing that a person at the helpdesk wrote
+    on the similar ticket. ``match_id`` is the ticket that the advice comes from.
     """
     matches = materialize(match_solved_tickets(report, tickets))
     used = tickets.selectExpr("id AS ticket_id", "requester_id").join(
         matches.selectExpr("match_id AS ticket_id").distinct(), "ticket_id"
     )
-    resolutions = (
-        join_lookup(report.where(has_text("resolution")), used, ["ticket_id"])
-        .withColumn("advice", trimmed("resolution"))
-        .selectExpr("ticket_id AS match_id", "'resolution' AS basis", "advice", "row_no AS position")
+    leads = join_lookup(matches, _advice_on(used, report, comments), ["match_id"]).unionByName(
+        _advice_by_component(report, tickets), allowMissingColumns=True
     )
-    replies = usable_comments(
-        join_lookup(comments, used, ["ticket_id"]).where("author_id IS DISTINCT FROM requester_id")
-    ).selectExpr("ticket_id", "'agent_reply'", "cleaned_text", "comment_id")
-    advice = first_rows(resolutions.union(replies), ["match_id"], [F.expr("basis != 'resolution'"), F.desc("position")])
-    leads = (
+    preference = F.array_position(string_array(DRAFT_TEMPLATES), F.col("basis"))
+    drafts = (
         tickets.where("solved_at IS NULL")
         .selectExpr("id AS ticket_id")
-        .join(join_lookup(matches, advice, ["match_id"], "left"), "ticket_id", "left")
+        .join(first_rows(leads, ["ticket_id"], [preference, "match_id", "advice"]), "ticket_id", "left")
         .fillna({"basis": "none"})
     )
     wordings = (
         F.when(F.col("basis") == basis, fill_template(template, {"advice": "advice"}))
         for basis, template in DRAFT_TEMPLATES.items()
     )
-    return leads.select("ticket_id", "match_id", "similarity", "basis", F.coalesce(*wordings).alias("draft"))
+    return drafts.select("ticket_id", "match_id", "similarity", "basis", F.coalesce(*wordings).alias("draft"))
 
 
 def similar_solved_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +68,35 @@ def similar_solved_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def draft_issue_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft an answer for each unsolved ticket from how a similar one was solved."""
     return draft_answers(*read_tables(spark, data_dir, "issue_rows", "support_tickets", "ticket_comments"))
+
+
+def _advice_on(solved: DataFrame, report: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each solved ticket's last recorded resolution and its last comment by an agent who is no automatic responder."""
+    resolutions = (
+        join_lookup(report.where(has_text("resolution")), solved, ["ticket_id"])
+        .withColumn("advice", trimmed("resolution"))
+        .selectExpr("ticket_id AS match_id", "'resolution' AS basis", "advice", "row_no AS position")
+    )
+    responders = (
+        comments.groupBy("author_id")
+        .agg(F.expr("count(*) / count(DISTINCT xxhash64(body)) AS repeats"))
+        .where(f"repeats >= {AUTOMATIC_REPEATS}")
+    )
+    answers = join_lookup(comments, solved, ["ticket_id"]).where("author_id IS DISTINCT FROM requester_id")
+    replies = usable_comments(join_lookup(answers, responders, ["author_id"], "left_anti"))
+    advice = resolutions.union(replies.selectExpr("ticket_id", "'agent_reply'", "cleaned_text", "comment_id"))
+    return first_rows(advice, ["match_id", "basis"], [F.desc("position")]).drop("position")
+
+
+def _advice_by_component(report: DataFrame, tickets: DataFrame) -> DataFrame:
+    """For each component of each unsolved ticket, the resolution that most solved tickets about it record."""
+    issues = with_ticket(component_issues(report), tickets, "solved_at")
+    remedies = (
+        issues.where("solved_at IS NOT NULL AND NOT unresolved")
+        .groupBy("component", trimmed("resolution").alias("advice"))
+        .agg(F.count_distinct("ticket_id").alias("tickets"), F.max("ticket_id").alias("match_id"))
+    )
+    commonest = first_rows(remedies, ["component"], [F.desc("tickets"), "advice"])
+    return join_lookup(issues.where("solved_at IS NULL"), commonest, ["component"]).selectExpr(
+        "ticket_id", "match_id", "'component' AS basis", "advice"
+    )
