@@ -32,7 +32,7 @@ def playback_client():
         def __init__(self):
             self.remaining = {}
 
-        def check(self):
+        def connect(self):
             pass
 
         def complete(self, prompt):

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Interrupted, arrow_table, frame, tuples, utc, values
+from tests.support import Interrupted, arrow_table, frame, physical_plan, table, tuples, utc, values
 from ticketloom.sources.filesystem import Folder
 from ticketloom.streaming import job
+from ticketloom.streaming.copies import thin_copies
 from ticketloom.streaming.issues import IssueCountStream, VipAlertStream
 from ticketloom.streaming.monitors import PaidVolumeStream
 from ticketloom.streaming.tickets import EpisodeStream, TicketStateStream, UnansweredStream
@@ -54,6 +55,27 @@ def test_a_stop_around_a_commit_loses_and_repeats_nothing(store, deliver, monkey
     assert store.figures() == {"volume": {"rows": 1}}
 
 
+def test_with_an_interval_a_job_keeps_running_between_deliveries(spark, store, tmp_path):
+    folder = tmp_path / "orders"
+    folder.mkdir()
+    stream = PaidVolumeStream(store, interval="100 milliseconds")
+    [query] = stream.start(job.read_arrivals(spark, str(folder), "fct_orders"))
+    try:
+        for number in (1, 2):
+            table(spark, "fct_orders", [order(number, date(2025, 1, 1), 5)]).write.mode("append").parquet(str(folder))
+            query.processAllAvailable()
+            assert values(stream.result(), "paid_orders") == [number]
+    finally:
+        query.stop()
+
+
+def test_copies_are_thinned_before_any_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 1000 = 0, id, NULL) AS key", "'x' AS text")
+    thinned = thin_copies(rows)
+    assert "Exchange" not in physical_plan(thinned)
+    assert values(thinned, "key") == [None] * 3 + list(range(0, 30_000, 1000))
+
+
 def test_an_older_version_never_replaces_a_newer_one(store, deliver):
     stream = TicketStateStream(store)
     deliver(stream, [(1, '{"id": 5, "status": "solved", "updated_at": "2025-01-02T00:00:00Z"}'), (2, "{cut")])

@@ -7,15 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import analysis, input_rows, run_sql, tuples, values
+from tests.support import analysis, input_rows, run_sql, tuples, utc, values, write_tables
 from ticketloom.analytics.recurrence import prioritize_issues
 from ticketloom.cli import find_queries, main
 from ticketloom.definitions import definition
 from ticketloom.model.backends import LiveBackend
+from ticketloom.model.clients import FunctionClient
 from ticketloom.plans.end_to_end import STAGES, InputFiles, Workflow
 from ticketloom.settings import CallPolicy
 from ticketloom.sources.json_files import TAXONOMY_KEY
+from ticketloom.sources.report_csv import read_report_csv
 from ticketloom.sources.store import open_store
+from ticketloom.vocabulary import REPORT_COLUMNS
 
 
 def link_tables(source: str, folder: Path, but: tuple[str, ...]) -> Path:
@@ -66,24 +69,18 @@ def test_a_missing_input_fails_before_anything_is_written(spark, awkward_dir, tm
 
 
 def test_the_later_stages_run_alone_on_files_with_a_live_backend(spark, tmp_path):
-    class Client:
-        """A model that is made up for the test."""
+    extraction = analysis(tags=["login loop"])
 
-        provider = "made up"
-        extraction = analysis(tags=["login loop"])
-
-        def check(self):
-            pass
-
-        def complete(self, prompt):
-            return 200, self.extraction if "Merchant:\nI cannot sign in" in prompt else '{"tag_names": "Sign-in"}'
+    def model(prompt: str) -> str:
+        """The model and the conversation are made up for the test."""
+        return extraction if "Merchant:\nI cannot sign in" in prompt else '{"tag_names": "Sign-in"}'
 
     ticket = {"id": 5, "requester_id": 7, "comments": [{"author_id": 7, "body": "I cannot <b>sign in</b>"}]}
     (tmp_path / "export.json").write_text(json.dumps(ticket))
     (tmp_path / "vip_conversations.csv").write_text(f"Id,business_id,business_order_count\n5,{2**62 + 1},\n")
     (tmp_path / "taxonomy.json").write_text(json.dumps({TAXONOMY_KEY: [{"tag_name": "Sign-in"}]}))
     files = InputFiles(str(tmp_path), str(tmp_path / "export.json"), taxonomy=str(tmp_path / "taxonomy.json"))
-    backend = LiveBackend(Client(), CallPolicy(pause_seconds=0, concurrency=2))
+    backend = LiveBackend(FunctionClient("made up", lambda: model), CallPolicy(pause_seconds=0, concurrency=2))
     workflow = Workflow(
         spark, "unused", str(tmp_path / "output"), extraction_backend=backend, tagging_backend=backend, files=files
     )
@@ -105,10 +102,41 @@ def test_queries_are_listed_and_run_with_options(spark, command, awkward_dir, tm
         command("query", "nothing")
 
 
-def test_a_stream_is_started_on_a_folder_of_arrivals(spark, command, awkward_dir, tmp_path):
-    (tmp_path / "issue_rows").mkdir()
-    (tmp_path / "issue_rows" / "first.parquet").symlink_to(f"{awkward_dir}/issue_rows.parquet")
+@pytest.mark.parametrize(
+    ("stream", "feed", "dataset", "query"),
+    [
+        ("vip_alerts", "issue_rows", "alerts", "stream_vip_alerts"),
+        ("transcripts", "ticket_lines", "transcripts", "stream_ticket_transcripts"),
+        ("extraction", "support_tickets", "report", "stream_issue_extraction"),
+    ],
+)
+def test_a_stream_is_started_on_arriving_files(spark, command, awkward_dir, tmp_path, stream, feed, dataset, query):
+    (tmp_path / feed).mkdir()
+    (tmp_path / feed / "first.parquet").symlink_to(f"{awkward_dir}/{feed}.parquet")
     options = ("--data", awkward_dir, "--as-of", "2025-07-01", "--output", tmp_path / "output")
-    command("stream", "vip_alerts", "--arrivals", tmp_path, *options)
-    alerts = open_store(spark, tmp_path / "output", "vip_alerts_stream").read("alerts")
-    assert alerts.count() == run_sql(awkward_dir, definition("stream_vip_alerts")).num_rows
+    command("stream", stream, "--arrivals", tmp_path, *options)
+    figures = open_store(spark, tmp_path / "output", f"{stream}_stream").figures()
+    assert figures[dataset]["rows"] == run_sql(awkward_dir, definition(query)).num_rows
+
+
+def test_reports_that_were_begun_elsewhere_are_carried_on(spark, command, tmp_path):
+    def report_csv(name: str, *ticket_ids: int) -> Path:
+        records = [f"{number},9,vip,1,Begun elsewhere,clue" + "," * 9 for number in ticket_ids]
+        (tmp_path / name).write_text("\n".join([",".join(REPORT_COLUMNS), *records]))
+        return tmp_path / name
+
+    replies = {"extract": analysis("New"), "tag": '{"tag_names": "Tagged"}'}
+    requests = [(stage, ticket_id) for stage in replies for ticket_id in (1, 2, 3)]
+    calls = [(no, *request, "a", utc("2025-01-01"), 5, 200, replies[request[0]]) for no, request in enumerate(requests)]
+    (tmp_path / "vip_conversations.json").write_text(json.dumps([{"Id": ticket_id} for ticket_id in (1, 2, 3)]))
+    folders = ("--data", write_tables(tmp_path, {"model_calls": calls}), "--output", tmp_path / "output")
+
+    earlier = report_csv("issues.csv", 1, 2)
+    command("run", "issue_report", *folders, "--transcripts", tmp_path, "--earlier-issue-report", earlier)
+    command("run", "final_report", *folders, "--earlier-final-report", report_csv("final.csv", 1))
+    exported = read_report_csv(spark, command("export", "final_report", *folders[2:]).strip())
+    assert tuples(exported, "ticket_id", "summary", "subcategory") == [
+        (1, "Begun elsewhere", ""),
+        (2, "Begun elsewhere", "Tagged"),
+        (3, "New", "Tagged"),
+    ]

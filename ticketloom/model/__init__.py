@@ -1 +1 @@
-"""Asking a language model: prompts, backends that answer whole DataFrames of them, and HTTP clients."""
+"""Asking a language model: prompts, backends that answer whole DataFrames of them, and clients."""

@@ -47,7 +47,7 @@ class LiveBackend:
         calls_type = to_arrow_type(calls_field.dataType)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client.check()
+            client.connect()
             with ThreadPoolExecutor(policy.threads_per_task) as threads:
                 for batch in batches:
                     prompts = batch["_prompt"].to_pylist()

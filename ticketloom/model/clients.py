@@ -1,15 +1,30 @@
-"""Clients for the two common styles of hosted text-generation API."""
+"""Clients for the two common styles of hosted text-generation API, and one for any Python function."""
 
 import json
 import os
 import urllib.error
 import urllib.request
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 
+class FunctionClient:
+    """Asks a function from prompt to reply. ``make_function`` runs once a task, so it can open an SDK's client."""
+
+    def __init__(self, provider: str, make_function: Callable[[], Callable[[str], str]]):
+        self.provider = provider
+        self._make_function = make_function
+        self._function: Callable[[str], str] | None = None
+
+    def connect(self) -> None:
+        self._function = self._make_function()
+
+    def complete(self, prompt: str) -> tuple[int, str]:
+        return 200, self._function(prompt)
+
+
 @dataclass(frozen=True)
 class HttpClient(ABC):
     """One JSON request for each prompt.
@@ -30,7 +45,7 @@ class HttpClient(ABC):
     def provider(self) -> str:
         return self.model
 
-    def check(self) -> None:
+    def connect(self) -> None:
         """Fail if the key is missing, before a run spends every ticket's attempts on finding that out."""
         if self.key_variable and not os.environ.get(self.key_variable):
             raise RuntimeError(f"the environment variable {self.key_variable} holds no API key")

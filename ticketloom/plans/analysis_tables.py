@@ -11,7 +11,10 @@ from ticketloom.vocabulary import EXTRACT_STAGE, TAG_STAGE
 
 
 def as_issue_rows(extraction: Store) -> DataFrame:
-    """The issue report with a ``row_no`` in the order of writing. A row keeps its number as the report grows."""
+    """The issue report with a ``row_no`` in the order of writing. A row keeps its number as the report grows.
+
+    Adopted rows are left out: a report CSV does not tell when they were analysed.
+    """
     order = ["commit_no", "ticket_id", "issue_no"]
     return conform(scan_in_order(extraction.read_history("report"), [], order, {"row_no": "1"}), "issue_rows")
 
