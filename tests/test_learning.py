@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from statistics import mean, median
 
@@ -104,7 +105,9 @@ def test_the_scored_tickets_outcomes_do_not_reach_their_predictions(spark, awkwa
     tickets = input_rows(awkward_dir, "support_tickets")
     tickets = [{**row, **hidden} if row["created_at"] >= CUTOFF else row for row in tickets]
     blind_dir = write_tables(tmp_path, {**AwkwardTables(seed=1).tables(), "support_tickets": tickets})
-    for informed, blind in zip(tuples(query(spark, awkward_dir)), tuples(query(spark, blind_dir)), strict=True):
+    with ThreadPoolExecutor() as pool:
+        both = list(pool.map(lambda data_dir: tuples(query(spark, data_dir)), [awkward_dir, blind_dir]))
+    for informed, blind in zip(*both, strict=True):
         assert informed[:-1] == blind[:-1] and informed[-1] == pytest.approx(blind[-1])
 
 

@@ -25,7 +25,7 @@ def deliver(tmp_path):
         for name, rows in zip(stream_job.feeds, feeds):
             (tmp_path / name).mkdir(exist_ok=True)
             pq.write_table(arrow_table(name, rows), tmp_path / name / f"{uuid.uuid4().hex}.parquet")
-        stream_job.run(str(tmp_path))
+        stream_job.run(str(tmp_path), state_partitions=2)
         return stream_job.result()
 
     return run

@@ -48,7 +48,7 @@ def words(text: ColumnOrName) -> Column:
 def strip_markup(text: ColumnOrName) -> Column:
     """Delete every ``<...>`` span, across lines too. ``<>`` and entities stay."""
     # The second branch keeps an unclosed tail in one step, so a log full of '<' is not rescanned from each of them.
-    return F.regexp_replace(text, r"<[^>]++>|(<[^>]*+\z)", "$1")
+    return F.regexp_replace(text, r"<(?:[^>]++>|(?<=(<))([^>]*+)\z)", "$1$2")
 
 
 def strip_emphasis(text: ColumnOrName) -> Column:
