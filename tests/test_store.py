@@ -1,11 +1,13 @@
 """Commits, input tables and working space."""
 
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import Interrupted, frame, table, tuples, values
+from tests.support import Interrupted, frame, table, tuples, utc, values
+from ticketloom.sources.schemas import TABLE_SCHEMAS
 from ticketloom.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder, write_pass
 from ticketloom.sources.store import DELETED
 from ticketloom.sources.tables import SchemaMismatch, conform, read_table
@@ -62,6 +64,12 @@ def test_tables_are_widened_and_cut_to_their_schema(spark):
     assert conform(rows, "bridge_business_users").dtypes == table(spark, "bridge_business_users", []).dtypes
 
 
+def test_times_without_a_zone_are_utc_and_short_decimals_are_widened(spark):
+    order = "1, 2, 'paid', DATE '2025-03-09', 1.5, TIMESTAMP_NTZ '2025-03-09 02:30:00.25'"
+    orders = conform(spark.sql(f"SELECT {order}").toDF(*TABLE_SCHEMAS["fct_orders"]), "fct_orders")
+    assert tuples(orders, "pay_amount_eur", "loaded_at") == [(Decimal("1.50"), utc("2025-03-09 02:30:00.25"))]
+
+
 def test_all_schema_faults_are_named(spark):
     with pytest.raises(SchemaMismatch, match="business_id should be bigint but is string; roles .* missing"):
         conform(spark.sql("SELECT '1' AS business_id, 2L AS user_id"), "bridge_business_users")

@@ -1,13 +1,20 @@
 """The input tables, checked against their schemas as they are opened."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.sources.schemas import TABLE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 
-# Narrower types that convert to a declared one without loss.
-_WIDENS_TO = {"bigint": {"int", "smallint", "tinyint"}, "int": {"smallint", "tinyint"}}
+# For a declared type, a pattern of the other types that convert to it without loss.
+_ALSO_ACCEPTED = {
+    "bigint": "tinyint|smallint|int",
+    "int": "tinyint|smallint",
+    "decimal(18,2)": r"decimal\((\d|1[0-6]),[0-2]\)",
+    "timestamp": "timestamp_ntz",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -22,11 +29,11 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     faults = [
         f"{column} should be {data_type} but is {found.get(column, 'missing')}"
         for column, data_type in declared.items()
-        if found.get(column) not in {data_type, *_WIDENS_TO.get(data_type, ())}
+        if column not in found or not _converts(found[column], data_type)
     ]
     if faults:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
-    return rows.selectExpr(*(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in declared.items()))
+    return rows.selectExpr(*(_converted(column, found[column], data_type) for column, data_type in declared.items()))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +47,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several tables at once, so that a missing or misshapen one fails a job before it does any work."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def _converts(found: str, declared: str) -> bool:
+    return found == declared or re.fullmatch(_ALSO_ACCEPTED.get(declared, ""), found) is not None
+
+
+def _converted(column: str, found: str, declared: str) -> str:
+    """A time without a zone is taken as UTC, not as a time in the session's zone."""
+    value = f"string({column}) || 'Z'" if found == "timestamp_ntz" else column
+    return f"CAST({value} AS {declared}) AS {column}"

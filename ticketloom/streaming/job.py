@@ -122,7 +122,7 @@ class AggregateJob(StreamJob):
 def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A session like the given one but for its shuffle partitions. The given one stays as it is."""
     session = spark.newSession()
-    for key, value in {**spark.conf.getAll, _SHUFFLE_PARTITIONS: str(partitions)}.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
+    wanted = {**spark.conf.getAll, _SHUFFLE_PARTITIONS: str(partitions)}
+    for key, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     return session
