@@ -31,7 +31,7 @@ def summarize_segments(segments: DataFrame, contacts: DataFrame) -> DataFrame:
         constant_rows(segments.sparkSession, "segment", SEGMENTS)
         .selectExpr("segment", *(f"0L AS {name}" for name in figures))
         .union(segments.selectExpr("type", "1", "int(order_count = 0)", "order_count", "0"))
-        .union(contacts.selectExpr("business_type", "0", "0", "0", "1"))
+        .union(contacts.selectExpr("business_type", "0", "0", "0", "copies"))
     )
     return (
         contributions.rollup("segment")

@@ -67,7 +67,8 @@ def count_integrity_faults(faults: DataFrame, tables: Mapping[str, DataFrame]) -
 def find_shared_emails(businesses: DataFrame, users: DataFrame, memberships: DataFrame) -> DataFrame:
     """The folded addresses that belong to several known businesses, as their own or as a member's."""
     own = businesses.selectExpr("entity_id AS business_id", "entity_email AS email", "true AS is_main")
-    members = join_lookup(member_emails(users, memberships), own.select("business_id"), ["business_id"], "left_semi")
+    pairs = memberships.select("business_id", "user_id").distinct()
+    members = join_lookup(member_emails(users, pairs), own.select("business_id"), ["business_id"], "left_semi")
     return (
         own.union(members.selectExpr("business_id", "user_email", "false"))
         .groupBy(folded("email").alias("email"), "business_id")

@@ -7,7 +7,7 @@ from ticketloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_d
 from ticketloom.functions.labels import standard_category
 from ticketloom.functions.numbers import euro_total
 from ticketloom.functions.text import has_text, is_blank
-from ticketloom.operators.issues import component_issues, technical_issues, with_ticket
+from ticketloom.operators.issues import component_issues, component_reports, technical_issues, with_ticket
 from ticketloom.operators.orders import distinct_paid_orders, paid_orders, paid_volume
 from ticketloom.operators.relational import join_lookup
 from ticketloom.settings import DEFAULT_RULES, SegmentRules
@@ -68,7 +68,7 @@ def value_open_faults(
     A business counts once for a component, and in full for each of its components.
     """
     unresolved = component_issues(report).where("unresolved AND business_id IS NOT NULL")
-    waiting = with_ticket(unresolved, tickets.where("solved_at IS NULL"), "created_at")
+    waiting = materialize(component_reports(unresolved, tickets.where("solved_at IS NULL")))
     backlog = waiting.groupBy("component").agg(
         F.count_distinct("ticket_id").alias("open_tickets"), F.min("created_at").alias("oldest_open_at")
     )
@@ -125,7 +125,7 @@ def trace_verification(report: DataFrame, tickets: DataFrame, businesses: DataFr
     micros_per_day = SECONDS_PER_DAY * MICROS_PER_SECOND
     faults = component_issues(report).where(standard_category("category") == VERIFICATION_CATEGORY)
     return (
-        with_ticket(faults, tickets, "created_at")
+        component_reports(faults, tickets)
         .groupBy("component", "business_id")
         .agg(F.min("created_at").alias("reported_at"))
         .join(businesses.withColumnRenamed("entity_id", "business_id"), "business_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.dates import SECONDS_PER_DAY, seconds_between
 from ticketloom.functions.labels import standard_category
 from ticketloom.functions.text import folded, has_text
-from ticketloom.operators.issues import component_issues, taggable_rows, technical_issues, with_ticket
+from ticketloom.operators.issues import component_issues, component_reports, taggable_rows, technical_issues
 from ticketloom.operators.ordering import number_rows
 from ticketloom.operators.relational import join_lookup, top_rows
 from ticketloom.operators.taxonomy import ticket_tags
@@ -20,8 +20,13 @@ _GRAIN = """
 
 
 def rows_by_tag(report: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Each report row with raw tags, once for every ``tag_name`` of its ticket."""
-    return join_lookup(taggable_rows(report), tagged, ["ticket_id"]).withColumn("tag_name", F.explode("tags"))
+    """Each ticket with raw tags under each of its businesses and segments, once for every ``tag_name`` it has."""
+    filings = (
+        taggable_rows(report)
+        .groupBy("ticket_id", "business_id", "business_type")
+        .agg(*(F.max(name).alias(name) for name in ("analysed_at", "business_order_count")))
+    )
+    return join_lookup(filings, tagged, ["ticket_id"]).withColumn("tag_name", F.explode("tags"))
 
 
 def count_recurrences(tag_rows: DataFrame) -> DataFrame:
@@ -115,9 +120,8 @@ def pair_tags(tagged: DataFrame) -> DataFrame:
 
 def sequence_reports(report: DataFrame, tickets: DataFrame, repeat_days: int = 30) -> DataFrame:
     """Each business's tickets about one component in order, with the time since the one before."""
-    reports = component_issues(report).where("business_id IS NOT NULL").select("business_id", "component", "ticket_id")
     numbered = number_rows(
-        with_ticket(reports.distinct(), tickets, "created_at"),
+        component_reports(component_issues(report).where("business_id IS NOT NULL"), tickets),
         keys=["business_id", "component"],
         order=["created_at", "ticket_id"],
         name="occurrence_no",

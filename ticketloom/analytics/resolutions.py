@@ -7,7 +7,7 @@ from ticketloom.functions.json_values import string_array
 from ticketloom.functions.templates import fill_template
 from ticketloom.functions.text import has_text, trimmed
 from ticketloom.operators.issues import component_issues, ticket_raw_tags, with_ticket
-from ticketloom.operators.relational import first_rows, join_lookup
+from ticketloom.operators.relational import broadcast_checked, first_rows, join_lookup
 from ticketloom.operators.set_similarity import similar_sets
 from ticketloom.operators.transcripts import usable_comments
 from ticketloom.sources.scratch import materialize
@@ -43,7 +43,7 @@ def draft_answers(report: DataFrame, tickets: DataFrame, comments: DataFrame) ->
     used = tickets.selectExpr("id AS ticket_id", "requester_id").join(
         matches.selectExpr("match_id AS ticket_id").distinct(), "ticket_id"
     )
-    leads = join_lookup(matches, _advice_on(used, report, comments), ["match_id"]).unionByName(
+    leads = join_lookup(matches, _advice_on(broadcast_checked(used), report, comments), ["match_id"]).unionByName(
         _advice_by_component(report, tickets), allowMissingColumns=True
     )
     preference = F.array_position(string_array(DRAFT_TEMPLATES), F.col("basis"))
@@ -90,7 +90,8 @@ def _advice_on(solved: DataFrame, report: DataFrame, comments: DataFrame) -> Dat
 
 def _advice_by_component(report: DataFrame, tickets: DataFrame) -> DataFrame:
     """For each component of each unsolved ticket, the resolution that most solved tickets about it record."""
-    issues = with_ticket(component_issues(report), tickets, "solved_at")
+    reported = ("ticket_id", "component", "resolution", "unresolved")
+    issues = with_ticket(component_issues(report).select(*reported).distinct(), tickets, "solved_at")
     remedies = (
         issues.where("solved_at IS NOT NULL AND NOT unresolved")
         .groupBy("component", trimmed("resolution").alias("advice"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import utc_day
 from ticketloom.functions.labels import standard_category
-from ticketloom.operators.issues import component_issues, with_ticket
+from ticketloom.operators.issues import component_issues, component_reports, with_ticket
 from ticketloom.operators.listings import first_listings
 from ticketloom.operators.orders import IS_PAID
 from ticketloom.operators.relational import fill_calendar
@@ -44,7 +44,7 @@ def flag_spikes(
     """Each component's days with reports, against its daily mean over the calendar days before."""
     before = Window.partitionBy("component").orderBy(F.unix_date("ticket_day")).rangeBetween(-baseline_days, -1)
     return (
-        with_ticket(component_issues(report), tickets, "created_at")
+        component_reports(component_issues(report), tickets)
         .groupBy("component", utc_day("created_at").alias("ticket_day"))
         .agg(F.count_distinct("ticket_id").alias("tickets"), F.count_distinct("business_id").alias("businesses"))
         .withColumn("earlier", F.zeroifnull(F.sum("tickets").over(before)))

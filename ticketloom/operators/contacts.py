@@ -12,6 +12,9 @@ from ticketloom.settings import DEFAULT_RULES, SegmentRules
 from ticketloom.sources.scratch import materialize
 from ticketloom.vocabulary import BUSINESS_COLUMNS
 
+# A directory row's business, under the names that tickets carry.
+_AS_BUSINESS = ("business_id", "type AS business_type", "order_count AS business_order_count")
+
 
 def member_emails(users: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each membership of a known user, deleted or not, with the ``user_email``."""
@@ -20,9 +23,7 @@ def member_emails(users: DataFrame, memberships: DataFrame) -> DataFrame:
 
 def role_contacts(segments: DataFrame, users: DataFrame, memberships: DataFrame) -> DataFrame:
     """Who holds a role at each business, one row a membership. Unverified businesses have no contacts."""
-    businesses = segments.where("type != 'unverified'").selectExpr(
-        "business_id", "type AS business_type", "main_email AS business_email"
-    )
+    businesses = segments.where("type != 'unverified'").selectExpr(*_AS_BUSINESS, "main_email AS business_email")
     return join_lookup(member_emails(users, memberships), businesses, ["business_id"])
 
 
@@ -44,7 +45,7 @@ def domain_contacts(
         .withColumn("domain", email_domain("email"))
         .join(domains, "domain")
     )
-    return join_lookup(colleagues, listed, ["business_id", "email"], "left").selectExpr(
+    return join_lookup(colleagues, broadcast_checked(listed), ["business_id", "email"], "left").selectExpr(
         "business_id", "user_id", "domain", "email", "listed IS NOT NULL AS already_listed"
     )
 
@@ -52,14 +53,17 @@ def domain_contacts(
 def directory_contacts(
     segments: DataFrame, users: DataFrame, memberships: DataFrame, rules: SegmentRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The directory's contact lists with one row an entry: role holders, and a VIP's further colleagues."""
-    by_role = role_contacts(segments, users, memberships).selectExpr(
-        "business_id", "business_type", "false AS by_domain", "roles", "user_id", "user_email AS email"
+    """The entries of the directory's contact lists, each with its ``copies``: role holders and VIPs' colleagues."""
+    distinct_memberships = memberships.groupBy("business_id", "user_id", "roles").agg(F.count("*").alias("copies"))
+    by_role = role_contacts(segments, users, distinct_memberships).selectExpr(
+        *BUSINESS_COLUMNS, "false AS by_domain", "roles", "user_id", "user_email AS email", "copies"
     )
+    vips = segments.where("type = 'vip'")
     by_domain = (
-        domain_contacts(segments.where("type = 'vip'"), users, memberships, rules)
+        domain_contacts(vips, users, memberships, rules)
         .where("NOT already_listed")
-        .selectExpr("business_id", "'vip' AS business_type", "true AS by_domain", "email")
+        .join(broadcast_if_small(vips.selectExpr(*_AS_BUSINESS), rules.vip_count), "business_id")
+        .selectExpr(*BUSINESS_COLUMNS, "true AS by_domain", "email", "1L AS copies")
     )
     return by_role.unionByName(by_domain, allowMissingColumns=True)
 
@@ -81,13 +85,14 @@ def attach_contacts(segments: DataFrame, contacts: DataFrame) -> DataFrame:
 
     Null and repeated addresses stay. A list is one value, so work that only counts should use ``contacts`` itself.
     """
-    entries = F.sort_array(F.collect_list(F.struct("by_domain", "roles", "user_id", "email")))
+    entries = F.sort_array(F.collect_list(F.struct("by_domain", "roles", "user_id", "email", "copies")))
     lists = contacts.groupBy("business_id").agg(entries.alias("entries"))
+    emails = "flatten(transform(entries, entry -> array_repeat(entry.email, int(entry.copies))))"
     return segments.join(lists, "business_id", "left").selectExpr(
         "business_id",
         "type",
         "main_email",
-        "coalesce(entries.email, array()) AS role_emails",
+        f"coalesce({emails}, array()) AS role_emails",
         "order_count",
         "total_amount_eur",
         "verification_date",
@@ -96,17 +101,14 @@ def attach_contacts(segments: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def listed_contacts(directory: DataFrame) -> DataFrame:
     """The reverse of ``attach_contacts``: one row for each entry of a published directory's lists."""
-    return directory.selectExpr("business_id", "explode(role_emails) AS email")
+    return directory.selectExpr(*_AS_BUSINESS, "explode(role_emails) AS email")
 
 
 def email_owners(segments: DataFrame, contacts: DataFrame) -> DataFrame:
     """The one business that each folded ``email`` belongs to: the first by segment, then by id."""
-    businesses = segments.selectExpr("business_id", "type AS business_type", "order_count AS business_order_count")
-    addresses = contacts.select("business_id", "email").union(segments.select("business_id", "main_email"))
+    addresses = contacts.select(*BUSINESS_COLUMNS, "email").union(segments.selectExpr(*_AS_BUSINESS, "main_email"))
     claims = addresses.where(has_text("email")).withColumn("email", folded("email"))
-    return first_rows(
-        join_lookup(claims, businesses, ["business_id"]), ["email"], [segment_rank("business_type"), "business_id"]
-    )
+    return first_rows(claims, ["email"], [segment_rank("business_type"), "business_id"])
 
 
 def attribute_tickets(tickets: DataFrame, owners: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def with_ticket(rows: DataFrame, tickets: DataFrame, *columns: str) -> DataFrame
     return join_lookup(rows, tickets.selectExpr("id AS ticket_id", *columns), ["ticket_id"])
 
 
+def component_reports(issues: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Each distinct ``component``, business and known ticket among the issues, with the ticket's ``created_at``."""
+    return with_ticket(issues.select("component", "business_id", "ticket_id").distinct(), tickets, "created_at")
+
+
 def raw_tag_mentions(report: DataFrame) -> DataFrame:
     """One row for each non-blank raw tag of each report row, folded, as ``raw_tag``."""
     mentions = report.withColumn("raw_tag", F.explode("raw_discovery_tags")).drop("raw_discovery_tags")

@@ -30,6 +30,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing downstream counts on
     their partitioning. That fails where ``lookup`` was just aggregated by the keys, or the result is about to be.
     A null-safe comparison is partitioned in a way of its own, so both conditions hold. Null keys match nothing.
+
+    Spark measures skew in compressed bytes, and exact copies take up almost none. Combine them beforehand.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
