@@ -36,12 +36,17 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr(*(_converted(column, found[column], data_type) for column, data_type in declared.items()))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open ``<data_dir>/<name>.parquet``, or the catalog table if ``data_dir`` reads ``catalog:<database>``."""
     location = str(data_dir)
     if location.startswith(CATALOG_PREFIX):
-        return conform(spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}"), name)
-    return conform(spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet"), name)
+        return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
+    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open an input table and check it against its schema."""
+    return conform(open_table(spark, data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
