@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Days, weeks and months are UTC whatever the session says, so the tests run in a zone with clock changes.
         "spark.sql.session.timeZone": "America/New_York",

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's absolute, escaped URI, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def find(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to the folder and sorted; none if it does not exist."""
         literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
@@ -39,3 +44,17 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class WorkingFolder(Folder):
+    """A new folder for intermediate results. It is removed when it is released, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._hadoop_path(self.path))
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
+    def release(self) -> None:
+        """Remove the folder now. Nothing may read from it afterwards."""
+        self._files.cancelDeleteOnExit(self._hadoop_path(self.path))
+        self._files.delete(self._hadoop_path(self.path), True)

@@ -1,6 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
-import tempfile
+import os
+import re
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -8,28 +9,36 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.sources.filesystem import WorkingFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "TICKETLOOM_LOCAL_CHECKPOINT_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
+    """The folder that the session names for checkpoints. A session on one machine may take it from the environment."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ticketloom-")
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
+    """A path in the shared folder that nothing has used before, for output that is to stay."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """An empty folder in the shared folder, which is removed when the application ends."""
+    return WorkingFolder(spark, shared_folder(spark), purpose).path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and keep them in the shared folder in place of their lineage."""
     shared_folder(rows.sparkSession)
@@ -42,17 +51,30 @@ def materialize_tallying(rows: DataFrame, tally: Mapping[str, str]) -> tuple[Dat
     return materialize(watched), observation.get
 
 
-def write_pass(rows: DataFrame, tally: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize_tallying``, for the rows that one pass of a loop hands to the next.
+class Passes:
+    """The rows that one pass of a loop hands to the next. Writing a pass releases the one before it.
 
     A checkpoint inherits its plan's size estimate. Self-joins square that number pass after pass, until after some
     fifteen passes the planner takes minutes to multiply it. A written table starts again from its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "pass")
-    watched, observation = observed(rows, tally)
-    watched.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+    def __init__(self) -> None:
+        self._folder: WorkingFolder | None = None
+
+    def write(self, rows: DataFrame, tally: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_tallying``."""
+        spark = rows.sparkSession
+        earlier, self._folder = self._folder, WorkingFolder(spark, shared_folder(spark), "pass")
+        watched, observation = observed(rows, tally)
+        watched.write.parquet(self._folder.child("rows"))
+        if earlier:
+            earlier.release()
+        return spark.read.schema(rows.schema).parquet(self._folder.child("rows")), observation.get
+
+
+def write_pass(rows: DataFrame, tally: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
+    """A pass that later ones still need. It stays until the application ends."""
+    return Passes().write(rows, tally)
 
 
 def observed(rows: DataFrame, tally: Mapping[str, str]) -> tuple[DataFrame, Observation]:
