@@ -1,9 +1,10 @@
 """NumPy and Arrow helpers for the work that a task does on its own batches."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,12 @@ def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, and the offsets between the texts."""
+    points = np.frombuffer(text_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return points, offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -79,11 +86,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal integers: its value and its place."""
-    starts = run_starts(values).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(values)]):
-        yield int(values[start]), slice(start, stop)
+def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct one of some non-negative integers, with its positions in ascending order."""
+    order = np.argsort(keys.astype(np.min_scalar_type(int(keys.max(initial=0)))), kind="stable")
+    starts = run_starts(keys[order])
+    return zip(keys[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -98,6 +105,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each row of some integer columns."""
+    hashes = mix(columns[0])
+    for column in columns[1:]:
+        hashes = mix(hashes ^ column.astype(np.uint64))
+    return hashes
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, taken eight bytes at a time."""
     eight_bytes = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=1)
@@ -116,13 +131,17 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def pack_integers(values: np.ndarray) -> bytes:
-    """Compress non-negative integers for a shuffle. Bytes of equal significance lie together, so small ones cost little."""
-    narrow = values.astype(np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<"), order="C").ravel()
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return bytes([narrow.itemsize]) + zstandard.compress(planes.tobytes(), 1)
+    """Compress non-negative integers for a shuffle. Each byte position is coded apart, so small numbers cost little."""
+    narrow = values.astype(np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<"))
+    stream = zstandard.ZstdCompressor(level=1).compressobj(narrow.nbytes)
+    planes = [
+        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for plane in narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    ]
+    return b"".join([bytes([narrow.itemsize]), *planes, stream.flush()])
 
 
 def unpack_integers(packed: bytes) -> np.ndarray:
-    """The integers of ``pack_integers``, flat, in the narrowest unsigned type that holds them."""
+    """The integers of ``pack_integers``."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.ascontiguousarray(planes.T).view(f"<u{packed[0]}").ravel()
+    return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel().astype(np.int64)

@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Callable
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,16 @@ def indexes(count: Column) -> Column:
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Compute a struct once a row and add its fields as columns, in place of any columns of the same names."""
-    name = _unused_name()
+    name = unused_name()
     rows = with_computed(rows, name, result)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def attach_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+def attach_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Give each document its row of ``findings`` by ``DOCUMENT_KEY``, or null, as a struct of the returned name."""
-    name = _unused_name()
+    name = unused_name()
     matches = [own.eqNullSafe(F.col(name)[key]) for key, own in zip(DOCUMENT_KEY, document_key())]
-    return docs.join(findings.select(F.struct("*").alias(name)), matches, "left"), name
+    return docs.join(findings.select(F.struct("*").alias(name)), matches, how), name
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -57,12 +59,26 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     A lookup row is copied only for the salts that occur with its key, so rare keys cost no copies. ``rows`` are read
     twice.
     """
-    salt = _unused_name()
+    salt = unused_name()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
     copies = salted.select(key, salt).distinct().join(lookup, key)
     return salted.join(copies, [key, salt], how).drop(salt)
 
 
-def _unused_name() -> str:
+def training_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int) -> pa.Table:
+    """A repeatable sample of distinct rows for the driver, with at most ``max_bytes`` in the text ``column``.
+
+    A row that would take more than an eighth of these bytes is never drawn.
+    """
+    draw, size = F.xxhash64(*rows.columns).alias("draw"), F.octet_length(column).alias("size")
+    eligible = rows.where(size <= max_bytes // 8)
+    drawn = eligible.select(draw, size).distinct().orderBy("draw").limit(max_rows).collect()
+    fitting = [row.draw for row, total in zip(drawn, accumulate(row.size for row in drawn)) if total <= max_bytes]
+    sample = eligible.where(draw <= fitting[-1] if fitting else F.lit(False)).distinct().toArrow()
+    return sample.sort_by([(name, "ascending") for name in sample.column_names])
+
+
+def unused_name() -> str:
+    """A name for a working column that no column of the caller's can have."""
     return f"_{uuid.uuid4().hex}"

@@ -8,8 +8,18 @@ group is keyed by a window, and a passage may be in any share of the documents.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm.frames import DOCUMENT_KEY, attach_findings, document_key, indexes, let, whole_text, with_fields
+from ticketloom.llm.frames import (
+    DOCUMENT_KEY,
+    attach_findings,
+    document_key,
+    indexes,
+    let,
+    unused_name,
+    whole_text,
+    with_fields,
+)
 from ticketloom.llm.words import NOT_SPACE
+from ticketloom.operators.relational import with_computed
 from ticketloom.sources.tables import open_table
 
 _PADDING = " \t\v\f\r"
@@ -26,6 +36,30 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     null id comes first, and the text's hash settles a tie of ids. Rows that are equal in id and text are one
     document, and each gets its result. No rows give none. Other columns pass through unless a result has their name.
     """
+    docs, outcome = _with_outcome(docs, window_lines)
+    return with_fields(docs, F.col(outcome)).drop(outcome)
+
+
+def shorten_documents(docs: DataFrame, window_lines: int = 3) -> DataFrame:
+    """Like ``remove_repeated_lines``, but add no columns, and drop the documents that lose all their words.
+
+    If there is a column ``n_chars``, it follows the texts that change.
+    """
+    docs, outcome = _with_outcome(docs, window_lines)
+    text, is_unchanged = F.col(outcome)["text"], F.col(outcome)["n_removed_lines"] == 0
+    docs = docs.where(is_unchanged | text.rlike(NOT_SPACE)).withColumn("text", text)
+    if "n_chars" in docs.columns:
+        docs = docs.withColumn("n_chars", F.when(is_unchanged, F.col("n_chars")).otherwise(F.length(text)))
+    return docs.drop(outcome)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the three-line passages that an earlier one, or it itself, already holds."""
+    return remove_repeated_lines(open_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _with_outcome(docs: DataFrame, window_lines: int) -> tuple[DataFrame, str]:
+    """The documents with their results in a struct of the returned name."""
     lines = F.split(whole_text(), "\n")
     hashes = let(lines, lambda all_lines: _window_hashes(all_lines, window_lines))
     windows = docs.select(*document_key(), hashes.alias("hashes"))
@@ -44,12 +78,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         spans = let(_filled_line_numbers(all_lines), lambda numbers: _later_spans(numbers, own_places, window_lines))
         return let(spans, lambda removed: _without_spans(all_lines, removed))
 
-    return with_fields(docs, let(lines, outcome)).drop(found)
-
-
-def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the three-line passages that an earlier one, or it itself, already holds."""
-    return remove_repeated_lines(open_table(spark, data_dir, "documents").select("doc_id", "text"))
+    name = unused_name()
+    return with_computed(docs, name, let(lines, outcome)).drop(found), name
 
 
 def _filled_line_numbers(lines: Column) -> Column:

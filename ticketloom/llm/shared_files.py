@@ -2,11 +2,13 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from ticketloom.sources.filesystem import Folder
@@ -36,3 +38,16 @@ def open_file(uri: str) -> pa.NativeFile:
     """Stream a file's content, unpacked if its name ends in ``.gz``."""
     files, path = fs.FileSystem.from_uri(uri)
     return files.open_input_stream(path)
+
+
+def mappable_folder(spark: SparkSession, path: str) -> Callable[[], str]:
+    """A function that tells a task where it can map a shared folder's files into memory.
+
+    A mounted folder is mapped in place. From any other store, Spark fetches it once for each executor, under the
+    folder's own name, which must therefore be unique in the application.
+    """
+    uri = Folder(spark, path).uri()
+    if uri.startswith("file:"):
+        return lambda: fs.FileSystem.from_uri(uri)[1]
+    spark.sparkContext.addFile(uri, recursive=True)
+    return lambda: SparkFiles.get(unquote(posixpath.basename(uri)))
