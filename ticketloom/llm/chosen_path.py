@@ -180,7 +180,7 @@ def _candidate_edges(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
         if not figures["large"]:
             return reduce(DataFrame.union, edges).where("a != b")
 
-        large = parts.where("members IS NOT NULL").selectExpr("path", "mean_similarity", "members", "members[0].node")
+        large = parts.where("members IS NOT NULL").selectExpr("path", "mean_similarity", "members", "members[0].node AS node")
         is_dense = F.avg("mean_similarity") * settings.branches >= 1
         hubs = large.groupBy("path").agg(F.when(is_dense, F.min("node")).alias("hub"))
         large = materialize(join_salted(large, hubs, "path", "node")).select("path", "hub", F.inline("members"))
