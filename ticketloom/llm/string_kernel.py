@@ -13,14 +13,12 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
+import pandas as pd
 
 from ticketloom.llm.arrays import grouped, mix, offsets_of, ranges
 from ticketloom.llm.optimize import minimize
 
-# Subsequences are hashed to this many features.
-FEATURES = 1 << 22
-
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -62,9 +60,9 @@ class Spellings:
 class SubsequenceKernel:
     """Subsequences of these ``lengths`` that skip at most ``max_gap`` letters, each at a factor of ``decay``."""
 
-    lengths: tuple[int, ...] = (3, 4, 5)
+    lengths: tuple[int, ...] = (4, 5, 6)
     max_gap: int = 2
-    decay: float = 0.7
+    decay: float = 0.8
 
     def features(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For one group of ``Spellings.by_length``: the hash of each subsequence of each word, and the rows' weights."""
@@ -78,7 +76,7 @@ class SubsequenceKernel:
             if length in self.lengths:
                 hashes += [subsequences for subsequences, _ in grown]
                 weights += [self.decay**gap for subsequences, gap in grown for _ in range(len(subsequences))]
-        return np.vstack(hashes) // (2**32 // FEATURES), np.float32(weights) / np.float32(np.linalg.norm(weights) or 1)
+        return np.vstack(hashes), np.float32(weights) / np.float32(np.linalg.norm(weights) or 1)
 
     def entries(self, words: Spellings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' sparse vectors as features, words and values, in the order of the features."""
@@ -130,14 +128,15 @@ class KernelMachine:
 
         return cls(kernel, landmarks, whitening @ minimize(objective, np.zeros(points.shape[1])), -1.0)
 
-    def folded(self) -> np.ndarray:
-        """The weight of each subsequence, for ``margins``."""
+    def folded(self) -> pd.Series:
+        """The weight of each subsequence that a landmark has, for ``margins``."""
         features, landmark, values = self.kernel.entries(self.landmarks)
-        return np.bincount(features, values * self.coefficients[landmark], FEATURES).astype(np.float32)
+        return pd.Series(values * self.coefficients[landmark]).groupby(features.astype(np.uint32)).sum()
 
-    def margins(self, words: Spellings, folded: np.ndarray) -> np.ndarray:
-        margins = np.full(len(words), self.bias, np.float32)
+    def margins(self, words: Spellings, folded: pd.Series) -> np.ndarray:
+        margins, weight_or_zero = np.full(len(words), self.bias), np.append(folded, 0)
         for numbers, letters in words.by_length():
             features, weights = self.kernel.features(letters)
-            margins[numbers] += np.einsum("f,fw->w", weights, folded.take(features), dtype=np.float64)
-        return margins
+            found = folded.index.get_indexer(features.ravel()).reshape(features.shape)
+            margins[numbers] += weights @ weight_or_zero[found]
+        return margins.astype(np.float32)

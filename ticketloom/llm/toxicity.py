@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import TextFunction, map_texts, mix, run_starts
 from ticketloom.llm.frames import in_fold, training_sample, unused_name, whole_text
-from ticketloom.llm.optimize import minimize
 from ticketloom.llm.sentences import Sentences
-from ticketloom.llm.string_kernel import FEATURES, KernelMachine, SubsequenceKernel
+from ticketloom.llm.string_kernel import KernelMachine, SubsequenceKernel
 from ticketloom.operators.relational import with_computed
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import open_table
@@ -30,8 +29,13 @@ log = logging.getLogger(__name__)
 TOXIC_SCORE = 0.3
 
 _SLICE_BYTES = 8 << 20
-_CALIBRATION_PENALTY = 0.1
+# A disguised word weighs as much as a word that was seen in this many texts.
+_DISGUISE_SUPPORT = 4
+# A text is as likely toxic as not at this mean margin of its worst words, and its log odds rise at this rate.
+_EVEN_MARGIN = 0.25
+_LOG_ODDS_PER_MARGIN = 8
 _SUBSTRINGS = SubsequenceKernel(lengths=(5, 6, 7, 8), max_gap=0)
+_SUBSTRING_COUNTERS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -52,10 +56,10 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and the logistic weights that turn its margins into a score. Without a machine, only the intercept."""
+    """The machine, or where none could be fitted, the score that every text gets."""
 
     machine: KernelMachine | None
-    calibration: np.ndarray
+    constant_score: float = 0.0
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
@@ -82,12 +86,11 @@ def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining
     sentences = Sentences.of(texts)
     if len(np.unique(is_toxic[sentences.text])) < 2:
         log.warning("toxicity cannot be learnt without both toxic and clean texts")
-        share = np.clip(is_toxic.sum() / max(1, len(is_toxic)), 1e-6, 1 - 1e-6)
-        return ToxicityModel(None, np.log([share / (1 - share)]))
+        return ToxicityModel(None, is_toxic.sum() / max(1, len(is_toxic)))
 
     words, margins = sentences.spellings, _first_guess(sentences, is_toxic)
     clean_texts = _texts_per_word(sentences, ~is_toxic[sentences.text])
-    clean_words = np.empty(0, np.int64)
+    clean_words = _highest(np.flatnonzero(clean_texts), clean_texts, training.clean_words_per_round)
     for _ in range(training.rounds):
         toxic_places, clean_places = _label_sentences(sentences, is_toxic, margins)
         toxic_texts = _texts_per_word(sentences, toxic_places)
@@ -101,10 +104,10 @@ def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining
         disguises = words.take(common[toxic_texts[common] > 2 + 20 * clean_texts[common]]).with_inserted_letter()
         examples = words.take(np.concatenate([clean_words, toxic_words])).followed_by(disguises)
         signs = np.where(np.arange(len(examples)) < len(clean_words), -1.0, 1.0)
-        support = np.concatenate([clean_texts[clean_words], toxic_texts[toxic_words], np.full(len(disguises), 0.1)])
+        support = np.concatenate([clean_texts[clean_words], toxic_texts[toxic_words], np.full(len(disguises), _DISGUISE_SUPPORT)])
         machine = KernelMachine.fit(training.kernel, words.take(landmarks), examples, signs, training.cost * support**0.5)
         margins = machine.margins(words, machine.folded())
-    return ToxicityModel(machine, _calibrate(_evidence(sentences, margins, len(texts)), is_toxic))
+    return ToxicityModel(machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -125,13 +128,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_score: float = TOXIC
 def text_scorer(model: ToxicityModel) -> TextFunction:
     """The function that scores one slice of texts."""
     if model.machine is None:
-        return lambda texts: pa.array(np.repeat(_logistic(model.calibration), len(texts)))
+        return lambda texts: pa.array(np.full(len(texts), model.constant_score))
     folded = model.machine.folded()
 
     def score(texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
         margins = model.machine.margins(sentences.spellings, folded)
-        return pa.array(_logistic((_evidence(sentences, margins, len(texts)) * model.calibration).sum(axis=1)))
+        log_odds = _LOG_ODDS_PER_MARGIN * (_evidence(sentences, margins, len(texts)) - _EVEN_MARGIN)
+        return pa.array(1 / (1 + np.exp(-log_odds)))
 
     return score
 
@@ -167,48 +171,36 @@ def _first_guess(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
     words = sentences.spellings
     pairs = np.roll(sentences.word, 1) * len(words) + sentences.word
     counts = [_distinct_counts(pairs[is_toxic[sentences.text] == label], len(words)) for label in (False, True)]
-    clean, toxic = np.zeros((2, FEATURES), np.float32)
+    clean, toxic = np.zeros((2, _SUBSTRING_COUNTERS), np.float32)
     for numbers, letters in words.by_length():
-        features, _ = _SUBSTRINGS.features(letters)
+        features = _substring_counters(letters)
         for totals, of_words in zip((clean, toxic), counts):
             np.add.at(totals, features.ravel(), np.tile(of_words[numbers].astype(np.float32), len(features)))
     excess = toxic / ((clean + 1) * np.float32(counts[1].sum() / counts[0].sum()) + 1)
     guess = np.zeros(len(words), np.float32)
     for numbers, letters in words.by_length():
-        guess[numbers] = excess[_SUBSTRINGS.features(letters)[0]].max(axis=0, initial=0)
+        guess[numbers] = excess[_substring_counters(letters)].max(axis=0, initial=0)
     return guess / 10 - 1
 
 
+def _substring_counters(letters: np.ndarray) -> np.ndarray:
+    return _SUBSTRINGS.features(letters)[0] // (2**32 // _SUBSTRING_COUNTERS)
+
+
 def _evidence(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:
-    """For each text a constant, its highest margin, and the mean of its few highest.
+    """The mean of each text's highest margins: one of fewer than 32 words, and one more whenever they quadruple.
 
-    The longer a text, the more of them are taken, since it also has more chances of a stray match.
+    A long text has more chances of a stray match, so it takes more to make it toxic.
     """
-    evidence = np.tile([1.0, -1.0, -1.0], (n_texts, 1))
+    evidence = np.full(n_texts, -1.0)
     scores = np.clip(margins, -1, 1)[sentences.word]
     starts = run_starts(sentences.text)
     for text, own in zip(sentences.text[starts].tolist(), np.split(scores, starts[1:])):
-        highest = np.sort(own)[-1 - int(len(own) ** 0.5 / 8) :]
-        evidence[text, 1:] = highest[-1], highest.sum() / len(highest)
+        taken = max(1, len(own).bit_length() // 2 - 1)
+        evidence[text] = np.sort(own)[-taken:].sum() / taken
     return evidence
 
 
-def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression on softened labels (Platt, 1999), since the machine has seen these texts."""
-    targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = evidence @ weights
-        loss = np.logaddexp(0, odds).sum() - targets @ odds + _CALIBRATION_PENALTY * weights @ weights / 2
-        return loss, (_logistic(odds) - targets) @ evidence + _CALIBRATION_PENALTY * weights
-
-    return minimize(objective, np.zeros(evidence.shape[1]))
-
-
-def _logistic(odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -odds))
-
-
 def _texts_per_word(sentences: Sentences, places: np.ndarray) -> np.ndarray:
     words = len(sentences.spellings)
     return _distinct_counts(sentences.text[places].astype(np.int64) * words + sentences.word[places], words)
