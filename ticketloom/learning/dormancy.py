@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import utc_day
-from ticketloom.learning.predictor import Predictor, area_under_curve
+from ticketloom.learning.predictor import ITERATION_LIMIT, Predictor, area_under_curve
 from ticketloom.operators.issues import technical_issues
 from ticketloom.operators.orders import IS_PAID
 from ticketloom.settings import DEFAULT_AS_OF, months_before
@@ -18,8 +18,6 @@ from ticketloom.sources.scratch import materialize
 from ticketloom.sources.store import Figures, open_store
 from ticketloom.sources.tables import read_tables
 
-TRAINING_QUARTERS = 4
-
 # What is known about a business at the end of a quarter in which it was paid.
 _FEATURES = {
     "log_paid": "ln(paid)",
@@ -47,7 +45,7 @@ class DormancyModel(Predictor):
     def _stages(cls, examples: int) -> list[Estimator | Transformer]:
         return [
             VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4),
+            LogisticRegression(family="binomial", regParam=0.01, maxIter=ITERATION_LIMIT, tol=1e-4),
         ]
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
@@ -68,10 +66,9 @@ def merchant_quarters(orders: DataFrame, businesses: DataFrame, report: DataFram
     events = orders.selectExpr(
         "entity_id AS business_id", "created_at AS day", f"IF({IS_PAID}, 'paid', 'unpaid') AS kind"
     ).union(technical_issues(report).where("unresolved").select("business_id", utc_day("analysed_at"), F.lit("issue")))
-    first_day, end = months_before(cutoff, 3 * (TRAINING_QUARTERS + 2)), months_before(cutoff, -3)
     by_quarter = Window.partitionBy("business_id").orderBy("quarter")
     return (
-        events.where(f"day >= DATE '{first_day}' AND day < DATE '{end}'")
+        events.where(f"day < DATE '{months_before(cutoff, -3)}'")
         .withColumn("month", F.expr(f"int(months_between(trunc(day, 'month'), DATE '{cutoff}'))"))
         .groupBy("business_id", F.expr("int(floor(month / 3)) AS quarter"))
         .agg(
@@ -100,6 +97,6 @@ def predict_merchant_dormancy(
     """Score the merchants that were active three whole months ago, and show which of them have been silent since."""
     tables = read_tables(spark, data_dir, "fct_orders", "dim_businesses", "issue_rows")
     quarters = materialize(merchant_quarters(*tables, months_before(as_of.replace(day=1), 3)))
-    history, latest = quarters.where(f"quarter BETWEEN {-1 - TRAINING_QUARTERS} AND -2"), quarters.where("quarter = -1")
+    history, latest = quarters.where("quarter < -1"), quarters.where("quarter = -1")
     scored = DormancyModel.train_and_score(history, latest, open_store(spark, output_dir, "dormancy_model"))
     return scored.rows.select("business_id", "risk", "went_dormant")

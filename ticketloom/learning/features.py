@@ -1,38 +1,49 @@
 """Tickets as sets of hashed terms, the input of the text models."""
 
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions import ColumnOrName
 from ticketloom.functions.dates import utc_day
-from ticketloom.functions.text import or_empty, strip_markup
-from ticketloom.operators.relational import first_rows
+from ticketloom.functions.text import or_empty, strip_markup, words
+from ticketloom.operators.relational import first_rows, with_computed
 
-# Terms are hashed to this many values, which bounds a ticket's set however long its thread is.
+# Terms are hashed to this many values. That bounds a model, and a ticket's set, without leaving any term out.
 TERM_BUCKETS = 1 << 20
-# Every row has this term, so that a vocabulary is never empty, even if no row has any text.
+# Every row has this term, so that a model has a feature even if no row has any text.
 COMMON_TERM = "*"
 
 
 def plain_words(text: ColumnOrName) -> Column:
-    """The lower-case runs of letters in a text. Numbers are left out: they are mostly ids, times and amounts."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)
+    """The lower-case runs of letters and digits in a text. Error codes are words like any other."""
+    return words(F.lower(or_empty(text)))
+
+
+def hashing_stages(column: str, buckets: int, output: str) -> list[Transformer | Estimator]:
+    """Stages that hash all terms into a vector. It has a place for each bucket that training fills, however rarely."""
+    hashed = f"transform({column}, term -> string(pmod(hash(term), {buckets})))"
+    return [
+        SQLTransformer(statement=f"SELECT *, array_append({hashed}, '{COMMON_TERM}') AS buckets FROM __THIS__"),
+        CountVectorizer(inputCol="buckets", outputCol=output, vocabSize=buckets + 1),
+    ]
 
 
 def ticket_terms(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     """Add ``terms`` to tickets: the hashed words and word pairs of the subject and of the whole of every comment."""
+    own_comments = comments.join(tickets.selectExpr("id AS ticket_id"), "ticket_id", "left_semi")
     # The space keeps the words on either side of a tag apart.
-    comment_texts = comments.select("ticket_id", strip_markup(F.replace("body", F.lit("<"), F.lit(" <"))))
+    comment_texts = own_comments.select("ticket_id", strip_markup(F.replace("body", F.lit("<"), F.lit(" <"))))
+    texts = tickets.selectExpr("id", "subject AS text").union(comment_texts)
+    hashes = "flatten(transform(words, (word, place) -> array(hash(word), hash(word, get(words, place + 1)))))"
     terms = (
-        tickets.selectExpr("id", "subject AS text")
-        .union(comment_texts)
-        .select("id", plain_words("text").alias("words"))
-        .selectExpr("id", "words", "posexplode_outer(words) AS (place, word)")
-        .selectExpr("id", "explode(array(hash(word), hash(word, get(words, place + 1)))) AS term")
+        with_computed(texts, "words", plain_words("text"))
+        .selectExpr("id", f"explode_outer(array_distinct({hashes})) AS term")
         .groupBy("id")
-        .agg(F.expr(f"CAST(collect_set(pmod(term, {TERM_BUCKETS})) AS array<string>) AS terms"))
+        .agg(F.collect_set(F.pmod("term", F.lit(TERM_BUCKETS))).alias("terms"))
     )
-    return tickets.join(terms, "id").withColumn("terms", F.array_append("terms", COMMON_TERM))
+    return tickets.join(terms, "id")
 
 
 def filing_terms(tickets: DataFrame, comments: DataFrame) -> DataFrame:
@@ -43,6 +54,6 @@ def filing_terms(tickets: DataFrame, comments: DataFrame) -> DataFrame:
         "requester": "requester_id",
         "weekday": F.weekday(utc_day("created_at")),
     }
-    facts = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in circumstances.items()))
+    facts = F.array(*(F.hash(F.lit(name), value) for name, value in circumstances.items()))
     filed = ticket_terms(tickets, first_rows(comments, ["ticket_id"], ["comment_id"]))
     return filed.withColumn("terms", F.concat("terms", facts))

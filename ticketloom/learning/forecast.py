@@ -12,7 +12,6 @@ from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import read_tables
 from ticketloom.vocabulary import CATEGORIES
 
-HISTORY_WEEKS = 52
 # A week counts half as much towards a category's level as the one this many weeks later.
 HALF_LIFE_WEEKS = 4
 # A category's weekly pattern starts from that of all categories, given the weight of this many tickets.
@@ -23,11 +22,14 @@ def forecast_counts(daily_counts: DataFrame, first_day: date, days: int = 28) ->
     """Each category's ``forecast_tickets`` from ``first_day`` on, beside the ``actual_tickets``.
 
     A forecast is the category's recent weekly level, shared out by its pattern over the weekdays. The level has
-    to follow change and the pattern hardly changes, so the first rests on a few weeks and the second on a year.
+    to follow change and the pattern hardly changes, so the first rests on a few weeks and the second on all.
     """
+    daily_counts = materialize(daily_counts)
+    weeks = daily_counts.selectExpr(f"int(greatest(ceil(datediff(DATE '{first_day}', min(day)) / 7), 1))").scalar()
     calendar = (
         constant_rows(daily_counts.sparkSession, "category", CATEGORIES)
-        .selectExpr("category", f"explode(sequence({-7 * HISTORY_WEEKS}, {days - 1})) AS offset")
+        .withColumn("weeks", weeks)
+        .selectExpr("category", f"explode(sequence(-7 * weeks, {days - 1})) AS offset")
         .selectExpr("*", f"date_add(DATE '{first_day}', offset) AS day", "pmod(offset, 7) AS weekday")
     )
     counts = materialize(calendar.join(daily_counts, ["category", "day"], "left").fillna(0))

@@ -13,12 +13,16 @@ from ticketloom.sources.store import Figures, JobResult, Store
 
 log = logging.getLogger(__name__)
 
+# A fit ends once it stops improving. One that still does after this many iterations is reported as not converged.
+ITERATION_LIMIT = 1000
+
 
 class Predictor(ABC):
     """A model together with the way its output is read. One that had nothing to learn from gives a neutral answer."""
 
-    def __init__(self, model: PipelineModel | None):
+    def __init__(self, model: PipelineModel | None, fit_figures: Figures | None = None):
         self.model = model
+        self.fit_figures = fit_figures or {}
 
     @classmethod
     def fit(cls, history: DataFrame, path: str) -> Self:
@@ -27,10 +31,11 @@ class Predictor(ABC):
         if not figures["rows"]:
             log.warning("%s has no examples to learn from", cls.__name__)
             return cls(None)
-        Pipeline(stages=cls._stages(figures["rows"])).fit(examples).save(path)
+        fitted = Pipeline(stages=cls._stages(figures["rows"])).fit(examples)
+        fitted.save(path)
         # A freshly fitted model holds on to its session, which Spark 4.1 cannot send to tasks once the session has
         # observed a DataFrame. The saved model is free of it.
-        return cls(PipelineModel.load(path))
+        return cls(PipelineModel.load(path), convergence(cls.__name__, fitted.stages[-1].summary.totalIterations))
 
     @classmethod
     def load(cls, store: Store) -> Self:
@@ -41,8 +46,9 @@ class Predictor(ABC):
     def train_and_score(cls, history: DataFrame, rows: DataFrame, store: Store) -> JobResult:
         """Fit on ``history``, score ``rows``, and commit the model with its quality on those that have an outcome."""
         with store.commit("model") as commit:
-            scored = materialize(cls.fit(history, commit.reserve("model")).score(rows).drop("terms"))
-            commit.figures.update(cls.evaluate(scored))
+            predictor = cls.fit(history, commit.reserve("model"))
+            scored = materialize(predictor.score(rows).drop("terms"))
+            commit.figures.update(cls.evaluate(scored), **predictor.fit_figures)
         return JobResult(scored, commit.figures)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -76,6 +82,13 @@ class Predictor(ABC):
         """The prediction's columns without a model."""
 
 
+def convergence(name: str, iterations: int) -> Figures:
+    """Whether a fit ended by itself, with a warning if it did not."""
+    if iterations >= ITERATION_LIMIT:
+        log.warning("%s has not converged after %d iterations", name, iterations)
+    return {"iterations": iterations, "converged": iterations < ITERATION_LIMIT}
+
+
 def area_under_curve(scored: DataFrame, score: str, outcome: str) -> float | None:
     """The area under the ROC curve of a score against an SQL condition; None unless both outcomes occur."""
     known = scored.selectExpr(f"{score} AS rawPrediction", f"double({outcome}) AS label").dropna()

@@ -1,11 +1,12 @@
 """Predictions from a ticket's text: whether it is technical, its category, its tags and its time to solution."""
 
 import math
+import sys
 from datetime import date
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from ticketloom.analytics.service import with_resolution_hours
 from ticketloom.functions.dates import utc_midnight
 from ticketloom.functions.json_values import string_array
-from ticketloom.learning.features import filing_terms, ticket_terms
-from ticketloom.learning.predictor import Predictor, area_under_curve
-from ticketloom.operators.taxonomy import taxonomy_entries
+from ticketloom.learning.features import TERM_BUCKETS, filing_terms, hashing_stages, ticket_terms
+from ticketloom.learning.predictor import ITERATION_LIMIT, Predictor, area_under_curve
+from ticketloom.operators.taxonomy import tag_names
 from ticketloom.settings import DEFAULT_AS_OF, months_before
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.store import Figures, open_store
@@ -25,9 +26,11 @@ from ticketloom.vocabulary import CATEGORIES, NO_ISSUE
 
 # The tickets of this many months before the reporting date are scored; the earlier ones are learnt from.
 SCORED_MONTHS = 6
-# The commonest terms that a model keeps. This bounds the model, which every task holds.
-VOCABULARY_SIZE = 1 << 16
-MAX_ITERATIONS = 20
+# A model has one weight for each class and hash bucket, so the more classes it has, the fewer buckets its terms share.
+CATEGORY_BUCKETS = 1 << 16
+TAG_BUCKETS = 1 << 13
+# A fit ends once twenty iterations together gain less than this share of the first loss.
+TOLERANCE = 0.02
 # A ticket's tags share one probability, so each of several gets only a part of it.
 MIN_TAG_PROBABILITY = 0.2
 
@@ -49,7 +52,7 @@ class TechnicalTriage(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        return [_vectorizer(examples), LogisticRegression(family="binomial", **_penalty(0.8, examples))]
+        return [*hashing_stages("terms", TERM_BUCKETS, "features"), LogisticRegression(family="binomial", **_penalty(0.8, examples))]
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
         return {"score": vector_to_array(F.col("probability"))[1]}
@@ -76,7 +79,7 @@ class CategoryClassifier(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        return _classifier_stages(0.8, examples)
+        return _classifier_stages(CATEGORY_BUCKETS, 0.8, examples)
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
         likeliest = F.array_max(_class_probabilities(model))
@@ -107,7 +110,7 @@ class TagClassifier(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        return _classifier_stages(0.5, examples)
+        return _classifier_stages(TAG_BUCKETS, 0.5, examples)
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
         likely = F.filter(_class_probabilities(model), lambda tag: tag["probability"] >= MIN_TAG_PROBABILITY)
@@ -134,11 +137,11 @@ class ResolutionTimeModel(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        return [_vectorizer(examples), LinearRegression(solver="l-bfgs", **_penalty(2, examples))]
+        return [*hashing_stages("terms", TERM_BUCKETS, "features"), LinearRegression(solver="l-bfgs", **_penalty(2, examples))]
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
-        # No ticket is solved before it is filed, or takes longer than ten years.
-        return {"predicted_hours": F.expr("least(greatest(expm1(prediction), 0D), 87600D)")}
+        # No ticket is solved before it is filed, and the hours must stay finite.
+        return {"predicted_hours": F.least(F.expr("greatest(expm1(prediction), 0D)"), F.lit(sys.float_info.max))}
 
     def _neutral_answer(self) -> dict[str, Column]:
         return {"predicted_hours": F.lit(24.0)}
@@ -166,7 +169,7 @@ def predict_taxonomy_tags(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Give the recent tickets zero or more taxonomy tags, learnt from the earlier hand labels."""
-    names = string_array(tag["tag_name"] for tag in taxonomy_entries(read_table(spark, data_dir, "issue_taxonomy")))
+    names = tag_names(read_table(spark, data_dir, "issue_taxonomy"))
     history, recent = _labelled_tickets(spark, data_dir, as_of)
     history = history.withColumn("reviewed_tags", F.array_intersect("reviewed_tags", names))
     scored = TagClassifier.train_and_score(history, recent, open_store(spark, output_dir, "tag_model"))
@@ -192,28 +195,23 @@ def _cutoff(as_of: date) -> Column:
 
 
 def _labelled_tickets(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """The tickets with their terms and hand labels: those created before the cut-off, and the others."""
+    """The tickets with their terms and hand labels: the labelled ones from before the cut-off, and all later ones."""
     tickets, comments = read_tables(spark, data_dir, "support_tickets", "ticket_comments")
-    tickets = materialize(ticket_terms(tickets, comments).select("id", "created_at", *_LABELS, "terms"))
     is_history = F.col("created_at") < _cutoff(as_of)
+    used = tickets.where(~is_history | F.expr(" OR ".join(f"{label} IS NOT NULL" for label in _LABELS)))
+    tickets = materialize(ticket_terms(used, comments).select("id", "created_at", *_LABELS, "terms"))
     return tickets.where(is_history), tickets.where(~is_history)
 
 
-def _vectorizer(examples: int) -> CountVectorizer:
-    """The more examples there are, the more must have a term: rare terms cost training time and tell little."""
-    min_examples = min(examples, max(2, math.isqrt(examples) // 8))
-    return CountVectorizer(inputCol="terms", outputCol="features", minDF=min_examples, vocabSize=VOCABULARY_SIZE)
-
-
 def _penalty(strength: float, examples: int) -> dict[str, float]:
     """An elastic net that picks the few telling terms. It eases as more examples make chance patterns rarer."""
-    return {"regParam": strength / math.sqrt(examples), "elasticNetParam": 0.5, "maxIter": MAX_ITERATIONS}
+    return {"regParam": strength / math.sqrt(examples), "elasticNetParam": 0.5, "maxIter": ITERATION_LIMIT, "tol": TOLERANCE}
 
 
-def _classifier_stages(strength: float, examples: int) -> list[Estimator]:
+def _classifier_stages(buckets: int, strength: float, examples: int) -> list[Estimator]:
     return [
         StringIndexer(inputCol="class_name", outputCol="label", stringOrderType="alphabetAsc"),
-        _vectorizer(examples),
+        *hashing_stages("terms", buckets, "features"),
         LogisticRegression(family="multinomial", **_penalty(strength, examples)),
     ]
 

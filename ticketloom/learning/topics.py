@@ -2,18 +2,19 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketloom.learning.features import COMMON_TERM, plain_words
+from ticketloom.learning.features import hashing_stages, plain_words
+from ticketloom.learning.predictor import ITERATION_LIMIT, convergence
 from ticketloom.operators.issues import technical_issues
 from ticketloom.operators.relational import broadcast_if_small, top_rows
 from ticketloom.sources.scratch import materialize, materialize_tallying
 from ticketloom.sources.tables import read_table
 
-# The commonest words that the cluster centres are made of.
-VOCABULARY_SIZE = 1 << 14
+# The cluster centres have a weight for each of this many hash buckets, which all words share.
+WORD_BUCKETS = 1 << 17
 TERMS_PER_TOPIC = 5
 
 
@@ -23,17 +24,19 @@ def cluster_issues(report: DataFrame, topics: int = 48, seed: int = 0) -> DataFr
     This is k-means over TF-IDF vectors of unit length, so issues with the same words share a topic.
     """
     words = plain_words(F.concat_ws(" ", "summary", "raw_discovery_tags"))
-    texts = technical_issues(report).select("row_no", F.array_append(words, COMMON_TERM).alias("words"))
+    texts = technical_issues(report).select("row_no", words.alias("words"))
     texts, figures = materialize_tallying(texts, {"rows": "count(*)"})
     if figures["rows"] > 1:
         steps = [
-            CountVectorizer(inputCol="words", outputCol="counts", minDF=2, vocabSize=VOCABULARY_SIZE),
+            *hashing_stages("words", WORD_BUCKETS, "counts"),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
             # The default solver fails if there are fewer distinct texts than topics.
-            KMeans(k=topics, seed=seed, maxIter=10, solver="row", predictionCol="topic_id"),
+            KMeans(k=topics, seed=seed, maxIter=ITERATION_LIMIT, solver="row", predictionCol="topic_id"),
         ]
-        clustered = materialize(Pipeline(stages=steps).fit(texts).transform(texts).select(*texts.columns, "topic_id"))
+        fitted = Pipeline(stages=steps).fit(texts)
+        convergence("the clustering of issues", fitted.stages[-1].summary.numIter)
+        clustered = materialize(fitted.transform(texts).select(*texts.columns, "topic_id"))
     else:
         clustered = texts.withColumn("topic_id", F.lit(0))
     return clustered.join(broadcast_if_small(_topic_terms(clustered), topics), "topic_id", "left").selectExpr(
@@ -49,7 +52,7 @@ def discover_issue_topics(spark: SparkSession, data_dir: str, *, topics: int = 4
 def _topic_terms(clustered: DataFrame) -> DataFrame:
     """The words that are both common in a topic and concentrated in it."""
     uses = (
-        clustered.select("topic_id", F.explode(F.array_remove("words", COMMON_TERM)).alias("word"))
+        clustered.select("topic_id", F.explode("words").alias("word"))
         .groupBy("topic_id", "word")
         .agg(F.count("*").alias("uses"))
         .withColumn("weight", F.pow("uses", 2) / F.sum("uses").over(Window.partitionBy("word")))

@@ -22,6 +22,11 @@ def taxonomy_entries(taxonomy: DataFrame) -> list[dict]:
     return sorted((row.asDict() for row in entries.collect()), key=lambda entry: entry["tag_name"])
 
 
+def tag_names(taxonomy: DataFrame) -> Column:
+    """The list of all tag names, as one value."""
+    return taxonomy.agg(F.sort_array(F.collect_list("tag_name"))).scalar()
+
+
 def taxonomy_json(taxonomy: DataFrame) -> Column:
     """The taxonomy as one compact JSON list, a constant for prompts."""
     return F.lit(json.dumps(taxonomy_entries(taxonomy), ensure_ascii=False, separators=(",", ":")))
