@@ -8,8 +8,6 @@ import pyarrow as pa
 # The most edges that a task holds in memory at a time.
 CHUNK_EDGES = 2_000_000
 
-_UNREACHED = np.iinfo(np.int64).max
-
 
 def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each ``node`` the ``root`` of lowest priority that these edges connect it to."""
@@ -27,39 +25,6 @@ def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"node": nodes.take(order), "root": nodes.take(order[root])})
 
 
-def relax_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``node`` for which these edges give a shorter ``distance``, or a lower ``source`` at the same one."""
-    for edges in _chunks(batches):
-        nodes, ends = _numbered_ends(edges)
-        distances = _both_ends(edges, "_distance")
-        sources, source_no = np.unique(_both_ends(edges, "_source").drop_null().to_numpy(), return_inverse=True)
-        if not len(sources):
-            continue
-        # One number orders labels by distance and then by source.
-        known = np.full(len(nodes), _UNREACHED)
-        is_labelled = distances.is_valid().to_numpy(zero_copy_only=False)
-        known[ends[is_labelled]] = distances.drop_null().to_numpy() * len(sources) + source_no
-        best = _spread(known, ends, step=len(sources))
-        improved = np.flatnonzero(best < known)
-        distance, source_no = np.divmod(best[improved], len(sources))
-        yield pa.record_batch({"node": nodes.take(improved), "distance": distance, "source": sources[source_no]})
-
-
-def _spread(start: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
-    by_node = np.argsort(ends)
-    neighbours = np.roll(ends, len(ends) // 2)[by_node]
-    first_slot = np.searchsorted(ends[by_node], np.arange(len(start) + 1))
-    cost, frontier = start.copy(), np.flatnonzero(start < _UNREACHED)
-    while len(frontier):
-        degree = first_slot[frontier + 1] - first_slot[frontier]
-        slots = np.repeat(first_slot[frontier + 1] - np.cumsum(degree), degree) + np.arange(degree.sum())
-        reached, offer = neighbours[slots], np.repeat(cost[frontier] + step, degree)
-        better = offer < cost[reached]
-        np.minimum.at(cost, reached[better], offer[better])
-        frontier = np.unique(reached[better])
-    return cost
-
-
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:

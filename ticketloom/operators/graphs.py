@@ -10,11 +10,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.graph_tasks import CHUNK_EDGES, merge_locally, relax_locally
-from ticketloom.operators.relational import join_lookup
-from ticketloom.sources.scratch import materialize, materialize_tallying, write_pass
-
-PASSES_BEFORE_PACKING = 3
+from ticketloom.operators.graph_tasks import merge_locally
+from ticketloom.operators.relational import broadcast_if_small, in_full_tasks, join_lookup
+from ticketloom.sources.scratch import Passes, materialize, materialize_tallying, write_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,14 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     widens "neighbour" to all that its own edges connect, which saves most of the passes.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    merges = []
+    edges, size = materialize_tallying(edges, {"rows": "count(*)"})
+    merges, most_nodes = [], 2 * size["rows"]
     for level in count():
-        prioritized = edges.distinct().selectExpr("*", *(f"xxhash64({level}, {end}) AS {end}_priority" for end in "ab"))
-        stars = materialize(prioritized.mapInArrow(merge_locally, f"node {node_type}, root {node_type}"))
+        edges = in_full_tasks(edges.distinct(), size["rows"])
+        prioritized = edges.selectExpr("*", *(f"xxhash64({level}, {end}) AS {end}_priority" for end in "ab"))
+        stars = prioritized.mapInArrow(merge_locally, f"node {node_type}, root {node_type}")
+        stars, size = materialize_tallying(stars, {"rows": "count(*)"})
         choices = stars.groupBy("node").agg(
             F.expr(f"min_by(root, xxhash64({level}, root)) AS component"), F.expr("min(root) != max(root) AS is_torn")
         )
-        choices, figures = write_pass(choices, {"torn": "count_if(is_torn)"})
+        choices, figures = write_pass(in_full_tasks(choices, size["rows"]), {"torn": "count_if(is_torn)"})
         merges.append(choices.drop("is_torn"))
         if not figures["torn"]:
             break
@@ -44,43 +45,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for finer in reversed(merges):
         labels = join_lookup(finer, labels.toDF("component", "merged"), ["component"], "left")
         labels = labels.selectExpr("node", "coalesce(merged, component) AS component")
-    return materialize(labels) if merges else labels
+    return materialize(in_full_tasks(labels, most_nodes)) if merges else labels
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` connected to a source, with its ``distance`` in edges and the lowest ``source`` that near.
 
-    ``sources`` has a ``node`` and a bigint ``source``. A pass carries labels at least one edge further, and as far
-    as a task's own edges reach. Settled edges are dropped. Those that outlast the first passes form long tails,
-    and are packed into full tasks, where a label travels far in one pass.
+    ``sources`` has a ``node`` and a bigint ``source``. Chains are first contracted into single steps by pointer
+    jumping. Each pass then extends only the labels that the pass before it changed, so the number of passes follows
+    the number of forks on a shortest path, and not its length.
     """
     sources = materialize(sources)
-    edges = _reachable_edges(materialize(edges), sources)
-    labels = sources.selectExpr("node", "0L AS distance", "source")
-    settled = 0
-    for number in count():
-        for end in "ab":
-            edges = join_lookup(edges, labels.toDF(end, f"{end}_distance", f"{end}_source"), [end], "left")
-        unsettled = edges.where(f"coalesce(least(a_distance, b_distance) >= {settled}, true)")
-        edges, figures = materialize_tallying(unsettled, {"edges": "count(*)"})
-        if number >= PASSES_BEFORE_PACKING:
-            edges = edges.coalesce(1 + figures["edges"] // CHUNK_EDGES)
-        labels, settled = _improved_labels(labels, edges)
-        if settled is None:
-            return labels
-        edges = edges.select("a", "b")
+    steps = materialize(_steps_to_forks(edges, sources))
+    labels, passes = sources.selectExpr("node", "0L AS distance", "source", "true AS is_new"), Passes()
+    while True:
+        best = labels.groupBy("node").agg(F.expr("min(struct(distance, source, is_new)) AS best"))
+        labels, figures = passes.write(best.select("node", "best.*"), {"frontier": "count_if(is_new)"})
+        if not figures["frontier"]:
+            return labels.drop("is_new")
+        frontier = broadcast_if_small(labels.where("is_new").withColumnRenamed("node", "fork"), figures["frontier"])
+        offers = join_lookup(steps, frontier, ["fork"]).selectExpr("node", "distance + length", "source", "true")
+        labels = labels.withColumn("is_new", F.lit(False)).union(offers)
 
 
 def chain_roots(parents: DataFrame) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``root`` that its chain ends in and the ``hops`` to it.
 
-    There must be no cycles. Each pass doubles the distance covered, so a chain of n takes about log2(n) passes.
+    A node whose chain runs into a cycle has no row. Each pass doubles the distance covered, so a chain of n takes
+    about log2(n) passes.
     """
-    links = parents.selectExpr("node", "parent AS root", "1 AS hops", "true AS is_open")
+    links, passes, were_open = parents.selectExpr("node", "parent AS root", "1 AS hops", "true AS is_open"), Passes(), None
     while True:
-        links, figures = write_pass(links, {"open": "count_if(is_open)"})
-        if not figures["open"]:
-            return links.drop("is_open")
+        links, figures = passes.write(links, {"open": "count_if(is_open)"})
+        if figures["open"] in (0, were_open):
+            return links.where("NOT is_open").drop("is_open")
+        were_open = figures["open"]
         onward = links.selectExpr("node AS root", "struct(root, hops, is_open) AS onward")
         jumped = join_lookup(links.where("is_open"), onward, ["root"], "left").selectExpr(
             "node",
@@ -91,24 +90,27 @@ def chain_roots(parents: DataFrame) -> DataFrame:
         links = jumped.union(links.where("NOT is_open")).hint("rebalance")
 
 
-def _reachable_edges(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The edges of the components that hold a source. All others would stay unsettled to the end."""
-    components = connected_components(edges)
-    seeded = components.join(sources, "node").select("component")
-    reachable = join_lookup(components, seeded, ["component"], "left_semi").selectExpr("node AS a")
-    return join_lookup(edges, reachable, ["a"], "left_semi")
-
-
-def _improved_labels(labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, int | None]:
-    """The labels after one more pass, and the least distance that changed. Up to that one, all labels are final."""
-    schema = f"node {labels.schema['node'].dataType.simpleString()}, distance bigint, source bigint"
-    best = (
-        edges.mapInArrow(relax_locally, schema)
-        .selectExpr("*", "true AS is_new")
-        .union(labels.selectExpr("*", "false"))
-        .groupBy("node")
-        .agg(F.expr("min(struct(distance, source, is_new)) AS best"))
-        .select("node", "best.*")
+def _steps_to_forks(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each way out of each ``node``, the first ``fork`` or source that it leads to, and the ``length`` to there.
+
+    A way into a dead end leads to no source, so it is left out and makes no fork.
+    """
+    ways = materialize(edges.where("a != b").selectExpr("inline(array((a, b), (b AS a, a AS b)))").distinct())
+    ends = sources.selectExpr("node AS b")
+    dead_ends = ways.groupBy("b").count().where("count = 1").join(ends, "b", "left_anti").select("b")
+    ways = materialize(join_lookup(ways, dead_ends, ["b"], "left_anti"))
+    exits = (
+        ways.selectExpr("a AS b", "b AS beyond")
+        .groupBy("b")
+        .agg(F.count("*").alias("count"), F.array_distinct(F.array(F.min("beyond"), F.max("beyond"))).alias("exits"))
+        .where("count <= 2")
+        .join(ends, "b", "left_anti")
+    )
+    only_ways_on = (
+        join_lookup(ways, exits, ["b"])
+        .withColumn("onward", F.array_remove("exits", F.col("a")))
+        .where("size(onward) = 1")
+        .selectExpr("(a, b) AS node", "(b AS a, onward[0] AS b) AS parent")
     )
-    best, figures = write_pass(best, {"least_changed": "min(IF(is_new, distance, NULL))"})
-    return best.drop("is_new"), figures["least_changed"]
+    followed = ways.selectExpr("(a, b) AS node").join(chain_roots(only_ways_on), "node", "left")
+    return followed.selectExpr("node.a AS node", "coalesce(root, node).b AS fork", "1 + coalesce(hops, 0) AS length")

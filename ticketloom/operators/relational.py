@@ -1,5 +1,6 @@
 """Joins and selections that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,14 @@ def broadcast_checked(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if figures["bytes"] <= BROADCAST_BYTE_LIMIT else rows
 
 
+def in_full_tasks(rows: DataFrame, at_most: int, rows_per_task: int = 250_000) -> DataFrame:
+    """Rows whose number is known, in no more partitions than keep every core busy and every task's share bounded.
+
+    A loop's data shrinks from pass to pass, and would otherwise keep the partitions of its input.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(at_most / rows_per_task)))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can always split a hot key of ``rows`` over many tasks.
 
