@@ -17,6 +17,8 @@ _ANALYSIS_SCHEMA = f"""
     technical_issues array<struct<{", ".join(f"{field}: string" for field in ISSUE_FIELDS)}>>
 """
 _ANALYSIS_SHAPE = "summary variant, raw_discovery_tags array<variant>, technical_issues array<struct<>>"
+# The parser would turn 4.10 into 4.1, so an issue's numbers are put in quotes first.
+_NUMERIC_FIELD = rf'("(?:{"|".join(ISSUE_FIELDS)})"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def unwrapped_reply(reply: ColumnOrName) -> Column:
@@ -48,9 +50,10 @@ def parse_analyses(calls: DataFrame) -> DataFrame:
         .when(is_complete, "complete")
         .otherwise("incomplete")
     )
+    content = strict_object(F.regexp_replace("_text", _NUMERIC_FIELD, '$1"$2"'), _ANALYSIS_SCHEMA)
     return (
         with_computed(_with_shape(calls, _ANALYSIS_SHAPE), "verdict", verdict)
-        .withColumn("_said", F.when(F.expr("verdict = 'complete'"), strict_object("_text", _ANALYSIS_SCHEMA)))
+        .withColumn("_said", F.when(F.expr("verdict = 'complete'"), content))
         .selectExpr(
             "* EXCEPT (_text, _shape, _said)",
             "_said.summary",
