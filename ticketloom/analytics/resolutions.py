@@ -1,13 +1,15 @@
 """Leads for unsolved tickets, taken from solved tickets with similar raw tags."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.json_values import string_array
 from ticketloom.functions.templates import fill_template
-from ticketloom.functions.text import has_text, trimmed
+from ticketloom.functions.text import has_text, trimmed, words
 from ticketloom.operators.issues import component_issues, ticket_raw_tags, with_ticket
-from ticketloom.operators.relational import broadcast_checked, first_rows, join_lookup
+from ticketloom.operators.relational import broadcast_checked, first_rows, join_lookup, with_computed
 from ticketloom.operators.set_similarity import similar_sets
 from ticketloom.operators.transcripts import usable_comments
 from ticketloom.sources.scratch import materialize
@@ -21,8 +23,12 @@ DRAFT_TEMPLATES = {
     "none": "Thank you for your report. Please send us the exact error message and the time at which you saw it.",
 }
 
-# An author who writes on average this many comments for each different text is taken for an automatic responder.
-AUTOMATIC_REPEATS = 20
+# An agent's sentence counts as advice if it starts with one of these verbs, perhaps after 'please', and is no question.
+ADVICE_VERBS = (
+    *("add", "change", "check", "clear", "disable", "enable", "install", "raise", "refresh", "reinstall", "remove"),
+    *("reset", "restart", "retry", "rotate", "set", "sign", "switch", "try", "update", "upgrade", "upload", "use"),
+)
+_ADVICE = rf"(?im)(?:^|[.!?])\h*+((?:please,? )?(?:{'|'.join(ADVICE_VERBS)}) (?:[^.!?\n]|[.!](?=\w))*+(?:[.!]|$))"
 
 
 def match_solved_tickets(report: DataFrame, tickets: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -32,25 +38,28 @@ def match_solved_tickets(report: DataFrame, tickets: DataFrame, threshold: float
     return matches.withColumnRenamed("id", "ticket_id")
 
 
-def draft_answers(report: DataFrame, tickets: DataFrame, comments: DataFrame) -> DataFrame:
+def draft_answers(
+    report: DataFrame, tickets: DataFrame, comments: DataFrame, responder_ids: Sequence[int] = ()
+) -> DataFrame:
     """A draft for every unsolved ticket. It may quote another merchant's ticket, so an agent must check it.
 
     The ``basis`` is the first that there is of: the resolution recorded for a similar solved ticket, the commonest
-    resolution of solved tickets about the same component, and the last thing that a person at the helpdesk wrote
-    on the similar ticket. ``match_id`` is the ticket that the advice comes from.
+    resolution of solved tickets about a component that the ticket's issues or its own text name, and an agent's last
+    instruction on a similar solved ticket. Only tickets that have such advice are searched, and ``match_id`` is the one
+    that it comes from. Comments by the automatic ``responder_ids`` are ignored.
     """
-    matches = materialize(match_solved_tickets(report, tickets))
-    used = tickets.selectExpr("id AS ticket_id", "requester_id").join(
-        matches.selectExpr("match_id AS ticket_id").distinct(), "ticket_id"
-    )
-    leads = join_lookup(matches, _advice_on(broadcast_checked(used), report, comments), ["match_id"]).unionByName(
-        _advice_by_component(report, tickets), allowMissingColumns=True
-    )
+    unsolved = tickets.where("solved_at IS NULL")
+    advice = materialize(_advice_on(tickets.where("solved_at IS NOT NULL"), report, comments, responder_ids))
+    leads = _advice_by_component(report, tickets, comments)
+    for basis in ("resolution", "agent_reply"):
+        offered = advice.where(F.col("basis") == basis)
+        candidates = unsolved.union(tickets.join(offered.selectExpr("match_id AS id"), "id", "left_semi").select(*tickets.columns))
+        matched = join_lookup(match_solved_tickets(report, candidates), offered, ["match_id"])
+        leads = leads.unionByName(matched, allowMissingColumns=True)
     preference = F.array_position(string_array(DRAFT_TEMPLATES), F.col("basis"))
     drafts = (
-        tickets.where("solved_at IS NULL")
-        .selectExpr("id AS ticket_id")
-        .join(first_rows(leads, ["ticket_id"], [preference, "match_id", "advice"]), "ticket_id", "left")
+        unsolved.selectExpr("id AS ticket_id")
+        .join(first_rows(leads, ["ticket_id"], [preference, "from_text", "match_id", "advice"]), "ticket_id", "left")
         .fillna({"basis": "none"})
     )
     wordings = (
@@ -70,25 +79,21 @@ def draft_issue_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft_answers(*read_tables(spark, data_dir, "issue_rows", "support_tickets", "ticket_comments"))
 
 
-def _advice_on(solved: DataFrame, report: DataFrame, comments: DataFrame) -> DataFrame:
-    """Each solved ticket's last recorded resolution and its last comment by an agent who is no automatic responder."""
+def _advice_on(solved: DataFrame, report: DataFrame, comments: DataFrame, responder_ids: Sequence[int]) -> DataFrame:
+    """Each solved ticket's last recorded resolution, and the last instruction that an agent gave on it."""
     resolutions = (
-        join_lookup(report.where(has_text("resolution")), solved, ["ticket_id"])
+        with_ticket(report.where(has_text("resolution")), solved)
         .withColumn("advice", trimmed("resolution"))
         .selectExpr("ticket_id AS match_id", "'resolution' AS basis", "advice", "row_no AS position")
     )
-    responders = (
-        comments.groupBy("author_id")
-        .agg(F.expr("count(*) / count(DISTINCT xxhash64(body)) AS repeats"))
-        .where(f"repeats >= {AUTOMATIC_REPEATS}")
-    )
-    answers = join_lookup(comments, solved, ["ticket_id"]).where("author_id IS DISTINCT FROM requester_id")
-    replies = usable_comments(join_lookup(answers, responders, ["author_id"], "left_anti"))
-    advice = resolutions.union(replies.selectExpr("ticket_id", "'agent_reply'", "cleaned_text", "comment_id"))
+    by_people = comments.where(~F.coalesce(F.col("author_id").isin(*responder_ids), F.lit(False)))
+    replies = usable_comments(with_ticket(by_people, solved, "requester_id").where("author_id IS DISTINCT FROM requester_id"))
+    instructions = replies.select("ticket_id", F.lit("agent_reply"), F.regexp_extract("cleaned_text", _ADVICE, 1), "comment_id")
+    advice = resolutions.union(instructions).where("advice != ''")
     return first_rows(advice, ["match_id", "basis"], [F.desc("position")]).drop("position")
 
 
-def _advice_by_component(report: DataFrame, tickets: DataFrame) -> DataFrame:
+def _advice_by_component(report: DataFrame, tickets: DataFrame, comments: DataFrame) -> DataFrame:
     """For each component of each unsolved ticket, the resolution that most solved tickets about it record."""
     reported = ("ticket_id", "component", "resolution", "unresolved")
     issues = with_ticket(component_issues(report).select(*reported).distinct(), tickets, "solved_at")
@@ -97,7 +102,22 @@ def _advice_by_component(report: DataFrame, tickets: DataFrame) -> DataFrame:
         .groupBy("component", trimmed("resolution").alias("advice"))
         .agg(F.count_distinct("ticket_id").alias("tickets"), F.max("ticket_id").alias("match_id"))
     )
-    commonest = first_rows(remedies, ["component"], [F.desc("tickets"), "advice"])
-    return join_lookup(issues.where("solved_at IS NULL"), commonest, ["component"]).selectExpr(
-        "ticket_id", "match_id", "'component' AS basis", "advice"
+    commonest = materialize(first_rows(remedies, ["component"], [F.desc("tickets"), "advice"]))
+    analysed = issues.where("solved_at IS NULL").selectExpr("ticket_id", "component", "false AS from_text")
+    named = _named_components(tickets.where("solved_at IS NULL"), comments, commonest).selectExpr("*", "true")
+    return join_lookup(analysed.union(named), commonest, ["component"]).selectExpr(
+        "ticket_id", "match_id", "'component' AS basis", "advice", "from_text"
+    )
+
+
+def _named_components(tickets: DataFrame, comments: DataFrame, components: DataFrame) -> DataFrame:
+    """Each ``ticket_id`` with each ``component`` whose words stand together in its subject or in one of its comments."""
+    names = components.select("component", words("component").alias("name"))
+    lengths = names.where("size(name) > 0").agg(F.collect_set(F.size("name"))).scalar()
+    texts = tickets.selectExpr("id AS ticket_id", "subject AS text").union(with_ticket(comments, tickets).select("ticket_id", "body"))
+    runs = (
+        with_computed(texts, "words", words(F.lower("text")))
+        .select("ticket_id", "words", F.explode(lengths).alias("length"))
+        .selectExpr("ticket_id", "explode(transform(words, (_, i) -> transform(sequence(i, i + length - 1), j -> get(words, j)))) AS name")
     )
+    return join_lookup(runs, broadcast_checked(names), ["name"]).select("ticket_id", "component").distinct()
