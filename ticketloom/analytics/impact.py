@@ -8,7 +8,7 @@ from ticketloom.functions.labels import standard_category
 from ticketloom.functions.numbers import euro_total
 from ticketloom.functions.text import has_text, is_blank
 from ticketloom.operators.issues import component_issues, component_reports, technical_issues, with_ticket
-from ticketloom.operators.orders import distinct_paid_orders, paid_orders, paid_volume
+from ticketloom.operators.orders import distinct_paid_orders, orders_of, paid_orders, paid_volume
 from ticketloom.operators.relational import join_lookup
 from ticketloom.settings import DEFAULT_RULES, SegmentRules
 from ticketloom.sources.scratch import materialize
@@ -72,7 +72,7 @@ def value_open_faults(
     backlog = waiting.groupBy("component").agg(
         F.count_distinct("ticket_id").alias("open_tickets"), F.min("created_at").alias("oldest_open_at")
     )
-    volume = paid_volume(distinct_paid_orders(orders, rules.recent_since))
+    volume = paid_volume(distinct_paid_orders(orders_of(orders, waiting), rules.recent_since))
     return (
         join_lookup(waiting.select("component", "business_id").distinct(), volume, ["business_id"], "left")
         .groupBy("component")
@@ -91,7 +91,7 @@ def compare_orders(report: DataFrame, tickets: DataFrame, orders: DataFrame, day
     reported = technical_issues(report).where("business_id IS NOT NULL").select("ticket_id", "business_id").distinct()
     reported = with_ticket(reported, tickets, "created_at")
     reported = materialize(reported.select("ticket_id", "business_id", utc_day("created_at").alias("ticket_day")))
-    events = distinct_paid_orders(orders).selectExpr(
+    events = distinct_paid_orders(orders_of(orders, reported)).selectExpr(
         "business_id", "created_at AS ticket_day", "true AS is_order", "pay_amount_eur"
     )
     by_day = Window.partitionBy("business_id").orderBy(F.unix_date("ticket_day"))

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.operators.relational import broadcast_checked, join_lookup
+
 IS_PAID = "status <=> 'paid'"
 
 
@@ -21,6 +23,12 @@ def distinct_paid_orders(orders: DataFrame, since: date | None = None) -> DataFr
     return paid_orders(orders, since).dropDuplicates(["order_id"])
 
 
+def orders_of(orders: DataFrame, rows: DataFrame) -> DataFrame:
+    """The orders of the businesses that ``rows`` name. Where those are few, no other order is shuffled."""
+    businesses = broadcast_checked(rows.selectExpr("business_id AS entity_id").distinct())
+    return join_lookup(orders, businesses, ["entity_id"], "left_semi")
+
+
 def paid_volume(paid: DataFrame) -> DataFrame:
     """Each business's ``order_count`` and exact ``total_amount_eur``. Null amounts are counted but not summed."""
     return paid.groupBy("business_id").agg(
