@@ -7,7 +7,7 @@ from ticketloom.functions.dates import utc_day
 from ticketloom.functions.emails import email_domain
 from ticketloom.functions.text import folded
 from ticketloom.operators.contacts import attribute_tickets, email_owners, segments_and_contacts
-from ticketloom.operators.issues import technical_issues
+from ticketloom.operators.issues import mark_surplus_rows, technical_issues
 from ticketloom.operators.listings import first_listings, listed_tickets
 from ticketloom.operators.ordering import exact_quantiles
 from ticketloom.operators.relational import broadcast_if_small, join_lookup
@@ -80,10 +80,14 @@ def trace_strangers(tickets: DataFrame, owners: DataFrame) -> DataFrame:
 def watch_vip_tickets(
     vips: DataFrame, tickets: DataFrame, metadata: DataFrame, report: DataFrame, rules: SegmentRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The unsolved tickets listed under a current VIP, whatever their list's segment, with age and open issues."""
+    """The unsolved tickets listed under a current VIP, whatever their list's segment, with age and open issues.
+
+    Only a ticket's latest analysis counts, and an issue that was written twice counts once.
+    """
     vips = broadcast_if_small(vips.select("business_id", "vip_rank"), rules.vip_count)
     unsolved = tickets.where("solved_at IS NULL").selectExpr("id AS ticket_id", "priority", "created_at")
-    open_issues = technical_issues(report).where("unresolved").groupBy("ticket_id").count()
+    current = mark_surplus_rows(report.join(unsolved, "ticket_id", "left_semi")).where("reason IS NULL")
+    open_issues = technical_issues(current).where("unresolved").groupBy("ticket_id").count()
     return (
         first_listings(metadata)
         .join(vips, "business_id")

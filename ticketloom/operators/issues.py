@@ -36,6 +36,21 @@ def tagging_cases(report: DataFrame) -> DataFrame:
     return as_report_text(taggable_rows(report).select("ticket_id", "summary", "raw_discovery_tags"))
 
 
+def mark_surplus_rows(report: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a row adds nothing: 'superseded' by a later analysis of its ticket, or a 'copy'.
+
+    Of the latest analysis's rows that differ only in ``row_no``, the lowest stays, and the others name it as ``copy_of``.
+    """
+    latest = report.groupBy("ticket_id").agg(F.max("analysed_at").alias("_latest"))
+    dated = join_lookup(report, latest, ["ticket_id"]).withColumn("_content", F.struct(*report.drop("row_no").columns))
+    firsts = dated.where("analysed_at = _latest").groupBy("_content").agg(F.min("row_no").alias("_first"))
+    return join_lookup(dated, firsts, ["_content"], "left").selectExpr(
+        *report.columns,
+        "CASE WHEN analysed_at < _latest THEN 'superseded' WHEN row_no > _first THEN 'copy' END AS reason",
+        "nullif(_first, row_no) AS copy_of",
+    )
+
+
 def technical_issues(report: DataFrame) -> DataFrame:
     """The rows that hold an issue, with the folded ``component`` ('' if none) and whether it is ``unresolved``."""
     return report.where(has_text("category")).withColumns(
