@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.emails import email_domain
 from ticketloom.functions.labels import segment_rank
 from ticketloom.functions.text import folded, has_text
+from ticketloom.operators.ordering import scan_in_order
 from ticketloom.operators.relational import broadcast_checked, broadcast_if_small, first_rows, join_lookup
 from ticketloom.operators.segments import segment_businesses
 from ticketloom.settings import DEFAULT_RULES, SegmentRules
@@ -50,7 +51,7 @@ def domain_contacts(
     )
 
 
-def directory_contacts(
+def contact_entries(
     segments: DataFrame, users: DataFrame, memberships: DataFrame, rules: SegmentRules = DEFAULT_RULES
 ) -> DataFrame:
     """The entries of the directory's contact lists, each with its ``copies``: role holders and VIPs' colleagues."""
@@ -77,7 +78,7 @@ def segments_and_contacts(
 ) -> tuple[DataFrame, DataFrame]:
     """The directory's two halves: one row a business, and one row a contact. The orders are read once."""
     segments = materialize(segment_businesses(orders, businesses, rules))
-    return segments, directory_contacts(segments, users, memberships, rules)
+    return segments, contact_entries(segments, users, memberships, rules)
 
 
 def attach_contacts(segments: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -99,6 +100,18 @@ def attach_contacts(segments: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
+def number_contacts(contacts: DataFrame) -> DataFrame:
+    """The lists of ``attach_contacts`` with one row an entry. No list is gathered, so each may have any length."""
+    ends = scan_in_order(contacts, ["business_id"], ["by_domain", "roles", "user_id", "email"], {"last_no": "copies"})
+    return ends.selectExpr(
+        "business_id",
+        "explode(sequence(last_no - copies + 1, last_no)) AS contact_no",
+        "business_type",
+        "IF(by_domain, 'domain', 'role') AS source",
+        "email",
+    )
+
+
 def listed_contacts(directory: DataFrame) -> DataFrame:
     """The reverse of ``attach_contacts``: one row for each entry of a published directory's lists."""
     return directory.selectExpr(*_AS_BUSINESS, "explode(role_emails) AS email")

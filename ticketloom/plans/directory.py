@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.operators.contacts import (
     attach_contacts,
     attribute_tickets,
     email_owners,
     listed_contacts,
+    number_contacts,
     segments_and_contacts,
 )
 from ticketloom.operators.segments import segment_businesses, warehouse_before
@@ -22,6 +24,10 @@ from ticketloom.sources.store import DELETED, JobResult, Store, open_store, segm
 from ticketloom.sources.tables import read_tables
 from ticketloom.vocabulary import SEGMENTS
 
+# The most memory that one business's list of contacts may take in a task, and what an entry takes besides its address.
+MAX_LIST_BYTES = 512 << 20
+_ENTRY_BYTES = 80
+
 _FLAT = "flat-directory"
 _DIRECTORY_TALLY = {
     **segment_counts("type"),
@@ -36,7 +42,17 @@ _CHANGE = """
 
 
 def publish_directory(segments: DataFrame, contacts: DataFrame, store: Store) -> JobResult:
-    """Overwrite the dataset ``directory`` with one JSON record a business, counting businesses and emails."""
+    """Overwrite the dataset ``directory`` with one JSON record a business, counting businesses and emails.
+
+    A list of contacts that would not fit in one value is a ``ValueError``, before anything is written.
+    """
+    contacts = materialize(contacts)
+    size = F.expr(f"sum(copies * (coalesce(octet_length(email), 0) + {_ENTRY_BYTES})) AS bytes")
+    if too_long := contacts.groupBy("business_id").agg(size).where(F.col("bytes") > MAX_LIST_BYTES).first():
+        raise ValueError(
+            f"the contacts of business {too_long.business_id} would take {too_long.bytes} bytes as one list; "
+            "publish flat contacts, or ignore its mail domain"
+        )
     with store.commit("directory") as commit:
         path = commit.overwrite("directory", attach_contacts(segments, contacts), write_json_lines, _DIRECTORY_TALLY)
     return JobResult(read_directory(store.spark, path), commit.figures)
@@ -99,6 +115,16 @@ def business_directory(
     return publish_directory(segments, contacts, open_store(spark, output_dir, "directory")).rows
 
 
+def directory_contacts(
+    spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the directory's contact lists with one row an entry, so that a list may have any length."""
+    _, contacts = segments_and_contacts(*read_tables(spark, data_dir, *WAREHOUSE_TABLES), rules)
+    with open_store(spark, output_dir, "contacts").commit("contacts") as commit:
+        commit.overwrite("contacts", number_contacts(contacts), tally=segment_counts())
+    return commit.written("contacts")
+
+
 def segment_ticket_files(
     spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:
