@@ -10,7 +10,7 @@ from tests.support import dicts, session_settings, table, tuples, values
 from ticketloom.plans.report_files import export_report, import_report, load_taxonomy
 from ticketloom.plans.transcripts import audit_ticket_lists, publish_export_transcripts
 from ticketloom.settings import LinkPrefixes
-from ticketloom.sources.json_files import TAXONOMY_KEY, read_export_lines, read_taxonomy
+from ticketloom.sources.json_files import TAXONOMY_KEY, read_lines, read_taxonomy
 from ticketloom.sources.report_csv import read_export, read_report_csv
 from ticketloom.sources.segment_files import read_ticket_lists, read_transcripts
 from ticketloom.sources.tables import SchemaMismatch
@@ -106,7 +106,7 @@ def test_transcripts_are_read_from_arrays_and_from_lines(spark, tmp_path):
 def test_export_lines_keep_their_order_when_the_file_is_split(spark, tmp_path):
     (tmp_path / "export.json").write_text("".join(f"{number}\n" for number in range(3000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = tuples(read_export_lines(spark, str(tmp_path / "export.json")))
+        lines = tuples(read_lines(spark, str(tmp_path / "export.json")))
     assert [int(text) for _, text in lines] == list(range(3000))
 
 

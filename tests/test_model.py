@@ -129,13 +129,22 @@ def test_a_refusal_keeps_its_status(transport):
     assert ChatCompletionsClient("https://model.example/chat", "small").complete("Hello") == (429, "slow down")
 
 
-def test_session_settings_choose_the_backend_of_each_stage(spark, awkward_dir, caplog):
+def test_session_settings_choose_the_backend_of_each_stage(spark):
     named = {"tag.url": "https://model.example", "name": "small", "tag.api": "generate-content", "concurrency": "3"}
     with session_settings(spark, {f"{SETTINGS_PREFIX}.{key}": value for key, value in named.items()}):
-        tagging, extraction = (configured_backend(spark, awkward_dir, stage) for stage in ("tag", "extract"))
+        tagging = configured_backend(spark, "tag")
+        with pytest.raises(ValueError, match="needs a url"):
+            configured_backend(spark, "extract")
     assert tagging == LiveBackend(GenerateContentClient("https://model.example", "small"), CallPolicy(concurrency=3))
-    assert isinstance(extraction, RecordedBackend)
-    assert "asks no model" in caplog.text
+
+
+def test_a_clients_identity_follows_what_shapes_its_replies():
+    def identity(**settings):
+        return ChatCompletionsClient(**{"url": "https://model.example", "model": "small", **settings}).identity
+
+    others = [{"model": "large"}, {"url": "https://other.example"}, {"temperature": 1}, {"system_message": "Be brief."}]
+    assert len({identity(), *(identity(**settings) for settings in others)}) == 5
+    assert identity(timeout_seconds=1, key_variable="MODEL_KEY") == identity()
 
 
 def test_the_default_extraction_prompt_names_every_category():

@@ -3,20 +3,26 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Interrupted, analysis, dicts, frame, input_rows, table, tuples, utc, values
-from ticketloom.model.backends import RecordedBackend
+from ticketloom.model.backends import LiveBackend, RecordedBackend, recorded_backend
+from ticketloom.model.clients import FunctionClient
+from ticketloom.model.reply_store import answer_once
 from ticketloom.plans import model_stage
-from ticketloom.plans.extraction import IssueExtraction, extract_issues_live_model
+from ticketloom.plans.extraction import IssueExtraction, extract_issues_live_model, issue_report_resume
 from ticketloom.plans.tagging import TagStandardization, standardize_tags_live_model, tag_cases
+from ticketloom.settings import CallPolicy
+from ticketloom.sources.filesystem import Folder
 from ticketloom.sources.report_csv import read_report_csv
 
 
 class WatchedBackend:
     """Answers each ticket with a set reply, and remembers the prompts that it was asked."""
 
-    def __init__(self, spark, replies: dict[int, str]):
+    def __init__(self, spark, replies: dict[int, str], identity: str = "watched", requests_per_commit: int = 100):
         self.spark, self.replies, self.prompts = spark, replies, []
+        self.identity, self.requests_per_commit = identity, requests_per_commit
 
     @property
     def asked(self) -> list[int]:
@@ -62,17 +68,18 @@ def test_a_stop_neither_splits_a_ticket_nor_loses_its_replies(spark, store, monk
         raise Interrupted
 
     tickets = list(range(1, 9))
-    backend = WatchedBackend(spark, dict.fromkeys(tickets, analysis(issues=2)))
+    backend = WatchedBackend(spark, dict.fromkeys(tickets[1:], analysis(issues=2)), requests_per_commit=3)
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(model_stage, "write_report_csv", stop)
-        IssueExtraction(store, backend, batches=2).run(transcripts(spark, *tickets))
-    assert 0 < len(backend.asked) < len(tickets)
+        IssueExtraction(store, backend).run(transcripts(spark, *tickets))
+    assert backend.asked == [1, 2, 3]
     assert store.folders("report") == []
 
-    stage = IssueExtraction(store, backend, batches=2)
+    stage = IssueExtraction(store, backend)
     stage.run(transcripts(spark, *tickets))
     assert backend.asked == tickets
-    assert values(stage.report(), "ticket_id") == sorted(tickets * 2)
+    assert values(stage.report(), "ticket_id") == sorted(tickets[1:] * 2)
+    assert values(store.read("failures"), "ticket_id") == [1]
 
 
 def test_adopted_tickets_are_neither_transcribed_nor_asked_about(spark, store):
@@ -118,8 +125,8 @@ def test_only_whole_records_of_an_old_report_finish_a_ticket(spark, store):
     assert values(store.read("quarantine"), "record_no") == [2]
 
 
-def test_extraction_without_a_named_model_reports_every_request(spark, awkward_dir):
-    rows = dicts(extract_issues_live_model(spark, awkward_dir))
+def test_extraction_reports_every_request(spark, awkward_dir):
+    rows = dicts(extract_issues_live_model(spark, awkward_dir, backend=recorded_backend(spark, awkward_dir)))
     assert len({row["ticket_id"] for row in rows}) == len(rows)
     assert {row["verdict"] for row in rows} == {"complete", "incomplete", "unreadable", "no_reply"}
     assert all((row["issues"] is not None) == (row["verdict"] == "complete") for row in rows)
@@ -130,19 +137,82 @@ def test_each_distinct_case_is_tagged_once(spark, awkward_dir):
         (row["summary"] or "", ",".join(tag for tag in row["raw_discovery_tags"] or [] if tag is not None))
         for row in input_rows(awkward_dir, "issue_rows")
     }
-    tagged = standardize_tags_live_model(spark, awkward_dir)
+    tagged = standardize_tags_live_model(spark, awkward_dir, backend=recorded_backend(spark, awkward_dir))
     assert tuples(tagged, "summary", "raw_discovery_tags") == sorted(case for case in cases if case[1])
     assert set(values(tagged.where("status = 'failed'"), "tag_names")) == {""}
 
 
-def test_a_case_is_asked_about_again_only_after_a_failure_or_a_new_taxonomy(spark, store):
+def test_a_case_is_asked_about_again_only_after_a_failure_or_with_a_new_taxonomy_or_backend(spark, store):
     report = table(spark, "issue_rows", [issue_row(1, 1, "a"), issue_row(2, 2, "a"), issue_row(3, 3, "b")])
 
-    def asked(tag_name: str, replies: dict[int, str]) -> tuple[list[int], list[str]]:
-        backend = WatchedBackend(spark, replies)
+    def asked(tag_name: str, replies: dict[int, str], identity: str = "first") -> tuple[list[int], list[str]]:
+        backend = WatchedBackend(spark, replies, identity)
         tagged = tag_cases(report, table(spark, "issue_taxonomy", [(tag_name,)]), backend, store)
         return backend.asked, values(tagged, "status")
 
     assert asked("Old", {1: "{}"}) == ([1, 3], ["failed", "ok"])
     assert asked("Old", {3: "{}"}) == ([3], ["ok", "ok"])
     assert asked("New", {}) == ([1, 3], ["failed", "failed"])
+    assert asked("Old", {}, identity="second") == ([1, 3], ["failed", "failed"])
+    assert asked("Old", {}) == ([], ["ok", "ok"])
+
+
+def test_both_live_queries_ask_a_function_client(spark, awkward_dir):
+    reply = json.dumps({**json.loads(analysis("Live")), "tag_names": "Live"})
+    backend = LiveBackend(FunctionClient("made up", lambda: lambda _: reply), CallPolicy(pause_seconds=0, concurrency=2))
+    assert set(values(extract_issues_live_model(spark, awkward_dir, backend=backend), "summary")) == {"Live"}
+    assert set(values(standardize_tags_live_model(spark, awkward_dir, backend=backend), "tag_names")) == {"Live"}
+
+
+def test_a_stop_of_the_reply_store_loses_one_batch_and_a_restart_reuses_the_rest(spark, store, monkeypatch):
+    requests, create_file = frame(spark, "ticket_id text", [(no, str(no % 5)) for no in range(10)]), Folder.create_file
+    backend = WatchedBackend(spark, dict.fromkeys(range(10), "{}"), requests_per_commit=2)
+
+    def stop_at_second_commit(*arguments):
+        if store.labels():
+            raise Interrupted
+        create_file(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Folder, "create_file", stop_at_second_commit)
+        answer_once(requests, F.col("text"), "tag", backend, store)
+    result = answer_once(requests, F.col("text"), "tag", backend, store)
+    assert (result.figures, len(backend.asked)) == ({"sent": 3, "reused": 2}, 5 + 2)
+    assert values(result.rows, "status") == ["ok"] * 10
+
+
+def test_numbers_keep_their_json_text(spark, store):
+    codes = ["4.10", "1e3", "12345678.5", "-0", "502"]
+    issues = ",".join(f'{{"error_code" : {code}, "description": "\\"error_code\\": 1.50"}}' for code in codes)
+    backend = WatchedBackend(spark, {1: f'{{"summary": "", "technical_issues": [{issues}]}}'})
+    rows = IssueExtraction(store, backend).run(transcripts(spark, 1)).rows
+    assert tuples(rows, "error_code", "description") == [(code, '"error_code": 1.50') for code in sorted(codes)]
+
+
+def test_cut_off_records_of_a_file_finish_no_ticket_and_spare_their_neighbours(spark, store, tmp_path):
+    # Records 2 and 3 are deliberately cut off.
+    records = ["1" + "," * 14, "2,9,vip", '3,9,vip,1,"Half a', "4" + "," * 14, '5,9,vip,1,"Two\nlines"' + "," * 10]
+    (tmp_path / "report.csv").write_text("\n".join(records))
+    backend = WatchedBackend(spark, {})
+    stage = IssueExtraction(store, backend)
+    stage.adopt_file(str(tmp_path / "absent.csv"))
+    stage.adopt_file(str(tmp_path / "report.csv"))
+    stage.run(transcripts(spark, 1, 2, 3, 4, 5))
+    assert backend.asked == values(store.read("quarantine"), "line_no") == [2, 3]
+
+
+def test_an_absent_report_table_counts_as_empty(spark, tmp_path):
+    listing = {"row_no": 1, "business_type": "vip", "id": 1}
+    call = (1, "extract", 1, "a", utc("2025-01-01"), 5, 200, analysis())
+    for name, rows in {"support_tickets": [(1,)], "ticket_comments": [], "ticket_metadata": [listing], "model_calls": [call]}.items():
+        table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert values(issue_report_resume(spark, str(tmp_path)), "ticket_id") == [1]
+
+
+def test_done_tickets_stay_done_once_their_list_is_compacted(spark, store, monkeypatch):
+    monkeypatch.setattr(model_stage, "COMPACT_EVERY", 2)
+    backend = WatchedBackend(spark, dict.fromkeys(range(9), analysis()), requests_per_commit=1)
+    for last in (3, 4, 5):
+        IssueExtraction(store, backend).run(transcripts(spark, *range(last)))
+    assert backend.asked == [0, 1, 2, 3, 4]
+    assert values(store.read("done"), "ticket_id") == [0, 1, 2, 3, 4]

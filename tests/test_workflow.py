@@ -13,7 +13,7 @@ from ticketloom.cli import find_queries, main
 from ticketloom.definitions import definition
 from ticketloom.model.backends import LiveBackend
 from ticketloom.model.clients import FunctionClient
-from ticketloom.plans.end_to_end import STAGES, InputFiles, Workflow
+from ticketloom.plans.end_to_end import STAGES, InputFiles, Workflow, all_stages_end_to_end
 from ticketloom.settings import CallPolicy
 from ticketloom.sources.json_files import TAXONOMY_KEY
 from ticketloom.sources.report_csv import read_report_csv
@@ -40,7 +40,7 @@ def command(spark, capsys):
 
 def test_a_run_a_restart_and_the_exports(spark, command, awkward_dir, tmp_path):
     output = ("--output", tmp_path / "output")
-    run = ("run", "--data", awkward_dir, "--as-of", "2025-07-01", *output)
+    run = ("run", "--replay", "--data", awkward_dir, "--as-of", "2025-07-01", *output)
     expected_rows = run_sql(awkward_dir, definition("all_stages_end_to_end")).num_rows
 
     first = json.loads(command(*run))
@@ -64,7 +64,13 @@ def test_a_run_a_restart_and_the_exports(spark, command, awkward_dir, tmp_path):
 def test_a_missing_input_fails_before_anything_is_written(spark, awkward_dir, tmp_path):
     tables = link_tables(awkward_dir, tmp_path / "tables", but=("issue_taxonomy",))
     with pytest.raises(AnalysisException, match="issue_taxonomy"):
-        Workflow(spark, str(tables), str(tmp_path / "output")).run_all()
+        all_stages_end_to_end(spark, str(tables), output_dir=str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
+def test_without_a_named_model_nothing_is_replayed_unasked(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="needs a url"):
+        Workflow(spark, awkward_dir, str(tmp_path / "output")).run_all()
     assert not (tmp_path / "output").exists()
 
 
@@ -114,7 +120,7 @@ def test_a_stream_is_started_on_arriving_files(spark, command, awkward_dir, tmp_
     (tmp_path / feed).mkdir()
     (tmp_path / feed / "first.parquet").symlink_to(f"{awkward_dir}/{feed}.parquet")
     options = ("--data", awkward_dir, "--as-of", "2025-07-01", "--output", tmp_path / "output")
-    command("stream", stream, "--arrivals", tmp_path, *options)
+    command("stream", stream, "--replay", "--arrivals", tmp_path, *options)
     figures = open_store(spark, tmp_path / "output", f"{stream}_stream").figures()
     assert figures[dataset]["rows"] == run_sql(awkward_dir, definition(query)).num_rows
 
@@ -132,8 +138,8 @@ def test_reports_that_were_begun_elsewhere_are_carried_on(spark, command, tmp_pa
     folders = ("--data", write_tables(tmp_path, {"model_calls": calls}), "--output", tmp_path / "output")
 
     earlier = report_csv("issues.csv", 1, 2)
-    command("run", "issue_report", *folders, "--transcripts", tmp_path, "--earlier-issue-report", earlier)
-    command("run", "final_report", *folders, "--earlier-final-report", report_csv("final.csv", 1))
+    command("run", "issue_report", "--replay", *folders, "--transcripts", tmp_path, "--earlier-issue-report", earlier)
+    command("run", "final_report", "--replay", *folders, "--earlier-final-report", report_csv("final.csv", 1))
     exported = read_report_csv(spark, command("export", "final_report", *folders[2:]).strip())
     assert tuples(exported, "ticket_id", "summary", "subcategory") == [
         (1, "Begun elsewhere", ""),

@@ -14,14 +14,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom import analytics, learning, plans, streaming
-from ticketloom.model.backends import configured_backend
+from ticketloom.model.backends import ModelBackend, configured_backend, recorded_backend
 from ticketloom.model.prompts import EXTRACTION_TEMPLATE, TAGGING_TEMPLATE
 from ticketloom.operators.segments import rank_vips
 from ticketloom.plans.analysis_tables import write_analysis_tables
 from ticketloom.plans.end_to_end import STAGES, InputFiles, Workflow
 from ticketloom.plans.extraction import IssueExtraction
 from ticketloom.plans.model_stage import whole_report
-from ticketloom.plans.report_files import export_report
+from ticketloom.plans.report_files import export_report, repair_report_file
 from ticketloom.session import build_session
 from ticketloom.settings import DEFAULT_LINKS, DEFAULT_RULES, LinkPrefixes, SegmentRules
 from ticketloom.sources.store import open_store
@@ -72,7 +72,8 @@ def _run_stages(arguments: argparse.Namespace) -> None:
         extraction_template=arguments.extraction_template or EXTRACTION_TEMPLATE,
         tagging_template=arguments.tagging_template or TAGGING_TEMPLATE,
         links=_links(arguments),
-        batches=arguments.batches,
+        extraction_backend=_replay(arguments),
+        tagging_backend=_replay(arguments),
         flat_contacts=arguments.flat_contacts,
         files=InputFiles(**{field.name: getattr(arguments, field.name) for field in fields(InputFiles)}),
     )
@@ -86,6 +87,12 @@ def _export_report(arguments: argparse.Namespace) -> None:
     print(export_report(report, open_store(spark, arguments.output, f"{arguments.report}_export"), _links(arguments)))
 
 
+def _repair_report(arguments: argparse.Namespace) -> None:
+    store = open_store(_session(), arguments.output, "report_repair")
+    figures = repair_report_file(arguments.path, store, _links(arguments)).figures
+    print(json.dumps({name: counts | {"folder": store.latest(name)} for name, counts in figures.items()}, indent=2))
+
+
 def _export_tables(arguments: argparse.Namespace) -> None:
     stores = (open_store(_session(), arguments.output, stage) for stage in ("issue_report", "final_report"))
     write_analysis_tables(*stores, arguments.to)
@@ -101,7 +108,8 @@ def _run_query(arguments: argparse.Namespace) -> None:
     if query is None:
         raise SystemExit(f"there is no query '{arguments.name}'; the command 'queries' lists them")
     offered = {
-        "as_of": arguments.as_of,
+        "as_of": _rules(arguments).as_of,
+        "backend": _replay(arguments),
         "rules": _rules(arguments),
         "links": _links(arguments),
         "output_dir": arguments.output,
@@ -121,8 +129,10 @@ def _run_stream(arguments: argparse.Namespace) -> None:
         inputs += read_tables(spark, arguments.data, "ticket_metadata")
     elif job_type is VipAlertStream:
         inputs += [rank_vips(*read_tables(spark, arguments.data, "fct_orders", "dim_businesses"), _rules(arguments))]
+    elif job_type is UnansweredStream:
+        inputs += [arguments.as_of]
     elif job_type is ExtractionStream:
-        backend = configured_backend(spark, arguments.data, EXTRACT_STAGE)
+        backend = _replay(arguments) or configured_backend(spark, EXTRACT_STAGE)
         stage = IssueExtraction(*inputs, backend, links=_links(arguments))
         inputs = [stage, *read_tables(spark, arguments.data, "ticket_metadata", "ticket_comments")]
     job_type(*inputs, interval=arguments.interval).run(arguments.arrivals)
@@ -132,8 +142,13 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _replay(arguments: argparse.Namespace) -> ModelBackend | None:
+    return recorded_backend(_session(), arguments.data) if arguments.replay else None
+
+
 def _rules(arguments: argparse.Namespace) -> SegmentRules:
-    return SegmentRules(arguments.as_of, arguments.lookback_months, arguments.vip_count, tuple(arguments.ignore_domain))
+    as_of = arguments.as_of or datetime.now(timezone.utc).date()
+    return SegmentRules(as_of, arguments.lookback_months, arguments.vip_count, tuple(arguments.ignore_domain))
 
 
 def _links(arguments: argparse.Namespace) -> LinkPrefixes:
@@ -147,11 +162,11 @@ def _file_text(path: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", default=".", help="folder of <table>.parquet, or catalog:<database>")
-    today = datetime.now(timezone.utc).date()
-    inputs.add_argument("--as-of", type=date.fromisoformat, default=today, help="reporting date (default: today)")
+    inputs.add_argument("--as-of", type=date.fromisoformat, help="reporting date (default: today)")
     inputs.add_argument("--lookback-months", type=int, default=DEFAULT_RULES.lookback_months)
     inputs.add_argument("--vip-count", type=int, default=DEFAULT_RULES.vip_count)
     inputs.add_argument("--ignore-domain", action="append", default=[], help="a public mail domain; may be repeated")
+    inputs.add_argument("--replay", action="store_true", help="answer from the table model_calls, not from a model")
     links = argparse.ArgumentParser(add_help=False)
     links.add_argument("--ticket-link", default=DEFAULT_LINKS.ticket, help="address before a ticket id")
     links.add_argument("--business-link", default=DEFAULT_LINKS.business, help="address before a business id")
@@ -168,7 +183,6 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run_stages, "run all stages, or one", inputs, links, output)
     run.add_argument("stage", nargs="?", default="all", choices=("all", *STAGES))
-    run.add_argument("--batches", type=int, default=1, help="how many commits a model stage splits its work into")
     run.add_argument("--flat-contacts", action="store_true", help="publish contact emails as rows, not as lists")
     for stage in ("extraction", "tagging"):
         run.add_argument(f"--{stage}-template", type=_file_text, metavar="FILE", help=f"your own {stage} prompt")
@@ -179,6 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     export = add("export", _export_report, "write a whole report as ordered CSV", links, output)
     export.add_argument("report", choices=("issue_report", "final_report"))
 
+    repair = add("repair", _repair_report, "separate a half-written report CSV into records and damage", links, output)
+    repair.add_argument("path")
+
     tables = add("tables", _export_tables, "write the stages' output as the tables that queries read", output)
     tables.add_argument("--to", required=True, help="folder for issue_rows.parquet and model_calls.parquet")
 

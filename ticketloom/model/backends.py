@@ -1,6 +1,5 @@
 """Backends: the replaceable part of a model stage that turns a DataFrame of requests into replies."""
 
-import logging
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
@@ -14,18 +13,24 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ticketloom.model.calling import CALL_SCHEMA, ModelClient, call_until_readable
 from ticketloom.model.clients import CLIENTS_BY_API
-from ticketloom.operators.relational import join_lookup
+from ticketloom.operators.relational import broadcast_if_small, join_lookup
 from ticketloom.operators.replies import attempts_made, calls_of, mark_readable
 from ticketloom.settings import DEFAULT_POLICY, CallPolicy
-from ticketloom.sources.scratch import materialize
+from ticketloom.sources.scratch import materialize_tallying
 from ticketloom.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SETTINGS_PREFIX = "spark.ticketloom.model"
 
 
 class ModelBackend(Protocol):
+    @property
+    def identity(self) -> str:
+        """Who answers, and with which settings."""
+
+    @property
+    def requests_per_commit(self) -> int:
+        """How many requests a job may make before it stores the replies."""
+
     def ask(self, requests: DataFrame, prompt: Column, stage: str) -> DataFrame:
         """Add ``calls`` to rows with a ``ticket_id``: the attempts made for each row's prompt, in order.
 
@@ -41,6 +46,14 @@ class LiveBackend:
     client: ModelClient
     policy: CallPolicy = DEFAULT_POLICY
 
+    @property
+    def identity(self) -> str:
+        return f"live {self.client.identity}"
+
+    @property
+    def requests_per_commit(self) -> int:
+        return self.policy.requests_per_commit
+
     def ask(self, requests: DataFrame, prompt: Column, stage: str) -> DataFrame:
         client, policy = self.client, self.policy
         calls_field = StructField("calls", DataType.fromDDL(f"array<{CALL_SCHEMA}>"))
@@ -59,30 +72,35 @@ class LiveBackend:
         return prompted.mapInArrow(answer, StructType([*requests.schema, calls_field]))
 
 
+@dataclass(frozen=True)
 class RecordedBackend:
-    """Answers each ticket from a log of earlier calls, under the same attempt budget but without cost or waits.
+    """Answers each ticket, whatever its prompt, from a log of earlier calls: all of them, or those of one ``provider``.
 
-    The log is worked through once a stage, however many batches are then asked for.
+    The attempt budget is the same as for a model, but there are no waits, and a lost batch costs nothing.
     """
 
-    def __init__(self, call_log: DataFrame, policy: CallPolicy = DEFAULT_POLICY):
-        self.call_log = call_log
-        self.policy = policy
-        self._recorded: dict[str, DataFrame] = {}
+    call_log: DataFrame
+    policy: CallPolicy = DEFAULT_POLICY
+    provider: str | None = None
+    requests_per_commit: int = 10_000_000
+
+    @property
+    def identity(self) -> str:
+        return f"recorded {self.provider or 'calls'}"
 
     def ask(self, requests: DataFrame, prompt: Column, stage: str) -> DataFrame:
-        if stage not in self._recorded:
-            self._recorded[stage] = materialize(self._calls_by_ticket(stage))
-        answered = join_lookup(requests, self._recorded[stage], ["ticket_id"], "left")
-        return answered.withColumn("calls", F.coalesce("calls", F.array()))
-
-    def _calls_by_ticket(self, stage: str) -> DataFrame:
+        requests, figures = materialize_tallying(requests, {"rows": "count(*)"})
+        logged = calls_of(self.call_log, stage)
+        if self.provider:
+            logged = logged.where(F.col("provider") == self.provider)
+        wanted = logged.join(broadcast_if_small(requests.select("ticket_id"), figures["rows"]), "ticket_id", "left_semi")
         call = "struct(provider, called_at, latency_ms, http_status, reply) AS call"
-        return (
-            attempts_made(mark_readable(calls_of(self.call_log, stage)), self.policy)
+        calls = (
+            attempts_made(mark_readable(wanted), self.policy)
             .groupBy("ticket_id")
             .agg(F.expr(f"sort_array(collect_list(struct(attempt_no, {call}))).call AS calls"))
         )
+        return join_lookup(requests, calls, ["ticket_id"], "left").withColumn("calls", F.coalesce("calls", F.array()))
 
 
 def with_last_call(replies: DataFrame) -> DataFrame:
@@ -92,13 +110,13 @@ def with_last_call(replies: DataFrame) -> DataFrame:
     ).selectExpr("* EXCEPT (_last)", "_last.*")
 
 
-def recorded_backend(spark: SparkSession, data_dir: str) -> RecordedBackend:
+def recorded_backend(spark: SparkSession, data_dir: str, provider: str | None = None) -> RecordedBackend:
     """The backend that replays the table ``model_calls``."""
-    return RecordedBackend(read_table(spark, data_dir, "model_calls"))
+    return RecordedBackend(read_table(spark, data_dir, "model_calls"), provider=provider)
 
 
-def configured_backend(spark: SparkSession, data_dir: str, stage: str) -> ModelBackend:
-    """The live model that the session's settings name for a stage or, if they name none, the recorded calls.
+def configured_backend(spark: SparkSession, stage: str) -> LiveBackend:
+    """The live model that the session's settings name for a stage. It is a ``ValueError`` if they name none.
 
     Each setting is looked up as ``spark.ticketloom.model.<stage>.<name>``, then without the stage. ``url`` and
     ``name`` are required; ``api``, ``key_variable``, ``system_message``, ``temperature`` and the fields of
@@ -109,12 +127,9 @@ def configured_backend(spark: SparkSession, data_dir: str, stage: str) -> ModelB
         general = spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None)
         return spark.conf.get(f"{SETTINGS_PREFIX}.{stage}.{name}", general)
 
-    if not setting("url"):
-        log.warning("%s.url is not set: stage '%s' replays recorded calls and asks no model", SETTINGS_PREFIX, stage)
-        return recorded_backend(spark, data_dir)
     api = setting("api") or "chat-completions"
-    if not setting("name") or api not in CLIENTS_BY_API:
-        raise ValueError(f"{SETTINGS_PREFIX} needs a name, and an api out of {sorted(CLIENTS_BY_API)}")
+    if not setting("url") or not setting("name") or api not in CLIENTS_BY_API:
+        raise ValueError(f"{SETTINGS_PREFIX} needs a url, a name, and an api out of {sorted(CLIENTS_BY_API)}")
     client = CLIENTS_BY_API[api](
         url=setting("url"),
         model=setting("name"),

@@ -1,5 +1,6 @@
 """Clients for the two common styles of hosted text-generation API, and one for any Python function."""
 
+import hashlib
 import json
 import os
 import urllib.error
@@ -11,10 +12,13 @@ from typing import Any
 
 
 class FunctionClient:
-    """Asks a function from prompt to reply. ``make_function`` runs once a task, so it can open an SDK's client."""
+    """Asks a function from prompt to reply. ``make_function`` runs once a task, so it can open an SDK's client.
+
+    Stored replies are reused by ``provider``, so give another model or other settings another name.
+    """
 
     def __init__(self, provider: str, make_function: Callable[[], Callable[[str], str]]):
-        self.provider = provider
+        self.provider = self.identity = provider
         self._make_function = make_function
         self._function: Callable[[str], str] | None = None
 
@@ -45,6 +49,11 @@ class HttpClient(ABC):
     def provider(self) -> str:
         return self.model
 
+    @property
+    def identity(self) -> str:
+        request = json.dumps([self.url, self._body(""), dict(self.options)], sort_keys=True)
+        return f"{self.model}-{hashlib.sha256(request.encode()).hexdigest()[:16]}"
+
     def connect(self) -> None:
         """Fail if the key is missing, before a run spends every ticket's attempts on finding that out."""
         if self.key_variable and not os.environ.get(self.key_variable):

@@ -7,7 +7,8 @@ from ticketloom.functions import ColumnOrName
 from ticketloom.functions.labels import speaker
 from ticketloom.functions.text import cleaned_message, or_empty
 from ticketloom.operators.ordering import number_rows
-from ticketloom.operators.relational import join_lookup, with_computed
+from ticketloom.operators.relational import broadcast_if_small, join_lookup, with_computed
+from ticketloom.sources.scratch import materialize_tallying
 
 _AFTER_SPEAKER = ":\n"
 _BETWEEN_TURNS = "\n\n"
@@ -49,6 +50,17 @@ def transcribe_threads(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def transcribe_chosen(tickets: DataFrame, comments: DataFrame) -> DataFrame:
+    """Some tickets with ``cleaned_conversation`` in place of their ``requester_id``.
+
+    The comments of all other tickets are dropped before any cleaning, and those outside the range of ids are not read.
+    """
+    tickets, figures = materialize_tallying(tickets, {"rows": "count(*)", "low": "min(ticket_id)", "high": "max(ticket_id)"})
+    in_range = comments.where(F.col("ticket_id").between(figures["low"], figures["high"]))
+    own = in_range.join(broadcast_if_small(tickets.select("ticket_id"), figures["rows"]), "ticket_id", "left_semi")
+    return transcribe_threads(tickets, own).drop("requester_id", "turns")
+
+
 def measure_threads(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     """Add the ``characters`` that ``transcribe_threads`` would give each ticket, without bringing a thread together."""
     turns = usable_comments(comments).selectExpr("ticket_id", "comment_id", "author_id", "length(cleaned_text) AS size")
@@ -64,14 +76,15 @@ def measure_threads(tickets: DataFrame, comments: DataFrame) -> DataFrame:
 def transcribe_export(exported: DataFrame, listings: DataFrame) -> DataFrame:
     """Each exported ticket that has a listing: its ``line_no``, the listing's columns and ``cleaned_conversation``."""
     cleaned = F.transform(
-        "comments",
+        "_comments",
         lambda comment: F.struct(
             comment["author_id"].alias("author_id"), cleaned_message(comment["body"]).alias("cleaned_text")
         ),
     )
-    conversation = _conversation(F.filter(cleaned, lambda turn: turn["cleaned_text"] != ""), "requester_id")
-    transcripts = exported.select("line_no", "ticket_id", conversation.alias("cleaned_conversation"))
-    return join_lookup(transcripts, listings.drop("line_no", "cleaned_conversation"), ["ticket_id"])
+    conversation = _conversation(F.filter(cleaned, lambda turn: turn["cleaned_text"] != ""), "_requester_id")
+    threads = exported.selectExpr("line_no", "ticket_id", "requester_id AS _requester_id", "comments AS _comments")
+    listed = join_lookup(threads, listings.drop("line_no", "cleaned_conversation"), ["ticket_id"])
+    return listed.withColumn("cleaned_conversation", conversation).drop("_requester_id", "_comments")
 
 
 def _conversation(turns: ColumnOrName, requester_id: str) -> Column:

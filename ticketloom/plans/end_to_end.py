@@ -1,22 +1,25 @@
 """All stages in a row, from the warehouse and the helpdesk to the tagged final report."""
 
+import logging
 from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.model.backends import ModelBackend, configured_backend
+from ticketloom.model.backends import ModelBackend, configured_backend, recorded_backend
 from ticketloom.model.prompts import EXTRACTION_TEMPLATE, TAGGING_TEMPLATE
 from ticketloom.operators.contacts import segments_and_contacts
 from ticketloom.operators.issues import as_report_text
+from ticketloom.operators.report_lines import damaged_lines, report_rows
 from ticketloom.plans.directory import publish_directory, publish_flat_directory, publish_ticket_lists, published_owners
 from ticketloom.plans.extraction import IssueExtraction
 from ticketloom.plans.model_stage import ModelStage, whole_report
 from ticketloom.plans.tagging import TagStandardization
 from ticketloom.plans.transcripts import publish_export_transcripts, publish_thread_transcripts
 from ticketloom.settings import DEFAULT_LINKS, DEFAULT_RULES, LinkPrefixes, SegmentRules
-from ticketloom.sources.json_files import read_export_lines, read_taxonomy
-from ticketloom.sources.report_csv import read_report_csv
+from ticketloom.sources.filesystem import Folder
+from ticketloom.sources.json_files import read_lines, read_taxonomy
+from ticketloom.sources.report_csv import read_report_lines
 from ticketloom.sources.schemas import WAREHOUSE_TABLES
 from ticketloom.sources.scratch import new_folder
 from ticketloom.sources.segment_files import read_transcripts
@@ -24,6 +27,8 @@ from ticketloom.sources.store import Figures, JobResult, Store, open_store
 from ticketloom.sources.tables import read_table
 from ticketloom.vocabulary import BUSINESS_COLUMNS, EXTRACT_STAGE, TAG_STAGE
 
+log = logging.getLogger(__name__)
+
 STAGES = ("directory", "ticket_lists", "transcripts", "issue_report", "final_report")
 
 
@@ -31,7 +36,8 @@ STAGES = ("directory", "ticket_lists", "transcripts", "issue_report", "final_rep
 class InputFiles:
     """Files that take the place of an input table or of an earlier stage's output.
 
-    The two earlier reports are CSV files that were made elsewhere. Their tickets count as done.
+    The two earlier reports are CSV files that were made elsewhere, and may be absent or half written. The tickets of
+    their sound records count as done.
     """
 
     ticket_lists: str | None = None
@@ -47,7 +53,7 @@ class InputFiles:
 class Workflow:
     """The five stages over one output folder. Each reads what the one before it stored, so each can run alone.
 
-    A model stage without a backend uses the model that the session's settings name, or else the recorded calls.
+    A model stage without a backend uses the model that the session's settings name.
     With ``flat_contacts`` the directory's emails are published as rows, not as one list a business.
     """
 
@@ -60,7 +66,6 @@ class Workflow:
     extraction_template: str = EXTRACTION_TEMPLATE
     tagging_template: str = TAGGING_TEMPLATE
     links: LinkPrefixes = DEFAULT_LINKS
-    batches: int = 1
     files: InputFiles = InputFiles()
     flat_contacts: bool = False
 
@@ -72,7 +77,7 @@ class Workflow:
         for name in (*WAREHOUSE_TABLES, "support_tickets"):
             self._table(name)
         if self.files.ticket_export:
-            read_export_lines(self.spark, self.files.ticket_export)
+            read_lines(self.spark, self.files.ticket_export)
         else:
             self._table("ticket_comments")
         extraction, tagging = self.extraction(), self.tagging()
@@ -112,18 +117,18 @@ class Workflow:
 
     def extraction(self) -> IssueExtraction:
         """The stage that keeps the issue report."""
-        backend = self.extraction_backend or configured_backend(self.spark, self.data_dir, EXTRACT_STAGE)
-        stage = IssueExtraction(self.store("issue_report"), backend, self.extraction_template, self.links, self.batches)
+        backend = self.extraction_backend or configured_backend(self.spark, EXTRACT_STAGE)
+        stage = IssueExtraction(self.store("issue_report"), backend, self.extraction_template, self.links)
         self._adopt(self.files.earlier_issue_report, stage)
         return stage
 
     def tagging(self) -> TagStandardization:
         """The stage that keeps the final report."""
-        backend = self.tagging_backend or configured_backend(self.spark, self.data_dir, TAG_STAGE)
+        backend = self.tagging_backend or configured_backend(self.spark, TAG_STAGE)
         path = self.files.taxonomy
         taxonomy = read_taxonomy(self.spark, path) if path else self._table("issue_taxonomy")
         store = self.store("final_report")
-        stage = TagStandardization(store, backend, taxonomy, self.tagging_template, self.links, self.batches)
+        stage = TagStandardization(store, backend, taxonomy, self.tagging_template, self.links)
         self._adopt(self.files.earlier_final_report, stage)
         return stage
 
@@ -132,23 +137,40 @@ class Workflow:
         return open_store(self.spark, self.output_dir, stage)
 
     def _stored_transcripts(self) -> DataFrame:
-        return read_transcripts(self.spark, self.files.transcripts or self.store("transcripts").latest("transcripts"))
+        if self.files.transcripts:
+            return read_transcripts(self.spark, self.files.transcripts)
+        return read_transcripts(self.spark, self.store("transcripts").latest("transcripts"), lines_only=True)
 
     def _stored_issue_report(self) -> DataFrame:
-        if self.files.issue_report:
-            return read_report_csv(self.spark, self.files.issue_report, self.links)
-        return whole_report(self.store("issue_report"))
+        if not (path := self.files.issue_report):
+            return whole_report(self.store("issue_report"))
+        if not Folder(self.spark, path).exists():
+            raise FileNotFoundError(f"there is no issue report at {path}")
+        lines = read_report_lines(self.spark, path, self.links)
+        if damaged := damaged_lines(lines).count():
+            log.warning("%d damaged lines of %s are left out; the command 'repair' lists them", damaged, path)
+        return report_rows(lines, self.links)
 
     def _adopt(self, path: str | None, stage: ModelStage) -> None:
         if path:
-            stage.adopt(read_report_csv(self.spark, path, self.links).where("ticket_id IS NOT NULL"))
+            stage.adopt_file(path)
 
 
 def all_stages_end_to_end(
-    spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_RULES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: SegmentRules = DEFAULT_RULES,
+    backend: ModelBackend | None = None,
+    flat_contacts: bool = Workflow.flat_contacts,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Run every stage and return the gist of the final report. ``Workflow`` takes templates and backends too."""
-    workflow = Workflow(spark, data_dir, output_dir or new_folder(spark, "stages"), rules, flat_contacts=True)
+    """Run every stage and return the gist of the final report. ``Workflow`` takes templates and files too.
+
+    Without a ``backend``, the recorded calls answer.
+    """
+    backend, output_dir = backend or recorded_backend(spark, data_dir), output_dir or new_folder(spark, "stages")
+    workflow = Workflow(spark, data_dir, output_dir, rules, backend, backend, flat_contacts=flat_contacts)
     workflow.run_all()
     return as_report_text(workflow.store("final_report").read("report")).select(
         "ticket_id",

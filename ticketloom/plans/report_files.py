@@ -3,14 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketloom.functions.csv_records import record_fields
+from ticketloom.operators.report_lines import damaged_lines
 from ticketloom.operators.report_records import damaged_records, parse_records, sound_records
 from ticketloom.operators.taxonomy import phrase_lookup
 from ticketloom.settings import DEFAULT_LINKS, LinkPrefixes
 from ticketloom.sources.json_files import read_taxonomy
-from ticketloom.sources.report_csv import in_export_order, read_export, write_report_csv
+from ticketloom.sources.report_csv import in_export_order, read_export, read_report_lines, write_cells, write_report_csv
 from ticketloom.sources.store import JobResult, Store, open_store, segment_counts
 from ticketloom.sources.tables import read_table
+from ticketloom.vocabulary import REPORT_COLUMNS
 
 
 def import_report(records: DataFrame, store: Store, links: LinkPrefixes = DEFAULT_LINKS) -> JobResult:
@@ -22,6 +26,23 @@ def import_report(records: DataFrame, store: Store, links: LinkPrefixes = DEFAUL
     return JobResult(commit.written("report"), commit.figures)
 
 
+def repair_report_file(path: str, store: Store, links: LinkPrefixes = DEFAULT_LINKS) -> JobResult:
+    """Make a half-written report CSV safe to resume from, and account for each of its lines. The original stays.
+
+    Overwrites ``repaired`` with the sound records as CSV, in order, ``quarantine`` with the damaged lines, and ``done``
+    with the tickets that have a record. An absent or empty file is an empty report.
+    """
+    lines = read_report_lines(store.spark, path, links)
+    records = lines.where("outcome = 'record'")
+    fields = records.orderBy("first_line").select(record_fields("raw_text").alias("fields"))
+    cells = fields.select(*(F.col("fields")[place].alias(name) for place, name in enumerate(REPORT_COLUMNS)))
+    with store.commit("repair") as commit:
+        commit.overwrite("repaired", cells, write_cells)
+        commit.overwrite("quarantine", damaged_lines(lines))
+        commit.overwrite("done", records.select("ticket_id").distinct())
+    return JobResult(lines, commit.figures)
+
+
 def export_report(report: DataFrame, store: Store, links: LinkPrefixes = DEFAULT_LINKS) -> str:
     """Overwrite ``csv`` with files that, in name order, hold the report by segment and ticket; return their folder."""
     write = partial(write_report_csv, links=links)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.model.backends import ModelBackend, configured_backend, recorded_backend, with_last_call
 from ticketloom.model.prompts import BRIEF_TAGGING_TEMPLATE, TAGGING_TEMPLATE, tagging_prompt
+from ticketloom.model.reply_store import answer_once
 from ticketloom.operators.issues import as_report_text, taggable_rows, tagging_cases
 from ticketloom.operators.relational import first_rows, join_lookup
 from ticketloom.operators.replies import parse_tag_names
@@ -12,7 +13,6 @@ from ticketloom.operators.report_records import damaged_records, parse_records,
 from ticketloom.operators.taxonomy import count_unknown_names
 from ticketloom.plans.model_stage import ModelStage
 from ticketloom.settings import DEFAULT_LINKS, LinkPrefixes
-from ticketloom.sources.scratch import materialize
 from ticketloom.sources.store import Commit, JobResult, Store, open_store
 from ticketloom.sources.tables import read_tables
 from ticketloom.vocabulary import TAG_STAGE
@@ -34,9 +34,8 @@ class TagStandardization(ModelStage):
         taxonomy: DataFrame,
         template: str = TAGGING_TEMPLATE,
         links: LinkPrefixes = DEFAULT_LINKS,
-        batches: int = 1,
     ):
-        super().__init__(store, backend, tagging_prompt(template, taxonomy), links, batches)
+        super().__init__(store, backend, tagging_prompt(template, taxonomy), links)
         self.taxonomy = taxonomy
 
     def adopt_records(self, records: DataFrame) -> None:
@@ -72,20 +71,11 @@ def tag_cases(
 ) -> DataFrame:
     """Each distinct case with the model's ``tag_names`` and a ``status``, 'ok' or 'failed'.
 
-    Answers are kept under their prompt's hash. A later run asks only about new and failed cases, or about all of
-    them once the template or the taxonomy has changed.
+    Replies are stored as they come. A later run asks only about new and failed cases, or about all of them once the
+    backend, the template or the taxonomy has changed.
     """
-    prompt = tagging_prompt(template, taxonomy)
-    cases = materialize(_distinct_cases(report).withColumn("prompt_sha256", F.sha2(prompt, 256)))
-    pending = cases.dropDuplicates(["prompt_sha256"])
-    if store.folders("answers"):
-        pending = pending.join(store.read("answers").where("status = 'ok'"), "prompt_sha256", "left_anti")
-    answers = parse_tag_names(with_last_call(backend.ask(pending, prompt, TAG_STAGE))).selectExpr(
-        "prompt_sha256", "provider", "attempts", "reply", "IF(readable, 'ok', 'failed') AS status", "tag_names"
-    )
-    with store.commit("answers") as commit:
-        commit.append("answers", answers)
-    return cases.join(store.read_keyed("answers", ["prompt_sha256"]), "prompt_sha256").select(
+    answered = answer_once(_distinct_cases(report), tagging_prompt(template, taxonomy), TAG_STAGE, backend, store).rows
+    return parse_tag_names(answered.withColumn("http_status", F.lit(200))).select(
         "summary", "raw_discovery_tags", "row_count", "provider", "attempts", "status", "tag_names"
     )
 
@@ -119,14 +109,15 @@ def tagging_prompts(spark: SparkSession, data_dir: str, *, template: str = BRIEF
     )
 
 
-def standardize_tags_live_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Have the model that the session names tag each distinct case once, however many tickets share it.
+def standardize_tags_live_model(
+    spark: SparkSession, data_dir: str, *, backend: ModelBackend | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Have a model tag each distinct case once, however many tickets share it.
 
-    If the session names no model, a warning is logged and the recorded calls of each case's first ticket answer;
-    ``provider`` tells who did.
+    Without a ``backend``, the session must name a model.
     """
     report, taxonomy = read_tables(spark, data_dir, "issue_rows", "issue_taxonomy")
-    backend = configured_backend(spark, data_dir, TAG_STAGE)
+    backend = backend or configured_backend(spark, TAG_STAGE)
     return tag_cases(report, taxonomy, backend, open_store(spark, output_dir, "case_tags"))
 
 

@@ -51,6 +51,7 @@ class CallPolicy:
     Rate limits, transport errors and unreadable replies share the one budget of ``max_attempts``. At most
     ``concurrency`` requests are in flight, so the provider sees at most ``concurrency / pause_seconds`` a second.
     A request mostly waits, so with a thread-safe client one core can carry many: ``threads_per_task``.
+    Replies are stored after every ``requests_per_commit`` requests, so a stop loses no more than that.
     """
 
     max_attempts: int = 5
@@ -58,10 +59,11 @@ class CallPolicy:
     retry_wait_seconds: float = 10
     concurrency: int = 8
     threads_per_task: int = 1
+    requests_per_commit: int = 2000
 
     def __post_init__(self) -> None:
-        if self.max_attempts < 1:
-            raise ValueError("max_attempts must be at least 1")
+        if self.max_attempts < 1 or self.requests_per_commit < 1:
+            raise ValueError("max_attempts and requests_per_commit must be at least 1")
         if not 1 <= self.threads_per_task <= self.concurrency:
             raise ValueError("threads_per_task must lie between 1 and concurrency")
         if self.pause_seconds < 0 or self.retry_wait_seconds < 0:

@@ -18,6 +18,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        return self._files.exists(self._hadoop_path(self.path))
+
     def uri(self) -> str:
         """The folder's absolute, escaped URI, which means the same on every machine."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()

@@ -7,13 +7,16 @@ folder ``business_type=<segment>``, the way it is written here. The files call t
 import logging
 from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.json_values import WHOLE_TEXTS
 from ticketloom.functions.numbers import whole_number
+from ticketloom.operators.column_types import VALUE_TYPES, SegmentTypes, quoted, with_types
 from ticketloom.sources.filesystem import Folder
+from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import SchemaMismatch
 from ticketloom.vocabulary import SEGMENTS
 
@@ -47,7 +50,7 @@ def read_ticket_lists(spark: SparkSession, folder: str) -> DataFrame:
             raise SchemaMismatch(f"{folder}/{name} lacks the columns {missing}")
         # A multi-line file is never split, so the running id follows the order of its rows.
         row_no = "struct(_metadata.file_name, monotonically_increasing_id() AS position) AS row_no"
-        passed_on = (f"`{column.replace('`', '``')}`" for column in rows.columns if column not in _OWN_COLUMNS)
+        passed_on = (quoted(column) for column in rows.columns if column not in _OWN_COLUMNS)
         lists.append(rows.selectExpr(*passed_on, f"'{segment}' AS business_type", row_no))
     if not lists:
         return spark.createDataFrame([], _LIST_SCHEMA)
@@ -59,23 +62,53 @@ def write_ticket_lists(listings: DataFrame, folder: str) -> None:
     listings.withColumnRenamed("ticket_id", "Id").write.options(**CSV_OPTIONS).partitionBy("business_type").csv(folder)
 
 
-def read_transcripts(spark: SparkSession, folder: str, *extra_columns: str) -> DataFrame:
-    """The transcripts of all segments, from JSON lines or JSON arrays, with any named ``extra_columns`` as text."""
-    schema = ", ".join(f"`{column}` string" for column in (*_NUMBER_COLUMNS, *extra_columns, "cleaned_conversation"))
-    transcripts = [
-        spark.read.schema(schema)
-        .options(multiLine=_holds_arrays(Folder(spark, folder), name), mode="FAILFAST", **WHOLE_TEXTS)
-        .json(f"{folder}/{name}")
-        .withColumn("business_type", F.lit(segment))
-        for segment, name in _segment_entries(spark, folder, "json")
-    ] or [spark.createDataFrame([], f"{schema}, business_type string")]
+def read_transcripts(spark: SparkSession, folder: str, *extra_columns: str, lines_only: bool = False) -> DataFrame:
+    """The transcripts of all segments, with any named ``extra_columns`` as text.
+
+    Each file may hold JSON lines or one array. For what ``write_transcripts`` wrote, ``lines_only`` saves finding out.
+    """
+    schema = ", ".join(f"{quoted(column)} string" for column in (*_NUMBER_COLUMNS, *extra_columns, "cleaned_conversation"))
+    paths = [(segment, f"{folder}/{name}") for segment, name in _segment_entries(spark, folder, "json")]
+    arrays = {} if lines_only else _array_files(spark, [path for _, path in paths])
+
+    def read(path: str | list[str], whole_files: bool) -> DataFrame:
+        return spark.read.schema(schema).options(multiLine=whole_files, mode="FAILFAST", **WHOLE_TEXTS).json(path)
+
+    def segment_rows(segment: str, path: str) -> DataFrame:
+        rows = read(path, whole_files=False)
+        if files := arrays.get(path):
+            rows = rows.where(~F.col("_metadata.file_path").isin(files)).union(read(list(map(unquote, files)), whole_files=True))
+        return rows.withColumn("business_type", F.lit(segment))
+
+    transcripts = [segment_rows(*entry) for entry in paths] or [spark.createDataFrame([], f"{schema}, business_type string")]
     return _with_numbers(_union(transcripts)).withColumnRenamed("Id", "ticket_id")
 
 
-def write_transcripts(transcripts: DataFrame, folder: str) -> None:
-    """Write JSON lines, one set for each ``business_type``."""
+def write_transcripts(transcripts: DataFrame, folder: str, types: SegmentTypes | None = None) -> None:
+    """Write JSON lines, one set for each ``business_type``, with text columns converted to that segment's ``types``."""
     rows = transcripts.withColumnRenamed("ticket_id", "Id")
-    rows.write.option("ignoreNullFields", False).partitionBy("business_type").json(folder)
+    layouts = list((types or {}).values())
+    if all(kinds == layouts[0] for kinds in layouts):
+        parts = [with_types(rows, layouts[0]) if layouts else rows]
+    else:
+        rows = materialize(rows)
+        parts = [with_types(rows.where(F.col("business_type") == segment), kinds) for segment, kinds in types.items()]
+    for number, part in enumerate(parts):
+        writer = part.write.mode("append" if number else "error").option("ignoreNullFields", False)
+        writer.partitionBy("business_type").json(folder)
+
+
+def read_typed_segments(spark: SparkSession, folder: str, types: SegmentTypes) -> dict[str, DataFrame]:
+    """``Id`` and the extra columns of each segment that was written with these types. A value of another type fails."""
+
+    def schema(segment: str) -> str:
+        return ", ".join(["Id bigint", *(f"{quoted(column)} {VALUE_TYPES[kind]}" for column, kind in types[segment].items())])
+
+    return {
+        segment: spark.read.schema(schema(segment)).options(mode="FAILFAST", **WHOLE_TEXTS).json(f"{folder}/{name}")
+        for segment, name in _segment_entries(spark, folder, "json")
+        if segment in types
+    }
 
 
 def _segment_entries(spark: SparkSession, folder: str, extension: str) -> Iterator[tuple[str, str]]:
@@ -87,9 +120,11 @@ def _segment_entries(spark: SparkSession, folder: str, extension: str) -> Iterat
         yield from ((segment, name) for name in sorted(names))
 
 
-def _holds_arrays(folder: Folder, name: str) -> bool:
-    first_file = next(iter(folder.find(f"{name}/[!_.]*")), name)
-    return folder.read_bytes(first_file, 1024).lstrip(b"\xef\xbb\xbf \t\r\n").startswith(b"[")
+def _array_files(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """For each path, its files in which an array runs over several lines. These cannot be split, unlike all others."""
+    opens_array = F.col("value").rlike(r"\A\s*+\[") & ~F.col("value").rlike(r"\]\s*+\z")
+    files = [spark.read.text(path).where(opens_array).select(F.lit(path).alias("path"), "_metadata.file_path") for path in paths]
+    return dict(_union(files).groupBy("path").agg(F.collect_set("file_path")).collect()) if files else {}
 
 
 def _with_numbers(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 # A row of a keyed dataset with this flag set takes its key out of the dataset.
 DELETED = "is_deleted"
 
+# Jobs rewrite a dataset as one folder after this many commits to it, which bounds what a reader has to open.
+COMPACT_EVERY = 50
+
 _NUMBER = "[0-9]" * 8
 _MARKER = "_COMMITTED"
 _MARKER_BYTES = 1 << 24
@@ -139,6 +142,10 @@ class Store:
                 current.append(entry)
         return [self.folder.child(entry) for entry in current]
 
+    def folders_after(self, dataset: str, earlier_folder: str) -> list[str]:
+        """Those of a dataset's folders that later commits than the one of ``earlier_folder`` wrote."""
+        return [folder for folder in self.folders(dataset) if folder.rsplit("/", 2)[0] > earlier_folder]
+
     def latest(self, dataset: str) -> str:
         """The folder that was last written for a dataset."""
         return self._required_folders(dataset)[-1]

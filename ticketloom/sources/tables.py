@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketloom.sources.filesystem import Folder
 from ticketloom.sources.schemas import TABLE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -49,6 +50,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(open_table(spark, data_dir, name), name)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table exists."""
+    location = str(data_dir)
+    if location.startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
+    return Folder(spark, f"{location}/{name}.parquet").exists()
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several tables at once, so that a missing or misshapen one fails a job before it does any work."""
     return [read_table(spark, data_dir, name) for name in names]
