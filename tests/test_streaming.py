@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Interrupted, arrow_table, frame, physical_plan, table, tuples, utc, values
+from tests.support import Interrupted, analysis, arrow_table, frame, table, tuples, utc, values
+from tests.test_model_stages import WatchedBackend
+from ticketloom.plans.extraction import IssueExtraction
 from ticketloom.sources.filesystem import Folder
 from ticketloom.streaming import job
-from ticketloom.streaming.copies import thin_copies
-from ticketloom.streaming.issues import IssueCountStream, VipAlertStream
+from ticketloom.streaming.issues import ExtractionStream, IssueCountStream, VipAlertStream
 from ticketloom.streaming.monitors import PaidVolumeStream
 from ticketloom.streaming.tickets import EpisodeStream, TicketStateStream, UnansweredStream
 
@@ -52,7 +53,7 @@ def test_a_stop_around_a_commit_loses_and_repeats_nothing(store, deliver, monkey
     volume = deliver(PaidVolumeStream(store), [may, order(3, date(2025, 1, 1), -1)])
     assert tuples(volume) == [(1, date(2025, 1, 1), 2, Decimal(4)), (1, date(2025, 5, 1), 1, Decimal(7))]
     assert store.labels() == ["batch-0", "batch-1"]
-    assert store.figures() == {"volume": {"rows": 1}}
+    assert store.figures() == {"volume": {"rows": 1}, "seen": {"rows": 1}}
 
 
 def test_with_an_interval_a_job_keeps_running_between_deliveries(spark, store, tmp_path):
@@ -69,11 +70,33 @@ def test_with_an_interval_a_job_keeps_running_between_deliveries(spark, store, t
         query.stop()
 
 
-def test_copies_are_thinned_before_any_shuffle(spark):
-    rows = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 1000 = 0, id, NULL) AS key", "'x' AS text")
-    thinned = thin_copies(rows)
-    assert "Exchange" not in physical_plan(thinned)
-    assert values(thinned, "key") == [None] * 3 + list(range(0, 30_000, 1000))
+def test_an_order_counts_once_across_compactions_and_empty_batches(store, deliver, monkeypatch):
+    monkeypatch.setattr(job, "COMPACT_EVERY", 2)
+    copies = [order(1, date(2025, 1, 31), 5)] * 1000
+    for delivery in (copies, [], [*copies, order(2, date(2025, 1, 1), 1)]):
+        volume = deliver(PaidVolumeStream(store), delivery)
+    assert tuples(volume) == [(1, date(2025, 1, 1), 2, Decimal(6))]
+    assert len(store.folders("seen")) == 2
+
+
+@pytest.mark.parametrize("last_commit", ["replies", "batch-0"])
+def test_a_stop_of_the_extraction_stream_repeats_no_request(spark, store, deliver, monkeypatch, last_commit):
+    backend, create_file = WatchedBackend(spark, {1: analysis(), 2: "Sorry."}), Folder.create_file
+    listings = table(spark, "ticket_metadata", [{"row_no": no, "business_type": "vip", "id": no} for no in (1, 2)])
+
+    def stop(folder, name, text):
+        create_file(folder, name, text)
+        if last_commit in name:
+            raise Interrupted
+
+    def stream():
+        return ExtractionStream(IssueExtraction(store, backend), listings, table(spark, "ticket_comments", []))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "create_file", stop)
+        deliver(stream(), [{"id": 1}, {"id": 2}])
+    assert values(deliver(stream(), []), "ticket_id") == [1]
+    assert (backend.asked, values(store.read("failures"), "ticket_id")) == ([1, 2], [2])
 
 
 def test_an_older_version_never_replaces_a_newer_one(store, deliver):
@@ -105,6 +128,13 @@ def test_an_answer_counts_whether_it_comes_before_or_after_its_ticket(store, del
     assert values(first, "ticket_id") == [1, 2]
     second = deliver(UnansweredStream(store), [ticket(3)], [answer(1), answer(1), answer(2, "2025-01-02 23:00:01")])
     assert values(second, "ticket_id") == [2]
+    assert store.read("early_comments").isEmpty()
+
+
+def test_a_ticket_is_stored_as_overdue_only_once_the_clock_has_passed_it(store, deliver):
+    assert deliver(UnansweredStream(store, date(2025, 1, 2)), [{"id": 1, "created_at": utc("2025-01-01")}], []).isEmpty()
+    deliver(UnansweredStream(store, date(2025, 1, 3)), [], [])
+    assert values(store.read("overdue"), "ticket_id") == [1]
 
 
 def issue(ticket_id, business_id=1):

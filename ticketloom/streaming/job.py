@@ -1,23 +1,21 @@
 """What streaming jobs share: arriving files, exactly-once writes to a store, and backfills from stored tables."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketloom.operators.relational import broadcast_if_small
 from ticketloom.sources.schemas import table_ddl
-from ticketloom.sources.scratch import new_folder
-from ticketloom.sources.store import Commit, Store
+from ticketloom.sources.scratch import materialize, materialize_tallying, working_folder
+from ticketloom.sources.store import COMPACT_EVERY, Commit, Store
 from ticketloom.sources.tables import read_table
 
-# An upserted table is rewritten as one folder after this many batches, which bounds what a reader has to merge.
-COMPACT_EVERY = 50
-# A backfill gives each state partition at least about this many rows.
-MIN_PARTITION_ROWS = 10_000
-
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -61,14 +59,11 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def backfill(self, data_dir: str, deliveries: int = 2) -> DataFrame:
+    def backfill(self, data_dir: str, deliveries: int = 2, state_partitions: int | None = None) -> DataFrame:
         """Feed stored tables through the job in even deliveries, restarting it for each, and return the result."""
         spark = self.store.spark
-        arrivals_dir = new_folder(spark, "arrivals")
+        arrivals_dir = working_folder(spark, "arrivals")
         tables = {name: read_table(spark, data_dir, name) for name in self.feeds}
-        # Adaptive execution cannot merge state partitions, and each costs several files a batch.
-        needed = 1 + sum(rows.count() for rows in tables.values()) // MIN_PARTITION_ROWS
-        state_partitions = min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
         for delivery in range(deliveries):
             for name, rows in tables.items():
                 share = rows.where(F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries)) == delivery)
@@ -119,6 +114,61 @@ class AggregateJob(StreamJob):
         return self.store.read_keyed(self.dataset, self.keys)
 
 
+class CountOnceJob(StreamJob):
+    """A job that keeps totals in which an event counts once, however often and however late it is delivered.
+
+    It has no streaming state. Copies within a batch are combined before they shuffle, and the events seen so far are a
+    stored table, of which a batch reads only the periods that it touches. Both tables change in one commit.
+    """
+
+    dataset: str
+    keys: tuple[str, ...]
+    # The columns that tell events apart. The first is a date that all copies of an event share.
+    identity: tuple[str, ...]
+
+    @abstractmethod
+    def events(self, rows: DataFrame) -> DataFrame:
+        """The events among the arriving rows. Those with the same ``identity`` must be equal throughout."""
+
+    @abstractmethod
+    def contributions(self, events: DataFrame) -> DataFrame:
+        """What a batch's distinct events, each with its ``copies`` and whether it ``is_new``, add to the totals."""
+
+    @abstractmethod
+    def sums(self) -> list[Column]:
+        """The aggregates that turn contributions, and also earlier totals, into totals."""
+
+    def start(self, *streams: DataFrame) -> list[StreamingQuery]:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self._commit_once(batch, batch_id, self._add)
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                with self.store.commit("compaction") as commit:
+                    commit.overwrite(self.dataset, self.result())
+                    commit.overwrite("seen", self.store.read("seen").orderBy(*self.identity))
+
+        return [self._each_batch(self.events(*streams), handle)]
+
+    def result(self) -> DataFrame:
+        return self.store.read_keyed(self.dataset, self.keys)
+
+    def _add(self, batch: DataFrame, commit: Commit) -> None:
+        identity, period = list(self.identity), self.identity[0]
+        events = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")).withColumn("is_new", F.lit(True))
+        events, figures = materialize_tallying(events, {"rows": "count(*)", "periods": f"to_json(collect_set({period}))"})
+        has_history = bool(self.store.folders("seen"))
+        if has_history:
+            seen = self.store.read("seen").where(F.col(period).isin(*map(date.fromisoformat, json.loads(figures["periods"]))))
+            seen = seen.join(broadcast_if_small(events.select(*identity), figures["rows"]), identity, "left_semi")
+            events = events.drop("is_new").join(seen.withColumn("is_new", F.lit(False)), identity, "left")
+            events = materialize(events.fillna({"is_new": True}))
+        totals = self.contributions(events).groupBy(*self.keys).agg(*self.sums())
+        if has_history:
+            totals = totals.unionByName(self.result().join(totals, list(self.keys), "left_semi"))
+            totals = totals.groupBy(*self.keys).agg(*self.sums())
+        commit.append(self.dataset, totals)
+        commit.append("seen", events.where("is_new").select(*identity).sortWithinPartitions(period))
+
+
 def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A session like the given one but for its shuffle partitions. The given one stays as it is."""
     session = spark.newSession()

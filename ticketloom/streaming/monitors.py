@@ -1,50 +1,62 @@
 """Running totals over feeds that deliver some rows more than once: paid volume and model errors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.functions.dates import utc_day
 from ticketloom.functions.numbers import euro_total
 from ticketloom.operators.orders import paid_orders
 from ticketloom.sources.store import open_store
-from ticketloom.streaming.copies import first_deliveries
-from ticketloom.streaming.job import AggregateJob
+from ticketloom.streaming.job import CountOnceJob
 
 
-class PaidVolumeStream(AggregateJob):
+class PaidVolumeStream(CountOnceJob):
     """Keeps each business's paid orders and their exact sum for each month. An order counts once, in its own month."""
 
     feeds = ("fct_orders",)
     dataset = "volume"
     keys = ("business_id", "month_start")
+    identity = ("month_start", "order_id")
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        return (
-            first_deliveries(paid_orders(rows), "order_id")
-            .groupBy("business_id", F.trunc("created_at", "month").alias("month_start"))
-            .agg(F.count("*").alias("paid_orders"), euro_total(F.sum("pay_amount_eur")).alias("volume_eur"))
-        )
+    def events(self, rows: DataFrame) -> DataFrame:
+        return paid_orders(rows).withColumn("month_start", F.trunc("created_at", "month")).drop("created_at")
+
+    def contributions(self, events: DataFrame) -> DataFrame:
+        return events.where("is_new").selectExpr(*self.keys, "1 AS paid_orders", "pay_amount_eur AS volume_eur")
+
+    def sums(self) -> list[Column]:
+        return [F.sum("paid_orders").alias("paid_orders"), euro_total(F.sum("volume_eur")).alias("volume_eur")]
 
 
-class ModelErrorStream(AggregateJob):
+class ModelErrorStream(CountOnceJob):
     """Keeps each provider's calls, rate limits and failures over windows of 6 hours that start every 3 hours."""
 
     feeds = ("model_calls",)
     dataset = "windows"
     keys = ("provider", "window_start")
+    identity = ("call_day", "call_id")
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        return (
-            first_deliveries(rows.select("call_id", "provider", "called_at", "http_status", "latency_ms"), "call_id")
-            .groupBy("provider", F.window("called_at", "6 hours", "3 hours")["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("calls"),
-                F.expr("count_if(http_status = 429) AS rate_limited"),
-                F.expr("count_if(http_status IS DISTINCT FROM 200) AS failed_calls"),
-                F.expr("count_if(http_status IS DISTINCT FROM 200) / count(*) AS failure_rate"),
-                F.max("latency_ms").alias("max_latency_ms"),
-            )
+    def events(self, rows: DataFrame) -> DataFrame:
+        calls = rows.select("call_id", "provider", "called_at", "http_status", "latency_ms")
+        return calls.withColumn("call_day", utc_day("called_at"))
+
+    def contributions(self, events: DataFrame) -> DataFrame:
+        return events.where("is_new").selectExpr(
+            "provider",
+            "window(called_at, '6 hours', '3 hours').start AS window_start",
+            "1 AS calls",
+            "int(http_status <=> 429) AS rate_limited",
+            "int(http_status IS DISTINCT FROM 200) AS failed_calls",
+            "latency_ms AS max_latency_ms",
         )
 
+    def sums(self) -> list[Column]:
+        return [
+            *(F.sum(name).alias(name) for name in ("calls", "rate_limited", "failed_calls")),
+            (F.sum("failed_calls") / F.sum("calls")).alias("failure_rate"),
+            F.max("max_latency_ms").alias("max_latency_ms"),
+        ]
+
 
 def stream_paid_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's monthly paid volume, from an order feed with repeated and late deliveries."""
