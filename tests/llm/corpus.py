@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 Document = tuple[int | None, str | None]
 
 # Columns that a caller might have, named like results and working columns, or in ways that need quoting.
-CLASHING_COLUMNS = ("score", "n_tokens", "n_words", "n_lines", "kept", "text_hash", "node", "block", "hash", "a.b", "x y")
+CLASHING_COLUMNS = (*"score n_tokens n_words n_lines kept text_hash node block hash a.b".split(), "x y")
 
 _SYLLABLES = "ba ve ki lo mu ne pa re su ta wi zo é ün".split()
 
@@ -50,9 +50,12 @@ def odd_documents() -> list[Document]:
     ]
 
 
-def documents(spark: SparkSession, rows: Iterable[Document], id_column: str = "doc_id", column: str = "text") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[Document], id_column: str = "doc_id", column: str = "text"
+) -> DataFrame:
     schema = pa.schema({id_column: pa.int64(), column: pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_documents, prose, split_words, unordered, with_clashing_columns
 from tests.support import input_rows
-from ticketloom.llm.chosen_path import JoinSettings, jaccard_classes, keep_one_per_class, similar_pairs, similarity_classes
+from ticketloom.llm.chosen_path import (
+    JoinSettings,
+    jaccard_classes,
+    keep_one_per_class,
+    similar_pairs,
+    similarity_classes,
+)
 
 # So small that buckets are split again and again, and that neighbourhoods take many tiles.
 CRAMPED = JoinSettings(bucket_texts=12, block_texts=10)
@@ -31,7 +37,8 @@ def brute_force_classes(rows):
         if right not in members[left]:
             for place in (merged := members[left] | members[right]):
                 members[place] = merged
-    lowest = [min((rows[place][0] for place in own), key=lambda doc_id: (doc_id is not None, doc_id)) for own in members]
+    ids = [[rows[place][0] for place in own] for own in members]
+    lowest = [None if None in own else min(own) for own in ids]
     return unordered(zip((doc_id for doc_id, _ in rows), lowest, links))
 
 
@@ -78,7 +85,8 @@ def test_tiles_list_each_pair_once(spark):
 
 
 def test_one_document_of_each_class_stays(spark):
-    rows = [(5, prose(99, 1)), (2, edited(prose(99, 1), 1, 1)), (7, "twice"), (7, "twice"), (8, None), (9, ""), (None, "alone")]
+    rows = [(5, prose(99, 1)), (2, edited(prose(99, 1), 1, 1))]
+    rows += [(7, "twice"), (7, "twice"), (8, None), (9, ""), (None, "alone")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = keep_one_per_class(docs, similarity_classes(docs))
     assert unordered(kept, "doc_id") == [(2,), (7,), (8,), (None,)]

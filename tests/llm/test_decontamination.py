@@ -10,7 +10,7 @@ from ticketloom.llm.decontamination import benchmark_overlap, cut_overlap, drop_
 from ticketloom.llm.words import Words
 
 QUESTION = " ".join(f"q{number}" for number in range(20))
-ITEMS = [(10, QUESTION), (9, f"{QUESTION} more"), (9, f"{QUESTION} more"), (2, "Short, ITEM é"), (3, None), (4, "?!"), (None, "z z")]
+ITEMS = [(10, QUESTION), *[(9, f"{QUESTION} more")] * 2, (2, "Short, ITEM é"), (3, None), (4, "?!"), (None, "z z")]
 ROWS = [
     (1, f"Über {QUESTION.upper().replace(' ', ', ')}; and a short item é."),
     (2, " ".join(QUESTION.split()[:12])),

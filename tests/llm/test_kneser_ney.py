@@ -30,7 +30,10 @@ class TextbookModel:
                 self.raw.update(zip(*(tokens[start:] for start in range(size))))
         del self.raw[(BEGIN,)]
         predecessors = Counter(gram[1:] for gram in self.raw)
-        counts = {gram: n if len(gram) == order or gram[0] == BEGIN else predecessors[gram] for gram, n in self.raw.items()}
+        counts = {
+            gram: count if len(gram) == order or gram[0] == BEGIN else predecessors[gram]
+            for gram, count in self.raw.items()
+        }
         frequencies = Counter((len(gram), count) for gram, count in counts.items())
         discounts = {size: self._discounts([frequencies[size, n] for n in range(5)]) for size in range(1, order + 1)}
         self.kept, self.totals, self.freed = Counter(), Counter(), defaultdict(float)
@@ -73,7 +76,8 @@ def test_scores_follow_the_definition_across_many_shards(spark, tmp_path, order)
     training = zipf_texts(200, 1)
     train_language_model(documents(spark, enumerate(training)), str(tmp_path), order, shard_entries=150)
     textbook = TextbookModel(training, order)
-    scored = score_documents(documents(spark, enumerate(training[:20] + zipf_texts(30, 2))), LanguageModel.load(spark, str(tmp_path)))
+    docs = documents(spark, enumerate(training[:20] + zipf_texts(30, 2)))
+    scored = score_documents(docs, LanguageModel.load(spark, str(tmp_path)))
     for row in dicts(scored):
         assert row["score"] == pytest.approx(textbook.score(row["text"]), rel=1e-9)
         assert row["perplexity"] == pytest.approx(10 ** (-row["score"] / row["n_tokens"]))
@@ -112,7 +116,8 @@ def test_the_query_learns_only_from_the_training_part(spark, corpus_dir):
         base = sum(math.log10((count + 0.5) / (total + 0.5 * (len(counts) + 1))) for count in own)
         expected = (row["doc_id"] in held_out, len(own), sum(map(bool, own)), total, pytest.approx(base))
         assert (row["held_out"], row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == expected
-    seen, unseen = (statistics.median(row["perplexity"] for row in rows if row["held_out"] == part) for part in (False, True))
+    perplexities = ([row["perplexity"] for row in rows if row["held_out"] == part] for part in (False, True))
+    seen, unseen = map(statistics.median, perplexities)
     assert 10 * seen < unseen < len(counts)
 
 

@@ -26,7 +26,8 @@ def brute_force(rows):
 
 def test_later_occurrences_go_and_overlapping_windows_merge(spark):
     rows = [(2, "x\na\n\nb \nc\r\nd\n\ny"), (1, "a\nb\nc\nd"), (3, "a\nb\nz"), (4, "p\nq\nr\np\nq\nr")]
-    found = {row["doc_id"]: (row["text"], row["removed_spans"]) for row in dicts(remove_repeated_lines(documents(spark, rows)))}
+    results = dicts(remove_repeated_lines(documents(spark, rows)))
+    found = {row["doc_id"]: (row["text"], row["removed_spans"]) for row in results}
     assert found == {
         1: ("a\nb\nc\nd", []),
         2: ("x\n\ny", [{"first": 1, "last": 5}]),
@@ -37,7 +38,8 @@ def test_later_occurrences_go_and_overlapping_windows_merge(spark):
 
 def test_random_and_odd_documents_agree_with_brute_force(spark, spread_out):
     draw = random.Random(1)
-    rows = [(number, "\n".join(draw.choices([*"abcdefghij", "", " a"], k=draw.randint(0, 25)))) for number in range(150)]
+    lines = [*"abcdefghij", "", " a"]
+    rows = [(number, "\n".join(draw.choices(lines, k=draw.randint(0, 25)))) for number in range(150)]
     rows += [*odd_documents(), (999, "same\n" * 20_000)]
     result = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
     assert unordered(result, "doc_id", "text", "n_removed_lines") == brute_force(rows)

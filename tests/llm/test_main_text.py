@@ -35,7 +35,8 @@ def model(spark, corpus_dir):
 def table_page(seed):
     """A page whose markup tells nothing, and its main text."""
     draw = random.Random(seed)
-    lines = [prose(4, seed), *(prose(draw.choice([2, 30, 80]), seed + 1000 * place) for place in range(1, draw.randint(3, 8)))]
+    places = range(1, draw.randint(3, 8))
+    lines = [prose(4, seed), *(prose(draw.choice([2, 30, 80]), seed + 1000 * place) for place in places)]
     menu = "".join(f"<div><a href='/'>{prose(2, seed + place)}</a></div>" for place in range(draw.randint(1, 6)))
     body = f"<h3>{lines[0]}</h3>" + "".join(f"<div>{line}</div>" for line in lines[1:])
     teasers = "".join(f"<blockquote>{prose(30, -seed - place)}</blockquote>" for place in range(draw.randint(0, 2)))
@@ -100,7 +101,8 @@ def test_blocks_know_their_ancestors_despite_missing_and_crossed_end_tags():
 def test_the_query_returns_every_article_whole(spark, data_root):
     def expected(page):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in re.split("<p>|<h1>", article))
+        bare = (re.sub("<[^>]*>", "", block) for block in re.split("<p>|<h1>", article))
+        blocks = (" ".join(html.unescape(block).split()) for block in bare)
         text = "\n".join(filter(None, blocks))
         return page["page_id"], page["url"], text, len(text)
 

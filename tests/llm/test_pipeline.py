@@ -19,7 +19,8 @@ PLANTED = {
 
 
 def write_inputs(spark, folder, rows):
-    docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "'en' AS lang", "bigint(length(text)) AS n_chars"))
+    docs = documents(spark, rows).selectExpr("*", "'en' AS lang", "bigint(length(text)) AS n_chars")
+    docs = with_clashing_columns(docs)
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = docs.where("doc_id BETWEEN 0 AND 299").selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
     labels.write.parquet(f"{folder}/labels.parquet")

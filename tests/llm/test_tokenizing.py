@@ -15,7 +15,8 @@ from ticketloom.llm import transducer
 from ticketloom.llm.pieces import decode_ids, encode_documents, piece_round_trip
 from ticketloom.llm.token_counts import count_texts, count_tokens, token_counts
 
-SPACINGS = [" ", "  ", "a ", " a", "a  ", "▁", "a▁", "\n", " \n", "a \r\n b", "; \r", *(" " * n + "x" for n in range(40))]
+INDENTS = [" " * width + "x" for width in range(40)]
+SPACINGS = [" ", "  ", "a ", " a", "a  ", "▁", "a▁", "\n", " \n", "a \r\n b", "; \r", *INDENTS]
 ROWS = [*enumerate(SPACINGS), *((100 + seed, prose(60, seed)) for seed in range(20)), *odd_documents()]
 
 FRAGMENTS = [" ", "    ", "▁", "\n", "\r", "a", "aa", "ab", "in", "ter", "nation", "al", "--", "=", "é", "中", "🦜", "\0"]
@@ -41,7 +42,8 @@ def test_odd_documents_encode_and_decode_like_the_library(spark, piece_model, li
 
 
 def test_blocks_without_any_chunk_and_tables_without_rows(spark, piece_model):
-    assert unordered(encode_documents(documents(spark, [(1, ""), (2, None)]), piece_model)) == [(1, [1, 2]), (2, [1, 2])]
+    encoded = encode_documents(documents(spark, [(1, ""), (2, None)]), piece_model)
+    assert unordered(encoded) == [(1, [1, 2]), (2, [1, 2])]
     assert encode_documents(documents(spark, []), piece_model).count() == 0
     assert unordered(count_tokens(documents(spark, [(1, None)]), piece_model)) == [(1, None, 0)]
     assert count_tokens(documents(spark, []), piece_model).count() == 0
@@ -54,7 +56,8 @@ def test_the_round_trip_query_digests_what_the_library_gives(spark, corpus_dir,
         digested = (struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode())
         return row["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in digested)
 
-    assert unordered(piece_round_trip(spark, corpus_dir)) == unordered(map(expected, input_rows(corpus_dir, "documents")))
+    rows = input_rows(corpus_dir, "documents")
+    assert unordered(piece_round_trip(spark, corpus_dir)) == unordered(map(expected, rows))
 
 
 @settings(deadline=None, max_examples=150, database=None)
@@ -78,7 +81,8 @@ def test_odd_documents_are_counted_without_a_shuffle(spark, piece_model, library
 
 
 def test_the_count_query_flags_long_documents(spark, corpus_dir, library):
-    counts = [(row["doc_id"], row["text"], len(library.encode(row["text"]))) for row in input_rows(corpus_dir, "documents")]
+    rows = input_rows(corpus_dir, "documents")
+    counts = [(row["doc_id"], row["text"], len(library.encode(row["text"]))) for row in rows]
     expected = unordered((doc_id, len(text.encode()), tokens, tokens > 4096) for doc_id, text, tokens in counts)
     assert unordered(token_counts(spark, corpus_dir)) == expected
     assert {row[-1] for row in expected} == {True, False}

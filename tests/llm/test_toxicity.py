@@ -71,7 +71,8 @@ def test_folded_weights_give_the_kernel_expansion(model):
 
 
 def test_gapped_and_padded_insults_are_found_and_ordinary_words_are_not(model):
-    disguises = ["IDIOT", "i.d.i.o.t", "i d i o t", "m-o-r-o-n!!", "idxiot", "mooron", "dimwwit", "nin*com*poop", "nincoxmpoop"]
+    disguises = ["IDIOT", "i.d.i.o.t", "i d i o t", "m-o-r-o-n!!", "nin*com*poop"]
+    disguises += ["idxiot", "mooron", "dimwwit", "nincoxmpoop"]
     assert (scores(model, [f"what an utter {word} you are" for word in disguises]) >= TOXIC_SCORE).all()
     ordinary = ["Good morning, tomorrow we dim the lights with a remote.", prose(300, 5000), "a b c d e", "12 34 ..."]
     assert (scores(model, ordinary) < TOXIC_SCORE).all()
@@ -92,7 +93,9 @@ def test_odd_documents_are_scored_alone_and_stay(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(1, 0), (2, None), (None, 1)], 0.0), ([(1, 1), (1, 1)], 1.0)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.0), ([(1, 0), (2, None), (None, 1)], 0.0), ([(1, 1), (1, 1)], 1.0)]
+)
 def test_without_both_labels_every_text_gets_the_same_score(spark, labels, score):
     docs = documents(spark, [(1, "one"), (2, "two"), (None, "three"), (4, None)])
     fitted = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))

@@ -126,7 +126,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     longer = np.flatnonzero(lengths > 8)
     further = (lengths[longer] - 1) // 8
     places = np.repeat(starts[longer], further) + 8 * ranges(1, further)
-    hashes[longer] += np.add.reduceat(limbs(places, np.repeat(ends[longer], further) - places), offsets_of(further)[:-1])
+    later_limbs = limbs(places, np.repeat(ends[longer], further) - places)
+    hashes[longer] += np.add.reduceat(later_limbs, offsets_of(further)[:-1])
     return hashes
 
 

@@ -23,9 +23,12 @@ class ChainCrf:
 
     @classmethod
     def fit(
-        cls, chains: Sequence[tuple[Sequence[Features], Sequence[bool]]], prior: Mapping[str, float], penalty: float = 1.0
+        cls,
+        chains: Sequence[tuple[Sequence[Features], Sequence[bool]]],
+        prior: Mapping[str, float],
+        penalty: float = 1.0,
     ) -> "ChainCrf":
-        """Maximize the likelihood of the chains' labels, with a Gaussian prior around the weights in ``prior``, or zero."""
+        """Maximize the likelihood of the labels, with a Gaussian prior around the weights in ``prior``, or zero."""
         items = [features for chain, _ in chains for features in chain]
         names = sorted({name for features in items for name in features} | prior.keys())
         numbers = {name: number for number, name in enumerate(names)}
@@ -56,7 +59,8 @@ class ChainCrf:
             return []
         if_false, if_true, came_from = 0.0, scores[0], []
         for score in scores[1:]:
-            to_false, to_true = (if_false + stay_false, if_true + turn_false), (if_false + turn_true, if_true + stay_true)
+            to_false = (if_false + stay_false, if_true + turn_false)
+            to_true = (if_false + turn_true, if_true + stay_true)
             came_from.append((to_false[1] > to_false[0], to_true[1] > to_true[0]))
             if_false, if_true = max(to_false), max(to_true) + score
         labels = [if_true > if_false]
@@ -65,8 +69,10 @@ class ChainCrf:
         return labels[::-1]
 
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, places: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """For chains laid end to end: the sum of their log partitions, each item's chance of true, and the expected steps."""
+def forward_backward(
+    scores: np.ndarray, transitions: np.ndarray, places: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """For chains laid end to end: their summed log partitions, each item's chance of true, and the expected steps."""
     emissions = np.stack([np.zeros(len(scores)), scores], axis=1)
     forward, backward = emissions.copy(), np.zeros_like(emissions)
     by_place = [items for place, items in grouped(places) if place]

@@ -23,6 +23,7 @@ from ticketloom.sources.tables import open_table
 # The most hashes in one broadcast: 64 MB.
 BROADCAST_HASHES = 8_000_000
 
+_WINDOW_SCHEMA = "item_id string, words string, size int, hash bigint"
 _SCAN_SCHEMA = """
     n_words bigint,
     matches array<struct<words string, first_word bigint, end_word bigint, start bigint, end bigint>>
@@ -51,7 +52,7 @@ def find_overlap(
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
     windows = (
-        items.mapInArrow(partial(_item_windows, size=window_words), "item_id string, words string, size int, hash bigint")
+        items.mapInArrow(partial(_item_windows, size=window_words), _WINDOW_SCHEMA)
         .groupBy("words", "size", "hash")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
@@ -76,7 +77,8 @@ def find_overlap(
 
 def drop_contaminated(docs: DataFrame, overlap: DataFrame) -> DataFrame:
     """The documents that their ``overlap`` does not call contaminated, unchanged."""
-    docs, found = attach_findings(docs, broadcast_checked(overlap.where("contaminated").select(*DOCUMENT_KEY).distinct()))
+    contaminated = overlap.where("contaminated").select(*DOCUMENT_KEY).distinct()
+    docs, found = attach_findings(docs, broadcast_checked(contaminated))
     return docs.where(F.col(found).isNull()).drop(found)
 
 

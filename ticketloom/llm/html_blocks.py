@@ -37,7 +37,7 @@ _ASIDE_WORDS = frozenset("comment comments recommended related replies reply tea
 
 @dataclass(frozen=True)
 class Block:
-    """``tag`` is the nearest block-level ancestor, and ``region`` what the ancestors' markup calls the block, if anything."""
+    """``tag`` is the nearest block-level ancestor, and ``region`` what the markup calls the block, if anything."""
 
     text: str
     tag: str
@@ -119,7 +119,8 @@ class _BlockParser(HTMLParser):
             block = self._open[filled[0][1].block_depth]
             regions = {element.region for _, element in filled}
             region = regions.pop() if len(regions) == 1 else block.region
-            self.blocks.append(Block(text, block.tag, block.ancestors, region, linked / sum(chars for chars, _ in filled)))
+            link_share = linked / sum(chars for chars, _ in filled)
+            self.blocks.append(Block(text, block.tag, block.ancestors, region, link_share))
 
     def _block_tag(self) -> str:
         return self._open[self._open[-1].block_depth].tag

@@ -56,13 +56,16 @@ class LanguageModel:
         once, twice, thrice, four_times = self.tallies[order - 1][:4]
         if min(once, twice, thrice, four_times) > 0:
             ratio = once / (once + 2 * twice)
-            estimates = [1 - 2 * ratio * twice / once, 2 - 3 * ratio * thrice / twice, 3 - 4 * ratio * four_times / thrice]
+            steps = (twice / once, thrice / twice, four_times / thrice)
+            estimates = [count - (count + 1) * ratio * step for count, step in enumerate(steps, 1)]
             if min(estimates) > 0:
                 return np.array([0, *estimates])
         return np.array(FALLBACK_DISCOUNTS)
 
 
-def train_language_model(docs: DataFrame, path: str, order: int = 3, shard_entries: int = SHARD_ENTRIES) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, path: str, order: int = 3, shard_entries: int = SHARD_ENTRIES
+) -> LanguageModel:
     """Count all of ``docs`` into a model in the empty folder ``path``, which all executors must reach.
 
     A null or empty text is just an end token, and a long one is counted whole. Every row counts, repeated or not,

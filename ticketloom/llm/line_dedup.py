@@ -106,7 +106,10 @@ def _later_spans(line_numbers: Column, own_places: Column, size: int) -> Column:
 
     def merged(places: Column) -> Column:
         def apart_from(neighbour: int) -> Column:
-            return F.filter(places, lambda at, i: F.coalesce(F.abs(F.get(places, i + neighbour) - at) > size, F.lit(True)))
+            def is_apart(place: Column, nth: Column) -> Column:
+                return F.coalesce(F.abs(F.get(places, nth + neighbour) - place) > size, F.lit(True))
+
+            return F.filter(places, is_apart)
 
         return F.zip_with(apart_from(-1), apart_from(1), span)
 

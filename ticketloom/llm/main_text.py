@@ -23,7 +23,13 @@ TRAINING_PAGES = 600
 TRAINING_BYTES = 8 << 20
 
 # The weights that training starts from, and that hold for markup which the sample lacks.
-_PRIOR = {f"region={CONTENT}": 8.0, f"region={FRAME}": -16.0, f"region={ASIDE}": -16.0, "region=outside": -8.0, "plain": 1.0}
+_PRIOR = {
+    f"region={CONTENT}": 8.0,
+    f"region={FRAME}": -16.0,
+    f"region={ASIDE}": -16.0,
+    "region=outside": -8.0,
+    "plain": 1.0,
+}
 _TEXT_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li ol p pre td th ul".split())
 _SENTENCE_ENDS = tuple(".!?…。")
 
@@ -86,7 +92,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page. The table has no labels, so the model learns from pages that mark their own."""
     pages = open_table(spark, data_dir, "pages")
     model = fit_extractor(pages.withColumn("main_text", F.lit(None)))
-    return extract_main_text(pages, model).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return extract_main_text(pages, model).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def _map_pages(function: Callable[[str], str]) -> Column:
@@ -105,10 +111,15 @@ def _labels_from_text(blocks: Sequence[Block], main_text: str) -> list[bool]:
     return labels
 
 
-def _training_chains(blocks: Sequence[Block], labels: Sequence[bool]) -> Iterator[tuple[list[Features], Sequence[bool]]]:
-    """A page as it is, and as plainer sites would serve it: without telling markup, all in divs, and as its article alone."""
+def _training_chains(blocks: Sequence[Block], labels: list[bool]) -> Iterator[tuple[list[Features], list[bool]]]:
+    """A page as it is, and as plainer sites would serve it: without telling markup, all in divs, and article only."""
     unmarked = [
-        replace(block, region=None, tag=block.tag if block.tag in _TEXT_TAGS else "div", ancestors=block.ancestors & _TEXT_TAGS)
+        replace(
+            block,
+            region=None,
+            tag=block.tag if block.tag in _TEXT_TAGS else "div",
+            ancestors=block.ancestors & _TEXT_TAGS,
+        )
         for block in blocks
     ]
     yield block_features(blocks), labels

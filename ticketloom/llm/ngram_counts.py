@@ -40,7 +40,8 @@ _PACKS = pa.schema({"shard": pa.int64(), "columns": pa.list_(pa.binary()), "tall
 
 def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[str, int]:
     """Store the vocabulary. Returns the numbers of ``texts``, ``words``, ``distinct_words`` and ``shards``."""
-    counts = texts.mapInArrow(_word_counts, "hash bigint, count bigint").groupBy("hash").agg(F.sum("count").alias("count"))
+    counts = texts.mapInArrow(_word_counts, "hash bigint, count bigint")
+    counts = counts.groupBy("hash").agg(F.sum("count").alias("count"))
     counts = materialize(counts)
     sizes = counts.selectExpr(
         "coalesce(sum(IF(hash IS NULL, count, 0)), 0) AS texts",
@@ -154,7 +155,7 @@ def _summed(
 
 
 def _packed(ngrams: list[np.ndarray], follower_counts: np.ndarray, amounts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Combine equal messages and pack them by shard. They are sorted by their first word, which is sent as a difference."""
+    """Combine equal messages and pack them by shard. They are sorted by first word, which is sent as a difference."""
     hashes = hash_columns(ngrams)
     identities = hashes + follower_counts.astype(np.uint64)
     spare_bits = 63 - int(ngrams[0].max(initial=0)).bit_length()

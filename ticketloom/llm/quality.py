@@ -88,7 +88,7 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
 
 
 def _failed_rule(line: Column, rules: QualityRules) -> Column:
-    """The name of the first rule that a line fails, or null. Marks count from the third on: any sentence may have two."""
+    """The name of the first rule that a line fails, or null. Marks count from the third: any line may have two."""
     chars = F.length(line)
     is_short = chars <= rules.boilerplate_chars
     is_label = is_short & line.rlike(rf"(?iu)\A\P{{L}}*{_any_of(rules.navigation_labels)}\P{{L}}*\z")
@@ -116,7 +116,9 @@ def _cleaning_outcome(lines: Column) -> Column:
     passed = F.filter(lines, lambda line: line["failed"].isNull())
     lost_share = F.coalesce(F.try_divide(chars(lines) - chars(passed), chars(lines)), F.lit(0.0))
     return F.struct(
-        F.array_join(passed["line"], "\n").alias("clean_text"), *map(failures, LINE_RULES), lost_share.alias("lost_share")
+        F.array_join(passed["line"], "\n").alias("clean_text"),
+        *map(failures, LINE_RULES),
+        lost_share.alias("lost_share"),
     )
 
 
@@ -159,4 +161,5 @@ def _repeated_words(words: Column, size: int) -> Column:
 
     starts = indexes(F.size(words) - size + 1)
     may_repeat = let(F.transform(starts, lambda start: F.xxhash64(*window(start))), _surplus_copies) > 0
-    return F.when(may_repeat, let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)).otherwise(0)
+    repeated = let(F.sort_array(F.transform(starts, spelled)), repeated_starts)
+    return F.when(may_repeat, let(repeated, covered)).otherwise(0)

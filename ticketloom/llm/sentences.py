@@ -35,7 +35,8 @@ class Sentences:
         spellings, token = _join_lone_letters(_letters_of(encoded.dictionary), token, text)
         spellings, first_piece, pieces = _cut_long_words(spellings)
         repeats = np.where(token >= 0, pieces[token], 0)
-        return cls(spellings, ranges(first_piece[token], repeats), np.repeat(sentence, repeats), np.repeat(text, repeats))
+        word = ranges(first_piece[token], repeats)
+        return cls(spellings, word, np.repeat(sentence, repeats), np.repeat(text, repeats))
 
 
 def _letters_of(tokens: pa.Array) -> Spellings:
@@ -46,7 +47,7 @@ def _letters_of(tokens: pa.Array) -> Spellings:
 
 
 def _join_lone_letters(spellings: Spellings, token: np.ndarray, text: np.ndarray) -> tuple[Spellings, np.ndarray]:
-    """Add a word for each run of lone letters. It takes the place of the run's first token, and the others become -1."""
+    """Add a word for each run of lone letters. It takes the place of the run's first token; the others become -1."""
     lone = np.flatnonzero((np.diff(spellings.offsets) == 1)[token])
     starts = run_starts(lone - np.arange(len(lone)) + text[lone])
     lengths = np.diff(starts, append=len(lone))

@@ -16,7 +16,7 @@ _MATRIX_CELLS = 2_000_000
 
 
 def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
-    """Each text's sketch. Two sketches agree in a position with a probability equal to the texts' Jaccard similarity."""
+    """Each text's sketch. The chance that two sketches agree in a position is their texts' Jaccard similarity."""
     text, shingles = _shingles(texts, shingle_words)
     starts = run_starts(text)
     sketches = np.zeros((len(texts), SKETCH_SIZE), np.uint32)

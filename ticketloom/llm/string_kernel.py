@@ -65,7 +65,7 @@ class SubsequenceKernel:
     decay: float = 0.8
 
     def features(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For one group of ``Spellings.by_length``: the hash of each subsequence of each word, and the rows' weights."""
+        """For a group of ``Spellings.by_length``: each word's subsequences as hashes, and the weight of each row."""
         hashes, weights = [np.empty((0, letters.shape[1]), np.uint32)], []
         grown = [(letters, 0)]
         for length in range(2, max(self.lengths) + 1):
@@ -116,7 +116,7 @@ class KernelMachine:
     def fit(
         cls, kernel: SubsequenceKernel, landmarks: Spellings, words: Spellings, signs: np.ndarray, costs: np.ndarray
     ) -> "KernelMachine":
-        """Minimize the squared hinge loss. The bias is held at -1, so a word unlike all landmarks is on the negative side."""
+        """Minimize the squared hinge loss. The bias is held at -1, so a word unlike all landmarks is negative."""
         spread, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(float))
         whitening = (axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])).astype(np.float32)
         points = kernel.matrix(words, landmarks) @ whitening

@@ -75,7 +75,8 @@ def token_counts(
     """Each document's size in bytes and in tokens, and whether it is too long for a context of ``limit`` tokens."""
     counted = count_tokens(open_table(spark, data_dir, "documents"), PieceModel.load(model_path))
     n_bytes = F.octet_length(whole_text()).cast("bigint")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    over_limit = F.col("n_tokens") > limit
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))
 
 
 def _state_maps(
@@ -105,7 +106,7 @@ def _state_maps(
 
 
 def _prefix_scan(exits: np.ndarray, emitted: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The tokens emitted from a text's start to the end of each chunk. Every round doubles the reach (Hillis and Steele)."""
+    """The tokens emitted from a text's start to each chunk's end. Every step doubles the reach (Hillis and Steele)."""
     reach = 1
     while len(later := np.flatnonzero(places >= reach)):
         through = (later[:, None], exits[later - reach])

@@ -68,7 +68,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     Null ids, labels and texts are left out, and repeated texts count once. Other columns are ignored.
     """
     drawn = [
-        labels.where(F.col("toxic").cast("int") == label).select("doc_id", F.lit(label).alias("toxic")).dropna().distinct()
+        labels.selectExpr("doc_id", "int(toxic) AS toxic").where(F.col("toxic") == label).dropna().distinct()
         for label in (0, 1)
     ]
     clean, toxic = (ids.orderBy(F.xxhash64("doc_id")).limit(training.max_texts) for ids in drawn)
@@ -82,7 +82,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
 
 
 def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
-    """Fit to labelled sentences or longer texts. Unless both labels have words, every text gets the share of toxic ones."""
+    """Fit to labelled sentences or longer texts. Unless both labels have words, the score is the toxic share."""
     sentences = Sentences.of(texts)
     if len(np.unique(is_toxic[sentences.text])) < 2:
         log.warning("toxicity cannot be learnt without both toxic and clean texts")
@@ -104,8 +104,10 @@ def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining
         disguises = words.take(common[toxic_texts[common] > 2 + 20 * clean_texts[common]]).with_inserted_letter()
         examples = words.take(np.concatenate([clean_words, toxic_words])).followed_by(disguises)
         signs = np.where(np.arange(len(examples)) < len(clean_words), -1.0, 1.0)
-        support = np.concatenate([clean_texts[clean_words], toxic_texts[toxic_words], np.full(len(disguises), _DISGUISE_SUPPORT)])
-        machine = KernelMachine.fit(training.kernel, words.take(landmarks), examples, signs, training.cost * support**0.5)
+        disguise_support = np.full(len(disguises), _DISGUISE_SUPPORT)
+        support = np.concatenate([clean_texts[clean_words], toxic_texts[toxic_words], disguise_support])
+        costs = training.cost * np.sqrt(support)
+        machine = KernelMachine.fit(training.kernel, words.take(landmarks), examples, signs, costs)
         margins = machine.margins(words, machine.folded())
     return ToxicityModel(machine)
 
@@ -219,5 +221,6 @@ def _highest(words: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 def _places_of_maxima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Where each run of equal ``groups`` first has its highest value."""
     starts = run_starts(groups)
-    places = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values))))
+    maxima = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
+    places = np.flatnonzero(values == maxima)
     return places[run_starts(groups[places])]

@@ -35,7 +35,7 @@ class CountingTransducer:
         self._alphabet = [*stand_ins, *sorted(known)]
         self._symbol_of = np.repeat(np.arange(len(stand_ins), dtype=np.int32), np.diff(_UTF8_RANGES))
         self._symbol_of[list(map(ord, self._alphabet))] = range(len(self._alphabet))
-        neighbours = np.array(list({pair for piece in scores for pair in pairwise(map(ord, piece))}), int).reshape(-1, 2)
+        neighbours = np.array(list({pair for piece in scores for pair in pairwise(map(ord, piece))}))
         self._never_joined = np.ones((len(self._alphabet),) * 2, bool)
         self._never_joined[*self._symbol_of[neighbours.T]] = False
         self._forget()
@@ -79,7 +79,7 @@ class CountingTransducer:
         self._state("")
 
     def _moves(self, keys: np.ndarray) -> np.ndarray:
-        """The transitions of many states and symbols. An array of the recent ones spares most lookups the dictionary."""
+        """The transitions of many states and symbols. An array of recent ones spares most lookups the dictionary."""
         slots = (keys * 0x61C8864680B583EB >> (64 - _CACHE_BITS)) & ((1 << _CACHE_BITS) - 1)
         moves = self._cached_moves[slots]
         missed = np.flatnonzero(self._cached_keys[slots] != keys)
@@ -113,10 +113,12 @@ class CountingTransducer:
         return boundaries.bit_count() - 1 + sum(len(char.encode()) - 1 for char in lone)
 
     def _boundaries(self, text: str) -> int:
-        """A bit for each token boundary of a text that stands alone. The best pair merges first, and the leftmost of equals."""
+        """A bit for each token boundary of a text on its own. The best pair merges first; of equals, the leftmost."""
         if text not in self._segmentations:
             tokens, score = list(text), self._scores.get
-            while (best := max(pairs := [score(a + b, -math.inf) for a, b in pairwise(tokens)] or [-math.inf])) > -math.inf:
+            while pairs := [score(left + right, -math.inf) for left, right in pairwise(tokens)]:
+                if (best := max(pairs)) == -math.inf:
+                    break
                 place = pairs.index(best)
                 tokens[place] += tokens.pop(place + 1)
             self._segmentations[text] = sum(1 << end for end in accumulate(map(len, tokens), initial=0))

@@ -46,7 +46,7 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
 
 
 def deduplicate_records(records: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
-    """The same captures, with one response for each payload of at least ``min_payload_bytes`` and revisits for the rest.
+    """The same captures, with one response for each payload of ``min_payload_bytes`` or more, and revisits to it.
 
     The response with the largest ``page_id`` stays; null is the smallest, and date and record id settle ties. If
     that very record is repeated, so is the response. Earlier revisits are pointed to the one that stays. Smaller

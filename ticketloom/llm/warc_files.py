@@ -73,7 +73,7 @@ def write_archives(records: DataFrame, path: str, compression_level: int = 3) ->
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a folder's ``.warc`` and ``.warc.gz`` files, streamed. A damaged file is an error that names it."""
+    """The records of a folder's ``.warc`` and ``.warc.gz`` files, streamed. A damaged file fails, by its name."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
@@ -116,7 +116,7 @@ def _parse_records(archive: BinaryIO) -> Iterator[Record]:
         payload_start = _payload_start(block) if values.get("content-type", "").startswith("application/http") else 0
         yield record | {
             "page_id": int(record["page_id"]) if record["page_id"] else None,
-            "other_fields": "\r\n".join(f"{name}: {value}" for name, value in fields if name.lower() not in _REGENERATED),
+            "other_fields": "\r\n".join(": ".join(field) for field in fields if field[0].lower() not in _REGENERATED),
             "http_headers": block[:payload_start],
             "payload": block[payload_start:],
         }

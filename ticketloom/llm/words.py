@@ -18,7 +18,7 @@ _WINDOW_MULTIPLIER = 0xD1342543DE82EF95
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``firsts[t]`` to ``firsts[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` has the words from ``firsts[t]`` to ``firsts[t + 1]``."""
 
     data: np.ndarray
     text_starts: np.ndarray
