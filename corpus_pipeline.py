@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of which less than a twentieth is text of the benchmark in ``sf_dir``. Null and empty texts stay."""
+    """The documents of which less than a twentieth is from the benchmark in ``sf_dir``. Null and empty texts stay."""
     overlap = decontamination.find_overlap(docs, open_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, overlap)
 
