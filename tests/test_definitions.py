@@ -15,24 +15,40 @@ QUERIES = {name: query for name, query in find_queries().items() if name in DEFI
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, data_dir):
-    """Each query's plan and rows. On small data a query mostly waits, so several run at a time."""
+def plans() -> list[str]:
+    """The plans of all rows that the queries return, write or checkpoint."""
+    return []
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir, plans):
+    """Each query's rows. On small data a query mostly waits, so several run at a time."""
+    frame_type = type(spark.range(0))
+
+    def noting_plan(action):
+        def act(rows):
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return act
 
     def run(query):
-        result = query(spark, data_dir)
-        return physical_plan(result), result.toArrow()
+        return noting_plan(frame_type.toArrow)(query(spark, data_dir))
 
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(frame_type, "write", property(noting_plan(frame_type.write.fget)))
+        patch.setattr(frame_type, "checkpoint", noting_plan(frame_type.checkpoint))
         return {name: pool.submit(run, query) for name, query in QUERIES.items()}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_what_its_definition_says(name, outcomes, data_dir):
-    _, rows = outcomes[name].result()
+    rows = outcomes[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(data_dir, definition(name)))
 
 
-@pytest.mark.parametrize("operator", ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"])
-def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(operator, outcomes):
-    assert [name for name, outcome in outcomes.items() if operator in outcome.result()[0]] == []
+@pytest.mark.parametrize("operator", ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInArrow"])
+def test_no_plan_pairs_all_rows_or_calls_python(operator, outcomes, plans):
+    assert len(plans) > 2 * len(outcomes)
+    assert [plan for plan in plans if operator in plan] == []

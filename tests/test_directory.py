@@ -11,7 +11,8 @@ import pytest
 from tests.support import physical_plan, session_settings, tuples, utc, values, write_tables
 from ticketloom.analytics.businesses import dormant_verified_businesses, vip_ranking
 from ticketloom.analytics.data_quality import warehouse_integrity_checks
-from ticketloom.plans.directory import business_directory, directory_refresh, segment_ticket_files
+from ticketloom.plans import directory
+from ticketloom.plans.directory import business_directory, directory_contacts, directory_refresh, segment_ticket_files
 from ticketloom.settings import SegmentRules
 from ticketloom.sources.store import open_store
 
@@ -112,3 +113,11 @@ def test_rows_that_fail_a_check_are_written_with_its_name(spark, warehouse, tmp_
     faults = open_store(spark, tmp_path, "integrity").read("faults")
     [record] = values(faults.where("check_name = 'order_unknown_business'"), "record")
     assert json.loads(record)["entity_id"] == 99
+
+
+def test_too_long_a_list_is_refused_early_but_can_be_published_as_rows(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(directory, "MAX_LIST_BYTES", 100)
+    with pytest.raises(ValueError, match="as one list"):
+        business_directory(spark, awkward_dir, output_dir=tmp_path)
+    assert not any(tmp_path.iterdir())
+    assert max(values(directory_contacts(spark, awkward_dir), "contact_no")) > 2

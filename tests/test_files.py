@@ -91,6 +91,25 @@ def test_a_segment_that_became_empty_leaves_no_transcripts(spark, store, export_
     assert values(read_transcripts(spark, store.latest("transcripts")), "business_type") == ["unverified"]
 
 
+def test_each_file_of_a_set_may_hold_an_array_or_lines(spark, tmp_path):
+    folder = tmp_path / "two words" / "vip_conversations.json"
+    folder.mkdir(parents=True)
+    array, lines = " " * 5000 + '[\n{"Id": 1},\n{"Id": 2}\n]', '{"Id": 3}\n{"Id": 4}\n{"Id": 5}'
+    contents = [array, lines, '[{"Id": 6}]\n[{"Id": 7}]']
+    for number, content in enumerate(contents):
+        (folder / f"part {number}.json").write_text(content)
+    assert values(read_transcripts(spark, str(folder.parent)), "ticket_id") == list(range(1, 8))
+
+
+def test_extra_columns_reach_the_transcripts_with_their_segments_type(store, export_file, tmp_path):
+    header = "Id,business_id,business_order_count,size,is.open\n"
+    (tmp_path / "vip_conversations.csv").write_text(f"{header}1,2,3,{2**63 - 1},TRUE\n9,2,3,,false\n")
+    (tmp_path / "verified_conversations.csv").write_text(f"{header}2,2,3,4,true\n9,2,3,{2**63}, true\n")
+    publish_export_transcripts(str(export_file), str(tmp_path), store)
+    written = (json.loads(path.read_text()) for path in sorted(Path(store.latest("transcripts")).glob("*/part-*")))
+    assert [repr((row["size"], row["is.open"])) for row in written] == ["(4.0, 'true')", f"({2**63 - 1}, True)"]
+
+
 def test_transcripts_are_read_from_arrays_and_from_lines(spark, tmp_path):
     record = {"Id": 1, "business_id": 10.0, "business_order_count": float("nan"), "cleaned_conversation": "a\nb"}
     (tmp_path / "vip_conversations.json").write_text(json.dumps([record, {**record, "Id": 2}], indent=2))

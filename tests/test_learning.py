@@ -71,6 +71,16 @@ def test_triage_ranks_technical_tickets_first_and_its_model_can_be_reused(spark,
     assert [rescored[row["id"]] for row in rows] == pytest.approx([row["score"] for row in rows])
 
 
+def test_tickets_that_differ_only_in_an_error_code_are_told_apart(spark, tmp_path):
+    labels = {"404": "Other", "500": "API & Integrations"}
+    history = [{"subject": f"Error {code}", "reviewed_category": labels[code]} for code in labels] * 10
+    tickets = [{"id": no, "created_at": utc("2024-01-01"), **row} for no, row in enumerate(history)]
+    tickets += [{"id": int(code), "created_at": CUTOFF, "subject": f"Error {code}"} for code in labels]
+    predicted = predict_issue_category(spark, write_tables(tmp_path, {"support_tickets": tickets}), output_dir=tmp_path)
+    assert tuples(predicted, "ticket_id", "predicted_category") == [(int(code), labels[code]) for code in labels]
+    assert open_store(spark, tmp_path, "category_model").figures()["converged"]
+
+
 def test_categories_are_mostly_right(spark, large_dir, tmp_path):
     rows = with_tickets(predict_issue_category(spark, large_dir, output_dir=tmp_path), large_dir)
     accuracy = mean(row["predicted_category"] == row["reviewed_category"] for row in rows if row["reviewed_category"])

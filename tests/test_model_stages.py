@@ -159,7 +159,8 @@ def test_a_case_is_asked_about_again_only_after_a_failure_or_with_a_new_taxonomy
 
 def test_both_live_queries_ask_a_function_client(spark, awkward_dir):
     reply = json.dumps({**json.loads(analysis("Live")), "tag_names": "Live"})
-    backend = LiveBackend(FunctionClient("made up", lambda: lambda _: reply), CallPolicy(pause_seconds=0, concurrency=2))
+    client = FunctionClient("made up", lambda: lambda _: reply)
+    backend = LiveBackend(client, CallPolicy(pause_seconds=0, concurrency=2))
     assert set(values(extract_issues_live_model(spark, awkward_dir, backend=backend), "summary")) == {"Live"}
     assert set(values(standardize_tags_live_model(spark, awkward_dir, backend=backend), "tag_names")) == {"Live"}
 
@@ -204,7 +205,8 @@ def test_cut_off_records_of_a_file_finish_no_ticket_and_spare_their_neighbours(s
 def test_an_absent_report_table_counts_as_empty(spark, tmp_path):
     listing = {"row_no": 1, "business_type": "vip", "id": 1}
     call = (1, "extract", 1, "a", utc("2025-01-01"), 5, 200, analysis())
-    for name, rows in {"support_tickets": [(1,)], "ticket_comments": [], "ticket_metadata": [listing], "model_calls": [call]}.items():
+    tables = {"support_tickets": [(1,)], "ticket_comments": [], "ticket_metadata": [listing], "model_calls": [call]}
+    for name, rows in tables.items():
         table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert values(issue_report_resume(spark, str(tmp_path)), "ticket_id") == [1]
 

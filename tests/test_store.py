@@ -8,7 +8,14 @@ import pytest
 
 from tests.support import Interrupted, frame, table, tuples, utc, values
 from ticketloom.sources.schemas import TABLE_SCHEMAS
-from ticketloom.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder, write_pass
+from ticketloom.sources.scratch import (
+    CHECKPOINT_SETTING,
+    LOCAL_FOLDER_VARIABLE,
+    Passes,
+    new_folder,
+    shared_folder,
+    write_pass,
+)
 from ticketloom.sources.store import DELETED
 from ticketloom.sources.tables import SchemaMismatch, conform, read_table
 
@@ -86,8 +93,10 @@ def test_working_space_is_in_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "work") != new_folder(spark, "work")
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master, monkeypatch):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/on/one/machine")
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -98,3 +107,11 @@ def test_the_size_estimate_does_not_grow_from_pass_to_pass(spark):
         rows, figures = write_pass(rows.join(rows, "id"), {"rows": "count(*)"})
     assert figures == {"rows": 10}
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
+def test_a_pass_is_released_once_the_next_is_written(spark):
+    passes = Passes()
+    first, _ = passes.write(spark.range(3, numPartitions=1), {"rows": "count(*)"})
+    second, _ = passes.write(first.selectExpr("id + 1 AS id"), {"rows": "count(*)"})
+    assert values(second, "id") == [1, 2, 3]
+    assert not Path(first.inputFiles()[0].removeprefix("file://")).exists()

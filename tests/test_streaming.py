@@ -132,7 +132,8 @@ def test_an_answer_counts_whether_it_comes_before_or_after_its_ticket(store, del
 
 
 def test_a_ticket_is_stored_as_overdue_only_once_the_clock_has_passed_it(store, deliver):
-    assert deliver(UnansweredStream(store, date(2025, 1, 2)), [{"id": 1, "created_at": utc("2025-01-01")}], []).isEmpty()
+    ticket = {"id": 1, "created_at": utc("2025-01-01")}
+    assert deliver(UnansweredStream(store, date(2025, 1, 2)), [ticket], []).isEmpty()
     deliver(UnansweredStream(store, date(2025, 1, 3)), [], [])
     assert values(store.read("overdue"), "ticket_id") == [1]
 
