@@ -53,7 +53,7 @@ def draft_answers(
     leads = _advice_by_component(report, tickets, comments)
     for basis in ("resolution", "agent_reply"):
         offered = advice.where(F.col("basis") == basis)
-        candidates = unsolved.union(tickets.join(offered.selectExpr("match_id AS id"), "id", "left_semi").select(*tickets.columns))
+        candidates = unsolved.unionByName(tickets.join(offered.selectExpr("match_id AS id"), "id", "left_semi"))
         matched = join_lookup(match_solved_tickets(report, candidates), offered, ["match_id"])
         leads = leads.unionByName(matched, allowMissingColumns=True)
     preference = F.array_position(string_array(DRAFT_TEMPLATES), F.col("basis"))
@@ -87,8 +87,9 @@ def _advice_on(solved: DataFrame, report: DataFrame, comments: DataFrame, respon
         .selectExpr("ticket_id AS match_id", "'resolution' AS basis", "advice", "row_no AS position")
     )
     by_people = comments.where(~F.coalesce(F.col("author_id").isin(*responder_ids), F.lit(False)))
-    replies = usable_comments(with_ticket(by_people, solved, "requester_id").where("author_id IS DISTINCT FROM requester_id"))
-    instructions = replies.select("ticket_id", F.lit("agent_reply"), F.regexp_extract("cleaned_text", _ADVICE, 1), "comment_id")
+    by_agents = with_ticket(by_people, solved, "requester_id").where("author_id IS DISTINCT FROM requester_id")
+    instruction = F.regexp_extract("cleaned_text", _ADVICE, 1)
+    instructions = usable_comments(by_agents).select("ticket_id", F.lit("agent_reply"), instruction, "comment_id")
     advice = resolutions.union(instructions).where("advice != ''")
     return first_rows(advice, ["match_id", "basis"], [F.desc("position")]).drop("position")
 
@@ -111,13 +112,15 @@ def _advice_by_component(report: DataFrame, tickets: DataFrame, comments: DataFr
 
 
 def _named_components(tickets: DataFrame, comments: DataFrame, components: DataFrame) -> DataFrame:
-    """Each ``ticket_id`` with each ``component`` whose words stand together in its subject or in one of its comments."""
+    """Each ``ticket_id`` with each ``component`` whose words stand together in its subject or in a comment."""
     names = components.select("component", words("component").alias("name"))
     lengths = names.where("size(name) > 0").agg(F.collect_set(F.size("name"))).scalar()
-    texts = tickets.selectExpr("id AS ticket_id", "subject AS text").union(with_ticket(comments, tickets).select("ticket_id", "body"))
+    bodies = with_ticket(comments, tickets).select("ticket_id", "body")
+    texts = tickets.selectExpr("id AS ticket_id", "subject AS text").union(bodies)
     runs = (
         with_computed(texts, "words", words(F.lower("text")))
         .select("ticket_id", "words", F.explode(lengths).alias("length"))
-        .selectExpr("ticket_id", "explode(transform(words, (_, i) -> transform(sequence(i, i + length - 1), j -> get(words, j)))) AS name")
+        .selectExpr("ticket_id", "words", "length", "posexplode(words) AS (place, word)")
+        .selectExpr("ticket_id", "transform(sequence(place, place + length - 1), at -> get(words, at)) AS name")
     )
     return join_lookup(runs, broadcast_checked(names), ["name"]).select("ticket_id", "component").distinct()

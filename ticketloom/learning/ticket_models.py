@@ -52,7 +52,8 @@ class TechnicalTriage(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        return [*hashing_stages("terms", TERM_BUCKETS, "features"), LogisticRegression(family="binomial", **_penalty(0.8, examples))]
+        classifier = LogisticRegression(family="binomial", **_penalty(0.8, examples))
+        return [*hashing_stages("terms", TERM_BUCKETS, "features"), classifier]
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
         return {"score": vector_to_array(F.col("probability"))[1]}
@@ -137,7 +138,8 @@ class ResolutionTimeModel(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        return [*hashing_stages("terms", TERM_BUCKETS, "features"), LinearRegression(solver="l-bfgs", **_penalty(2, examples))]
+        regression = LinearRegression(solver="l-bfgs", **_penalty(2, examples))
+        return [*hashing_stages("terms", TERM_BUCKETS, "features"), regression]
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
         # No ticket is solved before it is filed, and the hours must stay finite.
@@ -205,7 +207,8 @@ def _labelled_tickets(spark: SparkSession, data_dir: str, as_of: date) -> tuple[
 
 def _penalty(strength: float, examples: int) -> dict[str, float]:
     """An elastic net that picks the few telling terms. It eases as more examples make chance patterns rarer."""
-    return {"regParam": strength / math.sqrt(examples), "elasticNetParam": 0.5, "maxIter": ITERATION_LIMIT, "tol": TOLERANCE}
+    stopping = {"maxIter": ITERATION_LIMIT, "tol": TOLERANCE}
+    return {"regParam": strength / math.sqrt(examples), "elasticNetParam": 0.5, **stopping}
 
 
 def _classifier_stages(buckets: int, strength: float, examples: int) -> list[Estimator]:

@@ -93,7 +93,8 @@ class RecordedBackend:
         logged = calls_of(self.call_log, stage)
         if self.provider:
             logged = logged.where(F.col("provider") == self.provider)
-        wanted = logged.join(broadcast_if_small(requests.select("ticket_id"), figures["rows"]), "ticket_id", "left_semi")
+        ticket_ids = broadcast_if_small(requests.select("ticket_id"), figures["rows"])
+        wanted = logged.join(ticket_ids, "ticket_id", "left_semi")
         call = "struct(provider, called_at, latency_ms, http_status, reply) AS call"
         calls = (
             attempts_made(mark_readable(wanted), self.policy)

@@ -74,7 +74,8 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     A node whose chain runs into a cycle has no row. Each pass doubles the distance covered, so a chain of n takes
     about log2(n) passes.
     """
-    links, passes, were_open = parents.selectExpr("node", "parent AS root", "1 AS hops", "true AS is_open"), Passes(), None
+    links = parents.selectExpr("node", "parent AS root", "1 AS hops", "true AS is_open")
+    passes, were_open = Passes(), None
     while True:
         links, figures = passes.write(links, {"open": "count_if(is_open)"})
         if figures["open"] in (0, were_open):

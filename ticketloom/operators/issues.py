@@ -39,7 +39,7 @@ def tagging_cases(report: DataFrame) -> DataFrame:
 def mark_surplus_rows(report: DataFrame) -> DataFrame:
     """Add the ``reason`` why a row adds nothing: 'superseded' by a later analysis of its ticket, or a 'copy'.
 
-    Of the latest analysis's rows that differ only in ``row_no``, the lowest stays, and the others name it as ``copy_of``.
+    Of the latest analysis's rows that differ only in ``row_no``, the lowest stays; the others are a ``copy_of`` it.
     """
     latest = report.groupBy("ticket_id").agg(F.max("analysed_at").alias("_latest"))
     dated = join_lookup(report, latest, ["ticket_id"]).withColumn("_content", F.struct(*report.drop("row_no").columns))

@@ -55,7 +55,8 @@ def transcribe_chosen(tickets: DataFrame, comments: DataFrame) -> DataFrame:
 
     The comments of all other tickets are dropped before any cleaning, and those outside the range of ids are not read.
     """
-    tickets, figures = materialize_tallying(tickets, {"rows": "count(*)", "low": "min(ticket_id)", "high": "max(ticket_id)"})
+    tally = {"rows": "count(*)", "low": "min(ticket_id)", "high": "max(ticket_id)"}
+    tickets, figures = materialize_tallying(tickets, tally)
     in_range = comments.where(F.col("ticket_id").between(figures["low"], figures["high"]))
     own = in_range.join(broadcast_if_small(tickets.select("ticket_id"), figures["rows"]), "ticket_id", "left_semi")
     return transcribe_threads(tickets, own).drop("requester_id", "turns")

@@ -120,16 +120,19 @@ def reanalyze_changed_tickets(
 
     Without a ``backend``, the recorded calls answer.
     """
-    issue_report, final_records, taxonomy = read_tables(spark, data_dir, "issue_rows", "report_records", "issue_taxonomy")
+    issue_report, final_records, taxonomy = read_tables(
+        spark, data_dir, "issue_rows", "report_records", "issue_taxonomy"
+    )
     tickets, metadata, comments = read_tables(spark, data_dir, "support_tickets", "ticket_metadata", "ticket_comments")
-    job = Reanalysis(open_store(spark, output_dir, "current_reports"), backend or recorded_backend(spark, data_dir), taxonomy)
+    store = open_store(spark, output_dir, "current_reports")
+    job = Reanalysis(store, backend or recorded_backend(spark, data_dir), taxonomy)
     job.adopt(issue_report, final_records)
     job.run(listed_tickets(tickets, metadata), comments)
     return job.rows().drop("analysed_at")
 
 
 def _new_rows(outcomes: DataFrame) -> DataFrame:
-    """Both reports' rows. They are dated by the last comment that the model saw, so a later one queues the ticket again."""
+    """Both reports' rows, dated by the last comment that the model saw, so that a later one queues the ticket again."""
     reports = F.expr("explode(IF(raw_discovery_tags = '', array('issue'), array('issue', 'final')))")
     fresh = {
         "entry_no": F.col("issue_no").cast("bigint"),

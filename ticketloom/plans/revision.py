@@ -22,7 +22,8 @@ def revise_phrases(
     stays where it is.
     """
     labelled = tickets.where("reviewed_tags IS NOT NULL")
-    carried = materialize(with_ticket(ticket_raw_tags(report), labelled, "reviewed_tags").withColumnRenamed("raw_tag", "phrase"))
+    carried = with_ticket(ticket_raw_tags(report), labelled, "reviewed_tags")
+    carried = materialize(carried.withColumnRenamed("raw_tag", "phrase"))
     reviewed = carried.groupBy("phrase").agg(F.count("*").alias("reviewed_tickets"))
     agreeing = (
         carried.select("phrase", F.explode(F.array_distinct("reviewed_tags")).alias("tag_name"))
@@ -47,7 +48,8 @@ def publish_revision(taxonomy: DataFrame, revision: DataFrame, store: Store) ->
     """Overwrite ``taxonomy`` with the revised document, in which every tag stays, and append to ``change_log``."""
     revision = materialize(revision)
     phrases = revision.where("action != 'dropped'").groupBy("tag_name").agg(F.collect_list("phrase").alias("phrases"))
-    revised = taxonomy.join(phrases, "tag_name", "left").withColumn("raw_tags", F.expr("sort_array(coalesce(phrases, array()))"))
+    revised = taxonomy.join(phrases, "tag_name", "left")
+    revised = revised.withColumn("raw_tags", F.expr("sort_array(coalesce(phrases, array()))"))
     tally = {action: f"count_if(action = '{action}')" for action in ("added", "dropped")}
     with store.commit("revision") as commit:
         write_taxonomy(revised, commit.reserve("taxonomy"))

@@ -67,7 +67,8 @@ def read_transcripts(spark: SparkSession, folder: str, *extra_columns: str, line
 
     Each file may hold JSON lines or one array. For what ``write_transcripts`` wrote, ``lines_only`` saves finding out.
     """
-    schema = ", ".join(f"{quoted(column)} string" for column in (*_NUMBER_COLUMNS, *extra_columns, "cleaned_conversation"))
+    columns = (*_NUMBER_COLUMNS, *extra_columns, "cleaned_conversation")
+    schema = ", ".join(f"{quoted(column)} string" for column in columns)
     paths = [(segment, f"{folder}/{name}") for segment, name in _segment_entries(spark, folder, "json")]
     arrays = {} if lines_only else _array_files(spark, [path for _, path in paths])
 
@@ -77,10 +78,12 @@ def read_transcripts(spark: SparkSession, folder: str, *extra_columns: str, line
     def segment_rows(segment: str, path: str) -> DataFrame:
         rows = read(path, whole_files=False)
         if files := arrays.get(path):
-            rows = rows.where(~F.col("_metadata.file_path").isin(files)).union(read(list(map(unquote, files)), whole_files=True))
+            whole = read(list(map(unquote, files)), whole_files=True)
+            rows = rows.where(~F.col("_metadata.file_path").isin(files)).union(whole)
         return rows.withColumn("business_type", F.lit(segment))
 
-    transcripts = [segment_rows(*entry) for entry in paths] or [spark.createDataFrame([], f"{schema}, business_type string")]
+    transcripts = [segment_rows(*entry) for entry in paths]
+    transcripts = transcripts or [spark.createDataFrame([], f"{schema}, business_type string")]
     return _with_numbers(_union(transcripts)).withColumnRenamed("Id", "ticket_id")
 
 
@@ -102,7 +105,8 @@ def read_typed_segments(spark: SparkSession, folder: str, types: SegmentTypes) -
     """``Id`` and the extra columns of each segment that was written with these types. A value of another type fails."""
 
     def schema(segment: str) -> str:
-        return ", ".join(["Id bigint", *(f"{quoted(column)} {VALUE_TYPES[kind]}" for column, kind in types[segment].items())])
+        extras = (f"{quoted(column)} {VALUE_TYPES[kind]}" for column, kind in types[segment].items())
+        return ", ".join(["Id bigint", *extras])
 
     return {
         segment: spark.read.schema(schema(segment)).options(mode="FAILFAST", **WHOLE_TEXTS).json(f"{folder}/{name}")
@@ -123,7 +127,10 @@ def _segment_entries(spark: SparkSession, folder: str, extension: str) -> Iterat
 def _array_files(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     """For each path, its files in which an array runs over several lines. These cannot be split, unlike all others."""
     opens_array = F.col("value").rlike(r"\A\s*+\[") & ~F.col("value").rlike(r"\]\s*+\z")
-    files = [spark.read.text(path).where(opens_array).select(F.lit(path).alias("path"), "_metadata.file_path") for path in paths]
+    files = [
+        spark.read.text(path).where(opens_array).select(F.lit(path).alias("path"), "_metadata.file_path")
+        for path in paths
+    ]
     return dict(_union(files).groupBy("path").agg(F.collect_set("file_path")).collect()) if files else {}
 
 

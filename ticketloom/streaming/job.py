@@ -154,10 +154,12 @@ class CountOnceJob(StreamJob):
     def _add(self, batch: DataFrame, commit: Commit) -> None:
         identity, period = list(self.identity), self.identity[0]
         events = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")).withColumn("is_new", F.lit(True))
-        events, figures = materialize_tallying(events, {"rows": "count(*)", "periods": f"to_json(collect_set({period}))"})
+        tally = {"rows": "count(*)", "periods": f"to_json(collect_set({period}))"}
+        events, figures = materialize_tallying(events, tally)
         has_history = bool(self.store.folders("seen"))
         if has_history:
-            seen = self.store.read("seen").where(F.col(period).isin(*map(date.fromisoformat, json.loads(figures["periods"]))))
+            touched = map(date.fromisoformat, json.loads(figures["periods"]))
+            seen = self.store.read("seen").where(F.col(period).isin(*touched))
             seen = seen.join(broadcast_if_small(events.select(*identity), figures["rows"]), identity, "left_semi")
             events = events.drop("is_new").join(seen.withColumn("is_new", F.lit(False)), identity, "left")
             events = materialize(events.fillna({"is_new": True}))
