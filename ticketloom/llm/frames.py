@@ -67,7 +67,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
 
 
 def training_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int) -> pa.Table:
-    """A repeatable sample of distinct rows for the driver, with at most ``max_bytes`` in the text ``column``.
+    """A repeatable sample of distinct rows to fit a model to, with at most ``max_bytes`` in the text ``column``.
 
     A row that would take more than an eighth of these bytes is never drawn.
     """

@@ -1,6 +1,6 @@
 """The main text of web pages, chosen block by block by a conditional random field.
 
-The field is fitted on the driver to a bounded sample of labelled pages. Extraction shuffles nothing.
+The field is fitted in one process, to a bounded sample of labelled pages. Extraction shuffles nothing.
 """
 
 from collections.abc import Callable, Iterator, Sequence

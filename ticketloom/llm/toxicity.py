@@ -40,16 +40,16 @@ _SUBSTRING_COUNTERS = 1 << 22
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The driver fits the model to at most ``max_texts`` texts and ``max_bytes`` of text of each label."""
+    """The model is fitted in one process, to at most ``max_texts`` texts and ``max_bytes`` of text of each label."""
 
     max_texts: int = 3000
     max_bytes: int = 6 << 20
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 1024
     cost: float = 3.0
-    # Each round adds the words of this many clean sentences that the model finds worst.
-    rounds: int = 4
-    clean_words_per_round: int = 1500
+    # Each fit adds the words of this many clean sentences that the model finds worst.
+    fits: int = 4
+    clean_words_per_fit: int = 1500
     # Of the commonest toxic words, those that clean texts hardly use are also learnt with a letter inserted.
     disguised_words: int = 150
 
@@ -90,13 +90,13 @@ def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining
 
     words, margins = sentences.spellings, _first_guess(sentences, is_toxic)
     clean_texts = _texts_per_word(sentences, ~is_toxic[sentences.text])
-    clean_words = _highest(np.flatnonzero(clean_texts), clean_texts, training.clean_words_per_round)
-    for _ in range(training.rounds):
+    clean_words = _highest(np.flatnonzero(clean_texts), clean_texts, training.clean_words_per_fit)
+    for _ in range(training.fits):
         toxic_places, clean_places = _label_sentences(sentences, is_toxic, margins)
         toxic_texts = _texts_per_word(sentences, toxic_places)
-        toxic_words = _highest(np.flatnonzero(toxic_texts), toxic_texts, training.clean_words_per_round)
+        toxic_words = _highest(np.flatnonzero(toxic_texts), toxic_texts, training.clean_words_per_fit)
         unseen = np.setdiff1d(sentences.word[clean_places], clean_words)
-        clean_words = np.union1d(clean_words, _highest(unseen, margins, training.clean_words_per_round))
+        clean_words = np.union1d(clean_words, _highest(unseen, margins, training.clean_words_per_fit))
 
         landmarks = toxic_words[: training.landmarks // 2]
         landmarks = np.union1d(landmarks, _highest(clean_words, margins, training.landmarks - len(landmarks)))
