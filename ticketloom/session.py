@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.speculation": "false",
     # Let Spark remove its own checkpoints once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams keep their state for good, so it must be able to outgrow memory.
+    # Streams that have state keep it for good, so it must be able to outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
