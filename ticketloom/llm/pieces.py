@@ -5,15 +5,15 @@ so a text's ids are those of its chunks, and each distinct chunk of the corpus i
 
 1. Tasks turn their documents into blocks: a list of distinct chunks, and for each position a slot in that list.
 2. The lists are dealt into buckets by the chunks' hashes. Each bucket builds its part of the table.
-3. The ids return to their blocks by slot, and are laid out by position.
+3. The ids return to their blocks by slot, and are laid out by position. The positions wait in the shared folder.
 
 A block asks for a chunk once, so the commonest word weighs no more in its bucket than any other that all blocks hold.
 Lists travel compressed, since a shuffled row for each word would be several times the size of the corpus.
 """
 
-import hashlib
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,18 +22,21 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from ticketloom.llm import arrays
 from ticketloom.llm.arrays import binary_array, offsets_of, pack_integers, text_bytes, unpack_integers
 from ticketloom.llm.frames import whole_text
 from ticketloom.llm.piece_model import MARKER, PieceModel, marked_texts
-from ticketloom.sources.scratch import materialize_tallying
+from ticketloom.llm.shared_files import create_file, open_file, unused_folder_uri
+from ticketloom.sources.scratch import materialize_tallying, working_folder
 from ticketloom.sources.tables import open_table
 
 BLOCK_BYTES = 16 << 20
 BUCKET_CHUNKS = 250_000
 
-_DECODED_IDS = 250_000
+# A task lays out, or decodes, about this many ids at a time.
+_IDS_AT_ONCE = 250_000
 
 
 def encode_documents(
@@ -44,63 +47,87 @@ def encode_documents(
     A null text counts as empty and has only these two. A text of any length is encoded whole. Ids are merely carried
     along, so null and repeated ids and repeated rows each get their row. No rows give none. Other columns are ignored.
     """
-    id_type = docs.select("doc_id").dtypes[0][1]
-    blocks = docs.select("doc_id", whole_text()).toDF("doc_id", "text").mapInArrow(
-        partial(_cut_blocks, block_bytes=block_bytes),
-        f"doc_ids array<{id_type}>, chunk_counts binary, slots binary, n_chunks bigint, lengths binary, chunks binary",
-    )
-    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-    blocks, figures = materialize_tallying(blocks, {"chunks": "coalesce(sum(n_chunks), 0)"})
+    return _encode(docs, model, lambda ids: {"ids": ids}, "ids array<int>", block_bytes, bucket_chunks)
 
-    deal = partial(_deal_chunks, buckets=max(1, math.ceil(figures["chunks"] / bucket_chunks)))
-    answers = (
-        blocks.select("block", "lengths", "chunks")
-        .mapInArrow(deal, "bucket bigint, block bigint, slot_gaps binary, lengths binary, chunks binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda asked: _segment(asked, model), "block bigint, slot_gaps binary, lengths binary, ids binary")
-    )
-    layouts = blocks.select("block", "doc_ids", "chunk_counts", "slots")
-    return (
-        layouts.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda layout, found: _lay_out(layout, found, model), f"doc_id {id_type}, ids array<int>")
-    )
+
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like ``encode_documents``, with ``packed_ids`` (little-endian 32-bit integers) and their ``decoded`` text."""
+    processor = model.processor()
+
+    def outputs(ids: pa.ListArray) -> dict[str, pa.Array]:
+        packed = binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy().astype(np.int64))
+        return {"packed_ids": packed.cast(pa.binary()), "decoded": _decoded(ids, processor)}
+
+    return _encode(docs, model, outputs, "packed_ids binary, decoded string", BLOCK_BYTES, BUCKET_CHUNKS)
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
     """The text that the SentencePiece library makes of a list of ids. A null list gives an empty text."""
+    processor = model.processor()
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = model.processor()
-        for lists in batches:
-            texts = [
-                pa.array([processor.decode(ids.tolist()) or "" for ids in _id_arrays(lists[rows])], pa.string())
-                for rows in arrays.bounded_slices(lists.offsets.to_numpy(), _DECODED_IDS)
-            ]
-            yield pa.concat_arrays(texts)
+    def decode(lists: pa.Array) -> pa.Array:
+        slices = arrays.bounded_slices(lists.offsets.to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([_decoded(lists[rows], processor) for rows in slices])
 
     return F.arrow_udf(decode, "string")(F.coalesce(ids, F.array()))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the number of its ids and digests of the ids and the decoded text."""
-    model = PieceModel.load(model_path)
-    return encode_documents(open_table(spark, data_dir, "documents"), model).select(
+    return encode_and_decode(open_table(spark, data_dir, "documents"), PieceModel.load(model_path)).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), model), 256).alias("decoded_sha256"),
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
-def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _encode(
+    docs: DataFrame,
+    model: PieceModel,
+    outputs: Callable[[pa.ListArray], dict[str, pa.Array]],
+    output_schema: str,
+    block_bytes: int,
+    bucket_chunks: int,
+) -> DataFrame:
+    """``doc_id`` and the ``outputs`` for its ids, which are made in the same worker as the ids themselves."""
+    folder = unused_folder_uri(docs.sparkSession, working_folder(docs.sparkSession, "positions"))
+    texts = docs.select("doc_id", whole_text()).toDF("doc_id", "text")
+    cut = partial(_cut_blocks, folder=folder, block_bytes=block_bytes)
+    blocks = texts.mapInArrow(cut, "block string, n_chunks bigint, lengths binary, chunks binary")
+    # From here on, the blocks are those of each task's one successful attempt.
+    blocks, figures = materialize_tallying(blocks, {"blocks": "count(*)", "chunks": "coalesce(sum(n_chunks), 0)"})
+
+    def lay_out(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids in _lay_out(pa.Table.from_batches(answers), folder, model):
+            yield pa.record_batch({"doc_id": doc_ids, **outputs(ids)})
+
+    buckets = max(1, math.ceil(figures["chunks"] / bucket_chunks))
+    request = "block string, slot_gaps binary, lengths binary"
+    return (
+        blocks.mapInArrow(partial(_deal_chunks, buckets=buckets), f"bucket int, {request}, chunks binary")
+        .repartitionById(buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda asked: _segment(asked, model), f"{request}, ids binary")
+        .repartition(max(1, figures["blocks"]), "block")
+        .groupBy("block")
+        .applyInArrow(lay_out, f"doc_id {texts.dtypes[0][1]}, {output_schema}")
+    )
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch], folder: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Yield each block's distinct chunks, and store its positions under its name, which no other attempt can have."""
     for batch in batches:
         for rows in arrays.text_slices(batch["text"], block_bytes):
             chunks, chunk_counts = _split_chunks(batch["text"][rows])
             distinct, slots = _by_frequency(chunks)
-            block = {"chunk_counts": pack_integers(chunk_counts), "slots": pack_integers(slots), "n_chunks": len(distinct)}
-            doc_ids = arrays.list_array(batch["doc_id"][rows], np.array([len(chunk_counts)]))
-            yield pa.RecordBatch.from_pylist([block | _pack_chunks(distinct)]).add_column(0, "doc_ids", doc_ids)
+            block, positions = uuid.uuid4().hex, {"slots": pack_integers(slots)}
+            documents = pa.record_batch({"doc_id": batch["doc_id"][rows], "chunks": chunk_counts}, metadata=positions)
+            with create_file(f"{folder}/{block}") as file, pa.ipc.new_stream(file, documents.schema) as writer:
+                writer.write_batch(documents)
+            # A block comes back through its answers, so even one of empty texts has to ask for something.
+            asked = distinct if len(distinct) else pa.array([" "])
+            yield pa.RecordBatch.from_pylist([{"block": block, "n_chunks": len(asked)} | _pack_chunks(asked)])
 
 
 def _split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -129,12 +156,11 @@ def _deal_chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
             chunks = _unpack_chunks(block)
             data, offsets = text_bytes(chunks)
             requests = [
-                {"bucket": bucket, "block": block["block"], "slot_gaps": pack_integers(np.diff(slots, prepend=0))}
-                | _pack_chunks(chunks.take(slots))
+                {"bucket": np.int32(bucket), "block": block["block"]}
+                | {"slot_gaps": pack_integers(np.diff(slots, prepend=0)), **_pack_chunks(chunks.take(slots))}
                 for bucket, slots in arrays.grouped(arrays.hash_spans(data, offsets[:-1], offsets[1:]) % buckets)
             ]
-            if requests:
-                yield pa.RecordBatch.from_pylist(requests)
+            yield pa.RecordBatch.from_pylist(requests)
 
 
 def _segment(requests: pa.Table, model: PieceModel) -> pa.Table:
@@ -146,7 +172,8 @@ def _segment(requests: pa.Table, model: PieceModel) -> pa.Table:
     lone_marker = [processor.piece_to_id(MARKER)]
     words = [chunk[1:].decode() for chunk in encoded.dictionary.to_pylist()]
     table = pa.array([ids or lone_marker for ids in processor.encode(words)], pa.list_(pa.int32()))
-    answers = [table.take(codes) for codes in np.split(encoded.indices.to_numpy(), np.cumsum(list(map(len, asked)))[:-1])]
+    between_requests = np.cumsum(list(map(len, asked)))[:-1]
+    answers = [table.take(codes) for codes in np.split(encoded.indices.to_numpy(), between_requests)]
     return (
         requests.select(["block", "slot_gaps"])
         .append_column("lengths", [[pack_integers(ids.value_lengths().to_numpy()) for ids in answers]])
@@ -154,20 +181,24 @@ def _segment(requests: pa.Table, model: PieceModel) -> pa.Table:
     )
 
 
-def _lay_out(layout: pa.Table, answers: pa.Table, model: PieceModel) -> pa.Table:
-    """The ids of one block's documents."""
+def _lay_out(answers: pa.Table, folder: str, model: PieceModel) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """One block's documents, some at a time: their own ids, and those of their pieces."""
 
     def unpacked(column: str) -> list[np.ndarray]:
-        return [np.empty(0, np.int64), *map(unpack_integers, answers[column].to_pylist())]
+        return list(map(unpack_integers, answers[column].to_pylist()))
 
     table = arrays.list_array(np.concatenate(unpacked("ids")).astype(np.int32), np.concatenate(unpacked("lengths")))
     table = table.take(np.argsort(np.concatenate([np.cumsum(gaps) for gaps in unpacked("slot_gaps")])))
-    placed = table.take(unpack_integers(layout["slots"][0].as_py()))
-    bounds = placed.offsets.to_numpy()[offsets_of(unpack_integers(layout["chunk_counts"][0].as_py()))]
+    with open_file(f"{folder}/{answers['block'][0]}") as file:
+        documents = pa.ipc.open_stream(file).read_next_batch()
+    slots, starts = unpack_integers(documents.schema.metadata[b"slots"]), offsets_of(documents["chunks"].to_numpy())
     processor = model.processor()
-    frames = np.tile([processor.bos_id(), processor.eos_id()], len(bounds) - 1)
-    ids = np.insert(placed.values.to_numpy(), np.repeat(bounds, 2)[1:-1], frames)
-    return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": arrays.list_array(ids, np.diff(bounds) + 2)})
+    for rows in arrays.bounded_slices(starts, _IDS_AT_ONCE):
+        placed = table.take(slots[starts[rows.start] : starts[rows.stop]])
+        bounds = placed.offsets.to_numpy()[starts[rows.start : rows.stop + 1] - starts[rows.start]]
+        frames = np.tile([processor.bos_id(), processor.eos_id()], len(bounds) - 1)
+        ids = np.insert(placed.values.to_numpy(), np.repeat(bounds, 2)[1:-1], frames)
+        yield documents["doc_id"][rows], arrays.list_array(ids, np.diff(bounds) + 2)
 
 
 def _pack_chunks(chunks: pa.Array) -> dict[str, bytes]:
@@ -179,9 +210,5 @@ def _unpack_chunks(row: dict[str, bytes]) -> pa.Array:
     return binary_array(zstandard.decompress(row["chunks"]), offsets_of(unpack_integers(row["lengths"])))
 
 
-def _id_arrays(lists: pa.ListArray) -> list[np.ndarray]:
-    return [ids.values.to_numpy() for ids in lists]
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_arrays(lists)], pa.string())
+def _decoded(lists: pa.ListArray, processor: SentencePieceProcessor) -> pa.Array:
+    return pa.array([processor.decode(ids.values.to_numpy().tolist()) or "" for ids in lists], pa.string())
