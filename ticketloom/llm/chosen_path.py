@@ -27,11 +27,12 @@ from ticketloom.llm.arrays import map_texts
 from ticketloom.llm.frames import DOCUMENT_KEY, attach_findings, document_key, join_salted, whole_text
 from ticketloom.llm.shingles import SKETCH_SIZE, TOKEN_BYTES
 from ticketloom.operators.graphs import connected_components
-from ticketloom.operators.relational import broadcast_checked
+from ticketloom.operators.relational import broadcast_checked, broadcast_if_small, in_full_tasks, join_lookup
 from ticketloom.sources.scratch import materialize, materialize_tallying
 from ticketloom.sources.tables import open_table
 
 _SKETCH_SLICE_BYTES = 256 << 10
+_SKETCHES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -86,12 +87,12 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     rows, texts = _distinct_texts(docs, settings)
     tiles = _tiles(docs, texts, settings)
     counted = tiles.applyInArrow(lambda tile: _count_links(tile, settings), "node binary, links bigint, leader binary")
-    counted = materialize(counted)
+    counted = _stored(counted)
     components = connected_components(counted.where("node != leader").selectExpr("node AS a", "leader AS b"))
 
     links = counted.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     members = texts.select("node", "first", "copies").join(links, "node", "left").where("copies > 1 OR links > 0")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
+    members = _stored(members.withColumn("component", F.coalesce("component", "node")))
     classes = members.groupBy("component").agg(F.min("first").alias("head"), F.sum("copies").alias("class_size"))
     placed = join_salted(rows.drop("sketch", "bytes"), join_salted(members, classes, "component", "node"), "node", "doc_id", "left")
     own_key = F.struct(*DOCUMENT_KEY)
@@ -153,45 +154,55 @@ def _candidate_edges(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
         tokens = [F.substring("sketch", F.pmod(draw, SKETCH_SIZE) * TOKEN_BYTES + 1, TOKEN_BYTES) for draw in draws]
         return members.select(F.explode(F.array(*map(F.xxhash64, draws, tokens))).alias("path"), "node", "sketch")
 
-    def in_company(members: DataFrame) -> DataFrame:
-        sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        return join_salted(members, sizes, "path", "node")
-
     def compare(buckets: pa.Array) -> pa.Array:
         return shingles.compare_sketches(buckets, settings.least_agreement)
 
     compared = F.arrow_udf(compare, "leaders array<bigint>, mean_similarity double")(F.col("members.sketch"))
-    is_large = f"size > {settings.bucket_texts}"
     roots = sketches.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(settings.runs))))
     # Most texts are alone after the first split, so their sketches stay where they are.
-    members = in_company(split(roots).drop("sketch")).join(sketches, "node")
-    edges = []
-    while True:
-        part = F.pmod(F.xxhash64("node", "path"), F.ceil(F.col("size") / settings.bucket_texts))
-        parts = members.groupBy("path", "size", part).agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
-        parts = parts.withColumn("members", F.sort_array("members")).withColumn("compared", compared).selectExpr(
+    first_steps = split(roots).drop("sketch")
+    shared = first_steps.groupBy("path").count().where("count > 1").select("path")
+    members = join_salted(first_steps, shared, "path", "node").join(sketches, "node")
+    members, figures = materialize_tallying(members, {"members": "count(*)"})
+    size, edges = figures["members"], []
+    while size:
+        members = in_full_tasks(members, size, _SKETCHES_PER_TASK)
+        n_parts = F.ceil(F.count("*") / settings.bucket_texts).alias("n_parts")
+        large = in_full_tasks(members.groupBy("path").agg(n_parts).where("n_parts > 1"), size)
+        parts = (
+            join_lookup(members, broadcast_if_small(large, size // settings.bucket_texts), ["path"], "left")
+            .groupBy("path", F.pmod(F.xxhash64("node", "path"), "n_parts").alias("part"))
+            .agg(F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members"))
+            .where("size(members) > 1 OR part IS NOT NULL")
+        )
+        parts = in_full_tasks(parts, size, _SKETCHES_PER_TASK).withColumn("compared", compared)
+        pair = "(leader, place) -> struct(members[place].node AS a, members[int(leader)].node AS b)"
+        parts = parts.selectExpr(
             "path",
             "compared.mean_similarity",
-            "transform(compared.leaders, (leader, i) -> struct(members[i].node AS a, members[int(leader)].node AS b)) AS edges",
-            f"IF({is_large}, members, NULL) AS members",
+            f"transform(compared.leaders, {pair}) AS edges",
+            "IF(part IS NULL, array(), members) AS members",
         )
-        parts, figures = materialize_tallying(parts, {"large": "count(members)"})
+        parts, figures = materialize_tallying(parts, {"in_large_buckets": "sum(size(members))"})
         edges.append(parts.select(F.inline("edges")))
-        if not figures["large"]:
-            return reduce(DataFrame.union, edges).where("a != b")
+        if not figures["in_large_buckets"]:
+            break
 
-        large = parts.where("members IS NOT NULL").selectExpr("path", "mean_similarity", "members", "members[0].node AS node")
+        large = parts.where("size(members) > 0")
         is_dense = F.avg("mean_similarity") * settings.branches >= 1
-        hubs = large.groupBy("path").agg(F.when(is_dense, F.min("node")).alias("hub"))
-        large = materialize(join_salted(large, hubs, "path", "node")).select("path", "hub", F.inline("members"))
+        hubs = large.groupBy("path").agg(F.when(is_dense, F.expr("min(members[0].node)")).alias("hub"))
+        hubs = broadcast_if_small(in_full_tasks(hubs, size), size // settings.bucket_texts)
+        large = join_lookup(large, hubs, ["path"]).select("path", "hub", F.inline("members"))
+        large, figures = materialize_tallying(large, {"to_split": "count_if(hub IS NULL)"})
         edges.append(large.where("hub IS NOT NULL").select("node", "hub"))
-        members = in_company(split(large.where("hub IS NULL")))
+        members, size = split(large.where("hub IS NULL")), figures["to_split"] * settings.branches
+    return reduce(DataFrame.union, edges, sketches.selectExpr("node AS a", "node AS b").limit(0)).where("a != b")
 
 
 def _tiles(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> GroupedData:
     """The candidates' texts. A neighbourhood is cut into blocks, and a tile holds one block or two."""
     neighbourhoods = connected_components(_candidate_edges(texts.select("node", "sketch"), settings))
-    members = materialize(texts.drop("sketch").join(neighbourhoods, "node"))
+    members = _stored(texts.drop("sketch").join(neighbourhoods, "node"))
     needed = F.greatest(F.count("*") / settings.block_texts, F.sum("bytes") / settings.block_bytes)
     blocks = members.groupBy("component").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
     wanted = join_salted(members, blocks, "component", "node").select("first.*", "node", "copies", "component", "blocks")
@@ -206,6 +217,12 @@ def _tiles(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> Grouped
     )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once that are usually far fewer than the documents."""
+    rows, figures = materialize_tallying(rows, {"rows": "count(*)"})
+    return in_full_tasks(rows, figures["rows"])
+
+
 def _tile_similarities(tile: pa.Table, settings: JoinSettings) -> np.ndarray:
     """The similarities of the pairs that belong to this tile, and zero for all others."""
     blocks = tile["block"].to_numpy()
