@@ -34,6 +34,7 @@ TOLERANCE = 0.02
 # A ticket's tags share one probability, so each of several gets only a part of it.
 MIN_TAG_PROBABILITY = 0.2
 
+_STOPPING = {"maxIter": ITERATION_LIMIT, "tol": TOLERANCE}
 _LABELS = ("reviewed_category", "reviewed_tags")
 
 
@@ -52,7 +53,7 @@ class TechnicalTriage(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        classifier = LogisticRegression(family="binomial", **_penalty(0.8, examples))
+        classifier = LogisticRegression(family="binomial", **_ridge(examples))
         return [*hashing_stages("terms", TERM_BUCKETS, "features"), classifier]
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
@@ -80,7 +81,7 @@ class CategoryClassifier(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        return _classifier_stages(CATEGORY_BUCKETS, 0.8, examples)
+        return _classifier_stages(CATEGORY_BUCKETS, examples)
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
         likeliest = F.array_max(_class_probabilities(model))
@@ -111,7 +112,7 @@ class TagClassifier(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        return _classifier_stages(TAG_BUCKETS, 0.5, examples)
+        return _classifier_stages(TAG_BUCKETS, examples)
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
         likely = F.filter(_class_probabilities(model), lambda tag: tag["probability"] >= MIN_TAG_PROBABILITY)
@@ -138,7 +139,7 @@ class ResolutionTimeModel(Predictor):
 
     @classmethod
     def _stages(cls, examples: int) -> list[Estimator]:
-        regression = LinearRegression(solver="l-bfgs", **_penalty(2, examples))
+        regression = LinearRegression(solver="l-bfgs", **_elastic_net(examples))
         return [*hashing_stages("terms", TERM_BUCKETS, "features"), regression]
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
@@ -205,17 +206,21 @@ def _labelled_tickets(spark: SparkSession, data_dir: str, as_of: date) -> tuple[
     return tickets.where(is_history), tickets.where(~is_history)
 
 
-def _penalty(strength: float, examples: int) -> dict[str, float]:
-    """An elastic net that picks the few telling terms. It eases as more examples make chance patterns rarer."""
-    stopping = {"maxIter": ITERATION_LIMIT, "tol": TOLERANCE}
-    return {"regParam": strength / math.sqrt(examples), "elasticNetParam": 0.5, **stopping}
+def _ridge(examples: int) -> dict[str, float]:
+    """The same prior for every term's weight, so that a rare term gains weight only as its examples add up."""
+    return {"regParam": 6 / examples, "standardization": False, **_STOPPING}
 
 
-def _classifier_stages(buckets: int, strength: float, examples: int) -> list[Estimator]:
+def _elastic_net(examples: int) -> dict[str, float]:
+    """A penalty that picks the few telling terms. It eases as more examples make chance patterns rarer."""
+    return {"regParam": 2 / math.sqrt(examples), "elasticNetParam": 0.5, **_STOPPING}
+
+
+def _classifier_stages(buckets: int, examples: int) -> list[Estimator]:
     return [
         StringIndexer(inputCol="class_name", outputCol="label", stringOrderType="alphabetAsc"),
         *hashing_stages("terms", buckets, "features"),
-        LogisticRegression(family="multinomial", **_penalty(strength, examples)),
+        LogisticRegression(family="multinomial", **_ridge(examples)),
     ]
 
 
