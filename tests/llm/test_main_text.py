@@ -73,6 +73,9 @@ def test_odd_pages_and_markup_that_training_never_saw(spark, model):
         (None, ""),
         ("", ""),
         ("<nav><a href='/'>Only a menu</a></nav>", ""),
+        ("<div class='post has-sidebar comments-open'><header><h1>Title</h1>Byline</header><p>Text", "Title\nText"),
+        ("<main><div>Home</div><article><p>The whole story.</article><h2>More</h2></main>", "The whole story."),
+        ("<b><article>Fish &" + "<i>" * 50_000 + "</b>" * 50_000 + "<a " * 50_000, "Fish &"),
         (prose(50, 1), prose(50, 1)),
         (f"<ul><li><a href='/'>Home</a></ul><div><h1>Title</h1><p>{prose(50, 2)}</div>", f"Title\n{prose(50, 2)}"),
         ("</p></div><![bogus]><article>" + "<div><b>" * 5000 + "Deep.", "Deep."),

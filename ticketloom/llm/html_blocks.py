@@ -1,9 +1,10 @@
 """A page as the leaf blocks of its DOM: the runs of visible text between block-level tags, with their ancestors."""
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from itertools import filterfalse
 
 # HTML elements, by how browsers lay them out.
 _BLOCK_TAGS = frozenset(
@@ -17,52 +18,56 @@ _INVISIBLE_TAGS = frozenset("iframe noscript object script select style svg temp
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# What tags, roles and the words in class names and ids say about an element. An article may lie inside a frame, such
+# Cues are tags, roles and, with a dot in front, words in class names and ids. An article may lie inside a frame, such
 # as a form around the whole page, but one that lies aside, such as a comment, is never the page's own.
 CONTENT, FRAME, ASIDE = "content", "frame", "aside"
-_REGION_OF_TAG = {
-    **dict.fromkeys(("article", "main"), CONTENT),
-    **dict.fromkeys(("header", "form", "button", "label", "search", "banner"), FRAME),
-    **dict.fromkeys(("nav", "aside", "footer", "menu", "dialog"), ASIDE),
-    **dict.fromkeys(("navigation", "complementary", "contentinfo", "alert", "alertdialog"), ASIDE),
+_CUES = {
+    CONTENT: "article main .article .content .entry .main .post .story",
+    FRAME: """header form button label search banner .ad .ads .advert .advertisement .banner .breadcrumb .breadcrumbs
+        .consent .cookie .cookies .footer .header .masthead .menu .modal .nav .navbar .navigation .newsletter .notice
+        .pagination .popup .promo .share .sidebar .social .sponsor .sponsored .subscribe .widget""",
+    ASIDE: """nav aside footer menu dialog navigation complementary contentinfo alert alertdialog
+        .comment .comments .recommended .related .replies .reply .teaser""",
 }
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_FRAME_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo share sidebar social sponsor sponsored
-    subscribe widget""".split()
-)
-_ASIDE_WORDS = frozenset("comment comments recommended related replies reply teaser".split())
+REGION_OF_CUE = {cue: region for region, cues in _CUES.items() for cue in cues.split()}
+# Class names such as has-sidebar or comments-open describe the page, and not the element that carries them.
+_STATE_NAME = re.compile(r"(?:has|with|without|no|category|tag)-.*|.*-(?:open|closed|enabled|disabled)")
 
 
 @dataclass(frozen=True)
 class Block:
-    """``tag`` is the nearest block-level ancestor, and ``region`` what the markup calls the block, if anything."""
+    """``tag`` is the nearest block-level ancestor, and ``cue`` the ancestors' most telling markup, if any."""
 
     text: str
     tag: str
     ancestors: frozenset[str]
-    region: str | None
+    cue: str | None
+    is_in_content: bool
     link_share: float
 
+    @property
+    def region(self) -> str | None:
+        return REGION_OF_CUE.get(self.cue)
+
 
 @dataclass(frozen=True)
 class _Element:
     tag: str
     ancestors: frozenset[str]
-    region: str | None
+    cue: str | None
     block_depth: int
     is_visible: bool
+    is_in_content: bool
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and each run of white space as one space."""
     parser = _BlockParser()
-    # Browsers read a marked section as a comment, while the parser rejects unknown ones.
-    parser.feed(html.replace("<![", "<!"))
-    parser.close()
+    # Browsers read a marked section as a comment, while the parser rejects unknown ones. A last tag flushes the
+    # text. Closing the parser instead would search an unfinished tag or comment again from each of its characters.
+    parser.feed(html.replace("<![", "<!") + "<hr>")
     parser.end_block()
-    return parser.blocks
+    return _narrowed_to_article(parser.blocks)
 
 
 class _BlockParser(HTMLParser):
@@ -71,8 +76,8 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", frozenset(), None, 0, True)]
-        self._open_tags: Counter[str] = Counter()
+        self._open = [_Element("", frozenset(), None, block_depth=0, is_visible=True, is_in_content=False)]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -87,24 +92,25 @@ class _BlockParser(HTMLParser):
         parent, attributes = self._open[-1], dict(attrs)
         is_noted = (tag in _BLOCK_TAGS or tag == "a") and tag not in parent.ancestors
         is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        cue = _cue(tag, attributes, parent)
         element = _Element(
             tag,
             parent.ancestors | {tag} if is_noted else parent.ancestors,
-            _region(tag, attributes, parent),
+            cue,
             len(self._open) if tag in _BLOCK_TAGS or tag in _INVISIBLE_TAGS else parent.block_depth,
             parent.is_visible and tag not in _INVISIBLE_TAGS and not is_hidden,
+            parent.is_in_content or REGION_OF_CUE.get(cue) == CONTENT,
         )
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
+        if not self._depths[tag]:
             return
         if tag in _BLOCK_TAGS:
             self.end_block()
         # An inline end tag never ends a block.
-        inline = (self._open[depth].tag for depth in range(len(self._open) - 1, self._open[-1].block_depth, -1))
-        if tag in _BLOCK_TAGS or tag in _INVISIBLE_TAGS or tag in inline:
+        if tag in _BLOCK_TAGS or tag in _INVISIBLE_TAGS or self._depths[tag][-1] > self._open[-1].block_depth:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -117,10 +123,10 @@ class _BlockParser(HTMLParser):
             filled = [(len(data), element) for data, element in runs if data.strip()]
             linked = sum(chars for chars, element in filled if "a" in element.ancestors)
             block = self._open[filled[0][1].block_depth]
-            regions = {element.region for _, element in filled}
-            region = regions.pop() if len(regions) == 1 else block.region
+            cues = {element.cue for _, element in filled}
+            cue = cues.pop() if len(cues) == 1 else block.cue
             link_share = linked / sum(chars for chars, _ in filled)
-            self.blocks.append(Block(text, block.tag, block.ancestors, region, link_share))
+            self.blocks.append(Block(text, block.tag, block.ancestors, cue, block.is_in_content, link_share))
 
     def _block_tag(self) -> str:
         return self._open[self._open[-1].block_depth].tag
@@ -128,24 +134,39 @@ class _BlockParser(HTMLParser):
     def _close(self, tag: str) -> None:
         while True:
             closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            self._depths[closed].pop()
             if closed == tag:
                 return
 
 
-def _region(tag: str, attributes: dict[str, str | None], parent: _Element) -> str | None:
-    if parent.region == ASIDE or tag in ("html", "body"):
-        return parent.region
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    is_heading = tag[0] == "h" and tag[1:].isdigit()
+def _cue(tag: str, attributes: dict[str, str | None], parent: _Element) -> str | None:
+    if REGION_OF_CUE.get(parent.cue) == ASIDE or tag in ("html", "body"):
+        return parent.cue
     # A heading's id merely repeats its words.
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+", names)} if attributes and not is_heading else set()
-    by_tag = _REGION_OF_TAG.get(attributes.get("role")) or _REGION_OF_TAG.get(tag)
-    if words & _ASIDE_WORDS:
-        return ASIDE
-    if by_tag:
-        return by_tag
-    if words & _FRAME_WORDS:
-        return FRAME
-    is_title = tag == "h1" and "article" in parent.ancestors
-    return CONTENT if is_title or (parent.region is None and words & _CONTENT_WORDS) else parent.region
+    is_heading = tag[0] == "h" and tag[1:].isdigit()
+    named = _named_cues(attributes) if attributes and not is_heading else {}
+    by_tag = next((name for name in (attributes.get("role"), tag) if name in REGION_OF_CUE), None)
+    if own := named.get(ASIDE) or by_tag or named.get(FRAME):
+        return own
+    if tag == "h1" and parent.is_in_content and parent.cue in ("header", ".header"):
+        return "article"
+    return named.get(CONTENT, parent.cue) if parent.cue in (None, "form") else parent.cue
+
+
+def _named_cues(attributes: dict[str, str | None]) -> dict[str | None, str]:
+    """A cue of each region that the class names and the id hold."""
+    names = filterfalse(_STATE_NAME.fullmatch, f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split())
+    cues = (f".{word.lower()}" for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))
+    return {REGION_OF_CUE.get(cue): cue for cue in cues}
+
+
+def _narrowed_to_article(blocks: list[Block]) -> list[Block]:
+    """Where article elements hold most of the content, the wider containers around them mark only the title."""
+
+    def is_around(block: Block) -> bool:
+        return block.region == CONTENT and "article" not in block.ancestors and block.tag != "h1"
+
+    around = sum(len(block.text) for block in blocks if is_around(block))
+    if around >= sum(len(block.text) for block in blocks if block.region == CONTENT and "article" in block.ancestors):
+        return blocks
+    return [replace(block, cue=None) if is_around(block) else block for block in blocks]

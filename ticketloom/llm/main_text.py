@@ -3,6 +3,7 @@
 The field is fitted in one process, to a bounded sample of labelled pages. Extraction shuffles nothing.
 """
 
+import random
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from difflib import SequenceMatcher
@@ -15,21 +16,20 @@ from pyspark.sql import functions as F
 from ticketloom.llm.arrays import map_texts
 from ticketloom.llm.crf import ChainCrf, Features
 from ticketloom.llm.frames import training_sample, whole_text
-from ticketloom.llm.html_blocks import ASIDE, CONTENT, FRAME, Block, leaf_blocks
+from ticketloom.llm.html_blocks import CONTENT, REGION_OF_CUE, Block, leaf_blocks
 from ticketloom.operators.relational import with_computed
 from ticketloom.sources.tables import open_table
 
 TRAINING_PAGES = 600
 TRAINING_BYTES = 8 << 20
 
-# The weights that training starts from, and that hold for markup which the sample lacks.
-_PRIOR = {
-    f"region={CONTENT}": 8.0,
-    f"region={FRAME}": -16.0,
-    f"region={ASIDE}": -16.0,
-    "region=outside": -8.0,
-    "plain": 1.0,
-}
+# Weights for the markup that a sample happens to lack. Whatever the sample shows is learnt from zero.
+_UNSEEN_WEIGHTS = {
+    f"cue={cue} in_content={is_in_content}": 16.0 if region == CONTENT else -32.0
+    for cue, region in REGION_OF_CUE.items()
+    for is_in_content in (False, True)
+} | {"region=outside": -32.0, "plain": 1.0}
+_PENALTY = 0.1
 _TEXT_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li ol p pre td th ul".split())
 _SENTENCE_ENDS = tuple(".!?…。")
 
@@ -48,7 +48,9 @@ def fit_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_byte
             chains += _training_chains(blocks, _labels_from_text(blocks, page["main_text"]))
         elif any(by_markup := [block.region == CONTENT for block in blocks]):
             chains += _training_chains(blocks, by_markup)
-    return ChainCrf.fit(chains, _PRIOR)
+    seen = {name for chain, _ in chains for features in chain for name in features}
+    unseen = {name: weight for name, weight in _UNSEEN_WEIGHTS.items() if name not in seen}
+    return ChainCrf.fit(chains, unseen, _PENALTY)
 
 
 def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
@@ -83,7 +85,8 @@ def block_features(blocks: Sequence[Block]) -> list[Features]:
             f"after={min(len(blocks) - 1 - place, 2)}",
         )
         region = block.region or ("outside" if kind == "marked" else "unknown")
-        return [kind, f"region={region}", *(f"{kind} {name}" for name in own)]
+        cues = [f"cue={block.cue} in_content={block.is_in_content}"] if block.cue else []
+        return [kind, f"region={region}", *cues, *(f"{kind} {name}" for name in own)]
 
     return [features(place, block) for place, block in enumerate(blocks)]
 
@@ -112,11 +115,14 @@ def _labels_from_text(blocks: Sequence[Block], main_text: str) -> list[bool]:
 
 
 def _training_chains(blocks: Sequence[Block], labels: list[bool]) -> Iterator[tuple[list[Features], list[bool]]]:
-    """A page as it is, and as plainer sites would serve it: without telling markup, all in divs, and article only."""
+    """A page as it is, and as other sites might serve it, so that the model does not learn one layout by heart.
+
+    The others are without telling markup, all in divs, the article alone, and marked divs in any order.
+    """
     unmarked = [
         replace(
             block,
-            region=None,
+            cue=None,
             tag=block.tag if block.tag in _TEXT_TAGS else "div",
             ancestors=block.ancestors & _TEXT_TAGS,
         )
@@ -126,3 +132,7 @@ def _training_chains(blocks: Sequence[Block], labels: list[bool]) -> Iterator[tu
     yield block_features(unmarked), labels
     yield block_features([replace(block, tag="div", ancestors=frozenset()) for block in unmarked]), labels
     yield block_features(list(compress(unmarked, labels))), [True] * sum(labels)
+    if any(block.region == CONTENT for block in blocks):
+        order = random.Random(len(blocks)).sample(range(len(blocks)), len(blocks))
+        mixed = [replace(blocks[place], tag="div", ancestors=frozenset(), link_share=0) for place in order]
+        yield block_features(mixed), [labels[place] for place in order]
