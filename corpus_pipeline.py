@@ -4,6 +4,7 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 last return the columns that they were given.
 """
 
+import argparse
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm import chosen_path, decontamination, line_dedup, pieces, toxicity
 from ticketloom.llm.piece_model import PieceModel
+from ticketloom.session import build_session
 from ticketloom.sources.scratch import Passes
 from ticketloom.sources.tables import open_table
 
@@ -66,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, figures = results.write(stage(spark, docs, sf_dir), {"rows": "count(*)"})
         log.info("%s left %d documents", name, figures["rows"])
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
