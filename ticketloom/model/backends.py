@@ -13,10 +13,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ticketloom.model.calling import CALL_SCHEMA, ModelClient, call_until_readable
 from ticketloom.model.clients import CLIENTS_BY_API
-from ticketloom.operators.relational import broadcast_if_small, join_lookup
+from ticketloom.operators.relational import broadcast_checked, join_lookup
 from ticketloom.operators.replies import attempts_made, calls_of, mark_readable
 from ticketloom.settings import DEFAULT_POLICY, CallPolicy
-from ticketloom.sources.scratch import materialize_tallying
 from ticketloom.sources.tables import read_table
 
 SETTINGS_PREFIX = "spark.ticketloom.model"
@@ -89,12 +88,10 @@ class RecordedBackend:
         return f"recorded {self.provider or 'calls'}"
 
     def ask(self, requests: DataFrame, prompt: Column, stage: str) -> DataFrame:
-        requests, figures = materialize_tallying(requests, {"rows": "count(*)"})
         logged = calls_of(self.call_log, stage)
         if self.provider:
             logged = logged.where(F.col("provider") == self.provider)
-        ticket_ids = broadcast_if_small(requests.select("ticket_id"), figures["rows"])
-        wanted = logged.join(ticket_ids, "ticket_id", "left_semi")
+        wanted = join_lookup(logged, broadcast_checked(requests.select("ticket_id")), ["ticket_id"], "left_semi")
         call = "struct(provider, called_at, latency_ms, http_status, reply) AS call"
         calls = (
             attempts_made(mark_readable(wanted), self.policy)
