@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_documents, prose, split_words, unordered, with_clashing_columns
 from tests.support import input_rows
+from ticketloom.llm import shingles
 from ticketloom.llm.chosen_path import (
     JoinSettings,
     jaccard_classes,
@@ -78,6 +79,13 @@ def test_pairs_at_the_very_threshold_are_found_and_those_below_are_not(spark):
     assert found <= expected and len(found) >= 0.995 * len(expected)
 
 
+def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "jaccard_matrix", None)
+    rows = [(number, f"{prose(60, 1)} {number % 2000}") for number in range(3000)]
+    classes = similarity_classes(documents(spark, rows)).groupBy("class_id", "n_links").count()
+    assert unordered(classes) == [(0, 2999, 3000)]
+
+
 def test_tiles_list_each_pair_once(spark):
     rows = crowded_corpus()[40:110]
     expected = ((rows[left][0], rows[right][0], similarity) for left, right, similarity in brute_force_links(rows))

@@ -9,8 +9,9 @@
    run brought its texts together, directly or through others.
 
 Large buckets are dealt into parts and large neighbourhoods into tiles, so every task has a bounded share. Pairs are
-counted inside the tiles and become rows only for ``similar_pairs``. Exact counts still take time in proportion to the
-square of the number of different texts in one neighbourhood.
+counted inside the tiles and become rows only for ``similar_pairs``. The core of a large neighbourhood, the texts within
+half the allowed distance of its centre, are all linked by the triangle inequality, and are counted without being
+compared. Only pairs with a text outside the core take time.
 """
 
 import math
@@ -19,12 +20,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm import shingles
 from ticketloom.llm.arrays import map_texts
-from ticketloom.llm.frames import DOCUMENT_KEY, attach_findings, document_key, join_salted, whole_text
+from ticketloom.llm.frames import DOCUMENT_KEY, attach_findings, document_key, indexes, join_salted, whole_text
 from ticketloom.llm.shingles import SKETCH_SIZE, TOKEN_BYTES
 from ticketloom.operators.graphs import connected_components
 from ticketloom.operators.relational import broadcast_checked, broadcast_if_small, in_full_tasks, join_lookup
@@ -33,6 +34,7 @@ from ticketloom.sources.tables import open_table
 
 _SKETCH_SLICE_BYTES = 256 << 10
 _SKETCHES_PER_TASK = 20_000
+_TEXT_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class JoinSettings:
 
     @property
     def runs(self) -> int:
-        """Enough runs for the recall. One run loses a pair, however deep it goes, only if all its shared paths die out."""
+        """Enough runs for the recall. A run, however deep, loses a pair only if all its shared paths die out."""
         dies_out = 0.0
         for _ in range(200):
             dies_out = (1 - self.threshold * (1 - dies_out)) ** self.branches
@@ -85,16 +87,18 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     to each other. Repeated rows are copies like any others. No rows give none, and other columns are ignored.
     """
     rows, texts = _distinct_texts(docs, settings)
-    tiles = _tiles(docs, texts, settings)
-    counted = tiles.applyInArrow(lambda tile: _count_links(tile, settings), "node binary, links bigint, leader binary")
-    counted = _stored(counted)
+    candidates = _candidates(docs, texts, settings, find_cores=True)
+    in_cores = candidates.where("is_core").selectExpr("node", "core_copies - copies AS links", "core_leader AS leader")
+    in_tiles = _tiles(candidates).applyInArrow(lambda tile: _count_links(tile, settings), in_cores.schema)
+    counted = _stored(in_tiles.union(in_cores))
     components = connected_components(counted.where("node != leader").selectExpr("node AS a", "leader AS b"))
 
     links = counted.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     members = texts.select("node", "first", "copies").join(links, "node", "left").where("copies > 1 OR links > 0")
     members = _stored(members.withColumn("component", F.coalesce("component", "node")))
     classes = members.groupBy("component").agg(F.min("first").alias("head"), F.sum("copies").alias("class_size"))
-    placed = join_salted(rows.drop("sketch", "bytes"), join_salted(members, classes, "component", "node"), "node", "doc_id", "left")
+    members = join_salted(members, classes, "component", "node")
+    placed = join_salted(rows.drop("sketch", "bytes"), members, "node", "doc_id", "left")
     own_key = F.struct(*DOCUMENT_KEY)
     head = F.coalesce("head", own_key)
     return placed.select(
@@ -111,13 +115,14 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     _, texts = _distinct_texts(docs, settings)
     id_type = docs.select("doc_id").dtypes[0][1]
     schema = f"left_id {id_type}, right_id {id_type}, similarity double"
-    return _tiles(docs, texts, settings).applyInArrow(lambda tile: _list_links(tile, settings), schema)
+    tiles = _tiles(_candidates(docs, texts, settings, find_cores=False))
+    return tiles.applyInArrow(lambda tile: _list_links(tile, settings), schema)
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The first document of each of its ``classes``, unchanged, and only once if its row is repeated."""
-    crowded = classes.where("class_size > 1").groupBy(*DOCUMENT_KEY, "is_first").count().where("count > 1 OR NOT is_first")
-    crowded = materialize(crowded)
+    crowded = classes.where("class_size > 1").groupBy(*DOCUMENT_KEY, "is_first").count()
+    crowded = _stored(crowded.where("count > 1 OR NOT is_first"))
     alone, surplus = attach_findings(docs, broadcast_checked(crowded.select(*DOCUMENT_KEY)))
     repeated, key = attach_findings(docs, broadcast_checked(crowded.where("is_first").select(*DOCUMENT_KEY)), "inner")
     return alone.where(F.col(surplus).isNull()).drop(surplus).union(repeated.dropDuplicates([key]).drop(key))
@@ -129,7 +134,7 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """Each row with the ``node`` that names its text, and each node with its ``first`` row, ``copies`` and ``sketch``."""
+    """Each row with the ``node`` that names its text, and each node's ``first`` row, ``copies`` and ``sketch``."""
     text = whole_text()
     sketcher = partial(shingles.sketch_texts, shingle_words=settings.shingle_words)
     sketch = map_texts(text, lambda: sketcher, "binary", _SKETCH_SLICE_BYTES)
@@ -199,20 +204,59 @@ def _candidate_edges(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
     return reduce(DataFrame.union, edges, sketches.selectExpr("node AS a", "node AS b").limit(0)).where("a != b")
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, settings: JoinSettings) -> GroupedData:
-    """The candidates' texts. A neighbourhood is cut into blocks, and a tile holds one block or two."""
+def _candidates(docs: DataFrame, texts: DataFrame, settings: JoinSettings, find_cores: bool) -> DataFrame:
+    """Each ``text`` that has a neighbourhood, named ``component``, with the columns of ``_in_blocks``."""
     neighbourhoods = connected_components(_candidate_edges(texts.select("node", "sketch"), settings))
-    members = _stored(texts.drop("sketch").join(neighbourhoods, "node"))
-    needed = F.greatest(F.count("*") / settings.block_texts, F.sum("bytes") / settings.block_bytes)
-    blocks = members.groupBy("component").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    wanted = join_salted(members, blocks, "component", "node").select("first.*", "node", "copies", "component", "blocks")
+    members = _stored(texts.drop("sketch").join(neighbourhoods, "node")).withColumn("is_core", F.lit(False))
+    wanted = _in_blocks(members, settings).select("first.*", "*").drop("first")
     found, name = attach_findings(docs.select("doc_id", "text"), broadcast_checked(wanted), "inner")
+    found = found.select(f"{name}.*", whole_text().alias("text")).dropDuplicates(["node"])
+    tally = {"bytes": "coalesce(sum(bytes), 0)", "in_large": "count_if(rim_blocks > 1)"}
+    found, figures = materialize_tallying(found, tally)
+    found = in_full_tasks(found, figures["bytes"], _TEXT_BYTES_PER_TASK)
+    if not (find_cores and figures["in_large"]):
+        return found
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        centre = shingles.majority_shingles(block["text"].combine_chunks(), settings.shingle_words)
+        return pa.table({"component": block["component"][:1], "centre": [centre]})
+
+    def closeness(own_texts: pa.Array, own_centres: pa.Array) -> pa.Array:
+        return shingles.similarity_to_centres(own_texts, own_centres, settings.shingle_words)
+
+    large = found.where("rim_blocks > 1")
+    centres = large.where("block = 0").groupBy("component").applyInArrow(centre_of, "component binary, centre binary")
+    centred = join_salted(large, in_full_tasks(centres, figures["in_large"]), "component", "node", "left")
+    is_core = F.arrow_udf(closeness, "double")("text", F.coalesce("centre", F.lit(b""))) > (1 + settings.threshold) / 2
+    marked = in_full_tasks(centred, figures["bytes"], _TEXT_BYTES_PER_TASK).withColumn("is_core", is_core)
+    marked = materialize(marked.select(*DOCUMENT_KEY, *members.drop("first").columns, "text"))
+    marked = materialize(in_full_tasks(_in_blocks(marked, settings), figures["bytes"], _TEXT_BYTES_PER_TASK))
+    return found.where("rim_blocks = 1").unionByName(marked)
+
+
+def _in_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each member's ``block``, and its neighbourhood's figures. The rim's blocks come before those of the core."""
+
+    def blocks(chosen: Column) -> Column:
+        count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("bytes")))
+        return F.least(F.ceil(F.greatest(count / settings.block_texts, size / settings.block_bytes)), count).cast("int")
+
+    sizes = members.groupBy("component").agg(
+        blocks(~F.col("is_core")).alias("rim_blocks"),
+        blocks(F.col("is_core")).alias("core_blocks"),
+        F.expr("sum(IF(is_core, copies, NULL)) AS core_copies"),
+        F.expr("min(IF(is_core, node, NULL)) AS core_leader"),
+    )
+    block = "IF(is_core, rim_blocks + pmod(hash(node), core_blocks), pmod(hash(node), rim_blocks))"
+    return join_salted(members, sizes, "component", "node").withColumn("block", F.expr(block))
+
+
+def _tiles(candidates: DataFrame) -> GroupedData:
+    """Every block of a neighbourhood's rim, alone and together with each of its other blocks."""
+    partner = F.explode(indexes(F.expr("rim_blocks + IF(is_core, 0, core_blocks)")))
     return (
-        found.select(f"{name}.*", whole_text().alias("text"))
-        .dropDuplicates(["node"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        candidates.select("component", "doc_id", "node", "copies", "text", "block", partner.alias("partner"))
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
         .groupBy("component", "low", "high")
     )
 

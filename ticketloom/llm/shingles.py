@@ -47,11 +47,7 @@ def compare_sketches(buckets: pa.ListArray, least_agreement: float) -> pa.Array:
 
 def jaccard_matrix(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """The exact similarity of every two texts, from products of their incidence matrix. Two empty sets are equal."""
-    text, shingles = _shingles(texts, shingle_words)
-    order = np.argsort(shingles, kind="stable")
-    text, shingles = text[order], shingles[order]
-    distinct = run_starts(shingles + text.astype(np.uint64))
-    text, shingles = text[distinct], shingles[distinct]
+    text, shingles = _shingle_sets(texts, shingle_words)
     sizes = np.bincount(text, minlength=len(texts))
 
     holders = np.diff(run_starts(shingles), append=len(shingles))
@@ -68,6 +64,24 @@ def jaccard_matrix(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.divide(common, union, out=np.ones_like(common), where=union > 0)
 
 
+def majority_shingles(texts: pa.Array, shingle_words: int) -> bytes:
+    """The hashes of the shingles that most of the texts hold."""
+    shingles, holders = np.unique(_shingle_sets(texts, shingle_words)[1], return_counts=True)
+    return shingles[2 * holders > len(texts)].tobytes()
+
+
+def similarity_to_centres(texts: pa.Array, centres: pa.Array, shingle_words: int) -> pa.Array:
+    """The exact similarity of each text to its own value of ``majority_shingles``, or 0 if the text has no words."""
+    similarities = np.zeros(len(texts))
+    for rows in text_slices(texts):
+        text, shingles = _shingle_sets(texts[rows], shingle_words)
+        for number, own in grouped(rows.start + text):
+            centre = np.frombuffer(centres[number].as_py(), np.uint64)
+            common = len(np.intersect1d(shingles[own], centre, assume_unique=True))
+            similarities[number] = common / (len(own) + len(centre) - common)
+    return pa.array(similarities)
+
+
 def first_connected(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row that it is connected to, or itself."""
     leaders = np.arange(len(linked))
@@ -82,6 +96,14 @@ def _orderings() -> np.ndarray:
     return mix(np.arange(SKETCH_SIZE)) | 1
 
 
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a shingle's hash, in the order of the hashes."""
+    text, shingles = _shingles(texts, shingle_words)
+    order = np.argsort(shingles, kind="stable")
+    distinct = order[run_starts(shingles[order] + text[order].astype(np.uint64))]
+    return text[distinct], shingles[distinct]
+
+
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every shingle, in order."""
     owners, hashes = [], []
