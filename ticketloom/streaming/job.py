@@ -3,9 +3,11 @@
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -176,5 +178,7 @@ def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     session = spark.newSession()
     wanted = {**spark.conf.getAll, _SHUFFLE_PARTITIONS: str(partitions)}
     for key, value in wanted.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Spark refuses the settings that belong to the whole application.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
