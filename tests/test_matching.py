@@ -134,6 +134,28 @@ def test_a_draft_takes_the_best_basis_and_never_an_automatic_reply(spark):
     ]
 
 
+def test_an_apology_is_no_advice_and_a_ticket_without_analysis_is_matched_by_its_text(spark):
+    # The tickets and comments are made up for the test.
+    tags = {1: ["a", "b"], 2: ["c"], 11: ["a", "b"], 12: ["a"], 13: ["c"]}
+    report = [{"ticket_id": no, "raw_discovery_tags": own} for no, own in tags.items()]
+    report.append({"ticket_id": 14, "category": "Other", "affected_component": "Pay-Gate", "resolution": "Reset it."})
+    tickets = [{"id": no, "solved_at": utc("2025-01-01") if no > 10 else None} for no in (1, 2, 3, 11, 12, 13, 14)]
+    comments = [
+        (1, 11, 9, "Sorry for the wait, the queue is long this week."),
+        (2, 12, 9, "Sorry for the wait. Please try version 2.1 instead. Regards"),
+        (3, 13, 0, "Check our status page."),
+        (4, 13, 9, "Try which card did you?"),
+        (5, 3, None, "Since Monday the PAY gate hangs."),
+    ]
+    inputs = {"issue_rows": report, "support_tickets": tickets, "ticket_comments": comments}
+    drafts = tuples(draft_answers(*(table(spark, name, rows) for name, rows in inputs.items()), responder_ids=[0]))
+    assert [(*lead, draft.partition(": ")[2]) for *lead, draft in drafts] == [
+        (1, 12, 0.5, "agent_reply", "Please try version 2.1 instead."),
+        (2, None, None, "none", ""),
+        (3, 14, None, "component", "Reset it."),
+    ]
+
+
 def test_every_unsolved_ticket_gets_a_draft(spark, awkward_dir):
     unsolved = sorted(row["id"] for row in input_rows(awkward_dir, "support_tickets") if row["solved_at"] is None)
     drafts = tuples(draft_issue_resolutions(spark, awkward_dir), "ticket_id", "draft")
