@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Callable
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +65,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     return salted.join(copies, [key, salt], how).drop(salt)
 
 
-def training_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int) -> pa.Table:
+def training_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int) -> DataFrame:
     """A repeatable sample of distinct rows to fit a model to, with at most ``max_bytes`` in the text ``column``.
 
     A row that would take more than an eighth of these bytes is never drawn.
@@ -75,8 +74,7 @@ def training_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int)
     eligible = rows.where(size <= max_bytes // 8)
     drawn = eligible.select(draw, size).distinct().orderBy("draw").limit(max_rows).collect()
     fitting = [row.draw for row, total in zip(drawn, accumulate(row.size for row in drawn)) if total <= max_bytes]
-    sample = eligible.where(draw <= fitting[-1] if fitting else F.lit(False)).distinct().toArrow()
-    return sample.sort_by([(name, "ascending") for name in sample.column_names])
+    return eligible.where(draw <= fitting[-1] if fitting else F.lit(False)).distinct()
 
 
 def unused_name() -> str:

@@ -42,7 +42,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_byte
     """
     pages = labelled.select(whole_text("html").alias("html"), F.col("main_text").cast("string"))
     chains = []
-    for page in training_sample(pages, "html", max_pages, max_bytes).to_pylist():
+    for page in training_sample(pages, "html", max_pages, max_bytes).toArrow().sort_by("html").to_pylist():
         blocks = leaf_blocks(page["html"])
         if page["main_text"] is not None:
             chains += _training_chains(blocks, _labels_from_text(blocks, page["main_text"]))

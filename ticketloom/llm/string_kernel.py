@@ -92,7 +92,7 @@ class SubsequenceKernel:
         """The kernel between each word and each landmark."""
         known, landmark, landmark_values = self.entries(landmarks)
         kernel = np.zeros((len(words), len(landmarks)), np.float32)
-        for chosen in np.array_split(np.arange(len(words)), 1 + len(words) // 256):
+        for chosen in np.array_split(np.arange(len(words)), 1 + len(words) // 64):
             features, word, values = self.entries(words.take(chosen))
             firsts = np.searchsorted(known, features)
             shared = np.searchsorted(known, features, "right") - firsts
@@ -110,7 +110,7 @@ class KernelMachine:
     kernel: SubsequenceKernel
     landmarks: Spellings
     coefficients: np.ndarray
-    bias: float
+    bias: float = -1.0
 
     @classmethod
     def fit(
@@ -126,7 +126,7 @@ class KernelMachine:
             pull = (costs * shortfall * signs).astype(np.float32) @ points
             return weights @ weights / 2 + costs @ shortfall**2, weights - 2 * pull
 
-        return cls(kernel, landmarks, whitening @ minimize(objective, np.zeros(points.shape[1])), -1.0)
+        return cls(kernel, landmarks, whitening @ minimize(objective, np.zeros(points.shape[1])))
 
     def folded(self) -> pd.Series:
         """The weight of each subsequence that a landmark has, for ``margins``."""

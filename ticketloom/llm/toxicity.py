@@ -9,17 +9,19 @@ sentence is toxic, and so are the others that the model already finds so.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm.arrays import TextFunction, map_texts, mix, run_starts
+from ticketloom.llm.arrays import TextFunction, list_array, map_texts, mix, run_starts
 from ticketloom.llm.frames import in_fold, training_sample, unused_name, whole_text
 from ticketloom.llm.sentences import Sentences
-from ticketloom.llm.string_kernel import KernelMachine, SubsequenceKernel
+from ticketloom.llm.string_kernel import KernelMachine, Spellings, SubsequenceKernel
 from ticketloom.operators.relational import with_computed
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import open_table
@@ -40,7 +42,7 @@ _SUBSTRING_COUNTERS = 1 << 22
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The model is fitted in one process, to at most ``max_texts`` texts and ``max_bytes`` of text of each label."""
+    """The model is fitted in one task, to at most ``max_texts`` texts and ``max_bytes`` of text of each label."""
 
     max_texts: int = 3000
     max_bytes: int = 6 << 20
@@ -74,18 +76,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     clean, toxic = (ids.orderBy(F.xxhash64("doc_id")).limit(training.max_texts) for ids in drawn)
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").where("text != ''")
     texts = materialize(texts.select(whole_text().alias("text"), "toxic"))
-    sample = pa.concat_tables(
+    clean, toxic = (
         training_sample(texts.where(F.col("toxic") == label), "text", training.max_texts, training.max_bytes)
         for label in (0, 1)
     )
-    return fit_texts(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training)
+    fit = partial(_fit_in_task, training=training)
+    fitted = clean.union(toxic).repartition(1).mapInArrow(fit, "landmark array<bigint>, weight double").toArrow()
+    landmarks, weights = fitted["landmark"].combine_chunks(), fitted["weight"].to_numpy()
+    if not len(landmarks.drop_null()):
+        log.warning("toxicity cannot be learnt without both toxic and clean texts")
+        return ToxicityModel(None, weights.sum())
+    spellings = Spellings(landmarks.values.to_numpy(), landmarks.offsets.to_numpy())
+    return ToxicityModel(KernelMachine(training.kernel, spellings, weights))
 
 
 def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Fit to labelled sentences or longer texts. Unless both labels have words, the score is the toxic share."""
     sentences = Sentences.of(texts)
     if len(np.unique(is_toxic[sentences.text])) < 2:
-        log.warning("toxicity cannot be learnt without both toxic and clean texts")
         return ToxicityModel(None, is_toxic.sum() / max(1, len(is_toxic)))
 
     words, margins = sentences.spellings, _first_guess(sentences, is_toxic)
@@ -155,6 +163,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def _fit_in_task(batches: Iterator[pa.RecordBatch], training: ToxicityTraining) -> Iterator[pa.RecordBatch]:
+    """Each landmark's letters and coefficient, or else a null landmark with the constant score."""
+    if not (held := list(batches)):
+        return
+    sample = pa.Table.from_batches(held).sort_by([("toxic", "ascending"), ("text", "ascending")])
+    model = fit_texts(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training)
+    landmarks, weights = pa.nulls(1, pa.list_(pa.int64())), [model.constant_score]
+    if machine := model.machine:
+        landmarks = list_array(machine.landmarks.letters.astype(np.int64), np.diff(machine.landmarks.offsets))
+        weights = machine.coefficients
+    yield pa.record_batch({"landmark": landmarks, "weight": weights})
+
+
 def _label_sentences(sentences: Sentences, is_toxic: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The toxic and the clean sentences, each as the place of its worst word."""
     scores = margins[sentences.word]
