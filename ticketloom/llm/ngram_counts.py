@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,7 +35,8 @@ VOCABULARY_WIDTH, NGRAM_WIDTH = 2, 5
 # For each order, how many n-grams have a count of 1, 2, 3, 4, and 5 or more, and the sum of all counts.
 _TALLY_WIDTH = 6
 _SENDER_BYTES = 8 << 20
-_PACKS = pa.schema({"shard": pa.int64(), "columns": pa.list_(pa.binary()), "tallies": pa.list_(pa.int64())})
+_SHARDS_PER_TASK = 2
+_PACKS = pa.schema({"shard": pa.int32(), "columns": pa.list_(pa.binary()), "tallies": pa.list_(pa.int64())})
 
 
 def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[str, int]:
@@ -59,8 +60,8 @@ def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[s
         write_shard(folder_uri, shard, hashes[order], [ids, counts[order]])
         return pa.table({"shard": [shard]})
 
-    sharded = _with_every_shard(counts.dropna().withColumn("shard", F.pmod("hash", F.lit(shards))), shards)
-    sharded.groupBy("shard").applyInArrow(store, "shard bigint").count()
+    sharded = counts.dropna().withColumn("shard", F.pmod("hash", F.lit(shards)).cast("int"))
+    _by_shard(sharded, shards).applyInArrow(store, "shard bigint").count()
     return sizes.asDict() | {"shards": shards}
 
 
@@ -73,7 +74,7 @@ def count_ngrams(
     packs = texts.mapInArrow(partial(_highest_order, vocabulary=vocabulary, order=order, shards=shards[-1]), schema)
     for length in range(order, 0, -1):
         finish = _shard_finisher(length, folder_uris[length - 1], shards)
-        packs = _with_every_shard(packs, shards[length - 1]).groupBy("shard").applyInArrow(finish, schema)
+        packs = _by_shard(packs, shards[length - 1]).applyInArrow(finish, schema)
     sums = packs.select([F.sum(F.col("tallies")[place]) for place in range(order * _TALLY_WIDTH)]).first()
     return np.reshape(sums, (order, _TALLY_WIDTH)).tolist()
 
@@ -87,9 +88,11 @@ def framed_ids(word_ids: np.ndarray, words_per_text: np.ndarray, order: int) ->
     return ids
 
 
-def _with_every_shard(rows: DataFrame, shards: int) -> DataFrame:
-    """Add an otherwise null row for each shard, so that even an empty one is written."""
-    return rows.unionByName(rows.sparkSession.range(shards, numPartitions=1).toDF("shard"), allowMissingColumns=True)
+def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """A group for every shard, even an empty one. Tasks take shards in turn, since hashing would pile some up."""
+    placeholders = rows.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
+    complete = rows.unionByName(placeholders, allowMissingColumns=True)
+    return complete.repartitionById(math.ceil(shards / _SHARDS_PER_TASK), "shard").groupBy("shard")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
