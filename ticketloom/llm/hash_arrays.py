@@ -6,9 +6,10 @@ taken for a present one, at any size. Equal rows are stored once too. All worker
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from ticketloom.llm.arrays import grouped, hash_columns, list_array
+from ticketloom.llm.arrays import grouped, list_array, mix
 from ticketloom.llm.shared_files import create_file
 
 _ENTRIES_PER_OFFSET = 16
@@ -22,9 +23,8 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def write_shard(folder_uri: str, shard: int, sorted_hashes: np.ndarray, columns: list[np.ndarray]) -> None:
     leading_bits = max(1, (len(sorted_hashes) // _ENTRIES_PER_OFFSET).bit_length())
     prefixes, keys = _split(sorted_hashes, leading_bits)
-    row_hashes = hash_columns(columns)
-    distinct = np.unique(row_hashes)
-    codes = np.searchsorted(distinct, row_hashes)
+    multipliers = mix(np.arange(len(columns))).view(np.int64) | 1
+    codes, distinct = pd.factorize(sum(column * odd for column, odd in zip(columns, multipliers)))
     rows = np.zeros((len(columns), len(distinct)), np.int64)
     for stored, column in zip(rows, columns):
         stored[codes] = column
@@ -59,9 +59,16 @@ class MappedTable:
                 probes = places + ((1 << power) - 1)
                 places += ((probes < ends) & (keys.take(probes, mode="clip") < wanted)) * (1 << power)
             present = np.flatnonzero((places < ends) & (keys.take(places, mode="clip") == wanted))
-            found[:, asked[present]] = rows.reshape(self._width, -1).take(codes[places[present]], axis=1)
+            answered, own_codes = asked[present], codes.take(places[present]).astype(np.int64)
+            for column, stored in zip(found, rows.reshape(self._width, -1)):
+                column[answered] = stored.take(own_codes)
         return found
 
+    def lookup_repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """Like ``lookup``, for hashes of which few are distinct, such as those of a text's words."""
+        codes, distinct = pd.factorize(hashes)
+        return self.lookup(distinct).take(codes, axis=1)
+
     def _parts(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
             with pa.memory_map(_shard_path(self._folder, shard)) as file:

@@ -130,7 +130,8 @@ def _scorer(model: LanguageModel, vocabulary: MappedTable, *tables: MappedTable)
         context = np.array([[total], [once], [twice], [sum(more_often)]])
         probability = np.full(len(ids), 1 / (model.distinct_tokens + 1))
         for order, table in enumerate(tables, 1):
-            rows = table.lookup(hash_columns([np.roll(ids, back) for back in reversed(range(order))]))
+            lookup = table.lookup_repeated if order == 1 else table.lookup
+            rows = lookup(hash_columns([np.roll(ids, back) for back in reversed(range(order))]))
             discounts = model.discounts(order)
             left_over = sum(discount * followers for discount, followers in zip(discounts[1:], context[1:]))
             weight = rows[0] - discounts[np.minimum(rows[0], 3)] + left_over * probability
@@ -140,7 +141,7 @@ def _scorer(model: LanguageModel, vocabulary: MappedTable, *tables: MappedTable)
 
     def score(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        word_ids, word_counts = vocabulary.lookup(words.hashes)
+        word_ids, word_counts = vocabulary.lookup_repeated(words.hashes)
         ids = ngram_counts.framed_ids(word_ids, words.counts, len(tables))
         counts = np.insert(word_counts, words.firsts[1:], model.texts)
         frequencies = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct_tokens + 1))

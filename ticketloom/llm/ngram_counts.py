@@ -35,7 +35,6 @@ VOCABULARY_WIDTH, NGRAM_WIDTH = 2, 5
 # For each order, how many n-grams have a count of 1, 2, 3, 4, and 5 or more, and the sum of all counts.
 _TALLY_WIDTH = 6
 _SENDER_BYTES = 8 << 20
-_SHARDS_PER_TASK = 2
 _PACKS = pa.schema({"shard": pa.int32(), "columns": pa.list_(pa.binary()), "tallies": pa.list_(pa.int64())})
 
 
@@ -74,7 +73,7 @@ def count_ngrams(
     packs = texts.mapInArrow(partial(_highest_order, vocabulary=vocabulary, order=order, shards=shards[-1]), schema)
     for length in range(order, 0, -1):
         finish = _shard_finisher(length, folder_uris[length - 1], shards)
-        packs = _by_shard(packs, shards[length - 1]).applyInArrow(finish, schema)
+        packs = _by_shard(packs, shards[length - 1], per_task=3).applyInArrow(finish, schema)
     sums = packs.select([F.sum(F.col("tallies")[place]) for place in range(order * _TALLY_WIDTH)]).first()
     return np.reshape(sums, (order, _TALLY_WIDTH)).tolist()
 
@@ -88,11 +87,11 @@ def framed_ids(word_ids: np.ndarray, words_per_text: np.ndarray, order: int) ->
     return ids
 
 
-def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
+def _by_shard(rows: DataFrame, shards: int, per_task: int = 1) -> GroupedData:
     """A group for every shard, even an empty one. Tasks take shards in turn, since hashing would pile some up."""
     placeholders = rows.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
     complete = rows.unionByName(placeholders, allowMissingColumns=True)
-    return complete.repartitionById(math.ceil(shards / _SHARDS_PER_TASK), "shard").groupBy("shard")
+    return complete.repartitionById(math.ceil(shards / per_task), "shard").groupBy("shard")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +110,7 @@ def _highest_order(
 
     def ids_of(texts: pa.Array) -> np.ndarray:
         words = Words.of(texts)
-        return framed_ids(table.lookup(words.hashes)[0], words.counts, order)
+        return framed_ids(table.lookup_repeated(words.hashes)[0], words.counts, order)
 
     for batch in batches:
         for texts in (batch["text"][rows] for rows in text_slices(batch["text"], _SENDER_BYTES)):
