@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 
@@ -14,14 +14,21 @@ from tests.brute_force import (
     one_edit_apart,
     raw_tag_sets,
 )
-from tests.support import fold, frame, input_rows, run_sql, table, tuples, utc
+from tests.support import fold, frame, input_rows, run_sql, table, tuples, utc, values
 from ticketloom.analytics.model_quality import suggest_known_names, unknown_tag_names
 from ticketloom.analytics.raw_tags import raw_tag_variant_groups, standardize_tags_by_phrase
-from ticketloom.analytics.resolutions import draft_answers, draft_issue_resolutions, similar_solved_tickets
+from ticketloom.analytics.resolutions import (
+    FEW_TAGS,
+    draft_answers,
+    draft_issue_resolutions,
+    match_solved_tickets,
+    similar_solved_tickets,
+)
 from ticketloom.definitions import definition
 from ticketloom.operators import spelling
 from ticketloom.operators.itemsets import frequent_sets
 from ticketloom.operators.set_similarity import SHORTLIST, similar_sets
+from ticketloom.operators.wide_sets import similar_wide_sets
 
 
 def test_raw_tag_variant_groups(spark, data_dir):
@@ -101,6 +108,53 @@ def test_no_similar_set_is_missed_whatever_the_sizes(spark, threshold, seed, sho
     assert_valid_matches(tuples(similar_sets(members, threshold, shortlist)), seekers, offers, threshold)
 
 
+def wide_tag_sets(count: int) -> dict[int, set[int]]:
+    """Sets of 24 of the same 80 tags. Every tenth has two thirds in common with the next: a similarity of 0.5."""
+    draw = random.Random(0)
+    sets = {no: set(draw.sample(range(80), 24)) for no in range(count)}
+    for no in range(0, count, 10):
+        sets[no] = {*draw.sample(sorted(sets[no + 1]), 16), *draw.sample(sorted(set(range(80)) - sets[no + 1]), 8)}
+    return sets
+
+
+def even_seek_odd(spark, sets: dict[int, set[int]]):
+    report = [{"ticket_id": no, "raw_discovery_tags": list(map(str, tags))} for no, tags in sets.items()]
+    tickets = [{"id": no, "solved_at": utc("2025-01-01") if no % 2 else None} for no in sets]
+    return match_solved_tickets(table(spark, "issue_rows", report), table(spark, "support_tickets", tickets))
+
+
+def sides_of(sets: dict[int, set[int]]) -> list[dict[int, set[int]]]:
+    return [{no: items for no, items in sets.items() if no % 2 == side} for side in (0, 1)]
+
+
+def test_wide_sets_match_across_the_tiles_of_a_crowd(spark, spread_out):
+    sets = wide_tag_sets(100) | {100: set(range(5000)), 101: set(range(1000, 5500)), 102: set(range(9000, 9900))}
+    sets |= {no: sets[no % 2] for no in range(200, 300)}
+    members = frame(spark, "id item is_seeker", [(no, item, no % 2 == 0) for no in sets for item in sets[no]])
+    assert_valid_matches(tuples(similar_wide_sets(members, 0.5, block_sets=2)), *sides_of(sets), 0.5)
+
+
+def test_tickets_with_few_tags_and_with_many_match_each_other(spark):
+    sizes = [(FEW_TAGS // 2 + 1, FEW_TAGS + 1), (2 * FEW_TAGS, FEW_TAGS), (FEW_TAGS, 2 * FEW_TAGS + 1), (1, 2)]
+    sets = {no: {100 * (no // 2) + tag for tag in range(size)} for no, size in enumerate(chain(*sizes))}
+    assert_valid_matches(tuples(even_seek_odd(spark, sets)), *sides_of(sets), 0.5)
+
+
+def test_working_rows_follow_the_number_of_wide_tickets(spark, monkeypatch):
+    sets, stored = wide_tag_sets(3100), []
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def noting_rows(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting_rows)
+    matched = values(even_seek_odd(spark, sets).where("similarity >= 0.5"), "ticket_id")
+    assert len(set(range(0, 3100, 10)) - set(matched)) <= 3
+    assert max(rows.count() for rows in stored) <= 30 * len(sets)
+
+
 def test_similar_solved_tickets(spark, data_dir):
     is_solved = {ticket["id"]: ticket["solved_at"] is not None for ticket in input_rows(data_dir, "support_tickets")}
     sets = raw_tag_sets(data_dir)

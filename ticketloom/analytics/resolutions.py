@@ -12,9 +12,13 @@ from ticketloom.operators.issues import component_issues, ticket_raw_tags, with_
 from ticketloom.operators.relational import broadcast_checked, first_rows, join_lookup, with_computed
 from ticketloom.operators.set_similarity import similar_sets
 from ticketloom.operators.transcripts import usable_comments
+from ticketloom.operators.wide_sets import similar_wide_sets
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import read_tables
 
+# Up to this many tags have few enough combinations to serve as keys.
+FEW_TAGS = 10
+
 # The wording of a draft by what it is based on, best basis first.
 DRAFT_TEMPLATES = {
     "resolution": "Thank you for your report. We have seen this before, and this solved it: {advice}",
@@ -32,10 +36,18 @@ _ADVICE = rf"(?im)(?:^|[.!?])\h*+((?:please,? )?(?:{'|'.join(ADVICE_VERBS)}) (?:
 
 
 def match_solved_tickets(report: DataFrame, tickets: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Each unsolved ticket with raw tags, and a solved one of at least this Jaccard similarity if there is any."""
+    """Each unsolved ticket with raw tags, and a solved one of at least this Jaccard similarity if there is any.
+
+    Where both tickets have at most ``FEW_TAGS``, no match is missed. Of all others, one in a thousand may be.
+    """
     members = with_ticket(ticket_raw_tags(report), tickets, "solved_at IS NULL AS is_seeker")
-    matches = similar_sets(members.selectExpr("ticket_id AS id", "raw_tag AS item", "is_seeker"), threshold)
-    return matches.withColumnRenamed("id", "ticket_id")
+    members = materialize(members.selectExpr("ticket_id AS id", "raw_tag AS item", "is_seeker"))
+    # Only these tickets have many tags, or enough to be similar to one that has.
+    wide = materialize(members.groupBy("id").count().where(F.col("count") >= (FEW_TAGS + 1) * threshold))
+    narrow_members = join_lookup(members, wide.where(F.col("count") > FEW_TAGS), ["id"], "left_anti")
+    wide_members = join_lookup(members, wide, ["id"], "left_semi")
+    matches = similar_sets(narrow_members, threshold).union(similar_wide_sets(wide_members, threshold))
+    return first_rows(matches, ["id"], [F.desc("similarity"), "match_id"]).withColumnRenamed("id", "ticket_id")
 
 
 def draft_answers(
