@@ -4,6 +4,7 @@ import csv
 import io
 import sys
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -19,7 +20,7 @@ from ticketloom.functions.labels import joined_tags, segment_rank, split_tag_nam
 from ticketloom.functions.links import link_formula, link_label
 from ticketloom.functions.numbers import plain_digits, whole_number
 from ticketloom.functions.templates import fill_template
-from ticketloom.functions.text import WHITE_SPACE, cleaned_message, folded, is_blank
+from ticketloom.functions.text import WHITE_SPACE, cleaned_message, folded, is_blank, survives_cleaning
 from ticketloom.settings import months_before
 
 PREFIX = "https://desk.example/t/"
@@ -57,6 +58,12 @@ def test_cleaning_takes_linear_time_on_hostile_texts(spark):
     assert evaluate(spark, lambda text: cleaned_message(text) == text, texts) == [True] * 3
 
 
+def test_a_body_survives_exactly_if_cleaning_leaves_text(spark):
+    texts = ["".join(marks) for length in range(6) for marks in product("<>*\n a", repeat=length)]
+    texts += [None, "_\u3000", "<b> " * 500_000, "<b> " * 500_000 + "a", "<" * 2_000_000]
+    assert all(evaluate(spark, lambda text: survives_cleaning(text) == ~is_blank(cleaned_message(text)), texts))
+
+
 def test_folding_and_blankness(spark):
     assert_maps(spark, folded, {"\u2028 ÉCRAN\x1f": "écran", "ΟΔΟΣ": "οδος", "A  B": "a  b", None: None})
     assert_maps(spark, is_blank, {None: True, "": True, WHITE_SPACE: True, "\u200b": False, " x ": False})

@@ -66,6 +66,11 @@ def cleaned_message(body: ColumnOrName) -> Column:
     return trimmed(collapse_blank_lines(strip_emphasis(strip_markup(body))))
 
 
+def survives_cleaning(body: ColumnOrName) -> Column:
+    """Whether ``cleaned_message`` leaves any text. The search ends at the first character that stays."""
+    return F.regexp_like(or_empty(body), F.lit(rf"(?s)\A(?:[{WHITE_SPACE}*_]++|<[^>]++>)*+."))
+
+
 def whole_phrase_pattern(phrase: ColumnOrName) -> Column:
     """A regular expression that finds the phrase literally, with no letter or digit on either side."""
     literal = F.replace(phrase, F.lit(r"\E"), F.lit(r"\E\\E\Q"))

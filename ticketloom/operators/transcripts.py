@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions import ColumnOrName
 from ticketloom.functions.labels import speaker
-from ticketloom.functions.text import cleaned_message, or_empty
+from ticketloom.functions.text import cleaned_message, or_empty, survives_cleaning
 from ticketloom.operators.ordering import number_rows
 from ticketloom.operators.relational import broadcast_if_small, join_lookup, with_computed
 from ticketloom.sources.scratch import materialize_tallying
@@ -21,15 +21,16 @@ def usable_comments(comments: DataFrame) -> DataFrame:
 
 def label_turns(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     """Each distinct usable comment of a known ticket, with its speaker and its ``turn_no`` in the thread."""
-    usable = usable_comments(comments)
-    # Only ids go through the join and the numbering; the texts are shuffled once, by comment.
+    usable = comments.where(survives_cleaning("body"))
+    # Only ids go through the join and the numbering; the texts are cleaned once and shuffled once, by comment.
+    texts = usable.select("comment_id", cleaned_message("body").alias("cleaned_text"))
     authors = usable.select("comment_id", "ticket_id", "author_id").distinct()
     speakers = authors.join(tickets.selectExpr("id AS ticket_id", "requester_id"), "ticket_id").select(
         "comment_id", "ticket_id", speaker("author_id", "requester_id").alias("speaker")
     )
     return (
         number_rows(speakers, ["ticket_id"], ["comment_id"], "turn_no")
-        .join(usable.select("comment_id", "cleaned_text").dropDuplicates(["comment_id"]), "comment_id")
+        .join(texts.dropDuplicates(["comment_id"]), "comment_id")
         .select("comment_id", "ticket_id", "turn_no", "speaker", "cleaned_text")
     )
 
