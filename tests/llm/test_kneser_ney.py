@@ -3,15 +3,19 @@ import random
 import statistics
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_documents, split_words, with_clashing_columns
 from tests.support import dicts, input_rows, physical_plan
+from ticketloom.llm import hash_arrays
 from ticketloom.llm.arrays import mix
-from ticketloom.llm.hash_arrays import MappedTable, write_shard
+from ticketloom.llm.hash_arrays import MappedTable, shard_of, write_shard
 from ticketloom.llm.kneser_ney import LanguageModel, language_model_scores, score_documents, train_language_model
+from ticketloom.llm.ngram_counts import Route
 
 BEGIN, END = " begin", " end"
 
@@ -84,6 +88,28 @@ def test_scores_follow_the_definition_across_many_shards(spark, tmp_path, order)
     assert "Exchange" not in physical_plan(scored)
 
 
+def test_counts_that_go_through_relays_give_the_same_model(spark, tmp_path):
+    training = [*zipf_texts(200, 1), *["one very common text"] * 100]
+    docs = documents(spark, enumerate(training))
+    model = train_language_model(docs.repartition(7), str(tmp_path), shard_entries=400, fan_out=4)
+    assert [Route.to(shards, 4).relays for shards in model.shards[1:]] == [2, 2, 1]
+    textbook = TextbookModel(training, 3)
+    for row in dicts(score_documents(docs, model)):
+        assert row["score"] == pytest.approx(textbook.score(row["text"]), rel=1e-9)
+
+
+def test_among_millions_of_shards_a_task_has_few_others_to_send_to_and_to_hear_from():
+    route, hashes = Route.to(30_000_000, 2048), mix(np.arange(100_000))
+    senders = np.arange(1_000_000)
+    for step in (replace(route, relays=left) for left in range(route.relays, -1, -1)):
+        stops = step.next_stops(hashes, sender=7)
+        assert len(np.unique(stops)) <= 2048
+        hashes = hashes[stops == stops[0]]
+        senders, heard = np.unique(step.next_stops(hashes[:1], senders), return_counts=True)
+        assert heard.max() <= 2048
+    assert senders.tolist() == shard_of(hashes[:1], route.shards).tolist()
+
+
 @pytest.mark.parametrize("training", [odd_documents(), [(1, None)], []], ids=["odd", "no words", "no rows"])
 def test_odd_documents_train_and_score(spark, tmp_path, training):
     model = train_language_model(with_clashing_columns(documents(spark, training)), str(tmp_path))
@@ -128,3 +154,15 @@ def test_hash_arrays_find_every_entry_and_no_other(tmp_path):
     table = MappedTable(str(tmp_path), shards=1, width=2)
     assert (table.lookup(hashes) == values).all()
     assert not table.lookup(mix(np.arange(50_000, 100_000))).any()
+
+
+@pytest.mark.skipif(not Path("/proc/self/maps").exists(), reason="only Linux lists a process's mappings")
+def test_a_table_of_many_shards_keeps_only_some_of_them_mapped(tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "MAPPED_SHARDS", 3)
+    hashes = np.sort(mix(np.arange(500)))
+    for shard in range(20):
+        own = np.flatnonzero(shard_of(hashes, 20) == shard)
+        write_shard(tmp_path.as_uri(), shard, hashes[own], [own])
+    table = MappedTable(str(tmp_path), shards=20, width=1)
+    assert table.lookup(hashes).tolist() == [list(range(500))]
+    assert Path("/proc/self/maps").read_text().count(str(tmp_path)) == 3

@@ -12,6 +12,9 @@ import pyarrow as pa
 from ticketloom.llm.arrays import grouped, list_array, mix
 from ticketloom.llm.shared_files import create_file
 
+# Linux allows a process about 65,000 mappings, and a model has several tables.
+MAPPED_SHARDS = 8192
+
 _ENTRIES_PER_OFFSET = 16
 
 
@@ -40,7 +43,7 @@ def write_shard(folder_uri: str, shard: int, sorted_hashes: np.ndarray, columns:
 
 
 class MappedTable:
-    """A table in a folder that this machine can map. Each shard is mapped when it is first needed."""
+    """A table in a folder that this machine can map. The first ``MAPPED_SHARDS`` that are needed stay mapped."""
 
     def __init__(self, folder: str, shards: int, width: int):
         self._folder, self._shards, self._width = folder, shards, width
@@ -70,10 +73,13 @@ class MappedTable:
         return self.lookup(distinct).take(codes, axis=1)
 
     def _parts(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            with pa.memory_map(_shard_path(self._folder, shard)) as file:
-                self._mapped[shard] = [part.values.to_numpy() for part in pa.ipc.open_file(file).get_batch(0).columns]
-        return self._mapped[shard]
+        if shard in self._mapped:
+            return self._mapped[shard]
+        with pa.memory_map(_shard_path(self._folder, shard)) as file:
+            parts = [part.values.to_numpy() for part in pa.ipc.open_file(file).get_batch(0).columns]
+        if len(self._mapped) < MAPPED_SHARDS:
+            self._mapped[shard] = parts
+        return parts
 
 
 def _shard_path(folder: str, shard: int) -> str:

@@ -27,6 +27,8 @@ from ticketloom.sources.scratch import working_folder
 from ticketloom.sources.tables import open_table
 
 SHARD_ENTRIES = 1_000_000
+# A task sends its counts to at most this many others.
+FAN_OUT = 2048
 
 # The discounts for counts of 0, 1, 2, and 3 or more, where a corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -64,7 +66,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, path: str, order: int = 3, shard_entries: int = SHARD_ENTRIES
+    docs: DataFrame, path: str, order: int = 3, shard_entries: int = SHARD_ENTRIES, fan_out: int = FAN_OUT
 ) -> LanguageModel:
     """Count all of ``docs`` into a model in the empty folder ``path``, which all executors must reach.
 
@@ -81,7 +83,8 @@ def train_language_model(
     # Below the highest order, every n-gram above sends two messages.
     shards = [max(1, math.ceil(messages / shard_entries)) for messages in [*[2 * tokens] * (order - 1), tokens]]
     vocabulary = _table_opener(spark, f"{path}/{tables[0]}", sizes["shards"], VOCABULARY_WIDTH)
-    tallies = ngram_counts.count_ngrams(texts, vocabulary, [f"{uri}/{table}" for table in tables[1:]], shards)
+    folder_uris = [f"{uri}/{table}" for table in tables[1:]]
+    tallies = ngram_counts.count_ngrams(texts, vocabulary, folder_uris, shards, fan_out)
 
     distinct_tokens = sizes["distinct_words"] + (sizes["texts"] > 0)
     model = LanguageModel(path, sizes["texts"], tokens, distinct_tokens, tables, [sizes["shards"], *shards], tallies)

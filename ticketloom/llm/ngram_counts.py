@@ -8,14 +8,20 @@ shuffle, no group is keyed by a context, and a task sends each n-gram once howev
 A message is a word sequence, a ``follower_count`` and an ``amount``. With a follower count of 0, the amount adds to
 the sequence's own count; otherwise it is a number of followers that have this count. Messages travel in compressed
 packs, one for each sender and shard, since a shuffled row for each would be several times the size of the corpus.
+
+No task sends to more than ``fan_out`` others. Messages for more shards than that go through relays, each of which
+combines what some senders have for one band of shards and passes it on to narrower bands. So packs stay full however
+large the corpus is, and the commonest n-gram reaches its shard from a bounded number of tasks.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -38,6 +44,25 @@ _SENDER_BYTES = 8 << 20
 _PACKS = pa.schema({"shard": pa.int32(), "columns": pa.list_(pa.binary()), "tallies": pa.list_(pa.int64())})
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to a table's ``shards`` through some ``relays`` in turn. Each step has ``choices`` places to go to."""
+
+    shards: int
+    relays: int
+    choices: int
+
+    @classmethod
+    def to(cls, shards: int, fan_out: int) -> "Route":
+        steps = max(1, math.ceil(math.log(shards, fan_out)))
+        return cls(shards, steps - 1, math.ceil(shards ** (1 / steps)))
+
+    def next_stops(self, hashes: np.ndarray, sender: int) -> np.ndarray:
+        """Each n-gram's shard, or else the sender's relay for the band that holds this shard."""
+        band = self.choices**self.relays
+        return shard_of(hashes, self.shards) // band * band + sender % band
+
+
 def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[str, int]:
     """Store the vocabulary. Returns the numbers of ``texts``, ``words``, ``distinct_words`` and ``shards``."""
     counts = texts.mapInArrow(_word_counts, "hash bigint, count bigint")
@@ -65,15 +90,17 @@ def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[s
 
 
 def count_ngrams(
-    texts: DataFrame, vocabulary: Callable[[], MappedTable], folder_uris: list[str], shards: list[int]
+    texts: DataFrame, vocabulary: Callable[[], MappedTable], folder_uris: list[str], shards: list[int], fan_out: int
 ) -> list[list[int]]:
     """Store the table of each order from 1 up, with the given folders and numbers of shards. Returns their tallies."""
-    order = len(shards)
+    order, routes = len(shards), [Route.to(count, fan_out) for count in shards]
     schema = from_arrow_schema(_PACKS)
-    packs = texts.mapInArrow(partial(_highest_order, vocabulary=vocabulary, order=order, shards=shards[-1]), schema)
+    packs = texts.mapInArrow(partial(_highest_order, vocabulary=vocabulary, order=order, route=routes[-1]), schema)
     for length in range(order, 0, -1):
-        finish = _shard_finisher(length, folder_uris[length - 1], shards)
-        packs = _by_shard(packs, shards[length - 1], per_task=3).applyInArrow(finish, schema)
+        route = routes[length - 1]
+        relays = [_relay(length, replace(route, relays=left)) for left in reversed(range(route.relays))]
+        for step in (*relays, _shard_finisher(length, folder_uris[length - 1], routes)):
+            packs = _by_shard(packs, route.shards, per_task=3).applyInArrow(step, schema)
     sums = packs.select([F.sum(F.col("tallies")[place]) for place in range(order * _TALLY_WIDTH)]).first()
     return np.reshape(sums, (order, _TALLY_WIDTH)).tolist()
 
@@ -104,7 +131,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _highest_order(
-    batches: Iterator[pa.RecordBatch], vocabulary: Callable[[], MappedTable], order: int, shards: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Callable[[], MappedTable], order: int, route: Route
 ) -> Iterator[pa.RecordBatch]:
     table = vocabulary()
 
@@ -117,10 +144,18 @@ def _highest_order(
             ids = np.concatenate([ids_of(texts[rows]) for rows in text_slices(texts)])
             lasts = np.flatnonzero(ids != BEGIN)
             ngrams = [ids[lasts - back] for back in reversed(range(order))]
-            yield _packed(ngrams, np.zeros(len(lasts), np.int8), np.ones(len(lasts), np.int8), shards)
+            yield _packed(ngrams, np.zeros(len(lasts), np.int8), np.ones(len(lasts), np.int8), route)
+
+
+def _relay(length: int, onward: Route) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(packs: pa.Table) -> pa.Table:
+        tallies = pa.RecordBatch.from_pylist(packs.select(["shard", "tallies"]).drop_null().to_pylist(), _PACKS)
+        return pa.Table.from_batches([tallies, _packed(*_unpacked(packs, length), onward)])
+
+    return pass_on
 
 
-def _shard_finisher(length: int, folder_uri: str, shards: list[int]) -> Callable[[pa.Table], pa.Table]:
+def _shard_finisher(length: int, folder_uri: str, routes: list[Route]) -> Callable[[pa.Table], pa.Table]:
     def finish(packs: pa.Table) -> pa.Table:
         shard = packs["shard"][0].as_py()
         hashes, ngrams, values = _summed(*_unpacked(packs, length))
@@ -129,15 +164,15 @@ def _shard_finisher(length: int, folder_uri: str, shards: list[int]) -> Callable
         is_real = ngrams[1] != BEGIN if length > 1 else np.ones(len(hashes), bool)
         write_shard(folder_uri, shard, hashes[is_real], [column[is_real] for column in values])
 
-        tallies = np.zeros((len(shards), _TALLY_WIDTH), np.int64)
+        tallies = np.zeros((len(routes), _TALLY_WIDTH), np.int64)
         tallies[length - 1] = [*np.bincount(np.minimum(counts[is_real], 5), minlength=6)[1:], counts[is_real].sum()]
         tallies = sum(map(np.array, packs["tallies"].drop_null().to_pylist()), tallies.ravel())
-        lower_shards = shards[length - 2] if length > 1 else 1
-        sent = [pa.RecordBatch.from_pylist([{"shard": shard % lower_shards, "tallies": tallies}], _PACKS)]
+        onward = routes[max(0, length - 2)]
+        sent = [pa.RecordBatch.from_pylist([{"shard": shard % onward.shards, "tallies": tallies}], _PACKS)]
         if length > 1:
-            sent.append(_packed(ngrams[1:], np.zeros_like(counts), np.where(is_real, 1, counts), lower_shards))
+            sent.append(_packed(ngrams[1:], np.zeros_like(counts), np.where(is_real, 1, counts), onward))
             contexts, follower_counts = [ids[is_real] for ids in ngrams[:-1]], counts[is_real]
-            sent.append(_packed(contexts, follower_counts, np.ones_like(follower_counts), lower_shards))
+            sent.append(_packed(contexts, follower_counts, np.ones_like(follower_counts), onward))
         return pa.Table.from_batches(sent)
 
     return finish
@@ -156,8 +191,8 @@ def _summed(
     return hashes[order[starts]], [ids[order[starts]] for ids in ngrams], values
 
 
-def _packed(ngrams: list[np.ndarray], follower_counts: np.ndarray, amounts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Combine equal messages and pack them by shard. They are sorted by first word, which is sent as a difference."""
+def _packed(ngrams: list[np.ndarray], follower_counts: np.ndarray, amounts: np.ndarray, route: Route) -> pa.RecordBatch:
+    """Combine equal messages and pack them by stop. They are sorted by first word, which is sent as a difference."""
     hashes = hash_columns(ngrams)
     identities = hashes + follower_counts.astype(np.uint64)
     spare_bits = 63 - int(ngrams[0].max(initial=0)).bit_length()
@@ -169,8 +204,8 @@ def _packed(ngrams: list[np.ndarray], follower_counts: np.ndarray, amounts: np.n
         first, *others = (column[distinct[chosen]] for column in (*ngrams, follower_counts))
         return list(map(arrays.pack_integers, [np.diff(first, prepend=0), *others, totals[chosen]]))
 
-    by_shard = arrays.grouped(shard_of(hashes[distinct], shards))
-    return pa.RecordBatch.from_pylist([{"shard": shard, "columns": pack(chosen)} for shard, chosen in by_shard], _PACKS)
+    by_stop = arrays.grouped(route.next_stops(hashes[distinct], TaskContext.get().partitionId()))
+    return pa.RecordBatch.from_pylist([{"shard": stop, "columns": pack(chosen)} for stop, chosen in by_stop], _PACKS)
 
 
 def _unpacked(packs: pa.Table, length: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
