@@ -2,6 +2,7 @@
 
 import hashlib
 import struct
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, odd_documents, prose, unordered, with_clashing_columns
 from tests.support import input_rows, physical_plan
 from ticketloom.llm import transducer
-from ticketloom.llm.pieces import decode_ids, encode_documents, piece_round_trip
+from ticketloom.llm.pieces import TableSizes, decode_ids, encode_documents, piece_round_trip
 from ticketloom.llm.token_counts import count_texts, count_tokens, token_counts
 
 INDENTS = [" " * width + "x" for width in range(40)]
 SPACINGS = [" ", "  ", "a ", " a", "a  ", "▁", "a▁", "\n", " \n", "a \r\n b", "; \r", *INDENTS]
 ROWS = [*enumerate(SPACINGS), *((100 + seed, prose(60, seed)) for seed in range(20)), *odd_documents()]
 
+SMALL_BLOCKS = TableSizes(block_bytes=700, bucket_chunks=400)
+
 FRAGMENTS = [" ", "    ", "▁", "\n", "\r", "a", "aa", "ab", "in", "ter", "nation", "al", "--", "=", "é", "中", "🦜", "\0"]
 TEXTS = st.text(max_size=40) | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
@@ -33,9 +36,9 @@ def library(piece_model):
     return piece_model.processor()
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 700, "bucket_chunks": 400}])
+@pytest.mark.parametrize("sizes", [TableSizes(), SMALL_BLOCKS, replace(SMALL_BLOCKS, table_buckets=3)])
 def test_odd_documents_encode_and_decode_like_the_library(spark, piece_model, library, spread_out, sizes):
-    encoded = encode_documents(with_clashing_columns(documents(spark, ROWS)), piece_model, **sizes)
+    encoded = encode_documents(with_clashing_columns(documents(spark, ROWS)), piece_model, sizes)
     ids = [(doc_id, library.encode(text or "", add_bos=True, add_eos=True)) for doc_id, text in ROWS]
     decoded = encoded.withColumn("text", decode_ids(F.col("ids"), piece_model))
     assert unordered(decoded) == unordered((doc_id, own, library.decode(own)) for doc_id, own in ids)

@@ -1,7 +1,7 @@
 """SentencePiece encoding through a table of the corpus's distinct chunks, and decoding.
 
 A chunk is a run of whitespace markers with the word that follows it. No piece crosses from one chunk into the next,
-so a text's ids are those of its chunks, and each distinct chunk of the corpus is segmented only once:
+so a text's ids are those of its chunks, and each distinct chunk in the table is segmented only once:
 
 1. Tasks turn their documents into blocks: a list of distinct chunks, and for each position a slot in that list.
 2. The lists are dealt into buckets by the chunks' hashes. Each bucket builds its part of the table.
@@ -9,11 +9,16 @@ so a text's ids are those of its chunks, and each distinct chunk of the corpus i
 
 A block asks for a chunk once, so the commonest word weighs no more in its bucket than any other that all blocks hold.
 Lists travel compressed, since a shuffled row for each word would be several times the size of the corpus.
+
+A table has at most ``table_buckets`` buckets. The blocks of a corpus that needs more are salted over several tables,
+each of which segments a chunk once. So a block sends, and a bucket gets, a bounded number of lists at any size.
 """
 
 import math
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -32,25 +37,29 @@ from ticketloom.llm.shared_files import create_file, open_file, unused_folder_ur
 from ticketloom.sources.scratch import materialize_tallying, working_folder
 from ticketloom.sources.tables import open_table
 
-BLOCK_BYTES = 16 << 20
-BUCKET_CHUNKS = 250_000
-
 # A task lays out, or decodes, about this many ids at a time.
 _IDS_AT_ONCE = 250_000
 
 
-def encode_documents(
-    docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES, bucket_chunks: int = BUCKET_CHUNKS
-) -> DataFrame:
+@dataclass(frozen=True)
+class TableSizes:
+    """How the work is divided. No result depends on these."""
+
+    block_bytes: int = 16 << 20
+    bucket_chunks: int = 250_000
+    table_buckets: int = 2048
+
+
+def encode_documents(docs: DataFrame, model: PieceModel, sizes: TableSizes = TableSizes()) -> DataFrame:
     """``doc_id`` and ``ids`` for each row: what the SentencePiece library gives, between the begin and the end id.
 
     A null text counts as empty and has only these two. A text of any length is encoded whole. Ids are merely carried
     along, so null and repeated ids and repeated rows each get their row. No rows give none. Other columns are ignored.
     """
-    return _encode(docs, model, lambda ids: {"ids": ids}, "ids array<int>", block_bytes, bucket_chunks)
+    return _encode(docs, model, lambda ids: {"ids": ids}, "ids array<int>", sizes)
 
 
-def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_and_decode(docs: DataFrame, model: PieceModel, sizes: TableSizes = TableSizes()) -> DataFrame:
     """Like ``encode_documents``, with ``packed_ids`` (little-endian 32-bit integers) and their ``decoded`` text."""
     processor = model.processor()
 
@@ -58,7 +67,7 @@ def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
         packed = binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy().astype(np.int64))
         return {"packed_ids": packed.cast(pa.binary()), "decoded": _decoded(ids, processor)}
 
-    return _encode(docs, model, outputs, "packed_ids binary, decoded string", BLOCK_BYTES, BUCKET_CHUNKS)
+    return _encode(docs, model, outputs, "packed_ids binary, decoded string", sizes)
 
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
@@ -87,13 +96,12 @@ def _encode(
     model: PieceModel,
     outputs: Callable[[pa.ListArray], dict[str, pa.Array]],
     output_schema: str,
-    block_bytes: int,
-    bucket_chunks: int,
+    sizes: TableSizes,
 ) -> DataFrame:
     """``doc_id`` and the ``outputs`` for its ids, which are made in the same worker as the ids themselves."""
     folder = unused_folder_uri(docs.sparkSession, working_folder(docs.sparkSession, "positions"))
     texts = docs.select("doc_id", whole_text()).toDF("doc_id", "text")
-    cut = partial(_cut_blocks, folder=folder, block_bytes=block_bytes)
+    cut = partial(_cut_blocks, folder=folder, block_bytes=sizes.block_bytes)
     blocks = texts.mapInArrow(cut, "block string, n_chunks bigint, lengths binary, chunks binary")
     # From here on, the blocks are those of each task's one successful attempt.
     blocks, figures = materialize_tallying(blocks, {"blocks": "count(*)", "chunks": "coalesce(sum(n_chunks), 0)"})
@@ -102,11 +110,14 @@ def _encode(
         for doc_ids, ids in _lay_out(pa.Table.from_batches(answers), folder, model):
             yield pa.record_batch({"doc_id": doc_ids, **outputs(ids)})
 
-    buckets = max(1, math.ceil(figures["chunks"] / bucket_chunks))
+    needed = max(1, math.ceil(figures["chunks"] / sizes.bucket_chunks))
+    tables = math.ceil(needed / sizes.table_buckets)
+    buckets = math.ceil(needed / tables)
+    deal = partial(_deal_chunks, tables=tables, buckets=buckets)
     request = "block string, slot_gaps binary, lengths binary"
     return (
-        blocks.mapInArrow(partial(_deal_chunks, buckets=buckets), f"bucket int, {request}, chunks binary")
-        .repartitionById(buckets, "bucket")
+        blocks.mapInArrow(deal, f"bucket int, {request}, chunks binary")
+        .repartitionById(tables * buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda asked: _segment(asked, model), f"{request}, ids binary")
         .repartition(max(1, figures["blocks"]), "block")
@@ -150,13 +161,14 @@ def _by_frequency(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary.take(order), np.argsort(order).astype(np.int32)[codes]
 
 
-def _deal_chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal_chunks(batches: Iterator[pa.RecordBatch], tables: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_pylist():
             chunks = _unpack_chunks(block)
             data, offsets = text_bytes(chunks)
+            first_bucket = zlib.crc32(block["block"].encode()) % tables * buckets
             requests = [
-                {"bucket": np.int32(bucket), "block": block["block"]}
+                {"bucket": np.int32(first_bucket + bucket), "block": block["block"]}
                 | {"slot_gaps": pack_integers(np.diff(slots, prepend=0)), **_pack_chunks(chunks.take(slots))}
                 for bucket, slots in arrays.grouped(arrays.hash_spans(data, offsets[:-1], offsets[1:]) % buckets)
             ]
