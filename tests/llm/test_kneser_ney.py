@@ -12,7 +12,7 @@ import pytest
 from tests.llm.corpus import ascii_lower, documents, odd_documents, split_words, with_clashing_columns
 from tests.support import dicts, input_rows, physical_plan
 from ticketloom.llm import hash_arrays
-from ticketloom.llm.arrays import mix
+from ticketloom.llm.arrays import mix, sorted_with_order
 from ticketloom.llm.hash_arrays import MappedTable, shard_of, write_shard
 from ticketloom.llm.kneser_ney import LanguageModel, language_model_scores, score_documents, train_language_model
 from ticketloom.llm.ngram_counts import Route
@@ -147,6 +147,14 @@ def test_the_query_learns_only_from_the_training_part(spark, corpus_dir):
     assert 10 * seen < unseen < len(counts)
 
 
+@pytest.mark.parametrize("count", [0, 1, 1024, 5000])
+def test_hashes_are_sorted_even_where_only_their_lowest_bits_differ(count):
+    for hashes in (mix(np.arange(count)), mix(np.arange(count) % 7) ^ mix(np.arange(count)) % 50):
+        in_order, order = sorted_with_order(hashes)
+        assert in_order.tolist() == sorted(hashes.tolist())
+        assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
 def test_hash_arrays_find_every_entry_and_no_other(tmp_path):
     hashes = np.sort(np.append(mix(np.arange(50_000)), np.array([0, 2**64 - 1], np.uint64)))
     values = [np.arange(len(hashes)) << 20, np.arange(len(hashes)) % 3 + 1]

@@ -79,17 +79,37 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The positions at which a value differs from the one before."""
-    is_start = np.ones(len(values), bool)
-    is_start[1:] = values[1:] != values[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions at which a value of any of the columns differs from the one before."""
+    is_start = np.zeros(len(columns[0]), bool)
+    is_start[:1] = True
+    for values in columns:
+        is_start[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(is_start)
 
 
+def sorted_with_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in ascending order, and the position that each came from.
+
+    NumPy sorts values several times faster than positions, so the positions take the place of the lowest bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    numbered = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    numbered.sort()
+    order = (numbered & low_bits).view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] >= hashes[:-1]).all():
+        return hashes, order
+    # Some differ only in those bits. A merge sort takes linear time on what is nearly in order.
+    mended = np.argsort(hashes, kind="stable")
+    return hashes.take(mended), order.take(mended)
+
+
 def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct one of some non-negative integers, with its positions in ascending order."""
-    order = np.argsort(keys.astype(np.min_scalar_type(int(keys.max(initial=0)))), kind="stable")
-    starts = run_starts(keys[order])
+    keys = narrowed(keys)
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys.take(order))
     return zip(keys[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
@@ -131,9 +151,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest little-endian type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<"))
+
+
 def pack_integers(values: np.ndarray) -> bytes:
     """Compress non-negative integers for a shuffle. Each byte position is coded apart, so small numbers cost little."""
-    narrow = values.astype(np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<"))
+    narrow = narrowed(values)
     stream = zstandard.ZstdCompressor(level=1).compressobj(narrow.nbytes)
     planes = [
         stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from ticketloom.llm.arrays import grouped, list_array, mix
+from ticketloom.llm.arrays import grouped, list_array, mix, narrowed
 from ticketloom.llm.shared_files import create_file
 
 # Linux allows a process about 65,000 mappings, and a model has several tables.
@@ -37,7 +37,7 @@ def write_shard(folder_uri: str, shard: int, sorted_hashes: np.ndarray, columns:
         "codes": codes,
         "rows": rows.ravel(),
     }
-    batch = pa.record_batch({name: list_array(_narrowed(part), np.array([len(part)])) for name, part in parts.items()})
+    batch = pa.record_batch({name: list_array(narrowed(part), np.array([len(part)])) for name, part in parts.items()})
     with create_file(_shard_path(folder_uri, shard)) as file, pa.ipc.new_file(file, batch.schema) as writer:
         writer.write_batch(batch)
 
@@ -51,27 +51,31 @@ class MappedTable:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The ``width`` columns for these hashes, with zeros for those that are absent."""
-        found = np.zeros((self._width, len(hashes)), np.int64)
+        found, places, done = np.zeros((self._width, len(hashes)), np.int64), np.empty(len(hashes), np.int64), 0
         for shard, asked in grouped(shard_of(hashes, self._shards)):
-            offsets, keys, codes, rows = self._parts(shard)
-            if not len(keys):
-                continue
-            prefixes, wanted = _split(hashes[asked], (len(offsets) - 1).bit_length() - 1)
-            places, ends = offsets[prefixes].astype(np.int64), offsets[prefixes + 1]
-            for power in reversed(range(int((ends - places).max()).bit_length())):
-                probes = places + ((1 << power) - 1)
-                places += ((probes < ends) & (keys.take(probes, mode="clip") < wanted)) * (1 << power)
-            present = np.flatnonzero((places < ends) & (keys.take(places, mode="clip") == wanted))
-            answered, own_codes = asked[present], codes.take(places[present]).astype(np.int64)
-            for column, stored in zip(found, rows.reshape(self._width, -1)):
-                column[answered] = stored.take(own_codes)
-        return found
+            found[:, done : done + len(asked)] = self._search(shard, hashes.take(asked))
+            places[asked] = np.arange(done, done + len(asked))
+            done += len(asked)
+        return found.take(places, axis=1)
 
     def lookup_repeated(self, hashes: np.ndarray) -> np.ndarray:
         """Like ``lookup``, for hashes of which few are distinct, such as those of a text's words."""
         codes, distinct = pd.factorize(hashes)
         return self.lookup(distinct).take(codes, axis=1)
 
+    def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:
+        offsets, keys, codes, rows = self._parts(shard)
+        if not len(keys):
+            return np.zeros((self._width, len(hashes)), np.int64)
+        prefixes, wanted = _split(hashes, (len(offsets) - 1).bit_length() - 1)
+        firsts, lasts = offsets.take(prefixes).astype(np.int64), offsets[1:].take(prefixes).astype(np.int64) - 1
+        places = firsts.copy()
+        for power in reversed(range(int((lasts - firsts).max()).bit_length())):
+            step = np.minimum(lasts - places, 1 << power)
+            places += step * (keys.take(places + step, mode="clip") <= wanted)
+        is_present = (firsts <= lasts) & (keys.take(places, mode="clip") == wanted)
+        return rows.reshape(self._width, -1).take(codes.take(places, mode="clip"), axis=1) * is_present
+
     def _parts(self, shard: int) -> list[np.ndarray]:
         if shard in self._mapped:
             return self._mapped[shard]
@@ -88,7 +92,3 @@ def _shard_path(folder: str, shard: int) -> str:
 
 def _split(hashes: np.ndarray, leading_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> (64 - leading_bits)).view(np.int64), (hashes >> (32 - leading_bits)).astype(np.uint32)
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketloom.llm import arrays
-from ticketloom.llm.arrays import hash_columns, run_starts, text_slices
+from ticketloom.llm.arrays import hash_columns, narrowed, run_starts, sorted_with_order, text_slices
 from ticketloom.llm.hash_arrays import MappedTable, shard_of, write_shard
 from ticketloom.llm.words import Words
 from ticketloom.sources.scratch import materialize
@@ -182,29 +182,32 @@ def _summed(
     ngrams: list[np.ndarray], follower_counts: np.ndarray, amounts: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """The sorted hashes of the distinct n-grams in some messages, their word ids and the columns of their table."""
-    hashes = hash_columns(ngrams)
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    follower_counts, amounts = follower_counts[order], amounts[order]
+    hashes, order = sorted_with_order(hash_columns(ngrams))
+    starts = run_starts(hashes)
+    follower_counts, amounts, distinct = follower_counts.take(order), amounts.take(order), order.take(starts)
     shares = [follower_counts == 0, follower_counts, follower_counts == 1, follower_counts == 2, follower_counts >= 3]
     values = [np.add.reduceat(amounts * share, starts) for share in shares]
-    return hashes[order[starts]], [ids[order[starts]] for ids in ngrams], values
+    return hashes.take(starts), [ids.take(distinct) for ids in ngrams], values
 
 
 def _packed(ngrams: list[np.ndarray], follower_counts: np.ndarray, amounts: np.ndarray, route: Route) -> pa.RecordBatch:
     """Combine equal messages and pack them by stop. They are sorted by first word, which is sent as a difference."""
     hashes = hash_columns(ngrams)
-    identities = hashes + follower_counts.astype(np.uint64)
-    spare_bits = 63 - int(ngrams[0].max(initial=0)).bit_length()
-    order = np.argsort(ngrams[0] << spare_bits | identities.view(np.int64) & ((1 << spare_bits) - 1))
-    starts = run_starts(identities[order])
-    distinct, totals = order[starts], np.add.reduceat(amounts[order], starts, dtype=np.int64)
+    word_bits = max(1, int(ngrams[0].max(initial=0)).bit_length())
+    identities = hashes * (2 * follower_counts.astype(np.uint64) + 1)
+    keys, order = sorted_with_order(ngrams[0].astype(np.uint64) << (64 - word_bits) | identities >> word_bits)
+    columns = [keys >> (64 - word_bits), *(narrowed(column).take(order) for column in (*ngrams[1:], follower_counts))]
+    starts = run_starts(*columns)
+    totals = np.add.reduceat(narrowed(amounts).take(order), starts, dtype=np.int64)
+    columns = [*(narrowed(column.take(starts)) for column in columns), narrowed(totals)]
 
     def pack(chosen: np.ndarray) -> list[bytes]:
-        first, *others = (column[distinct[chosen]] for column in (*ngrams, follower_counts))
-        return list(map(arrays.pack_integers, [np.diff(first, prepend=0), *others, totals[chosen]]))
+        first, *others = (column.take(chosen) for column in columns)
+        first[1:] -= first[:-1]
+        return list(map(arrays.pack_integers, [first, *others]))
 
-    by_stop = arrays.grouped(route.next_stops(hashes[distinct], TaskContext.get().partitionId()))
+    stops = narrowed(route.next_stops(hashes, TaskContext.get().partitionId()))
+    by_stop = arrays.grouped(stops.take(order.take(starts)))
     return pa.RecordBatch.from_pylist([{"shard": stop, "columns": pack(chosen)} for stop, chosen in by_stop], _PACKS)
 
 
