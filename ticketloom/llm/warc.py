@@ -71,6 +71,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A response is its own original. A revisit finds it by ``refers_to``, or by digest if it names no record; it is
     null if that response is absent, and for other types. Drop ``payload`` beforehand to shuffle headers only.
+
+    Of several responses that fit, the largest ``page_id`` and then record id counts. Repeated records each get their
+    row, and no records give none. Other columns pass through, except for one named ``original``.
     """
     records = materialize(records.drop("original"))
     is_response, is_revisit = (F.col("record_type").eqNullSafe(kind) for kind in ("response", "revisit"))
