@@ -210,6 +210,16 @@ def test_an_apology_is_no_advice_and_a_ticket_without_analysis_is_matched_by_its
     ]
 
 
+def test_a_component_is_found_at_the_end_of_a_very_long_comment(spark):
+    # The pasted log is made up for the test.
+    log = " ".join(f"entry{number}" for number in range(60_000))
+    report = [{"ticket_id": 2, "category": "Other", "affected_component": "Pay-Gate", "resolution": "Reset it."}]
+    tickets = [{"id": 1}, {"id": 2, "solved_at": utc("2025-01-01")}]
+    inputs = {"issue_rows": report, "support_tickets": tickets, "ticket_comments": [(1, 1, 7, f"{log} pay gate")]}
+    drafts = draft_answers(*(table(spark, name, rows) for name, rows in inputs.items()))
+    assert tuples(drafts, "ticket_id", "match_id", "basis") == [(1, 2, "component")]
+
+
 def test_every_unsolved_ticket_gets_a_draft(spark, awkward_dir):
     unsolved = sorted(row["id"] for row in input_rows(awkward_dir, "support_tickets") if row["solved_at"] is None)
     drafts = tuples(draft_issue_resolutions(spark, awkward_dir), "ticket_id", "draft")

@@ -129,10 +129,11 @@ def _named_components(tickets: DataFrame, comments: DataFrame, components: DataF
     lengths = names.where("size(name) > 0").agg(F.collect_set(F.size("name"))).scalar()
     bodies = with_ticket(comments, tickets).select("ticket_id", "body")
     texts = tickets.selectExpr("id AS ticket_id", "subject AS text").union(bodies)
+    # Runs are built inside the row. Exploded words would each carry the whole text, which is quadratic in its length.
+    run_at = "transform(sequence(place, place + length - 1), at -> get(words, at))"
     runs = (
         with_computed(texts, "words", words(F.lower("text")))
         .select("ticket_id", "words", F.explode(lengths).alias("length"))
-        .selectExpr("ticket_id", "words", "length", "posexplode(words) AS (place, word)")
-        .selectExpr("ticket_id", "transform(sequence(place, place + length - 1), at -> get(words, at)) AS name")
+        .selectExpr("ticket_id", f"explode(transform(words, (word, place) -> {run_at})) AS name")
     )
     return join_lookup(runs, broadcast_checked(names), ["name"]).select("ticket_id", "component").distinct()
