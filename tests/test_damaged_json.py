@@ -4,7 +4,10 @@ import json
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.support import table, tuples
+from ticketloom.functions import json_values
 from ticketloom.operators.replies import parse_analyses
 from ticketloom.operators.ticket_export import parse_export
 
@@ -84,3 +87,11 @@ def test_a_comment_of_many_megabytes_is_read_whole(spark):
     line = """concat('{"id": 1, "comments": [{"body": "', repeat('x', 21000000 + int(id)), '"}]}') AS raw_line"""
     parsed = parse_export(spark.range(1).selectExpr("id AS line_no", line))
     assert tuples(parsed.selectExpr("reason", "length(comments[0].body) AS size")) == [(None, 21_000_000)]
+
+
+def test_a_sound_document_is_parsed_only_once(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "all_strings", lambda _: F.raise_error("parsed again").cast("boolean"))
+    lines = parse_export(table(spark, "ticket_lines", [(1, TICKET)]))
+    assert tuples(lines, "ticket_id", "subject", "reason") == [(12, "é", None)]
+    replies = parse_analyses(table(spark, "model_calls", [{"http_status": 200, "reply": REPLY}]))
+    assert tuples(replies, "summary", "verdict") == [("é", "complete")]

@@ -1,8 +1,9 @@
 """Strict JSON parsing.
 
 Left to itself, ``from_json`` takes single quotes, ignores text after the object and reads any value as a string.
-To find out whether a member really is a string, parse it as a variant first. Its text must still be read as a
-string: a variant decodes text in the JVM's default character set, which on Java 17 need not be UTF-8.
+A sound document is parsed once. Only where a string looks like the text of another value is it parsed again, with
+variants, to find out. Variants supply no text: they decode it in the JVM's default character set, which on Java 17
+need not be UTF-8.
 """
 
 import json
@@ -16,6 +17,9 @@ from ticketloom.functions import ColumnOrName
 # The parser would otherwise refuse a text of more than 20 million characters.
 WHOLE_TEXTS = {"maxStringLen": str(2**31 - 1)}
 
+# What `from_json` makes of a number, a boolean, a list or an object where it expects a string.
+_OTHER_VALUE = r'(?s)\A(?:-?[0-9][0-9.eE+-]*+|"-?Infinity"|true|false|\[.*\]|\{.*\})\z'
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
@@ -34,6 +38,21 @@ def all_strings(variants: Column) -> Column:
     return F.coalesce(F.forall(variants, _is_string_or_null), F.lit(True))
 
 
+def were_strings(texts: Column, as_variants: Column) -> Column:
+    """Whether the members read as ``texts`` were all strings or null. ``as_variants`` is computed only in doubt."""
+    return F.when(F.exists(texts, lambda text: text.rlike(_OTHER_VALUE)), all_strings(as_variants)).otherwise(True)
+
+
+def json_text(value: ColumnOrName) -> Column:
+    """A number, boolean, string or null as JSON."""
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+
+
+def nan_as_null(document: ColumnOrName) -> Column:
+    """The document with ``null`` for each bare ``NaN``, which data frames write for a missing value. Strings stay."""
+    return F.regexp_replace(document, r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN', "$1null")
+
+
 def string_array(values: Iterable[str]) -> Column:
     """A constant list of strings that keeps its type when it is empty."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions import ColumnOrName
-from ticketloom.functions.json_values import all_strings, strict_object
+from ticketloom.functions.json_values import strict_object, were_strings
 from ticketloom.functions.text import or_empty, trimmed
 from ticketloom.operators.relational import top_rows, with_computed
 from ticketloom.settings import DEFAULT_POLICY, CallPolicy
@@ -16,9 +16,9 @@ _ANALYSIS_SCHEMA = f"""
     summary string, raw_discovery_tags array<string>,
     technical_issues array<struct<{", ".join(f"{field}: string" for field in ISSUE_FIELDS)}>>
 """
-_ANALYSIS_SHAPE = "summary variant, raw_discovery_tags array<variant>, technical_issues array<struct<>>"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # The parser would turn 4.10 into 4.1, so an issue's numbers are put in quotes first.
-_NUMERIC_FIELD = rf'("(?:{"|".join(ISSUE_FIELDS)})"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+_NUMERIC_FIELD = rf'("(?:{"|".join(ISSUE_FIELDS)})"\s*+:\s*+)({_NUMBER})'
 
 
 def unwrapped_reply(reply: ColumnOrName) -> Column:
@@ -30,7 +30,7 @@ def unwrapped_reply(reply: ColumnOrName) -> Column:
 
 def mark_readable(calls: DataFrame) -> DataFrame:
     """Add ``readable``: whether a call got status 200 and a ``reply`` that is one JSON object."""
-    return _with_shape(calls, "").drop("_text", "_shape")
+    return _with_members(calls, "").drop("_text", "_read")
 
 
 def parse_analyses(calls: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def parse_analyses(calls: DataFrame) -> DataFrame:
     The verdict is 'no_reply', 'unreadable', 'incomplete' or 'complete'; the contents are null unless it is the last.
     """
     is_complete = (
-        all_strings(F.array("_shape.summary"))
-        & F.expr("NOT startswith(string(_shape.summary), 'Error:')")
-        & all_strings(F.col("_shape.raw_discovery_tags"))
-        & F.expr("_shape.technical_issues IS NOT NULL OR array_contains(json_object_keys(_text), 'technical_issues')")
+        F.expr("NOT startswith(_read.summary, 'Error:')")
+        & were_strings(F.array("_read.summary"), F.array(_member("summary", "variant")))
+        & were_strings(F.col("_read.raw_discovery_tags"), _member("raw_discovery_tags", "array<variant>"))
+        & F.expr("_read.technical_issues IS NOT NULL OR array_contains(json_object_keys(_text), 'technical_issues')")
     )
     verdict = (
         F.when(F.expr("http_status IS DISTINCT FROM 200"), "no_reply")
@@ -50,12 +50,12 @@ def parse_analyses(calls: DataFrame) -> DataFrame:
         .when(is_complete, "complete")
         .otherwise("incomplete")
     )
-    content = strict_object(F.regexp_replace("_text", _NUMERIC_FIELD, '$1"$2"'), _ANALYSIS_SCHEMA)
+    read = _with_members(calls, _ANALYSIS_SCHEMA, F.regexp_replace("_text", _NUMERIC_FIELD, '$1"$2"'))
     return (
-        with_computed(_with_shape(calls, _ANALYSIS_SHAPE), "verdict", verdict)
-        .withColumn("_said", F.when(F.expr("verdict = 'complete'"), content))
+        with_computed(read, "verdict", verdict)
+        .withColumn("_said", F.expr("IF(verdict = 'complete', _read, NULL)"))
         .selectExpr(
-            "* EXCEPT (_text, _shape, _said)",
+            "* EXCEPT (_text, _read, _said)",
             "_said.summary",
             "IF(verdict = 'complete', coalesce(_said.raw_discovery_tags, array()), NULL) AS raw_discovery_tags",
             "IF(verdict = 'complete', coalesce(_said.technical_issues, array()), NULL) AS issues",
@@ -66,8 +66,9 @@ def parse_analyses(calls: DataFrame) -> DataFrame:
 
 def parse_tag_names(calls: DataFrame) -> DataFrame:
     """Add ``readable`` and a tagging reply's ``tag_names``, which is '' unless the reply holds such a string."""
-    said = F.when(all_strings(F.array("_shape.tag_names")), strict_object("_text", "tag_names string")["tag_names"])
-    return _with_shape(calls, "tag_names variant").withColumn("tag_names", or_empty(said)).drop("_text", "_shape")
+    is_string = were_strings(F.array("_read.tag_names"), F.array(_member("tag_names", "variant")))
+    said = or_empty(F.when(is_string, F.col("_read.tag_names")))
+    return _with_members(calls, "tag_names string").withColumn("tag_names", said).drop("_text", "_read")
 
 
 def attempts_made(
@@ -101,8 +102,12 @@ def calls_of(calls: DataFrame, stage: str) -> DataFrame:
     return calls.where(F.col("stage") == stage)
 
 
-def _with_shape(calls: DataFrame, members: str) -> DataFrame:
-    """Add the unwrapped ``_text``, ``readable``, and the ``_shape`` of a reply that fits the members."""
-    texts = calls.withColumn("_text", F.when(F.expr("http_status = 200"), unwrapped_reply("reply")))
-    shapes = with_computed(texts, "_shape", strict_object("_text", members))
-    return shapes.withColumn("readable", F.isnotnull("_shape") | F.isnotnull(strict_object("_text")))
+def _with_members(calls: DataFrame, members: str, text: ColumnOrName = "_text") -> DataFrame:
+    """Add the unwrapped ``_text``, ``readable``, and what was ``_read`` from a ``text`` that fits the members."""
+    texts = with_computed(calls, "_text", F.when(F.expr("http_status = 200"), unwrapped_reply("reply")))
+    read = with_computed(texts, "_read", strict_object(text, members))
+    return with_computed(read, "readable", F.isnotnull("_read") | F.isnotnull(strict_object("_text")))
+
+
+def _member(name: str, sql_type: str) -> Column:
+    return strict_object("_text", f"{name} {sql_type}")[name]
