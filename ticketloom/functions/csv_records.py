@@ -14,3 +14,15 @@ def record_fields(record: ColumnOrName) -> Column:
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     # Each quote goes, but one that directly follows an inner quote stays: it is the escaped one.
     return F.when(is_record, F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"("?)', "$1")))
+
+
+def lenient_fields(record: ColumnOrName) -> Column:
+    """The values of one record as a spreadsheet reads them: a quote that neither opens nor closes a field is text."""
+    quoted = r'"((?:[^"]++|"")*+)"'
+    line = F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", ""))
+
+    def unquoted(field: Column) -> Column:
+        inner, rest = (F.regexp_extract(field, rf"(?s)\A{quoted}(.*)", group) for group in (1, 2))
+        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(line, F.lit(f",((?:{quoted})?+[^,]*+)"), 1), unquoted)
