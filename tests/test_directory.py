@@ -11,8 +11,14 @@ import pytest
 from tests.support import physical_plan, session_settings, tuples, utc, values, write_tables
 from ticketloom.analytics.businesses import dormant_verified_businesses, vip_ranking
 from ticketloom.analytics.data_quality import warehouse_integrity_checks
-from ticketloom.plans import directory
-from ticketloom.plans.directory import business_directory, directory_contacts, directory_refresh, segment_ticket_files
+from ticketloom.plans.directory import (
+    business_directory,
+    directory_contacts,
+    directory_refresh,
+    publish_directory,
+    published_owners,
+    segment_ticket_files,
+)
 from ticketloom.settings import SegmentRules
 from ticketloom.sources.store import open_store
 
@@ -57,7 +63,7 @@ def test_the_directory(spark, warehouse, tmp_path):
     ]
     store = open_store(spark, tmp_path, "directory")
     assert store.figures()["directory"].items() >= {"rows": 4, "vip": 1, "vip_emails": 5}.items()
-    lines = [line for path in Path(store.latest("directory")).glob("*.json") for line in path.read_text().splitlines()]
+    lines = [line for path in Path(store.latest("directory")).glob("part-*") for line in path.read_text().splitlines()]
     assert [record["type"] for record in map(json.loads, lines) if "total_amount_eur" in record] == ["vip"]
 
 
@@ -115,9 +121,29 @@ def test_rows_that_fail_a_check_are_written_with_its_name(spark, warehouse, tmp_
     assert json.loads(record)["entity_id"] == 99
 
 
-def test_too_long_a_list_is_refused_early_but_can_be_published_as_rows(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(directory, "MAX_LIST_BYTES", 100)
-    with pytest.raises(ValueError, match="as one list"):
-        business_directory(spark, awkward_dir, output_dir=tmp_path)
-    assert not any(tmp_path.iterdir())
-    assert max(values(directory_contacts(spark, awkward_dir), "contact_no")) > 2
+def test_lists_and_rows_hold_the_same_contacts(spark, awkward_dir):
+    listed = business_directory(spark, awkward_dir).selectExpr("business_id", "posexplode(role_emails)")
+    rows = directory_contacts(spark, awkward_dir).selectExpr("business_id", "contact_no - 1 AS place", "email")
+    assert tuples(listed) == tuples(rows)
+    assert max(values(rows, "place")) > 1
+
+
+def test_a_long_list_is_published_whole_without_ever_being_one_value(spark, store, spread_out, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+    noting_plan = property(lambda rows: plans.append(physical_plan(rows)) or writer_of(rows))
+    monkeypatch.setattr(frame_type, "write", noting_plan)
+    segments = spark.sql("SELECT id AS business_id, 'vip' AS type, '}' AS main_email, 1L AS order_count FROM range(20)")
+    contacts = spark.range(200_000).selectExpr(
+        *("7L AS business_id", "'vip' AS business_type", "1L AS business_order_count", "false AS by_domain"),
+        *("'owner' AS roles", "-id AS user_id", "IF(id = 5, NULL, concat('é\"', id)) AS email"),
+        "IF(id = 3, 2500L, 1L) AS copies",
+    )
+    assert publish_directory(segments, contacts, store).figures["directory"]["vip_emails"] == 202_499
+    assert not any("collect_list" in plan for plan in plans)
+
+    texts = (path.read_text("utf-8") for path in Path(store.latest("directory")).glob("part-*"))
+    records = [json.loads(line) for text in texts for line in text.splitlines()]
+    emails = [None if no == 5 else f'é"{no}' for no in reversed(range(200_000)) for _ in range(2500 if no == 3 else 1)]
+    assert {row["business_id"]: row["role_emails"] for row in records} == dict.fromkeys(range(20), []) | {7: emails}
+    assert published_owners(store).count() == 200_000

@@ -57,7 +57,7 @@ def test_a_listing_is_the_first_row_of_the_first_segment(spark, lists_dir):
 def test_a_list_saved_by_a_spreadsheet_is_read(spark, tmp_path):
     text = "Id,business_id,business_order_count,subject\r\n1,2,3,Café\r\n"
     (tmp_path / "vip_conversations.csv").write_bytes(text.encode("utf-8-sig"))
-    assert tuples(read_ticket_lists(spark, str(tmp_path)), "id", "subject") == [(1, "Café")]
+    assert tuples(read_ticket_lists(spark, str(tmp_path)), "id", "extras.subject") == [(1, "Café")]
 
 
 def test_a_list_without_its_id_column_is_refused(spark, tmp_path):
@@ -74,7 +74,7 @@ def test_a_folder_without_segment_files_reads_as_empty(spark, tmp_path, caplog):
 
 def test_transcripts_from_an_export(store, export_file, lists_dir):
     result = publish_export_transcripts(str(export_file), str(lists_dir), store)
-    assert tuples(result.rows, "ticket_id", "business_type", "`Req. name`", "cleaned_conversation") == [
+    assert tuples(result.rows, "ticket_id", "business_type", "extras.`Req. name`", "cleaned_conversation") == [
         (0, "unverified", None, ""),
         (0, "unverified", None, ""),
         (1, "vip", 'A, "B"\nC', "Merchant:\nhi\n\nAgent:\nok"),

@@ -1,6 +1,7 @@
 """Stopping and resuming the two model stages. Conversations and replies are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from ticketloom.model.backends import LiveBackend, RecordedBackend, recorded_bac
 from ticketloom.model.clients import FunctionClient
 from ticketloom.model.reply_store import answer_once
 from ticketloom.plans import model_stage
+from ticketloom.plans.analysis_tables import as_issue_rows
 from ticketloom.plans.extraction import IssueExtraction, extract_issues_live_model, issue_report_resume
 from ticketloom.plans.tagging import TagStandardization, standardize_tags_live_model, tag_cases
 from ticketloom.settings import CallPolicy
+from ticketloom.sources import merging
 from ticketloom.sources.filesystem import Folder
 from ticketloom.sources.report_csv import read_report_csv
 
@@ -20,6 +23,8 @@ from ticketloom.sources.report_csv import read_report_csv
 class WatchedBackend:
     """Answers each ticket with a set reply, and remembers the prompts that it was asked."""
 
+    is_paid = False
+
     def __init__(self, spark, replies: dict[int, str], identity: str = "watched", requests_per_commit: int = 100):
         self.spark, self.replies, self.prompts = spark, replies, []
         self.identity, self.requests_per_commit = identity, requests_per_commit
@@ -28,7 +33,7 @@ class WatchedBackend:
     def asked(self) -> list[int]:
         return sorted(ticket_id for ticket_id, _ in self.prompts)
 
-    def ask(self, requests, prompt, stage):
+    def ask(self, requests, prompt, stage, journal=None):
         self.prompts += tuples(requests.select("ticket_id", prompt.alias("prompt")))
         calls = [(no, stage, no, "watched", utc("2025-01-01"), 5, 200, reply) for no, reply in self.replies.items()]
         return RecordedBackend(table(self.spark, "model_calls", calls)).ask(requests, prompt, stage)
@@ -212,9 +217,13 @@ def test_an_absent_report_table_counts_as_empty(spark, tmp_path):
 
 
 def test_done_tickets_stay_done_once_their_list_is_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(model_stage, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(merging, "FAN_IN", 2)
+    monkeypatch.setattr(model_stage, "DONE_TICKETS", replace(model_stage.DONE_TICKETS, rows_per_bucket=1))
     backend = WatchedBackend(spark, dict.fromkeys(range(9), analysis()), requests_per_commit=1)
     for last in (3, 4, 5):
-        IssueExtraction(store, backend).run(transcripts(spark, *range(last)))
+        appended = IssueExtraction(store, backend).run(transcripts(spark, *range(last))).rows
+        assert values(appended, "ticket_id") == ([0, 1, 2] if last == 3 else [last - 1])
     assert backend.asked == [0, 1, 2, 3, 4]
-    assert values(store.read("done"), "ticket_id") == [0, 1, 2, 3, 4]
+    assert values(model_stage.DONE_TICKETS.read(spark, store.folders("done")), "ticket_id") == [0, 1, 2, 3, 4]
+    assert [values(read_report_csv(spark, path), "ticket_id") for path in store.folders("csv")] == [[0, 1, 2, 3], [4]]
+    assert tuples(as_issue_rows(store), "row_no", "ticket_id") == list(enumerate(range(5), 1))

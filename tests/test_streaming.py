@@ -1,6 +1,7 @@
 """Streaming jobs under late, repeated and reordered deliveries, and under stops. All rows are made up for the tests."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -128,7 +129,23 @@ def test_an_answer_counts_whether_it_comes_before_or_after_its_ticket(store, del
     assert values(first, "ticket_id") == [1, 2]
     second = deliver(UnansweredStream(store), [ticket(3)], [answer(1), answer(1), answer(2, "2025-01-02 23:00:01")])
     assert values(second, "ticket_id") == [2]
-    assert store.read("early_comments").isEmpty()
+    assert values(store.read("early_comments"), "ticket_id") == [3]
+
+
+def test_a_batch_of_the_unanswered_stream_writes_only_its_changes(store, deliver, monkeypatch):
+    def ticket(number):
+        return {"id": number, "requester_id": 7, "created_at": utc("2025-01-01")}
+
+    def answer(number):
+        return number, number, 9, "We are on it", utc("2025-01-01 12:00")
+
+    small_buckets = {name: replace(layout, rows_per_bucket=100) for name, layout in UnansweredStream.appended.items()}
+    monkeypatch.setattr(UnansweredStream, "appended", small_buckets)
+    deliver(UnansweredStream(store), map(ticket, range(1000)), map(answer, range(1000, 2000)))
+    overdue = deliver(UnansweredStream(store), [ticket(1500), ticket(2500)], [answer(500)])
+    assert values(overdue, "ticket_id") == [*range(500), *range(501, 1000), 2500]
+    written = {name: figures["rows"] for name, figures in store.figures().items()}
+    assert written == {"waiting": 0, "overdue": 2, "early_comments": 0, "tickets": 2}
 
 
 def test_a_ticket_is_stored_as_overdue_only_once_the_clock_has_passed_it(store, deliver):

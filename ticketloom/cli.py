@@ -19,7 +19,7 @@ from ticketloom.model.prompts import EXTRACTION_TEMPLATE, TAGGING_TEMPLATE
 from ticketloom.operators.segments import rank_vips
 from ticketloom.plans.analysis_tables import write_analysis_tables
 from ticketloom.plans.end_to_end import STAGES, InputFiles, Workflow
-from ticketloom.plans.extraction import IssueExtraction
+from ticketloom.plans.long_tickets import extraction_stage
 from ticketloom.plans.model_stage import whole_report
 from ticketloom.plans.report_files import export_report, repair_report_file
 from ticketloom.session import build_session
@@ -75,6 +75,7 @@ def _run_stages(arguments: argparse.Namespace) -> None:
         extraction_backend=_replay(arguments),
         tagging_backend=_replay(arguments),
         flat_contacts=arguments.flat_contacts,
+        max_characters=arguments.max_characters,
         files=InputFiles(**{field.name: getattr(arguments, field.name) for field in fields(InputFiles)}),
     )
     figures = workflow.run_all() if arguments.stage == "all" else getattr(workflow, arguments.stage)().figures
@@ -112,9 +113,11 @@ def _run_query(arguments: argparse.Namespace) -> None:
         "backend": _replay(arguments),
         "rules": _rules(arguments),
         "links": _links(arguments),
+        "max_characters": arguments.max_characters,
         "output_dir": arguments.output,
     }
-    options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    parameters = inspect.signature(query).parameters
+    options = {name: value for name, value in offered.items() if name in parameters and value is not None}
     rows = query(_session(), arguments.data, **options)
     if arguments.save:
         rows.write.format(arguments.format).save(arguments.save)
@@ -133,7 +136,7 @@ def _run_stream(arguments: argparse.Namespace) -> None:
         inputs += [arguments.as_of]
     elif job_type is ExtractionStream:
         backend = _replay(arguments) or configured_backend(spark, EXTRACT_STAGE)
-        stage = IssueExtraction(*inputs, backend, links=_links(arguments))
+        stage = extraction_stage(*inputs, backend, EXTRACTION_TEMPLATE, _links(arguments), arguments.max_characters)
         inputs = [stage, *read_tables(spark, arguments.data, "ticket_metadata", "ticket_comments")]
     job_type(*inputs, interval=arguments.interval).run(arguments.arrivals)
 
@@ -167,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--vip-count", type=int, default=DEFAULT_RULES.vip_count)
     inputs.add_argument("--ignore-domain", action="append", default=[], help="a public mail domain; may be repeated")
     inputs.add_argument("--replay", action="store_true", help="answer from the table model_calls, not from a model")
+    inputs.add_argument("--max-characters", type=int, help="send a longer conversation to the model in pieces")
     links = argparse.ArgumentParser(add_help=False)
     links.add_argument("--ticket-link", default=DEFAULT_LINKS.ticket, help="address before a ticket id")
     links.add_argument("--business-link", default=DEFAULT_LINKS.business, help="address before a business id")
@@ -182,8 +186,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = add("run", _run_stages, "run all stages, or one", inputs, links, output)
-    run.add_argument("stage", nargs="?", default="all", choices=("all", *STAGES))
-    run.add_argument("--flat-contacts", action="store_true", help="publish contact emails as rows, not as lists")
+    run.add_argument("stage", nargs="?", default="all", choices=("all", *STAGES, "archive"))
+    run.add_argument("--flat-contacts", action="store_true", help="publish contact emails only as rows")
     for stage in ("extraction", "tagging"):
         run.add_argument(f"--{stage}-template", type=_file_text, metavar="FILE", help=f"your own {stage} prompt")
     for field in fields(InputFiles):

@@ -1,18 +1,19 @@
 """Backends: the replaceable part of a model stage that turns a DataFrame of requests into replies."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
-from typing import Protocol
+from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from ticketloom.model.calling import CALL_SCHEMA, ModelClient, call_until_readable
-from ticketloom.model.clients import CLIENTS_BY_API
+from ticketloom.model.clients import CLIENTS_BY_API, PlaybackClient
+from ticketloom.model.journal import Journal
 from ticketloom.operators.relational import broadcast_checked, join_lookup
 from ticketloom.operators.replies import attempts_made, calls_of, mark_readable
 from ticketloom.settings import DEFAULT_POLICY, CallPolicy
@@ -20,8 +21,17 @@ from ticketloom.sources.tables import read_table
 
 SETTINGS_PREFIX = "spark.ticketloom.model"
 
+# The size of a batch whose loss costs no money.
+FREE_REQUESTS_PER_COMMIT = 10_000_000
+
+# What a job reports of a backend's answers: the attempts that were sent, and those that were found already made.
+CALL_TALLY = {"sent": "coalesce(sum(size(calls) - recovered), 0)", "recovered": "coalesce(sum(recovered), 0)"}
+
 
 class ModelBackend(Protocol):
+    # Whether each request costs money, and its reply depends on the prompt alone, so that it is worth sharing.
+    is_paid: bool
+
     @property
     def identity(self) -> str:
         """Who answers, and with which settings."""
@@ -30,20 +40,26 @@ class ModelBackend(Protocol):
     def requests_per_commit(self) -> int:
         """How many requests a job may make before it stores the replies."""
 
-    def ask(self, requests: DataFrame, prompt: Column, stage: str) -> DataFrame:
+    def ask(self, requests: DataFrame, prompt: Column, stage: str, journal: Journal | None = None) -> DataFrame:
         """Add ``calls`` to rows with a ``ticket_id``: the attempts made for each row's prompt, in order.
 
-        Only the last attempt can be readable. Every action on the result may call the model again, so write it
-        once and work on what was written.
+        Only the last attempt can be readable. ``recovered`` counts those that the ``journal`` already held. Without
+        one, every action on the result may call the model again, so write it once and work on what was written.
         """
 
 
 @dataclass(frozen=True)
 class LiveBackend:
-    """Calls a model from as many tasks and threads as the policy allows, each pacing and retrying its own requests."""
+    """Calls a model from as many tasks and threads as the policy allows, each pacing and retrying its own requests.
+
+    Turn ``keeps_journal`` off where workers cannot write to the output folder through PyArrow.
+    """
 
     client: ModelClient
     policy: CallPolicy = DEFAULT_POLICY
+    keeps_journal: bool = True
+
+    is_paid = True
 
     @property
     def identity(self) -> str:
@@ -53,22 +69,14 @@ class LiveBackend:
     def requests_per_commit(self) -> int:
         return self.policy.requests_per_commit
 
-    def ask(self, requests: DataFrame, prompt: Column, stage: str) -> DataFrame:
-        client, policy = self.client, self.policy
-        calls_field = StructField("calls", DataType.fromDDL(f"array<{CALL_SCHEMA}>"))
-        calls_type = to_arrow_type(calls_field.dataType)
+    def ask(self, requests: DataFrame, prompt: Column, stage: str, journal: Journal | None = None) -> DataFrame:
+        client = self.client
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def connect() -> Callable[..., ModelClient]:
             client.connect()
-            with ThreadPoolExecutor(policy.threads_per_task) as threads:
-                for batch in batches:
-                    prompts = batch["_prompt"].to_pylist()
-                    calls = list(threads.map(lambda text: call_until_readable(client, text, policy), prompts))
-                    yield batch.drop_columns("_prompt").append_column("calls", pa.array(calls, calls_type))
+            return lambda *_: client
 
-        # Prompts are rendered after the shuffle, which therefore carries neither template nor taxonomy.
-        prompted = requests.repartition(policy.concurrency // policy.threads_per_task).withColumn("_prompt", prompt)
-        return prompted.mapInArrow(answer, StructType([*requests.schema, calls_field]))
+        return _call_in_workers(requests, prompt, self, journal if self.keeps_journal else None, connect)
 
 
 @dataclass(frozen=True)
@@ -81,13 +89,15 @@ class RecordedBackend:
     call_log: DataFrame
     policy: CallPolicy = DEFAULT_POLICY
     provider: str | None = None
-    requests_per_commit: int = 10_000_000
+    requests_per_commit: int = FREE_REQUESTS_PER_COMMIT
+
+    is_paid = False
 
     @property
     def identity(self) -> str:
         return f"recorded {self.provider or 'calls'}"
 
-    def ask(self, requests: DataFrame, prompt: Column, stage: str) -> DataFrame:
+    def ask(self, requests: DataFrame, prompt: Column, stage: str, journal: Journal | None = None) -> DataFrame:
         logged = calls_of(self.call_log, stage)
         if self.provider:
             logged = logged.where(F.col("provider") == self.provider)
@@ -98,7 +108,32 @@ class RecordedBackend:
             .groupBy("ticket_id")
             .agg(F.expr(f"sort_array(collect_list(struct(attempt_no, {call}))).call AS calls"))
         )
-        return join_lookup(requests, calls, ["ticket_id"], "left").withColumn("calls", F.coalesce("calls", F.array()))
+        added = {"calls": F.coalesce("calls", F.array()), "recovered": F.lit(0)}
+        return join_lookup(requests, calls, ["ticket_id"], "left").withColumns(added)
+
+
+@dataclass(frozen=True)
+class RehearsalBackend:
+    """Plays a log of earlier calls through the workers, retries and journal of a live run, to try these out for free.
+
+    A ticket's nth attempt gets its nth distinct logged call, and no response once these are used up.
+    """
+
+    call_log: DataFrame
+    policy: CallPolicy = CallPolicy(pause_seconds=0, retry_wait_seconds=0)
+
+    identity = "rehearsal"
+    requests_per_commit = FREE_REQUESTS_PER_COMMIT
+    is_paid = False
+
+    def ask(self, requests: DataFrame, prompt: Column, stage: str, journal: Journal | None = None) -> DataFrame:
+        logged = RecordedBackend(self.call_log, self.policy).ask(requests, prompt, stage)
+        scripted = logged.selectExpr(*requests.columns, "calls AS _script")
+
+        def client_for(request: dict[str, Any], made: int) -> ModelClient:
+            return PlaybackClient(request["_script"][made:])
+
+        return _call_in_workers(scripted, prompt, self, journal, lambda: client_for).drop("_script")
 
 
 def with_last_call(replies: DataFrame) -> DataFrame:
@@ -117,8 +152,8 @@ def configured_backend(spark: SparkSession, stage: str) -> LiveBackend:
     """The live model that the session's settings name for a stage. It is a ``ValueError`` if they name none.
 
     Each setting is looked up as ``spark.ticketloom.model.<stage>.<name>``, then without the stage. ``url`` and
-    ``name`` are required; ``api``, ``key_variable``, ``system_message``, ``temperature`` and the fields of
-    ``CallPolicy`` are optional.
+    ``name`` are required; ``api``, ``key_variable``, ``system_message``, ``temperature``, ``journal`` and the fields
+    of ``CallPolicy`` are optional.
     """
 
     def setting(name: str) -> str | None:
@@ -136,4 +171,35 @@ def configured_backend(spark: SparkSession, stage: str) -> LiveBackend:
         temperature=float(setting("temperature")) if setting("temperature") else None,
     )
     pacing = {field.name: field.type(setting(field.name)) for field in fields(CallPolicy) if setting(field.name)}
-    return LiveBackend(client, CallPolicy(**pacing))
+    return LiveBackend(client, CallPolicy(**pacing), keeps_journal=setting("journal") != "false")
+
+
+def _call_in_workers(
+    requests: DataFrame,
+    prompt: Column,
+    backend: LiveBackend | RehearsalBackend,
+    journal: Journal | None,
+    connect: Callable[[], Callable[[dict[str, Any], int], ModelClient]],
+) -> DataFrame:
+    """Each task calls ``connect`` once, for a function from a request and its number of attempts so far to a client."""
+    policy, identity = backend.policy, backend.identity
+    added = DataType.fromDDL(f"calls array<{CALL_SCHEMA}>, recovered int")
+    calls_type = to_arrow_type(added["calls"].dataType)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client_for = connect()
+
+        def attempts(request: dict[str, Any]) -> tuple[list[dict[str, Any]], int]:
+            entries = journal.entries(identity, request["ticket_id"], request["_prompt"]) if journal else None
+            recovered = len(entries.recovered) if entries else 0
+            return call_until_readable(client_for(request, recovered), request["_prompt"], policy, entries), recovered
+
+        with ThreadPoolExecutor(policy.threads_per_task) as threads:
+            for batch in batches:
+                calls, recovered = zip(*threads.map(attempts, batch.to_pylist()))
+                answered = batch.drop_columns("_prompt").append_column("calls", pa.array(calls, calls_type))
+                yield answered.append_column("recovered", pa.array(recovered, pa.int32()))
+
+    # Prompts are rendered after the shuffle, which therefore carries neither template nor taxonomy.
+    prompted = requests.repartition(policy.concurrency // policy.threads_per_task).withColumn("_prompt", prompt)
+    return prompted.mapInArrow(answer, StructType([*requests.schema, *added]))

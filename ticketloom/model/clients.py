@@ -1,4 +1,4 @@
-"""Clients for the two common styles of hosted text-generation API, and one for any Python function."""
+"""Clients for the two common styles of hosted text-generation API, for any Python function and for logged calls."""
 
 import hashlib
 import json
@@ -6,7 +6,7 @@ import os
 import urllib.error
 import urllib.request
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -29,6 +29,21 @@ class FunctionClient:
         return 200, self._function(prompt)
 
 
+class PlaybackClient:
+    """Gives the responses of some logged calls in turn, whatever it is asked, and after them none."""
+
+    provider = identity = "playback"
+
+    def __init__(self, calls: Iterable[Mapping[str, Any]]):
+        self._responses = ((call["http_status"], call["reply"]) for call in calls)
+
+    def connect(self) -> None:
+        """There is nothing to connect to."""
+
+    def complete(self, prompt: str) -> tuple[int | None, str | None]:
+        return next(self._responses, (None, None))
+
+
 @dataclass(frozen=True)
 class HttpClient(ABC):
     """One JSON request for each prompt.

@@ -13,6 +13,9 @@ from ticketloom.settings import DEFAULT_RULES, SegmentRules
 from ticketloom.sources.scratch import materialize
 from ticketloom.vocabulary import BUSINESS_COLUMNS
 
+# The order of a business's contacts: first by role and user, then the colleagues by address. Nulls and repeats stay.
+CONTACT_ORDER = ("by_domain", "roles", "user_id", "email")
+
 # A directory row's business, under the names that tickets carry.
 _AS_BUSINESS = ("business_id", "type AS business_type", "order_count AS business_order_count")
 
@@ -81,28 +84,9 @@ def segments_and_contacts(
     return segments, contact_entries(segments, users, memberships, rules)
 
 
-def attach_contacts(segments: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The directory: each business with ``role_emails``, first by role and user, then the colleagues by address.
-
-    Null and repeated addresses stay. A list is one value, so work that only counts should use ``contacts`` itself.
-    """
-    entries = F.sort_array(F.collect_list(F.struct("by_domain", "roles", "user_id", "email", "copies")))
-    lists = contacts.groupBy("business_id").agg(entries.alias("entries"))
-    emails = "flatten(transform(entries, entry -> array_repeat(entry.email, int(entry.copies))))"
-    return segments.join(lists, "business_id", "left").selectExpr(
-        "business_id",
-        "type",
-        "main_email",
-        f"coalesce({emails}, array()) AS role_emails",
-        "order_count",
-        "total_amount_eur",
-        "verification_date",
-    )
-
-
 def number_contacts(contacts: DataFrame) -> DataFrame:
-    """The lists of ``attach_contacts`` with one row an entry. No list is gathered, so each may have any length."""
-    ends = scan_in_order(contacts, ["business_id"], ["by_domain", "roles", "user_id", "email"], {"last_no": "copies"})
+    """The directory's lists with one row an entry. No list is gathered, so each may have any length."""
+    ends = scan_in_order(contacts, ["business_id"], CONTACT_ORDER, {"last_no": "copies"})
     return ends.selectExpr(
         "business_id",
         "explode(sequence(last_no - copies + 1, last_no)) AS contact_no",
@@ -112,11 +96,6 @@ def number_contacts(contacts: DataFrame) -> DataFrame:
     )
 
 
-def listed_contacts(directory: DataFrame) -> DataFrame:
-    """The reverse of ``attach_contacts``: one row for each entry of a published directory's lists."""
-    return directory.selectExpr(*_AS_BUSINESS, "explode(role_emails) AS email")
-
-
 def email_owners(segments: DataFrame, contacts: DataFrame) -> DataFrame:
     """The one business that each folded ``email`` belongs to: the first by segment, then by id."""
     addresses = contacts.select(*BUSINESS_COLUMNS, "email").union(segments.selectExpr(*_AS_BUSINESS, "main_email"))

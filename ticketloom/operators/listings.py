@@ -16,7 +16,7 @@ def first_listings(metadata: DataFrame) -> DataFrame:
 def listed_tickets(tickets: DataFrame, metadata: DataFrame) -> DataFrame:
     """The listings of the tickets that the helpdesk knows, each with its ``requester_id``."""
     requesters = tickets.selectExpr("id AS ticket_id", "requester_id")
-    return first_listings(metadata).drop("requester_id").join(requesters, "ticket_id")
+    return first_listings(metadata).join(requesters, "ticket_id")
 
 
 def audit_listings(metadata: DataFrame) -> DataFrame:

@@ -13,13 +13,18 @@ from ticketloom.operators.replies import tagging_answers
 MAX_TAXONOMY_BYTES = 8 << 20
 
 
-def taxonomy_entries(taxonomy: DataFrame) -> list[dict]:
-    """The whole taxonomy as plain values sorted by name. Its size is checked before it is fetched."""
+def checked_taxonomy(taxonomy: DataFrame) -> DataFrame:
+    """The taxonomy, once it is known to be small enough to fetch."""
     entries = taxonomy.select("tag_name", "definition", "raw_tags")
     size = entries.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size > MAX_TAXONOMY_BYTES:
         raise ValueError(f"the taxonomy takes {size} bytes, but at most {MAX_TAXONOMY_BYTES} fit in a prompt")
-    return sorted((row.asDict() for row in entries.collect()), key=lambda entry: entry["tag_name"])
+    return entries
+
+
+def taxonomy_entries(taxonomy: DataFrame) -> list[dict]:
+    """The whole taxonomy as plain values sorted by name."""
+    return sorted((row.asDict() for row in checked_taxonomy(taxonomy).collect()), key=lambda entry: entry["tag_name"])
 
 
 def tag_names(taxonomy: DataFrame) -> Column:

@@ -8,10 +8,12 @@ from ticketloom.functions.labels import speaker
 from ticketloom.functions.text import cleaned_message, or_empty, survives_cleaning
 from ticketloom.operators.ordering import number_rows
 from ticketloom.operators.relational import broadcast_if_small, join_lookup, with_computed
+from ticketloom.sources.buckets import BucketedCopy
 from ticketloom.sources.scratch import materialize_tallying
+from ticketloom.vocabulary import AGENT, MERCHANT
 
-_AFTER_SPEAKER = ":\n"
-_BETWEEN_TURNS = "\n\n"
+AFTER_SPEAKER = ":\n"
+BETWEEN_TURNS = "\n\n"
 
 
 def usable_comments(comments: DataFrame) -> DataFrame:
@@ -35,6 +37,25 @@ def label_turns(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def comment_turns(tickets: DataFrame, comments: DataFrame) -> DataFrame:
+    """``ticket_id``, ``speaker`` and ``cleaned_text`` of each distinct usable comment, with its id as the ``turn``."""
+    distinct = usable_comments(comments).dropDuplicates(["comment_id"]).withColumnRenamed("comment_id", "turn")
+    own = join_lookup(distinct, tickets.select("ticket_id", "requester_id"), ["ticket_id"])
+    return own.select("ticket_id", "turn", speaker("author_id", "requester_id").alias("speaker"), "cleaned_text")
+
+
+def transcript_turns(transcripts: DataFrame) -> DataFrame:
+    """Like ``comment_turns``, from each ``cleaned_conversation``. Text before the first label has no speaker."""
+    label = f"({MERCHANT}|{AGENT}){AFTER_SPEAKER}"
+    said = F.posexplode(F.split("cleaned_conversation", f"{BETWEEN_TURNS}(?={label})")).alias("turn", "said")
+    return transcripts.select("ticket_id", said).select(
+        "ticket_id",
+        "turn",
+        F.nullif(F.regexp_extract("said", rf"\A{label}", 1), F.lit("")).alias("speaker"),
+        F.regexp_replace("said", rf"\A{label}", "").alias("cleaned_text"),
+    )
+
+
 def transcribe_threads(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     """Add ``cleaned_conversation`` and its number of ``turns`` to rows with a ``ticket_id`` and ``requester_id``.
 
@@ -51,26 +72,32 @@ def transcribe_threads(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def transcribe_chosen(tickets: DataFrame, comments: DataFrame) -> DataFrame:
-    """Some tickets with ``cleaned_conversation`` in place of their ``requester_id``.
+def choose_comments(tickets: DataFrame, comments: DataFrame | BucketedCopy) -> tuple[DataFrame, DataFrame]:
+    """Some tickets, computed once, and their comments.
 
-    The comments of all other tickets are dropped before any cleaning, and those outside the range of ids are not read.
+    Comments outside the tickets' range of ids are not read, and of a bucketed copy only the buckets that hold them.
     """
     tally = {"rows": "count(*)", "low": "min(ticket_id)", "high": "max(ticket_id)"}
     tickets, figures = materialize_tallying(tickets, tally)
-    in_range = comments.where(F.col("ticket_id").between(figures["low"], figures["high"]))
-    own = in_range.join(broadcast_if_small(tickets.select("ticket_id"), figures["rows"]), "ticket_id", "left_semi")
-    return transcribe_threads(tickets, own).drop("requester_id", "turns")
+    near = comments.lookup(tickets) if isinstance(comments, BucketedCopy) else comments
+    in_range = near.where(F.col("ticket_id").between(figures["low"], figures["high"]))
+    ids = broadcast_if_small(tickets.select("ticket_id"), figures["rows"])
+    return tickets, in_range.join(ids, "ticket_id", "left_semi")
+
+
+def transcribe_chosen(tickets: DataFrame, comments: DataFrame | BucketedCopy) -> DataFrame:
+    """Some tickets with ``cleaned_conversation`` in place of their ``requester_id``. No other comments are cleaned."""
+    return transcribe_threads(*choose_comments(tickets, comments)).drop("requester_id", "turns")
 
 
 def measure_threads(tickets: DataFrame, comments: DataFrame) -> DataFrame:
     """Add the ``characters`` that ``transcribe_threads`` would give each ticket, without bringing a thread together."""
     turns = usable_comments(comments).selectExpr("ticket_id", "comment_id", "author_id", "length(cleaned_text) AS size")
-    framed = F.col("size") + F.length(speaker("author_id", "requester_id")) + len(_AFTER_SPEAKER + _BETWEEN_TURNS)
+    framed = F.col("size") + F.length(speaker("author_id", "requester_id")) + len(AFTER_SPEAKER + BETWEEN_TURNS)
     sizes = (
         join_lookup(turns.distinct(), tickets.select("ticket_id", "requester_id"), ["ticket_id"])
         .groupBy("ticket_id")
-        .agg((F.sum(framed) - len(_BETWEEN_TURNS)).alias("characters"))
+        .agg((F.sum(framed) - len(BETWEEN_TURNS)).alias("characters"))
     )
     return tickets.join(sizes, "ticket_id", "left").fillna({"characters": 0})
 
@@ -85,12 +112,12 @@ def transcribe_export(exported: DataFrame, listings: DataFrame) -> DataFrame:
     )
     conversation = _conversation(F.filter(cleaned, lambda turn: turn["cleaned_text"] != ""), "_requester_id")
     threads = exported.selectExpr("line_no", "ticket_id", "requester_id AS _requester_id", "comments AS _comments")
-    listed = join_lookup(threads, listings.drop("line_no", "cleaned_conversation"), ["ticket_id"])
+    listed = join_lookup(threads, listings, ["ticket_id"])
     return listed.withColumn("cleaned_conversation", conversation).drop("_requester_id", "_comments")
 
 
 def _conversation(turns: ColumnOrName, requester_id: str) -> Column:
     labelled = F.transform(
-        turns, lambda turn: F.concat_ws(_AFTER_SPEAKER, speaker(turn["author_id"], requester_id), turn["cleaned_text"])
+        turns, lambda turn: F.concat_ws(AFTER_SPEAKER, speaker(turn["author_id"], requester_id), turn["cleaned_text"])
     )
-    return or_empty(F.array_join(labelled, _BETWEEN_TURNS))
+    return or_empty(F.array_join(labelled, BETWEEN_TURNS))

@@ -23,12 +23,14 @@ def as_model_calls(extraction: Store, tagging: Store) -> DataFrame:
     """Every attempt of both stages. Extraction has the even ids and tagging the odd, so ids stay as logs grow."""
     logs = []
     for parity, (stage, store) in enumerate([(EXTRACT_STAGE, extraction), (TAG_STAGE, tagging)]):
-        calls = (
-            store.read_history("replies")
-            .selectExpr("commit_no", "ticket_id", "posexplode(calls) AS (attempt, call)")
-            .selectExpr("commit_no", "ticket_id", "attempt", "call.*", f"'{stage}' AS stage")
-        )
-        numbered = scan_in_order(calls, [], ["commit_no", "ticket_id", "attempt"], {"position": "1"})
+        replies = store.read_history("replies")
+        if "asked_for" in replies.columns:
+            # Tickets that share a prompt share its calls, which were made once.
+            replies = replies.where("asked_for IS NULL OR asked_for = ticket_id")
+        request = [column for column in ("commit_no", "ticket_id", "piece_no") if column in replies.columns]
+        attempts = replies.selectExpr(*request, "posexplode(calls) AS (attempt, call)")
+        calls = attempts.selectExpr(*request, "attempt", "call.*", f"'{stage}' AS stage")
+        numbered = scan_in_order(calls, [], [*request, "attempt"], {"position": "1"})
         logs.append(conform(numbered.selectExpr("*", f"2 * position + {parity} AS call_id"), "model_calls"))
     return reduce(DataFrame.union, logs)
 

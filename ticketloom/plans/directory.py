@@ -2,21 +2,21 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.contacts import (
-    attach_contacts,
+    CONTACT_ORDER,
     attribute_tickets,
     email_owners,
-    listed_contacts,
     number_contacts,
     segments_and_contacts,
 )
 from ticketloom.operators.segments import segment_businesses, warehouse_before
 from ticketloom.settings import DEFAULT_RULES, SegmentRules, months_before
-from ticketloom.sources.json_files import read_directory
+from ticketloom.sources.json_files import read_directory, write_with_lists
 from ticketloom.sources.schemas import WAREHOUSE_TABLES
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.segment_files import write_ticket_lists
@@ -24,15 +24,7 @@ from ticketloom.sources.store import DELETED, JobResult, Store, open_store, segm
 from ticketloom.sources.tables import read_tables
 from ticketloom.vocabulary import SEGMENTS
 
-# The most memory that one business's list of contacts may take in a task, and what an entry takes besides its address.
-MAX_LIST_BYTES = 512 << 20
-_ENTRY_BYTES = 80
-
-_FLAT = "flat-directory"
-_DIRECTORY_TALLY = {
-    **segment_counts("type"),
-    **{f"{name}_emails": f"coalesce(sum(IF(type = '{name}', size(role_emails), 0)), 0)" for name in SEGMENTS},
-}
+_EMAIL_TALLY = {f"{name}_emails": f"coalesce(sum(IF(business_type = '{name}', copies, 0)), 0)" for name in SEGMENTS}
 _CHANGE = """
     CASE WHEN old_type IS NULL THEN 'inserted'
          WHEN new_type IS NULL THEN 'deleted'
@@ -41,36 +33,26 @@ _CHANGE = """
 """
 
 
-def publish_directory(segments: DataFrame, contacts: DataFrame, store: Store) -> JobResult:
-    """Overwrite the dataset ``directory`` with one JSON record a business, counting businesses and emails.
+def publish_directory(segments: DataFrame, contacts: DataFrame, store: Store, with_lists: bool = True) -> JobResult:
+    """Overwrite ``directory`` with one JSON record a business, counting businesses and emails.
 
-    A list of contacts that would not fit in one value is a ``ValueError``, before anything is written.
+    A record's ``role_emails`` may have any length; without ``with_lists`` they are left out. For later stages, the same
+    commit holds the Parquet tables ``businesses`` and ``contacts``.
     """
-    contacts = materialize(contacts)
-    size = F.expr(f"sum(copies * (coalesce(octet_length(email), 0) + {_ENTRY_BYTES})) AS bytes")
-    if too_long := contacts.groupBy("business_id").agg(size).where(F.col("bytes") > MAX_LIST_BYTES).first():
-        raise ValueError(
-            f"the contacts of business {too_long.business_id} would take {too_long.bytes} bytes as one list; "
-            "publish flat contacts, or ignore its mail domain"
-        )
     with store.commit("directory") as commit:
-        path = commit.overwrite("directory", attach_contacts(segments, contacts), write_json_lines, _DIRECTORY_TALLY)
-    return JobResult(read_directory(store.spark, path), commit.figures)
-
-
-def publish_flat_directory(segments: DataFrame, contacts: DataFrame, store: Store) -> JobResult:
-    """Like ``publish_directory``, but with the emails as rows of ``contacts``, so a business can have any number."""
-    with store.commit(_FLAT) as commit:
-        path = commit.overwrite("directory", segments, write_json_lines, segment_counts("type"))
-        commit.overwrite("contacts", contacts, tally=segment_counts())
+        commit.overwrite("businesses", segments)
+        commit.overwrite("contacts", contacts, tally=_EMAIL_TALLY)
+        emails = commit.written("contacts").withColumn("value", F.col("email"))
+        listing = partial(write_with_lists, key="business_id", name="role_emails", elements=emails, order=CONTACT_ORDER)
+        write = listing if with_lists else write_json_lines
+        path = commit.overwrite("directory", commit.written("businesses"), write, segment_counts("type"))
+        commit.figures["directory"] |= {name: commit.figures["contacts"][name] for name in _EMAIL_TALLY}
     return JobResult(read_directory(store.spark, path), commit.figures)
 
 
 def published_owners(store: Store) -> DataFrame:
-    """The owner of each address according to the directory that was last published, in either form."""
-    directory = read_directory(store.spark, store.latest("directory"))
-    contacts = store.read("contacts") if store.labels()[-1] == _FLAT else listed_contacts(directory)
-    return email_owners(directory, contacts)
+    """The owner of each address according to the directory that was last published."""
+    return email_owners(store.read("businesses"), store.read("contacts"))
 
 
 def publish_ticket_lists(tickets: DataFrame, owners: DataFrame, store: Store) -> JobResult:

@@ -11,8 +11,10 @@ from ticketloom.model.prompts import EXTRACTION_TEMPLATE, TAGGING_TEMPLATE
 from ticketloom.operators.contacts import segments_and_contacts
 from ticketloom.operators.issues import as_report_text
 from ticketloom.operators.report_lines import damaged_lines, report_rows
-from ticketloom.plans.directory import publish_directory, publish_flat_directory, publish_ticket_lists, published_owners
+from ticketloom.plans.archive import publish_archive
+from ticketloom.plans.directory import publish_directory, publish_ticket_lists, published_owners
 from ticketloom.plans.extraction import IssueExtraction
+from ticketloom.plans.long_tickets import extraction_stage
 from ticketloom.plans.model_stage import ModelStage, whole_report
 from ticketloom.plans.tagging import TagStandardization
 from ticketloom.plans.transcripts import publish_export_transcripts, publish_thread_transcripts
@@ -54,7 +56,8 @@ class Workflow:
     """The five stages over one output folder. Each reads what the one before it stored, so each can run alone.
 
     A model stage without a backend uses the model that the session's settings name.
-    With ``flat_contacts`` the directory's emails are published as rows, not as one list a business.
+    With ``flat_contacts`` the directory's emails are published only as rows, not also as one list a business.
+    With ``max_characters`` a longer conversation goes to the model in pieces.
     """
 
     spark: SparkSession
@@ -68,6 +71,7 @@ class Workflow:
     links: LinkPrefixes = DEFAULT_LINKS
     files: InputFiles = InputFiles()
     flat_contacts: bool = False
+    max_characters: int | None = None
 
     def __post_init__(self) -> None:
         self._table = cache(partial(read_table, self.spark, self.data_dir))
@@ -91,8 +95,8 @@ class Workflow:
 
     def directory(self) -> JobResult:
         """Publish the business directory."""
-        publish = publish_flat_directory if self.flat_contacts else publish_directory
-        return publish(*segments_and_contacts(*map(self._table, WAREHOUSE_TABLES), self.rules), self.store("directory"))
+        segments, contacts = segments_and_contacts(*map(self._table, WAREHOUSE_TABLES), self.rules)
+        return publish_directory(segments, contacts, self.store("directory"), with_lists=not self.flat_contacts)
 
     def ticket_lists(self) -> JobResult:
         """File the tickets under the published directory's businesses."""
@@ -101,12 +105,17 @@ class Workflow:
 
     def transcripts(self) -> JobResult:
         """Transcribe the listed tickets."""
-        lists_dir = self.files.ticket_lists or self.store("ticket_lists").latest("lists")
+        lists_dir = self._lists_dir()
         if self.files.ticket_export:
             return publish_export_transcripts(self.files.ticket_export, lists_dir, self.store("transcripts"))
         tickets, comments = self._table("support_tickets"), self._table("ticket_comments")
         return publish_thread_transcripts(tickets, comments, lists_dir, self.store("transcripts"))
 
+    def archive(self) -> JobResult:
+        """Publish the listed tickets' transcripts as indented arrays. No other stage needs them."""
+        tickets, comments = self._table("support_tickets"), self._table("ticket_comments")
+        return publish_archive(tickets, comments, self._lists_dir(), self.store("archive"))
+
     def issue_report(self) -> JobResult:
         """Analyse the transcripts that the issue report lacks."""
         return self.extraction().run(self._stored_transcripts())
@@ -118,7 +127,8 @@ class Workflow:
     def extraction(self) -> IssueExtraction:
         """The stage that keeps the issue report."""
         backend = self.extraction_backend or configured_backend(self.spark, EXTRACT_STAGE)
-        stage = IssueExtraction(self.store("issue_report"), backend, self.extraction_template, self.links)
+        store = self.store("issue_report")
+        stage = extraction_stage(store, backend, self.extraction_template, self.links, self.max_characters)
         self._adopt(self.files.earlier_issue_report, stage)
         return stage
 
@@ -136,10 +146,13 @@ class Workflow:
         """Where a stage keeps its output."""
         return open_store(self.spark, self.output_dir, stage)
 
+    def _lists_dir(self) -> str:
+        return self.files.ticket_lists or self.store("ticket_lists").latest("lists")
+
     def _stored_transcripts(self) -> DataFrame:
         if self.files.transcripts:
             return read_transcripts(self.spark, self.files.transcripts)
-        return read_transcripts(self.spark, self.store("transcripts").latest("transcripts"), lines_only=True)
+        return read_transcripts(self.spark, self.store("transcripts").latest("transcripts"))
 
     def _stored_issue_report(self) -> DataFrame:
         if not (path := self.files.issue_report):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketloom.model.backends import ModelBackend, recorded_backend, with_last_call
 from ticketloom.model.batches import in_batches
 from ticketloom.model.prompts import EXTRACTION_TEMPLATE, TAGGING_TEMPLATE, extraction_prompt, tagging_prompt
+from ticketloom.model.reply_store import paying_once
 from ticketloom.operators.issues import as_report_text, explode_issues
 from ticketloom.operators.listings import listed_tickets
 from ticketloom.operators.relational import join_lookup
@@ -33,7 +34,8 @@ class Reanalysis:
     """Keeps the issue report and the final report in one store, so that one commit replaces a ticket in both.
 
     A commit appends its tickets' new ``rows`` and lists them as ``replaced``. Readers skip a ticket's rows from before
-    that, so a run costs as much as its changes.
+    that, so a run costs as much as its changes. A live model's replies are stored, so a ticket whose tagging failed
+    is not analysed again.
     """
 
     def __init__(
@@ -45,7 +47,7 @@ class Reanalysis:
         tagging_template: str = TAGGING_TEMPLATE,
     ):
         self.store = store
-        self.backend = backend
+        self.backend = paying_once(backend, store)
         self._prompts = {
             EXTRACT_STAGE: extraction_prompt(extraction_template),
             TAG_STAGE: tagging_prompt(tagging_template, taxonomy),

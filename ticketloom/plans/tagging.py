@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.model.backends import ModelBackend, configured_backend, recorded_backend, with_last_call
 from ticketloom.model.prompts import BRIEF_TAGGING_TEMPLATE, TAGGING_TEMPLATE, tagging_prompt
-from ticketloom.model.reply_store import answer_once
+from ticketloom.model.reply_store import answer_once, paying_once
 from ticketloom.operators.issues import as_report_text, taggable_rows, tagging_cases
 from ticketloom.operators.relational import first_rows, join_lookup
 from ticketloom.operators.replies import parse_tag_names
@@ -22,7 +22,7 @@ class TagStandardization(ModelStage):
     """Appends the issue report's rows that have raw tags to the final report, with tag names as ``subcategory``.
 
     All rows of a ticket get the same answer. Names that the taxonomy lacks stay in it, and are also listed in the
-    dataset ``unknown_names``.
+    dataset ``unknown_names``. A live model is asked once for a case, however many tickets and runs share it.
     """
 
     stage = TAG_STAGE
@@ -35,7 +35,7 @@ class TagStandardization(ModelStage):
         template: str = TAGGING_TEMPLATE,
         links: LinkPrefixes = DEFAULT_LINKS,
     ):
-        super().__init__(store, backend, tagging_prompt(template, taxonomy), links)
+        super().__init__(store, paying_once(backend, store), tagging_prompt(template, taxonomy), links)
         self.taxonomy = taxonomy
 
     def adopt_records(self, records: DataFrame) -> None:

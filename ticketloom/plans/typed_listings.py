@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.operators.column_types import VALUE_TYPES, SegmentTypes, extra_columns, infer_types, quoted
+from ticketloom.operators.column_types import VALUE_TYPES, SegmentTypes, infer_types, quoted
 from ticketloom.operators.listings import first_listings
 from ticketloom.plans.transcripts import load_ticket_lists
 from ticketloom.sources.segment_files import read_typed_segments, write_transcripts
@@ -22,7 +22,7 @@ def publish_typed_listings(lists_dir: str, store: Store) -> JobResult:
     Returns what reads back, with a row for each listing and extra column and the value in the column of its kind.
     """
     lists = load_ticket_lists(store.spark, lists_dir)
-    types = infer_types(lists.rows, extra_columns(lists.rows))
+    types = infer_types(lists.rows)
     with store.commit("listings") as commit:
         path = commit.overwrite("listings", first_listings(lists.rows), partial(write_transcripts, types=types))
         commit.figures.update(lists=lists.figures, column_types=types)

@@ -1,22 +1,29 @@
 """Ticket lists (CSV) and transcripts (JSON), which are kept as one file or set of files for each segment.
 
 A segment's data is found either as ``<segment>_conversations.<extension>``, the way people keep it, or in the
-folder ``business_type=<segment>``, the way it is written here. The files call the ticket id ``Id``.
+folder ``business_type=<segment>``, the way it is written here. A file of the first kind may have any size, so it is
+read in byte ranges; one of the second holds a single task's rows. The files call the ticket id ``Id``.
+
+A file's undeclared columns travel as text in one map, ``extras``, so their names can clash with nothing.
 """
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from urllib.parse import unquote
+from itertools import chain, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.json_values import WHOLE_TEXTS
+from ticketloom.functions.csv_records import lenient_fields
+from ticketloom.functions.json_values import WHOLE_TEXTS, json_text, nan_as_null, string_array
 from ticketloom.functions.numbers import whole_number
-from ticketloom.operators.column_types import VALUE_TYPES, SegmentTypes, quoted, with_types
+from ticketloom.operators.column_types import VALUE_TYPES, SegmentTypes, quoted, typed_json
+from ticketloom.operators.relational import with_computed
+from ticketloom.sources import records
 from ticketloom.sources.filesystem import Folder
-from ticketloom.sources.scratch import materialize
+from ticketloom.sources.scratch import materialize_tallying
 from ticketloom.sources.tables import SchemaMismatch
 from ticketloom.vocabulary import SEGMENTS
 
@@ -32,29 +39,46 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+ARRAY_FILE_BYTES = 128 << 20
+
 _NUMBER_COLUMNS = ("Id", "business_id", "business_order_count")
-_OWN_COLUMNS = ("business_type", "row_no")
-_LIST_SCHEMA = "id bigint, business_id bigint, business_order_count bigint, business_type string, row_no bigint"
+_OWN_KEYS = (*_NUMBER_COLUMNS, "cleaned_conversation")
+_LIST_SCHEMA = """
+    id bigint, business_id bigint, business_order_count bigint, extras map<string, string>, business_type string,
+    row_no bigint
+"""
+# All that may stand between the objects of JSON arrays or of JSON lines.
+_BETWEEN_OBJECTS = "[], \t\r\n"
+
+
+class TranscriptLines:
+    """The layout of what ``write_transcripts`` wrote, for merging. Lines are copied as they are."""
+
+    def read(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        segment = "regexp_extract(_metadata.file_path, 'business_type=([^/]*)/[^/]*$') AS business_type"
+        return spark.read.text(list(folders), recursiveFileLookup=True).selectExpr("value", segment)
+
+    def write(self, rows: DataFrame, path: str, count: int) -> None:
+        rows.hint("rebalance", "business_type").write.partitionBy("business_type").text(path)
 
 
 def read_ticket_lists(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the ticket lists, with ``id``, ``business_type`` and a ``row_no`` that sorts in file order.
 
-    Columns are matched by header, so their order may differ between segments. Extra columns pass through as text.
+    Columns are matched by header, so their order may differ between segments. An empty field is null.
     """
-    lists = []
-    for segment, name in _segment_entries(spark, folder, "csv"):
+    kept, written = _segment_paths(spark, folder, "csv")
+    lists = [_read_kept_lists(spark, kept)] if kept else []
+    for segment, path in written.items():
         # Without `enforceSchema`, a part whose header differs from its set's fails instead of swapping columns.
-        rows = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(f"{folder}/{name}")
-        if missing := [column for column in _NUMBER_COLUMNS if column not in rows.columns]:
-            raise SchemaMismatch(f"{folder}/{name} lacks the columns {missing}")
+        rows = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
         # A multi-line file is never split, so the running id follows the order of its rows.
-        row_no = "struct(_metadata.file_name, monotonically_increasing_id() AS position) AS row_no"
-        passed_on = (quoted(column) for column in rows.columns if column not in _OWN_COLUMNS)
-        lists.append(rows.selectExpr(*passed_on, f"'{segment}' AS business_type", row_no))
+        row_no = "struct(_metadata.file_path AS file, 0L AS start, monotonically_increasing_id() AS number) AS row_no"
+        entry = _list_entry(path, segment, rows.columns, [F.col(quoted(column)) for column in rows.columns])
+        lists.append(rows.select(entry.alias("entry"), F.expr(row_no)))
     if not lists:
         return spark.createDataFrame([], _LIST_SCHEMA)
-    return _with_numbers(_union(lists)).withColumnRenamed("Id", "id")
+    return reduce(DataFrame.union, lists).select("entry.*", "row_no")
 
 
 def write_ticket_lists(listings: DataFrame, folder: str) -> None:
@@ -62,43 +86,50 @@ def write_ticket_lists(listings: DataFrame, folder: str) -> None:
     listings.withColumnRenamed("ticket_id", "Id").write.options(**CSV_OPTIONS).partitionBy("business_type").csv(folder)
 
 
-def read_transcripts(spark: SparkSession, folder: str, *extra_columns: str, lines_only: bool = False) -> DataFrame:
-    """The transcripts of all segments, with any named ``extra_columns`` as text.
+def read_transcripts(spark: SparkSession, folder: str, with_extras: bool = False) -> DataFrame:
+    """The transcripts of all segments, and if asked for, all their other keys as ``extras``.
 
-    Each file may hold JSON lines or one array. For what ``write_transcripts`` wrote, ``lines_only`` saves finding out.
+    Each file may hold JSON lines or arrays, indented or not. A bare ``NaN`` is null. Anything damaged is an error.
     """
-    columns = (*_NUMBER_COLUMNS, *extra_columns, "cleaned_conversation")
-    schema = ", ".join(f"{quoted(column)} string" for column in columns)
-    paths = [(segment, f"{folder}/{name}") for segment, name in _segment_entries(spark, folder, "json")]
-    arrays = {} if lines_only else _array_files(spark, [path for _, path in paths])
+    kept, written = _segment_paths(spark, folder, "json")
+    texts = TranscriptLines().read(spark, written.values())
+    if kept:
+        texts = texts.union(_read_kept_transcripts(spark, kept))
+    record = F.from_json("value", "map<string, string>", {"mode": "FAILFAST", **WHOLE_TEXTS})
+    extras = F.map_filter("record", lambda key, _: ~key.isin(*_OWN_KEYS)).alias("extras")
+    rows = with_computed(texts, "record", record).select(
+        *(whole_number(F.col("record")[key]).alias(key) for key in _NUMBER_COLUMNS),
+        "record.cleaned_conversation",
+        "business_type",
+        *([extras] if with_extras else []),
+    )
+    return rows.withColumnRenamed("Id", "ticket_id")
 
-    def read(path: str | list[str], whole_files: bool) -> DataFrame:
-        return spark.read.schema(schema).options(multiLine=whole_files, mode="FAILFAST", **WHOLE_TEXTS).json(path)
 
-    def segment_rows(segment: str, path: str) -> DataFrame:
-        rows = read(path, whole_files=False)
-        if files := arrays.get(path):
-            whole = read(list(map(unquote, files)), whole_files=True)
-            rows = rows.where(~F.col("_metadata.file_path").isin(files)).union(whole)
-        return rows.withColumn("business_type", F.lit(segment))
+def write_transcripts(transcripts: DataFrame, folder: str, types: SegmentTypes | None = None) -> None:
+    """Write JSON lines, one set for each ``business_type``, with the ``extras`` as keys of that segment's ``types``."""
+    line = F.concat(F.lit("{"), F.array_join(_members(transcripts, types), ", "), F.lit("}"))
+    transcripts.select(line.alias("value"), "business_type").write.partitionBy("business_type").text(folder)
 
-    transcripts = [segment_rows(*entry) for entry in paths]
-    transcripts = transcripts or [spark.createDataFrame([], f"{schema}, business_type string")]
-    return _with_numbers(_union(transcripts)).withColumnRenamed("Id", "ticket_id")
 
+def write_transcript_arrays(
+    transcripts: DataFrame, folder: str, types: SegmentTypes | None = None, file_bytes: int = ARRAY_FILE_BYTES
+) -> None:
+    """Write each non-empty segment as files of about ``file_bytes`` that each hold one array, indented by two spaces.
 
-def write_transcripts(transcripts: DataFrame, folder: str, types: SegmentTypes | None = None) -> None:
-    """Write JSON lines, one set for each ``business_type``, with text columns converted to that segment's ``types``."""
-    rows = transcripts.withColumnRenamed("ticket_id", "Id")
-    layouts = list((types or {}).values())
-    if all(kinds == layouts[0] for kinds in layouts):
-        parts = [with_types(rows, layouts[0]) if layouts else rows]
-    else:
-        rows = materialize(rows)
-        parts = [with_types(rows.where(F.col("business_type") == segment), kinds) for segment, kinds in types.items()]
-    for number, part in enumerate(parts):
-        writer = part.write.mode("append" if number else "error").option("ignoreNullFields", False)
-        writer.partitionBy("business_type").json(folder)
+    Records go to their file one at a time, in the order of their ids, so no array is ever held in memory.
+    """
+    record = F.concat(F.lit("  {\n    "), F.array_join(_members(transcripts, types), ",\n    "), F.lit("\n  }"))
+    sizes = {name: f"sum(IF(business_type = '{name}', octet_length(record), 0))" for name in SEGMENTS}
+    rows, sizes = materialize_tallying(transcripts.select("business_type", "ticket_id", record.alias("record")), sizes)
+    in_file = Window.partitionBy("file_no").orderBy("ticket_id")
+    opening = F.when(F.row_number().over(in_file) == 1, "[\n").otherwise("")
+    closing = F.when(F.lead("file_no").over(in_file).isNull(), "\n]").otherwise(",")
+    for segment in filter(sizes.get, SEGMENTS):
+        files = math.ceil(sizes[segment] / file_bytes)
+        own = rows.where(F.col("business_type") == segment).withColumn("file_no", F.pmod(F.hash("ticket_id"), files))
+        lines = own.repartitionById(files, "file_no").select(F.concat(opening, "record", closing).alias("value"))
+        lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/{segment}_conversations.json")
 
 
 def read_typed_segments(spark: SparkSession, folder: str, types: SegmentTypes) -> dict[str, DataFrame]:
@@ -109,34 +140,83 @@ def read_typed_segments(spark: SparkSession, folder: str, types: SegmentTypes) -
         return ", ".join(["Id bigint", *extras])
 
     return {
-        segment: spark.read.schema(schema(segment)).options(mode="FAILFAST", **WHOLE_TEXTS).json(f"{folder}/{name}")
-        for segment, name in _segment_entries(spark, folder, "json")
+        segment: spark.read.schema(schema(segment)).options(mode="FAILFAST", **WHOLE_TEXTS).json(path)
+        for segment, path in _segment_paths(spark, folder, "json")[1].items()
         if segment in types
     }
 
 
-def _segment_entries(spark: SparkSession, folder: str, extension: str) -> Iterator[tuple[str, str]]:
+def _segment_paths(spark: SparkSession, folder: str, extension: str) -> tuple[dict[str, str], dict[str, str]]:
+    """By segment, the paths that people keep and those that were written here."""
     present = set(Folder(spark, folder).find("*"))
+    kept, written = (
+        {segment: f"{folder}/{name}" for segment in SEGMENTS if (name := pattern.format(segment)) in present}
+        for pattern in (f"{{}}_conversations.{extension}", "business_type={}")
+    )
     for segment in SEGMENTS:
-        names = present & {f"{segment}_conversations.{extension}", f"business_type={segment}"}
-        if not names:
+        if segment not in kept | written:
             log.warning("%s has no %s file for the segment %s", folder, extension.upper(), segment)
-        yield from ((segment, name) for name in sorted(names))
-
-
-def _array_files(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """For each path, its files in which an array runs over several lines. These cannot be split, unlike all others."""
-    opens_array = F.col("value").rlike(r"\A\s*+\[") & ~F.col("value").rlike(r"\]\s*+\z")
-    files = [
-        spark.read.text(path).where(opens_array).select(F.lit(path).alias("path"), "_metadata.file_path")
-        for path in paths
-    ]
-    return dict(_union(files).groupBy("path").agg(F.collect_set("file_path")).collect()) if files else {}
-
-
-def _with_numbers(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({column: whole_number(column) for column in _NUMBER_COLUMNS})
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    return kept, written
+
+
+def _read_kept_lists(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    texts = records.read_records(spark, list(paths.values()), records.CSV).where(F.col("text").rlike(r"\S"))
+    headers = (
+        texts.groupBy("source", "position.file")
+        .agg(lenient_fields(F.min_by("text", "position")).alias("header"))
+        .groupBy("source")
+        .agg(F.min("header"), F.max("header"))
+    )
+    rows, entries = with_computed(texts, "fields", lenient_fields("text")), []
+    for source, header, other in headers.collect():
+        segment, path = list(paths.items())[source]
+        if header != other:
+            raise SchemaMismatch(f"the files of {path} have different headers: {header} and {other}")
+        fields = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(header))]
+        entries.append(F.when(F.col("source") == source, _list_entry(path, segment, header, fields)))
+        rows = rows.where(F.col("fields") != string_array(header))
+    no_entry = F.lit(None).cast(spark.createDataFrame([], _LIST_SCHEMA).drop("row_no").schema)
+    return rows.select(F.coalesce(*entries, no_entry).alias("entry"), F.col("position").alias("row_no"))
+
+
+def _list_entry(path: str, segment: str, header: Sequence[str], fields: Sequence[Column]) -> Column:
+    if missing := [column for column in _NUMBER_COLUMNS if column not in header]:
+        raise SchemaMismatch(f"{path} lacks the columns {missing}")
+    named = dict(zip(_distinct_names(header), fields))
+    numbers = [whole_number(named.pop(column)).alias(column.lower()) for column in _NUMBER_COLUMNS]
+    extras = F.map_from_arrays(string_array(named), F.array(*named.values()).cast("array<string>"))
+    return F.struct(*numbers, extras.alias("extras"), F.lit(segment).alias("business_type"))
+
+
+def _distinct_names(header: Sequence[str]) -> Iterator[str]:
+    """A name that an earlier column or the transcript has taken gets a number, as in ``note.1``."""
+    taken = {"cleaned_conversation"}
+    for name in header:
+        free = next(own for own in chain([name], (f"{name}.{no}" for no in count(1))) if own not in taken)
+        taken.add(free)
+        yield free
+
+
+def _read_kept_transcripts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    texts = records.read_records(spark, list(paths.values()), records.JSON)
+    rest = F.rtrim("text", F.lit(_BETWEEN_OBJECTS))
+    complaint = F.concat("position.file", F.lit(" holds something other than objects: "), F.right(rest, F.lit(80)))
+    record = F.when(rest.endswith("}"), nan_as_null(F.concat(F.lit("{"), rest))).otherwise(F.raise_error(complaint))
+    return texts.where(rest != "").select(record, string_array(paths)[F.col("source")])
+
+
+def _members(transcripts: DataFrame, types: SegmentTypes | None) -> Column:
+    """The ``"key": value`` texts of each record, with the transcript last."""
+
+    def member(key: Column, value: Column) -> Column:
+        return F.concat(json_text(key), F.lit(": "), value)
+
+    def own(*columns: str) -> Column:
+        return F.array(*(member(F.lit("Id" if name == "ticket_id" else name), json_text(name)) for name in columns))
+
+    def extra(entry: Column) -> Column:
+        return member(entry["key"], typed_json(F.col("business_type"), entry["key"], entry["value"], types or {}))
+
+    declared = own(*transcripts.drop("business_type", "extras", "cleaned_conversation").columns)
+    extras = [F.transform(F.map_entries("extras"), extra)] if "extras" in transcripts.columns else []
+    return F.concat(declared, *extras, own(*{"cleaned_conversation"} & {*transcripts.columns}))

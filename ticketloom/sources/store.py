@@ -1,20 +1,22 @@
 """Job output as numbered folders that become visible all at once.
 
-    <root>/00000007-report/added/<dataset>/   rows added to a dataset
-    <root>/00000007-report/full/<dataset>/    a dataset's whole content, which supersedes everything before it
-    <root>/00000007-report/_COMMITTED         written last; holds the row counts as JSON
+    <root>/00000007-report/added/<dataset>/    rows added to a dataset, or those of its newest folders in one
+    <root>/00000007-report/full/<dataset>/     a dataset's whole content, which supersedes everything before it
+    <root>/_commits/00/00/00/00000007-report   the marker: written last, with the row counts as JSON
 
-Readers skip folders without the marker, so a job that stops leaves either all of a commit or none of it. Nothing
-is renamed or deleted, which makes this safe on object stores. A store has one writer at a time.
+Only a whole marker counts, so a job that stops leaves either all of a commit or none of it. The newest marker names
+each dataset's newest commit, which names the one before, so no reader or writer goes through the whole history.
+Nothing is renamed or deleted, which makes this safe on object stores. A store has one writer at a time.
 """
 
 import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from itertools import chain
-from typing import Any
+from itertools import count
+from string import digits
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +30,12 @@ log = logging.getLogger(__name__)
 # A row of a keyed dataset with this flag set takes its key out of the dataset.
 DELETED = "is_deleted"
 
-# Jobs rewrite a dataset as one folder after this many commits to it, which bounds what a reader has to open.
+# Jobs rewrite a keyed dataset as one folder after this many commits to it, which bounds what a reader has to open.
 COMPACT_EVERY = 50
 
-_NUMBER = "[0-9]" * 8
-_MARKER = "_COMMITTED"
+# The label of a commit that only merges folders. It changes no row, and is no part of the job's history.
+MERGE = "merge"
+
 _MARKER_BYTES = 1 << 24
 
 Figures = dict[str, Any]
@@ -47,6 +50,15 @@ class JobResult:
     figures: Figures
 
 
+class Part(NamedTuple):
+    """One folder of a dataset, and the name of the commit that holds the folder ``before`` it, if there is one."""
+
+    commit_no: int
+    folder: str
+    rows: int
+    before: str | None
+
+
 def write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
 
@@ -66,36 +78,47 @@ class Commit:
     Rows are counted as they are written. ``tally`` names further SQL aggregates to take in the same pass.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, newest: Mapping[str, str]):
         self.path = path
         self.figures: Figures = {}
+        self.parts: dict[str, dict] = {}
+        self._newest = newest
         self._written: dict[str, tuple[str, DataFrame]] = {}
 
     def append(
         self, dataset: str, rows: DataFrame, write: Writer = write_parquet, tally: Mapping[str, str] | None = None
     ) -> str:
         """Add rows to a dataset, and return the folder that holds them."""
-        return self._write(dataset, f"{self.path}/added/{dataset}", rows, write, tally)
+        return self._write(dataset, self._claim(dataset, "added", self._newest.get(dataset)), rows, write, tally)
 
     def overwrite(
         self, dataset: str, rows: DataFrame, write: Writer = write_parquet, tally: Mapping[str, str] | None = None
     ) -> str:
         """Make the rows a dataset's whole content, and return the folder that holds them."""
-        return self._write(dataset, f"{self.path}/full/{dataset}", rows, write, tally)
+        return self._write(dataset, self.reserve(dataset), rows, write, tally)
+
+    def replace(self, dataset: str, since: Part, rows: DataFrame, write: Writer) -> str:
+        """Put the rows in place of one of a dataset's parts and all later ones."""
+        return self._write(dataset, self._claim(dataset, "added", since.before), rows, write, None)
 
     def reserve(self, dataset: str) -> str:
         """The folder for a dataset that writes itself, such as a fitted model."""
-        return f"{self.path}/full/{dataset}"
+        return self._claim(dataset, "full", None)
 
     def written(self, dataset: str) -> DataFrame:
         """Read back the rows that this commit wrote as Parquet, so that they are not computed again."""
         path, rows = self._written[dataset]
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def _claim(self, dataset: str, kind: str, before: str | None) -> str:
+        self.parts[dataset] = {"kind": kind, "rows": 0, "before": before}
+        return f"{self.path}/{kind}/{dataset}"
+
     def _write(self, dataset: str, path: str, rows: DataFrame, write: Writer, tally: Mapping[str, str] | None) -> str:
         watched, observation = observed(rows, {"rows": "count(*)", **(tally or {})})
         write(watched, path)
         self.figures[dataset] = observation.get
+        self.parts[dataset]["rows"] = self.figures[dataset]["rows"]
         self._written[dataset] = (path, rows)
         return path
 
@@ -106,45 +129,50 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._known_commits: dict[str, list[str]] = {}
+        self._markers: dict[str, dict] = {}
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
         """Open the next commit. It takes effect only if the block ends without an error."""
-        number = 1 + max((int(name.partition("-")[0]) for name in self.folder.find(f"{_NUMBER}-*")), default=0)
-        name = f"{number:08d}-{label}"
-        commit = Commit(self.folder.child(name))
+        last, newest = self._newest()
+        names = (f"{number:08d}-{label}" for number in count(last + 1))
+        name = next(name for name in names if not self.folder.find(name) + self.folder.find(_marker_path(name)))
+        commit = Commit(self.folder.child(name), newest)
         yield commit
-        self.folder.create_file(f"{name}/{_MARKER}", json.dumps(commit.figures, indent=2))
+        newest = newest | dict.fromkeys(commit.parts, name)
+        marker = {"figures": commit.figures, "parts": commit.parts, "newest": newest}
+        self.folder.create_file(_marker_path(name), json.dumps(marker, indent=2))
         log.info("committed %s: %s", commit.path, json.dumps(commit.figures))
 
+    def history(self) -> Iterator[tuple[int, str]]:
+        """The number and the label of each commit, newest first. Markers are read only as far as the caller goes."""
+        return ((int(name[:8]), name[9:]) for name in self._names() if name[9:] != MERGE)
+
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
-        return [name.partition("-")[2] for name in self._commits()]
+        return [label for _, label in self.history()][::-1]
 
     def has_commit(self, label: str) -> bool:
-        """Whether a commit with this label has taken effect."""
-        return label in self.labels()
+        """Whether this label has taken effect, and is the newest of those that differ only in a closing number."""
+        return label == next((own for _, own in self.history() if own.rstrip(digits) == label.rstrip(digits)), None)
 
     def figures(self) -> Figures:
         """What the latest commit reported."""
-        commits = list(self._commits())
-        return json.loads(self.folder.read_bytes(f"{commits[-1]}/{_MARKER}", _MARKER_BYTES) or "{}") if commits else {}
+        return next((self._marker(f"{number:08d}-{label}")["figures"] for number, label in self.history()), {})
+
+    def parts(self, dataset: str) -> list[Part]:
+        """The parts that make up a dataset now, oldest first; none if it was never written."""
+        parts, name = [], self._newest()[1].get(dataset)
+        while name:
+            part = self._marker(name)["parts"][dataset]
+            folder = self.folder.child(f"{name}/{part['kind']}/{dataset}")
+            parts.append(Part(int(name[:8]), folder, part["rows"], part["before"]))
+            name = part["before"]
+        return parts[::-1]
 
     def folders(self, dataset: str) -> list[str]:
-        """The folders that make up a dataset now, oldest first; none if it was never written."""
-        current: list[str] = []
-        for entry in chain.from_iterable(self._commits().values()):
-            _, kind, name = entry.split("/")
-            if name == dataset:
-                if kind == "full":
-                    current.clear()
-                current.append(entry)
-        return [self.folder.child(entry) for entry in current]
-
-    def folders_after(self, dataset: str, earlier_folder: str) -> list[str]:
-        """Those of a dataset's folders that later commits than the one of ``earlier_folder`` wrote."""
-        return [folder for folder in self.folders(dataset) if folder.rsplit("/", 2)[0] > earlier_folder]
+        """The folders of a dataset's parts."""
+        return [part.folder for part in self.parts(dataset)]
 
     def latest(self, dataset: str) -> str:
         """The folder that was last written for a dataset."""
@@ -152,11 +180,12 @@ class Store:
 
     def read(self, dataset: str) -> DataFrame:
         """All rows of a Parquet dataset."""
-        return self.spark.read.parquet(*self._required_folders(dataset))
+        return self.spark.read.parquet(*self._required_folders(dataset)).drop("commit_no")
 
-    def read_history(self, dataset: str) -> DataFrame:
-        """All rows of a Parquet dataset, each with the ``commit_no`` that wrote it."""
-        return _with_commit_no(self.read(dataset))
+    def read_history(self, dataset: str, after: int = 0) -> DataFrame:
+        """The rows of a Parquet dataset that were written ``after`` a commit, each with its own ``commit_no``."""
+        folders = [part.folder for part in self.parts(dataset) if part.commit_no > after] or [self.latest(dataset)]
+        return read_with_commit_no(self.spark, folders).where(F.col("commit_no") > after)
 
     def read_keyed(self, dataset: str, keys: Sequence[str]) -> DataFrame:
         """The newest row of each key of a Parquet dataset whose commits hold at most one row a key, none of them null.
@@ -167,9 +196,9 @@ class Store:
         bulk, *later = self._required_folders(dataset)
         rows = self.spark.read.parquet(bulk)
         if later:
-            changes = self.spark.read.schema(rows.schema).parquet(*later)
+            changes = read_with_commit_no(self.spark, later, like=rows)
             age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("commit_no")))
-            newest = _with_commit_no(changes).withColumn("_age", age).where("_age = 1").select(*rows.columns)
+            newest = changes.withColumn("_age", age).where("_age = 1").select(*rows.columns)
             rows = newest.unionByName(rows.join(changes, list(keys), "left_anti"))
         return rows.where(f"NOT {DELETED}").drop(DELETED) if DELETED in rows.columns else rows
 
@@ -181,13 +210,28 @@ class Store:
         with self.commit("compaction") as commit:
             commit.overwrite(dataset, rows)
 
-    def _commits(self) -> dict[str, list[str]]:
-        """The dataset folders of each commit, oldest first. A commit never changes, so it is looked into once."""
-        names = self.folder.find(f"{_NUMBER}-*")
-        for name in names:
-            if name not in self._known_commits and self.folder.find(f"{name}/{_MARKER}"):
-                self._known_commits[name] = self.folder.find(f"{name}/{{added,full}}/*")
-        return {name: self._known_commits[name] for name in names if name in self._known_commits}
+    def _newest(self) -> tuple[int, dict[str, str]]:
+        """The number of the last commit, and the name of each dataset's last one."""
+        if name := next(self._names(), None):
+            return int(name[:8]), self._marker(name)["newest"]
+        if self.folder.find("*/_COMMITTED"):
+            raise RuntimeError(f"{self.folder.path} was written by version 0.1; adopt its CSV reports in a new folder")
+        return 0, {}
+
+    def _names(self, below: str = "_commits") -> Iterator[str]:
+        for entry in reversed(self.folder.find(f"{below}/[0-9]*")):
+            name = entry.rpartition("/")[2]
+            if name.isdigit():
+                yield from self._names(entry)
+            elif self._marker(name):
+                yield name
+
+    def _marker(self, name: str) -> dict | None:
+        """A whole marker never changes, so it is read once."""
+        if name not in self._markers:
+            with suppress(json.JSONDecodeError):
+                self._markers[name] = json.loads(self.folder.read_bytes(_marker_path(name), _MARKER_BYTES))
+        return self._markers.get(name)
 
     def _required_folders(self, dataset: str) -> list[str]:
         folders = self.folders(dataset)
@@ -201,6 +245,13 @@ def open_store(spark: SparkSession, output_dir: str | None, job: str) -> Store:
     return Store(spark, f"{str(output_dir).rstrip('/')}/{job}" if output_dir else new_folder(spark, job))
 
 
-def _with_commit_no(rows: DataFrame) -> DataFrame:
-    number = F.regexp_extract("_metadata.file_path", r"/(\d{8})-[^/]*(?:/[^/]+){3}\z", 1)
-    return rows.withColumn("commit_no", number.cast("int"))
+def read_with_commit_no(spark: SparkSession, folders: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Parquet parts with the ``commit_no`` of each row: a merged part holds it, and any other has it in its path."""
+    like = like or spark.read.option("mergeSchema", True).parquet(*folders)
+    rows = spark.read.schema(like.withColumn("commit_no", F.lit(0)).schema).parquet(*folders)
+    in_path = F.regexp_extract("_metadata.file_path", r"/(\d{8})-[^/]*(?:/[^/]+){3}\z", 1).cast("int")
+    return rows.withColumn("commit_no", F.coalesce("commit_no", in_path))
+
+
+def _marker_path(name: str) -> str:
+    return f"_commits/{name[:2]}/{name[2:4]}/{name[4:6]}/{name}"

@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 from functools import partial
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.operators.relational import broadcast_if_small
+from ticketloom.sources.merging import Layout, merge_small_folders
 from ticketloom.sources.schemas import table_ddl
 from ticketloom.sources.scratch import materialize, materialize_tallying, working_folder
 from ticketloom.sources.store import COMPACT_EVERY, Commit, Store
@@ -34,6 +35,8 @@ class StreamJob(ABC):
 
     # The tables that arrive as streams, in the order in which `start` takes them.
     feeds: tuple[str, ...]
+    # The layouts of the datasets that batches only add to. Their small folders are merged as the job goes.
+    appended: Mapping[str, Layout] = {}
 
     def __init__(self, store: Store, interval: str | None = None):
         self.store = store
@@ -96,6 +99,7 @@ class StreamJob(ABC):
             return
         with self.store.commit(label) as commit:
             write(batch, commit)
+        merge_small_folders(self.store, self.appended)
 
 
 class AggregateJob(StreamJob):
