@@ -22,6 +22,10 @@ class Folder:
         """Whether there is a folder or a file at the path."""
         return self._files.exists(self._hadoop_path(self.path))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def uri(self) -> str:
         """The folder's absolute, escaped URI, which means the same on every machine."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
