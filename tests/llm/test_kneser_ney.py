@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_documents, split_words, with_clashing_columns
 from tests.support import dicts, input_rows, physical_plan
-from ticketloom.llm import hash_arrays
+from ticketloom.llm import hash_arrays, lookups
 from ticketloom.llm.arrays import mix, sorted_with_order
 from ticketloom.llm.hash_arrays import MappedTable, shard_of, write_shard
 from ticketloom.llm.kneser_ney import LanguageModel, language_model_scores, score_documents, train_language_model
@@ -130,6 +130,26 @@ def test_a_model_in_a_store_that_cannot_be_mapped_is_fetched_by_spark(spark, tmp
     assert dicts(score_documents(docs, remote)) == dicts(score_documents(docs, model))
 
 
+def test_a_model_too_large_to_map_whole_is_asked_shard_by_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "mappable_folder", None)
+    training = [*zipf_texts(200, 1), None]
+    model = train_language_model(documents(spark, enumerate(training)), str(tmp_path), 3, 1000, mapped_bytes=100)
+    rows = [*enumerate(training[:20] + zipf_texts(30, 2)), *odd_documents()]
+    scored = dicts(score_documents(with_clashing_columns(documents(spark, rows)), model, mapped_bytes=100))
+    assert Counter((row["doc_id"], row["text"], row["a.b"]) for row in scored) == Counter((*r, "extra") for r in rows)
+    textbook = TextbookModel(training, 3)
+    for row in scored:
+        assert row["score"] == pytest.approx(textbook.score(row["text"]), rel=1e-9)
+    for few in ([], [(1, None)]):
+        assert score_documents(documents(spark, few), model, mapped_bytes=100).count() == len(few)
+
+
+def test_an_unseen_word_does_not_take_the_count_of_one_whose_hash_starts_alike(spark, tmp_path):
+    model = train_language_model(documents(spark, [(1, "w206509")]), str(tmp_path))
+    scored = dicts(score_documents(documents(spark, [(1, "w206509"), (2, "w392183")]), model))
+    assert {row["doc_id"]: row["n_known"] for row in scored} == {1: 2, 2: 1}
+
+
 def test_the_query_learns_only_from_the_training_part(spark, corpus_dir):
     texts = {row["doc_id"]: row["text"] for row in input_rows(corpus_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
@@ -164,6 +184,17 @@ def test_hash_arrays_find_every_entry_and_no_other(tmp_path):
     assert not table.lookup(mix(np.arange(50_000, 100_000))).any()
 
 
+@pytest.mark.parametrize("shards", [1, 5, 64])
+def test_hashes_that_differ_in_any_one_bit_are_told_apart(tmp_path, shards):
+    neighbours = (mix(np.arange(40))[:, None] ^ np.uint64(1) << np.arange(64, dtype=np.uint64)).ravel()
+    values = np.where(mix(np.arange(len(neighbours))) % 2, np.arange(1, len(neighbours) + 1), 0)
+    for shard in range(shards):
+        own = np.flatnonzero((shard_of(neighbours, shards) == shard) & (values > 0))
+        own = own[np.argsort(neighbours[own])]
+        write_shard(tmp_path.as_uri(), shard, neighbours[own], [values[own]], shards)
+    assert MappedTable(str(tmp_path), shards, width=1).lookup(neighbours).tolist() == [values.tolist()]
+
+
 @pytest.mark.skipif(not Path("/proc/self/maps").exists(), reason="only Linux lists a process's mappings")
 def test_a_table_of_many_shards_keeps_only_some_of_them_mapped(tmp_path, monkeypatch):
     monkeypatch.setattr(hash_arrays, "MAPPED_SHARDS", 3)

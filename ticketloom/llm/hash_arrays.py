@@ -1,13 +1,14 @@
 """Tables from 64-bit hashes to rows of integers, as sorted arrays that workers map into memory.
 
-A table is a folder of shards, each written by one task. A shard's hashes are sorted. Their leading bits are stored
-once, as an index of offsets, and only the next 32 bits for each entry, so about one in 250 million absent hashes is
-taken for a present one, at any size. Equal rows are stored once too. All workers of a machine share the same pages.
+A table is a folder of shards, each written by one task. A shard's hashes are sorted, and every bit of them counts: the
+leading ones are stored once, as an index of offsets, the next 32 are searched, and the rest are packed beside the
+number of the entry's row. Equal rows are stored once too. All workers of a machine share the same pages.
 """
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 
 from ticketloom.llm.arrays import grouped, list_array, mix, narrowed
 from ticketloom.llm.shared_files import create_file
@@ -23,18 +24,26 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return hashes.view(np.int64) % shards
 
 
-def write_shard(folder_uri: str, shard: int, sorted_hashes: np.ndarray, columns: list[np.ndarray]) -> None:
+def write_shard(
+    folder_uri: str, shard: int, sorted_hashes: np.ndarray, columns: list[np.ndarray], shards: int = 1
+) -> None:
+    """Hashes of one shard differ by ``shards`` or more, so the lowest bits tell none apart and are left out."""
     leading_bits = max(1, (len(sorted_hashes) // _ENTRIES_PER_OFFSET).bit_length())
-    prefixes, keys = _split(sorted_hashes, leading_bits)
+    tail_bits = max(0, 32 - leading_bits - (shards.bit_length() - 1))
+    prefixes, keys, tails = _split(sorted_hashes, leading_bits, tail_bits)
     multipliers = mix(np.arange(len(columns))).view(np.int64) | 1
     codes, distinct = pd.factorize(sum(column * odd for column, odd in zip(columns, multipliers)))
     rows = np.zeros((len(columns), len(distinct)), np.int64)
     for stored, column in zip(rows, columns):
         stored[codes] = column
+    entry_bits = tail_bits + len(distinct).bit_length()
+    entries = (codes.view(np.uint64) << tail_bits | tails).astype("<u8").view(np.uint8).reshape(-1, 8)
+    packed = np.packbits(np.unpackbits(entries, axis=1, count=entry_bits, bitorder="little"), bitorder="little")
     parts = {
+        "bits": np.array([leading_bits, tail_bits, entry_bits]),
         "offsets": np.searchsorted(prefixes, np.arange((1 << leading_bits) + 1)),
         "keys": keys,
-        "codes": codes,
+        "entries": np.pad(packed, (0, 8)),
         "rows": rows.ravel(),
     }
     batch = pa.record_batch({name: list_array(narrowed(part), np.array([len(part)])) for name, part in parts.items()})
@@ -43,10 +52,14 @@ def write_shard(folder_uri: str, shard: int, sorted_hashes: np.ndarray, columns:
 
 
 class MappedTable:
-    """A table in a folder that this machine can map. The first ``MAPPED_SHARDS`` that are needed stay mapped."""
+    """A table whose first ``MAPPED_SHARDS`` that are needed stay mapped.
+
+    ``folder`` is a path or a URI. A shard in a store that this machine cannot map is read into memory instead.
+    """
 
     def __init__(self, folder: str, shards: int, width: int):
-        self._folder, self._shards, self._width = folder, shards, width
+        self._files, self._folder = fs.FileSystem.from_uri(folder)
+        self._shards, self._width = shards, width
         self._mapped: dict[int, list[np.ndarray]] = {}
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
@@ -64,22 +77,34 @@ class MappedTable:
         return self.lookup(distinct).take(codes, axis=1)
 
     def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:
-        offsets, keys, codes, rows = self._parts(shard)
+        bits, offsets, keys, packed, rows = self._parts(shard)
         if not len(keys):
             return np.zeros((self._width, len(hashes)), np.int64)
-        prefixes, wanted = _split(hashes, (len(offsets) - 1).bit_length() - 1)
+        leading_bits, tail_bits, entry_bits = bits.tolist()
+        prefixes, wanted, tails = _split(hashes, leading_bits, tail_bits)
         firsts, lasts = offsets.take(prefixes).astype(np.int64), offsets[1:].take(prefixes).astype(np.int64) - 1
         places = firsts.copy()
         for power in reversed(range(int((lasts - firsts).max()).bit_length())):
             step = np.minimum(lasts - places, 1 << power)
             places += step * (keys.take(places + step, mode="clip") <= wanted)
-        is_present = (firsts <= lasts) & (keys.take(places, mode="clip") == wanted)
-        return rows.reshape(self._width, -1).take(codes.take(places, mode="clip"), axis=1) * is_present
+
+        # The search ends at the last of equal keys. Their tails are tried from there backwards.
+        eight_bytes = np.ndarray(len(packed) - 7, "<u8", packed, strides=1)
+        codes, unsettled = np.full(len(hashes), -1), np.flatnonzero(firsts <= lasts)
+        while len(unsettled := unsettled[keys.take(places[unsettled]) == wanted[unsettled]]):
+            starts = places[unsettled] * entry_bits
+            entries = eight_bytes[starts >> 3] >> (starts & 7).view(np.uint64) & (1 << entry_bits) - 1
+            is_same = entries & (1 << tail_bits) - 1 == tails[unsettled]
+            codes[unsettled[is_same]] = entries[is_same] >> tail_bits
+            unsettled = unsettled[~is_same & (places[unsettled] > firsts[unsettled])]
+            places[unsettled] -= 1
+        return rows.reshape(self._width, -1).take(codes, axis=1) * (codes >= 0)
 
     def _parts(self, shard: int) -> list[np.ndarray]:
         if shard in self._mapped:
             return self._mapped[shard]
-        with pa.memory_map(_shard_path(self._folder, shard)) as file:
+        open_file = pa.memory_map if isinstance(self._files, fs.LocalFileSystem) else self._files.open_input_file
+        with open_file(_shard_path(self._folder, shard)) as file:
             parts = [part.values.to_numpy() for part in pa.ipc.open_file(file).get_batch(0).columns]
         if len(self._mapped) < MAPPED_SHARDS:
             self._mapped[shard] = parts
@@ -90,5 +115,7 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.arrow"
 
 
-def _split(hashes: np.ndarray, leading_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> (64 - leading_bits)).view(np.int64), (hashes >> (32 - leading_bits)).astype(np.uint32)
+def _split(hashes: np.ndarray, leading_bits: int, tail_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    prefixes, keys = hashes >> (64 - leading_bits), hashes >> (32 - leading_bits)
+    tails = hashes >> (32 - leading_bits - tail_bits) & (1 << tail_bits) - 1
+    return prefixes.view(np.int64), keys.astype(np.uint32), tails

@@ -1,14 +1,16 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), for scoring documents by perplexity.
 
-Spark counts the model (``ngram_counts``) into sorted hash arrays (``hash_arrays``). Scoring shuffles nothing: workers
-map the arrays into memory. A text is one sequence of its words, with A-Z in lower case, followed by an end token.
+Spark counts the model (``ngram_counts``) into sorted hash arrays (``hash_arrays``), which workers map into memory: all
+of a model of at most ``mapped_bytes``, and of a larger one only the shard that their task answers for (``lookups``).
+A text is one sequence of its words, with A-Z in lower case, followed by an end token.
 """
 
 import json
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm import ngram_counts
 from ticketloom.llm.arrays import TextFunction, hash_columns, map_texts, offsets_of, struct_array
-from ticketloom.llm.frames import in_fold, whole_text, with_fields
-from ticketloom.llm.hash_arrays import MappedTable
+from ticketloom.llm.frames import in_fold, unused_name, whole_text, with_fields
+from ticketloom.llm.lookups import MAPPED_BYTES, StoredTable, Table, ask_shards, mapping_whole
 from ticketloom.llm.ngram_counts import BEGIN, NGRAM_WIDTH, VOCABULARY_WIDTH
-from ticketloom.llm.shared_files import mappable_folder, unused_folder_uri
+from ticketloom.llm.shared_files import unused_folder_uri
 from ticketloom.llm.words import Words
 from ticketloom.sources.filesystem import Folder
 from ticketloom.sources.scratch import working_folder
@@ -66,7 +68,12 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, path: str, order: int = 3, shard_entries: int = SHARD_ENTRIES, fan_out: int = FAN_OUT
+    docs: DataFrame,
+    path: str,
+    order: int = 3,
+    shard_entries: int = SHARD_ENTRIES,
+    fan_out: int = FAN_OUT,
+    mapped_bytes: int = MAPPED_BYTES,
 ) -> LanguageModel:
     """Count all of ``docs`` into a model in the empty folder ``path``, which all executors must reach.
 
@@ -82,9 +89,9 @@ def train_language_model(
     tokens = sizes["words"] + sizes["texts"]
     # Below the highest order, every n-gram above sends two messages.
     shards = [max(1, math.ceil(messages / shard_entries)) for messages in [*[2 * tokens] * (order - 1), tokens]]
-    vocabulary = _table_opener(spark, f"{path}/{tables[0]}", sizes["shards"], VOCABULARY_WIDTH)
+    vocabulary = _vocabulary(f"{path}/{tables[0]}", sizes["shards"])
     folder_uris = [f"{uri}/{table}" for table in tables[1:]]
-    tallies = ngram_counts.count_ngrams(texts, vocabulary, folder_uris, shards, fan_out)
+    tallies = ngram_counts.count_ngrams(texts, vocabulary, folder_uris, shards, fan_out, mapped_bytes)
 
     distinct_tokens = sizes["distinct_words"] + (sizes["texts"] > 0)
     model = LanguageModel(path, sizes["texts"], tokens, distinct_tokens, tables, [sizes["shards"], *shards], tallies)
@@ -92,7 +99,7 @@ def train_language_model(
     return model
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, mapped_bytes: int = MAPPED_BYTES) -> DataFrame:
     """Add ``score``, the log10 probability of each whole text, and its ``perplexity``.
 
     Also adds ``n_tokens``, ``n_known`` (tokens seen in training) and ``base_score``, the log10 probability under word
@@ -100,14 +107,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     its length or id, so repeated rows score alike and no rows give none. Other columns pass through unless a result
     has their name.
     """
-    widths = [VOCABULARY_WIDTH, *[NGRAM_WIDTH] * len(model.tallies)]
-    openers = [
-        _table_opener(docs.sparkSession, f"{model.path}/{table}", shards, width)
-        for table, shards, width in zip(model.tables, model.shards, widths)
-    ]
     schema = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
-    scores = map_texts(whole_text(), lambda: _scorer(model, *(table() for table in openers)), schema, _SLICE_BYTES)
-    return with_fields(docs, scores)
+    tables = _stored_tables(model)
+    if open_tables := mapping_whole(docs.sparkSession, tables, mapped_bytes):
+        return with_fields(docs, map_texts(whole_text(), lambda: _scorer(model, *open_tables()), schema, _SLICE_BYTES))
+
+    name = unused_name()
+    rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+
+    def score(block: pa.RecordBatch, answers: list[Table]) -> pa.RecordBatch:
+        return block.select(["row"]).append_column(name, _scorer(model, *answers)(block["text"]))
+
+    with_scores = rows.select("row", F.lit(None).cast(f"struct<{schema}>").alias(name)).schema
+    scored = ask_shards(rows, "text", tables, score, with_scores).select("row.*", name)
+    return with_fields(scored, F.col(name)).drop(name)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -121,12 +134,27 @@ def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | N
     )
 
 
-def _table_opener(spark: SparkSession, path: str, shards: int, width: int) -> Callable[[], MappedTable]:
-    folder = mappable_folder(spark, path)
-    return lambda: MappedTable(folder(), shards, width)
+def _vocabulary(path: str, shards: int) -> StoredTable:
+    return StoredTable(path, shards, VOCABULARY_WIDTH, 1, lambda texts, _: Words.of(texts).hashes)
+
+
+def _stored_tables(model: LanguageModel) -> list[StoredTable]:
+    def ngrams(texts: pa.Array, earlier: Sequence[Table], order: int) -> np.ndarray:
+        words = Words.of(texts)
+        word_ids, _ = earlier[0].lookup_repeated(words.hashes)
+        return _ngram_hashes(ngram_counts.framed_ids(word_ids, words.counts, len(model.tallies)), order)
+
+    vocabulary, *orders = ((f"{model.path}/{name}", shards) for name, shards in zip(model.tables, model.shards))
+    by_order = (StoredTable(*place, NGRAM_WIDTH, 2, partial(ngrams, order=no)) for no, place in enumerate(orders, 1))
+    return [_vocabulary(*vocabulary), *by_order]
+
+
+def _ngram_hashes(ids: np.ndarray, order: int) -> np.ndarray:
+    """Of the n-gram that ends with each id."""
+    return hash_columns([np.roll(ids, back) for back in reversed(range(order))])
 
 
-def _scorer(model: LanguageModel, vocabulary: MappedTable, *tables: MappedTable) -> TextFunction:
+def _scorer(model: LanguageModel, vocabulary: Table, *tables: Table) -> TextFunction:
     def probabilities(ids: np.ndarray) -> np.ndarray:
         """Of each id, given those before it. An n-gram's row also describes the context of the next position."""
         once, twice, *more_often, total = model.tallies[0]
@@ -134,7 +162,7 @@ def _scorer(model: LanguageModel, vocabulary: MappedTable, *tables: MappedTable)
         probability = np.full(len(ids), 1 / (model.distinct_tokens + 1))
         for order, table in enumerate(tables, 1):
             lookup = table.lookup_repeated if order == 1 else table.lookup
-            rows = lookup(hash_columns([np.roll(ids, back) for back in reversed(range(order))]))
+            rows = lookup(_ngram_hashes(ids, order))
             discounts = model.discounts(order)
             left_over = sum(discount * followers for discount, followers in zip(discounts[1:], context[1:]))
             weight = rows[0] - discounts[np.minimum(rows[0], 3)] + left_over * probability

@@ -17,7 +17,6 @@ large the corpus is, and the commonest n-gram reaches its shard from a bounded n
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketloom.llm import arrays
 from ticketloom.llm.arrays import hash_columns, narrowed, run_starts, sorted_with_order, text_slices
-from ticketloom.llm.hash_arrays import MappedTable, shard_of, write_shard
+from ticketloom.llm.hash_arrays import shard_of, write_shard
+from ticketloom.llm.lookups import StoredTable, Table, ask_shards, mapping_whole
 from ticketloom.llm.words import Words
 from ticketloom.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[s
         order = np.argsort(hashes)
         # Shards are random samples of the words, so taking turns between them gives ids in rough order of frequency.
         ids = FIRST_WORD + shard + shards * np.argsort(np.argsort(-counts[order], kind="stable"))
-        write_shard(folder_uri, shard, hashes[order], [ids, counts[order]])
+        write_shard(folder_uri, shard, hashes[order], [ids, counts[order]], shards)
         return pa.table({"shard": [shard]})
 
     sharded = counts.dropna().withColumn("shard", F.pmod("hash", F.lit(shards)).cast("int"))
@@ -90,12 +90,26 @@ def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[s
 
 
 def count_ngrams(
-    texts: DataFrame, vocabulary: Callable[[], MappedTable], folder_uris: list[str], shards: list[int], fan_out: int
+    texts: DataFrame,
+    vocabulary: StoredTable,
+    folder_uris: list[str],
+    shards: list[int],
+    fan_out: int,
+    mapped_bytes: int,
 ) -> list[list[int]]:
     """Store the table of each order from 1 up, with the given folders and numbers of shards. Returns their tallies."""
     order, routes = len(shards), [Route.to(count, fan_out) for count in shards]
     schema = from_arrow_schema(_PACKS)
-    packs = texts.mapInArrow(partial(_highest_order, vocabulary=vocabulary, order=order, route=routes[-1]), schema)
+    open_tables = mapping_whole(texts.sparkSession, [vocabulary], mapped_bytes)
+
+    def send(block: pa.RecordBatch, tables: list[Table]) -> pa.RecordBatch:
+        return _highest_order(block["text"], *tables, order, routes[-1])
+
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = open_tables()
+        return (send(batch[rows], tables) for batch in batches for rows in text_slices(batch["text"], _SENDER_BYTES))
+
+    packs = texts.mapInArrow(send_all, schema) if open_tables else ask_shards(texts, "text", [vocabulary], send, schema)
     for length in range(order, 0, -1):
         route = routes[length - 1]
         relays = [_relay(length, replace(route, relays=left)) for left in reversed(range(route.relays))]
@@ -130,21 +144,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [batch.num_rows]})
 
 
-def _highest_order(
-    batches: Iterator[pa.RecordBatch], vocabulary: Callable[[], MappedTable], order: int, route: Route
-) -> Iterator[pa.RecordBatch]:
-    table = vocabulary()
-
-    def ids_of(texts: pa.Array) -> np.ndarray:
-        words = Words.of(texts)
-        return framed_ids(table.lookup_repeated(words.hashes)[0], words.counts, order)
-
-    for batch in batches:
-        for texts in (batch["text"][rows] for rows in text_slices(batch["text"], _SENDER_BYTES)):
-            ids = np.concatenate([ids_of(texts[rows]) for rows in text_slices(texts)])
-            lasts = np.flatnonzero(ids != BEGIN)
-            ngrams = [ids[lasts - back] for back in reversed(range(order))]
-            yield _packed(ngrams, np.zeros(len(lasts), np.int8), np.ones(len(lasts), np.int8), route)
+def _highest_order(texts: pa.Array, vocabulary: Table, order: int, route: Route) -> pa.RecordBatch:
+    sliced = (Words.of(texts[rows]) for rows in text_slices(texts))
+    ids = np.concatenate([framed_ids(vocabulary.lookup_repeated(own.hashes)[0], own.counts, order) for own in sliced])
+    lasts = np.flatnonzero(ids != BEGIN)
+    ngrams = [ids[lasts - back] for back in reversed(range(order))]
+    return _packed(ngrams, np.zeros(len(lasts), np.int8), np.ones(len(lasts), np.int8), route)
 
 
 def _relay(length: int, onward: Route) -> Callable[[pa.Table], pa.Table]:
@@ -162,7 +167,8 @@ def _shard_finisher(length: int, folder_uri: str, routes: list[Route]) -> Callab
         counts = values[0]
         # A sequence that starts with BEGIN twice only stands for the shorter n-gram at the start of a text.
         is_real = ngrams[1] != BEGIN if length > 1 else np.ones(len(hashes), bool)
-        write_shard(folder_uri, shard, hashes[is_real], [column[is_real] for column in values])
+        real_values = [column[is_real] for column in values]
+        write_shard(folder_uri, shard, hashes[is_real], real_values, routes[length - 1].shards)
 
         tallies = np.zeros((len(routes), _TALLY_WIDTH), np.int64)
         tallies[length - 1] = [*np.bincount(np.minimum(counts[is_real], 5), minlength=6)[1:], counts[is_real].sum()]
