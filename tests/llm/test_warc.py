@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 
 from tests.llm.corpus import documents, odd_documents, unordered, with_clashing_columns
-from tests.support import dicts
+from tests.support import dicts, physical_plan
 from ticketloom.llm.warc import deduplicate_records, page_records, resolve_revisits, warc_revisits
 from ticketloom.llm.warc_files import read_archives, write_archives
 
@@ -66,6 +66,17 @@ def test_each_record_is_a_gzip_member_with_fresh_headers(spark, tmp_path):
     assert revisit["WARC-Refers-To-Date"] == "2025-01-02T03:04:05Z"
 
 
+def test_payloads_are_neither_shuffled_nor_copied_even_if_half_of_them_repeat(spark, tmp_path, spread_out):
+    pages(spark, [(number, f"page {number % 100}") for number in range(200)]).write.parquet(str(tmp_path / "pages"))
+    stored = spark.read.parquet(str(tmp_path / "pages"))
+    records = deduplicate_records(page_records(stored, CAPTURED))
+    assert unordered(records, "page_id", "record_type") == unordered(
+        (number, "revisit" if number < 100 else "response") for number in range(200)
+    )
+    assert "Exchange" not in physical_plan(records)
+    assert set(records.inputFiles()) == set(stored.inputFiles())
+
+
 def test_small_payloads_stay_responses(spark):
     records = deduplicate_records(page_records(pages(spark, PAGES[:5]), CAPTURED), min_payload_bytes=5)
     assert unordered(records.where("record_type = 'revisit'"), "page_id") == [(4,)]

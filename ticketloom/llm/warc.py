@@ -1,18 +1,26 @@
 """Web archives that hold each payload once: further captures become revisit records that point to it.
 
 Only headers are shuffled by payload digest. Originals are chosen by an aggregate that combines before the shuffle and
-are joined back with salt, so one payload may be shared by any number of captures.
+are joined back with salt, so one payload may be shared by any number of captures. Payloads stay in place at every
+size: the decisions about each input file are left in the shared folder, for the tasks that read that file again.
 """
 
+from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.llm.arrays import grouped, text_bytes
 from ticketloom.llm.frames import join_salted, let, whole_text
+from ticketloom.llm.shared_files import create_file, open_file, unused_folder_uri
 from ticketloom.llm.warc_files import RECORD_SCHEMA, read_archives, write_archives
-from ticketloom.operators.relational import broadcast_checked
-from ticketloom.sources.scratch import materialize, working_folder
+from ticketloom.sources.scratch import materialize, materialize_tallying, working_folder, write_pass
 from ticketloom.sources.tables import open_table
 
 # The WARC standard's name for a revisit whose payload equals that of an earlier record.
@@ -36,6 +44,7 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
         F.lit("application/http; msgtype=response").alias("content_type"),
         F.lit("").alias("other_fields"),
         whole_text("html").cast("binary").alias("payload"),
+        _file_of(pages).alias("origin"),
     )
     return (
         records.withColumn("payload_digest", sha1_digest(F.col("payload")))
@@ -51,19 +60,23 @@ def deduplicate_records(records: DataFrame, min_payload_bytes: int = 0) -> DataF
     The response with the largest ``page_id`` stays; null is the smallest, and date and record id settle ties. If
     that very record is repeated, so is the response. Earlier revisits are pointed to the one that stays. Smaller
     payloads, revisits whose payload is absent and records of other types pass unchanged. No records give no records.
+
+    The records are read twice. If some have no ``origin``, all are first written to the shared folder.
     """
     is_response = F.col("record_type") == "response"
     digest = F.when(is_response, sha1_digest(F.col("payload"))).otherwise(F.col("payload_digest"))
     records = records.select(*RECORD_SCHEMA.names).withColumn("payload_digest", digest)
     is_capture = (is_response & (F.length("payload") >= min_payload_bytes)) | (F.col("record_type") == "revisit")
-    headers = materialize(records.where(is_capture).drop("payload"))
+    headers, figures = materialize_tallying(records.where(is_capture).drop("payload"), {"loose": "any(origin IS NULL)"})
+    if figures["loose"]:
+        stored, _ = write_pass(records, {"records": "count(*)"})
+        return deduplicate_records(stored.withColumn("origin", _file_of(stored)), min_payload_bytes)
 
     latest = F.max(F.struct("page_id", "date", "record_id", "target_uri"))
     originals = headers.where(is_response).groupBy("payload_digest").agg(latest.alias("original"))
     repeats = join_salted(headers, originals, "payload_digest", "record_id").where("record_id != original.record_id")
     repeats = materialize(repeats)
-    unchanged = records.join(broadcast_checked(repeats.select("record_id").distinct()), "record_id", "left_anti")
-    return unchanged.unionByName(_as_revisits(repeats)).select(*RECORD_SCHEMA.names)
+    return records.where(~_is_among(repeats)).unionByName(_as_revisits(repeats)).select(*RECORD_SCHEMA.names)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -120,6 +133,42 @@ def warc_revisits(spark: SparkSession, data_dir: str, archive_dir: str | None =
     )
 
 
+def _file_of(rows: DataFrame) -> Column:
+    """The file that each row is read from; null for rows that come from anything but a scan."""
+    with suppress(AnalysisException):
+        return rows.metadataColumn("_metadata")["file_path"]
+    return F.lit(None).cast("string")
+
+
+def _is_among(chosen: DataFrame) -> Column:
+    """Whether a record is one of the ``chosen``. A task holds only the ids that come from the file it is reading."""
+    folder = unused_folder_uri(chosen.sparkSession, working_folder(chosen.sparkSession, "revisits"))
+    list_name, key = F.md5(F.concat_ws("", "origin")), F.unhex(F.md5(F.concat_ws("", "record_id")))
+
+    def store(listed: pa.Table) -> pa.Table:
+        with create_file(f"{folder}/{listed['name'][0]}") as file:
+            file.write(np.sort(text_bytes(listed["key"].combine_chunks())[0].view("S16")).tobytes())
+        return listed.select(["name"])[:1]
+
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def load(name: str) -> np.ndarray:
+            with suppress(FileNotFoundError), open_file(f"{folder}/{name}") as file:
+                return np.frombuffer(file.read(), "S16")
+            return np.empty(0, "S16")
+
+        for names, keys in batches:
+            names, keys = names.dictionary_encode(), text_bytes(keys)[0].view("S16")
+            is_listed = np.zeros(len(keys), bool)
+            for number, own in grouped(names.indices.to_numpy()):
+                listed = load(names.dictionary[number].as_py())
+                is_listed[own] = np.searchsorted(listed, keys[own]) < np.searchsorted(listed, keys[own], "right")
+            yield pa.array(is_listed)
+
+    chosen.select(list_name.alias("name"), key.alias("key")).groupBy("name").applyInArrow(store, "name string").count()
+    return F.arrow_udf(look_up, "boolean")(list_name, key)
+
+
 def _as_revisits(repeats: DataFrame) -> DataFrame:
     """Records with fresh headers that keep the capture's HTTP headers and name its ``original``."""
     fields = {

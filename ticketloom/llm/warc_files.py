@@ -2,6 +2,7 @@
 
 A record has the columns of ``RECORD_SCHEMA``. ``other_fields`` holds the header lines that have no column, and the
 record's block is ``http_headers`` followed by ``payload``. Lengths and block digests are computed on writing.
+``origin`` is no part of the record: it names the file that the record was read from, if any.
 """
 
 import base64
@@ -39,6 +40,7 @@ _REGENERATED = {"content-length", "warc-block-digest", *(name.lower() for name i
 RECORD_SCHEMA = pa.schema(
     {column: pa.string() for column in _FIELDS}
     | {"page_id": pa.int64(), "other_fields": pa.string(), "http_headers": pa.binary(), "payload": pa.binary()}
+    | {"origin": pa.string()}
 )
 
 _BATCH_BYTES = 8 << 20
@@ -79,7 +81,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             try:
                 with io.BufferedReader(open_file(uri), 1 << 20) as archive:
-                    yield from _batched(_parse_records(archive))
+                    yield from _batched(record | {"origin": uri} for record in _parse_records(archive))
             except (OSError, ValueError) as error:
                 raise ValueError(f"cannot read the archive {uri}: {error}") from error
 
