@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_documents, prose, split_words, unordered, with_clashing_columns
 from tests.support import input_rows
-from ticketloom.llm import shingles
+from ticketloom.llm import chosen_path, shingles
 from ticketloom.llm.chosen_path import (
     JoinSettings,
     jaccard_classes,
@@ -86,6 +86,29 @@ def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_pairs(spa
     assert unordered(classes) == [(0, 2999, 3000)]
 
 
+def template_pages(count):
+    """Any two are 0.67 alike, but for every tenth page and the one after it, which differ in their last word."""
+    template = " ".join(f"t{place}" for place in range(84))
+    own = (" ".join(f"p{number - (number % 10 == 1)}x{place}" for place in range(19)) for number in range(count))
+    return [f"{template} {words} end{number}" for number, words in enumerate(own)]
+
+
+def drifting_chain(count):
+    """Each text is linked to the one before and the one after it."""
+    return [" ".join(f"w{place}" for place in range(6 * number, 6 * number + 100)) for number in range(count)]
+
+
+@pytest.mark.parametrize("corpus", [template_pages, drifting_chain])
+def test_a_text_meets_only_as_many_blocks_as_it_has_candidates(spark, monkeypatch, corpus):
+    placed, tiles = [], chosen_path._tiles
+    monkeypatch.setattr(chosen_path, "_tiles", lambda candidates: placed.append(candidates) or tiles(candidates))
+    rows = list(enumerate(corpus(800)))
+    classes = similarity_classes(documents(spark, rows), JoinSettings(bucket_texts=64, block_texts=16))
+    assert unordered(classes, "doc_id", "class_id", "n_links") == brute_force_classes(rows)
+    blocks, tile_rows = placed[0].selectExpr("max(far_blocks)", "sum(size(partners))").first()
+    assert blocks == 50 and tile_rows < 7 * len(rows)
+
+
 def test_tiles_list_each_pair_once(spark):
     rows = crowded_corpus()[40:110]
     expected = ((rows[left][0], rows[right][0], similarity) for left, right, similarity in brute_force_links(rows))

@@ -2,20 +2,21 @@
 
 1. Copies are combined, and each distinct text gets a sketch of sampled shingles.
 2. Every run splits the texts recursively. A bucket samples a few sketch positions of its own, and the texts that hold
-   the same shingle there go on together. Small buckets are compared by brute force. A large one stops splitting if its
-   texts are so alike that its children would hold more pairs than itself; they all become candidates.
-3. Buckets report only enough pairs to connect their candidates into neighbourhoods.
-4. Within a neighbourhood, all similarities are computed exactly. So no link is false, and one is missed only if no
-   run brought its texts together, directly or through others.
-
-Large buckets are dealt into parts and large neighbourhoods into tiles, so every task has a bounded share. Pairs are
-counted inside the tiles and become rows only for ``similar_pairs``. The core of a large neighbourhood, the texts within
-half the allowed distance of its centre, are all linked by the triangle inequality, and are counted without being
-compared. Only pairs with a text outside the core take time.
+   the same shingle there go on together. Small buckets are compared by brute force. A large one whose texts are so
+   alike that its children would hold more pairs than itself is a crowd, and is handed to step 4 whole.
+3. Buckets report only enough pairs to connect their candidates into neighbourhoods. A small one is compared exactly.
+4. A large neighbourhood has a centre, the shingles that most of its texts hold. Its core, the texts within half the
+   allowed distance of that, are all linked by the triangle inequality, and are counted without being compared. Those
+   near the core are taken out and compared with all. The far ones are split further as in step 2, now on the shingles
+   in which they deviate from the centre, and are compared only where a bucket finds a candidate.
+
+All similarities that count are exact, so no link is false. Large buckets are dealt into parts and large neighbourhoods
+into blocks, so every task has a bounded share. A pair belongs to the one tile of its two blocks, is counted there, and
+becomes a row only for ``similar_pairs``. So pages of one template, and long chains of drifting texts, take linear work.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -25,7 +26,15 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm import shingles
 from ticketloom.llm.arrays import map_texts
-from ticketloom.llm.frames import DOCUMENT_KEY, attach_findings, document_key, indexes, join_salted, whole_text
+from ticketloom.llm.frames import (
+    DOCUMENT_KEY,
+    attach_findings,
+    document_key,
+    indexes,
+    join_salted,
+    whole_text,
+    with_fields,
+)
 from ticketloom.llm.shingles import SKETCH_SIZE, TOKEN_BYTES
 from ticketloom.operators.graphs import connected_components
 from ticketloom.operators.relational import broadcast_checked, broadcast_if_small, in_full_tasks, join_lookup
@@ -36,6 +45,11 @@ _SKETCH_SLICE_BYTES = 256 << 10
 _SKETCHES_PER_TASK = 20_000
 _TEXT_BYTES_PER_TASK = 32 << 20
 
+# The zones of a neighbourhood, in the order of their blocks. All texts of a small one count as near.
+_NEAR, _CORE, _FAR = range(3)
+# If two far texts are linked, their deviations from the centre are at least this similar.
+_DEVIATION_THRESHOLD = 0.2
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -75,6 +89,12 @@ class JoinSettings:
                 return agreed / SKETCH_SIZE
         return 1.0
 
+    def zone(self, closeness: Column) -> Column:
+        """Where a text lies, by its similarity to the centre. Linked texts differ in ``allowed`` of their shingles."""
+        allowed, allowed_deviations = ((1 - least) / (1 + least) for least in (self.threshold, _DEVIATION_THRESHOLD))
+        is_far = 1 - closeness >= allowed / allowed_deviations
+        return F.when(closeness > (1 + self.threshold) / 2, _CORE).when(is_far, _FAR).otherwise(_NEAR)
+
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """For each row of ``docs``: its ``DOCUMENT_KEY``, ``class_id``, ``n_links``, ``class_size`` and ``is_first``.
@@ -87,8 +107,9 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     to each other. Repeated rows are copies like any others. No rows give none, and other columns are ignored.
     """
     rows, texts = _distinct_texts(docs, settings)
-    candidates = _candidates(docs, texts, settings, find_cores=True)
-    in_cores = candidates.where("is_core").selectExpr("node", "core_copies - copies AS links", "core_leader AS leader")
+    candidates = _candidates(docs, texts, settings, skip_cores=True)
+    cores = candidates.where(F.col("zone") == _CORE)
+    in_cores = cores.selectExpr("node", "core_copies - copies AS links", "core_leader AS leader")
     in_tiles = _tiles(candidates).applyInArrow(lambda tile: _count_links(tile, settings), in_cores.schema)
     counted = _stored(in_tiles.union(in_cores))
     components = connected_components(counted.where("node != leader").selectExpr("node AS a", "leader AS b"))
@@ -111,11 +132,15 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The links between different texts: ``left_id``, ``right_id`` and ``similarity``. Each text has its lowest id."""
+    """The links between different texts: ``left_id``, ``right_id`` and ``similarity``. Each text has its lowest id.
+
+    Texts of any length, null and empty ones too, are linked as in ``similarity_classes``. Copies and repeated rows are
+    one text. No rows give none, and other columns are ignored.
+    """
     _, texts = _distinct_texts(docs, settings)
     id_type = docs.select("doc_id").dtypes[0][1]
     schema = f"left_id {id_type}, right_id {id_type}, similarity double"
-    tiles = _tiles(_candidates(docs, texts, settings, find_cores=False))
+    tiles = _tiles(_candidates(docs, texts, settings, skip_cores=False))
     return tiles.applyInArrow(lambda tile: _list_links(tile, settings), schema)
 
 
@@ -151,19 +176,25 @@ def _distinct_texts(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
     return rows, materialize(texts)
 
 
-def _candidate_edges(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Edges that connect the texts which some bucket found alike. All runs go down their paths together."""
+def _candidate_edges(sketches: DataFrame, settings: JoinSettings, by_deviation: bool = False) -> DataFrame:
+    """Edges from ``a`` to ``b`` that connect what a bucket found alike, or what ``is_crowd``. All runs go together.
+
+    With ``by_deviation``, a node holds its ``block``, and its sketch is that of its deviation followed by its own. It
+    then has an edge into every block in which it has a candidate.
+    """
+    paths = replace(settings, threshold=_DEVIATION_THRESHOLD) if by_deviation else settings
 
     def split(members: DataFrame) -> DataFrame:
-        draws = [F.xxhash64("path", F.lit(branch)) for branch in range(settings.branches)]
+        draws = [F.xxhash64("path", F.lit(branch)) for branch in range(paths.branches)]
         tokens = [F.substring("sketch", F.pmod(draw, SKETCH_SIZE) * TOKEN_BYTES + 1, TOKEN_BYTES) for draw in draws]
         return members.select(F.explode(F.array(*map(F.xxhash64, draws, tokens))).alias("path"), "node", "sketch")
 
-    def compare(buckets: pa.Array) -> pa.Array:
-        return shingles.compare_sketches(buckets, settings.least_agreement)
+    def compare(buckets: pa.Array, blocks: pa.Array) -> pa.Array:
+        return shingles.compare_sketches(buckets, blocks if by_deviation else None, settings.least_agreement)
 
-    compared = F.arrow_udf(compare, "leaders array<bigint>, mean_similarity double")(F.col("members.sketch"))
-    roots = sketches.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(settings.runs))))
+    comparing = F.arrow_udf(compare, "members array<bigint>, partners array<bigint>, mean_similarity double")
+    compared = comparing(F.col("members.sketch"), F.expr("members.node.block" if by_deviation else "0"))
+    roots = sketches.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(paths.runs))))
     # Most texts are alone after the first split, so their sketches stay where they are.
     first_steps = split(roots).drop("sketch")
     shared = first_steps.groupBy("path").count().where("count > 1").select("path")
@@ -181,11 +212,11 @@ def _candidate_edges(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
             .where("size(members) > 1 OR part IS NOT NULL")
         )
         parts = in_full_tasks(parts, size, _SKETCHES_PER_TASK).withColumn("compared", compared)
-        pair = "(leader, place) -> struct(members[place].node AS a, members[int(leader)].node AS b)"
+        pair = "(a, b) -> struct(members[int(a)].node AS a, members[int(b)].node AS b, false AS is_crowd)"
         parts = parts.selectExpr(
             "path",
             "compared.mean_similarity",
-            f"transform(compared.leaders, {pair}) AS edges",
+            f"zip_with(compared.members, compared.partners, {pair}) AS edges",
             "IF(part IS NULL, array(), members) AS members",
         )
         parts, figures = materialize_tallying(parts, {"in_large_buckets": "sum(size(members))"})
@@ -194,68 +225,94 @@ def _candidate_edges(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
             break
 
         large = parts.where("size(members) > 0")
-        is_dense = F.avg("mean_similarity") * settings.branches >= 1
+        is_dense = F.avg("mean_similarity") * paths.branches >= 1
         hubs = large.groupBy("path").agg(F.when(is_dense, F.expr("min(members[0].node)")).alias("hub"))
         hubs = broadcast_if_small(in_full_tasks(hubs, size), size // settings.bucket_texts)
         large = join_lookup(large, hubs, ["path"]).select("path", "hub", F.inline("members"))
         large, figures = materialize_tallying(large, {"to_split": "count_if(hub IS NULL)"})
-        edges.append(large.where("hub IS NOT NULL").select("node", "hub"))
-        members, size = split(large.where("hub IS NULL")), figures["to_split"] * settings.branches
-    return reduce(DataFrame.union, edges, sketches.selectExpr("node AS a", "node AS b").limit(0)).where("a != b")
+        edges.append(large.where("hub IS NOT NULL").select("node", "hub", F.lit(True)))
+        members, size = split(large.where("hub IS NULL")), figures["to_split"] * paths.branches
+    no_edges = sketches.selectExpr("node AS a", "node AS b", "false AS is_crowd").limit(0)
+    return reduce(DataFrame.union, edges, no_edges).where("a != b OR is_crowd")
 
 
-def _candidates(docs: DataFrame, texts: DataFrame, settings: JoinSettings, find_cores: bool) -> DataFrame:
-    """Each ``text`` that has a neighbourhood, named ``component``, with the columns of ``_in_blocks``."""
-    neighbourhoods = connected_components(_candidate_edges(texts.select("node", "sketch"), settings))
-    members = _stored(texts.drop("sketch").join(neighbourhoods, "node")).withColumn("is_core", F.lit(False))
+def _candidates(docs: DataFrame, texts: DataFrame, settings: JoinSettings, skip_cores: bool) -> DataFrame:
+    """Each ``text`` that has a neighbourhood, named ``component``, with the ``partners``: the blocks that it meets."""
+    neighbourhoods = connected_components(_candidate_edges(texts.select("node", "sketch"), settings).drop("is_crowd"))
+    members = _stored(texts.drop("sketch").join(neighbourhoods, "node")).withColumn("zone", F.lit(_NEAR))
     wanted = _in_blocks(members, settings).select("first.*", "*").drop("first")
     found, name = attach_findings(docs.select("doc_id", "text"), broadcast_checked(wanted), "inner")
     found = found.select(f"{name}.*", whole_text().alias("text")).dropDuplicates(["node"])
-    tally = {"bytes": "coalesce(sum(bytes), 0)", "in_large": "count_if(rim_blocks > 1)"}
+    tally = {"bytes": "coalesce(sum(bytes), 0)", "in_large": "count_if(near_blocks > 1)"}
     found, figures = materialize_tallying(found, tally)
-    found = in_full_tasks(found, figures["bytes"], _TEXT_BYTES_PER_TASK)
-    if not (find_cores and figures["in_large"]):
-        return found
+    in_tasks = partial(in_full_tasks, at_most=figures["bytes"], rows_per_task=_TEXT_BYTES_PER_TASK)
+    small = in_tasks(found).where("near_blocks = 1").withColumn("partners", F.array("block"))
+    if not figures["in_large"]:
+        return small
 
     def centre_of(block: pa.Table) -> pa.Table:
         centre = shingles.majority_shingles(block["text"].combine_chunks(), settings.shingle_words)
         return pa.table({"component": block["component"][:1], "centre": [centre]})
 
-    def closeness(own_texts: pa.Array, own_centres: pa.Array) -> pa.Array:
-        return shingles.similarity_to_centres(own_texts, own_centres, settings.shingle_words)
+    def compare(own_texts: pa.Array, own_centres: pa.Array) -> pa.Array:
+        return shingles.compare_to_centres(own_texts, own_centres, settings.shingle_words)
 
-    large = found.where("rim_blocks > 1")
+    large = in_tasks(found).where("near_blocks > 1")
     centres = large.where("block = 0").groupBy("component").applyInArrow(centre_of, "component binary, centre binary")
-    centred = join_salted(large, in_full_tasks(centres, figures["in_large"]), "component", "node", "left")
-    is_core = F.arrow_udf(closeness, "double")("text", F.coalesce("centre", F.lit(b""))) > (1 + settings.threshold) / 2
-    marked = in_full_tasks(centred, figures["bytes"], _TEXT_BYTES_PER_TASK).withColumn("is_core", is_core)
-    marked = materialize(marked.select(*DOCUMENT_KEY, *members.drop("first").columns, "text"))
-    marked = materialize(in_full_tasks(_in_blocks(marked, settings), figures["bytes"], _TEXT_BYTES_PER_TASK))
-    return found.where("rim_blocks = 1").unionByName(marked)
+    centred = in_tasks(join_salted(large, in_full_tasks(centres, figures["in_large"]), "component", "node", "left"))
+    compared = F.arrow_udf(compare, "closeness double, deviation binary")("text", F.coalesce("centre", F.lit(b"")))
+    zone = settings.zone(F.col("closeness"))
+    zone = zone if skip_cores else F.when(zone == _CORE, _NEAR).otherwise(zone)
+    marked = with_fields(centred, compared).withColumn("zone", zone)
+    marked = materialize(marked.select(*DOCUMENT_KEY, *members.drop("first").columns, "text", "deviation"))
+    marked, figures = materialize_tallying(in_tasks(_in_blocks(marked, settings)), {"apart": "any(far_blocks > 1)"})
+
+    # Near texts meet all blocks. The core skips its own, and far texts skip theirs but for those with a candidate.
+    is_apart = F.expr(f"zone = {_FAR} AND far_blocks > 1")
+    near, core, far = (F.col(f"{name}_blocks") for name in ("near", "core", "far"))
+    everything = indexes(near + core + far)
+    all_but_core = F.filter(everything, lambda block: (block < near) | (block >= near + core))
+    partners = F.when(F.col("zone") == _CORE, all_but_core).otherwise(everything)
+    placed = [small, marked.where(~is_apart).withColumn("partners", partners)]
+    if figures["apart"]:
+        apart = marked.where(is_apart).join(_met_blocks(marked.where(is_apart), texts, settings), "node", "left")
+        partners = F.concat(indexes(near + core), F.coalesce("met", F.array()))
+        placed.append(apart.withColumn("partners", F.when(F.col("is_crowd"), everything).otherwise(partners)))
+    return reduce(DataFrame.union, (part.select(*small.columns) for part in placed))
+
+
+def _met_blocks(far: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For far texts, the blocks in which they ``met`` a candidate, and whether one of their buckets ``is_crowd``."""
+    sketches = far.drop("text").join(texts.select("node", "sketch"), "node")
+    sketches = _stored(sketches.selectExpr("struct(node, component, block) AS node", "deviation || sketch AS sketch"))
+    edges = _candidate_edges(sketches, settings, by_deviation=True).where("a.component = b.component OR is_crowd")
+    met = edges.groupBy("a.node").agg(F.collect_set("b.block").alias("met"), F.bool_or("is_crowd").alias("is_crowd"))
+    return _stored(met)
 
 
 def _in_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add each member's ``block``, and its neighbourhood's figures. The rim's blocks come before those of the core."""
+    """Add each member's ``block``, and its neighbourhood's figures."""
 
-    def blocks(chosen: Column) -> Column:
-        count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("bytes")))
+    def blocks(zone: int) -> Column:
+        count, size = F.count_if(F.col("zone") == zone), F.sum(F.when(F.col("zone") == zone, F.col("bytes")))
         return F.least(F.ceil(F.greatest(count / settings.block_texts, size / settings.block_bytes)), count).cast("int")
 
     sizes = members.groupBy("component").agg(
-        blocks(~F.col("is_core")).alias("rim_blocks"),
-        blocks(F.col("is_core")).alias("core_blocks"),
-        F.expr("sum(IF(is_core, copies, NULL)) AS core_copies"),
-        F.expr("min(IF(is_core, node, NULL)) AS core_leader"),
+        blocks(_NEAR).alias("near_blocks"),
+        blocks(_CORE).alias("core_blocks"),
+        blocks(_FAR).alias("far_blocks"),
+        F.expr(f"sum(IF(zone = {_CORE}, copies, NULL)) AS core_copies"),
+        F.expr(f"min(IF(zone = {_CORE}, node, NULL)) AS core_leader"),
     )
-    block = "IF(is_core, rim_blocks + pmod(hash(node), core_blocks), pmod(hash(node), rim_blocks))"
-    return join_salted(members, sizes, "component", "node").withColumn("block", F.expr(block))
+    first, count = "array(0, near_blocks, near_blocks + core_blocks)", "array(near_blocks, core_blocks, far_blocks)"
+    block = F.expr(f"{first}[zone] + pmod(hash(node), {count}[zone])")
+    return join_salted(members, sizes, "component", "node").withColumn("block", block)
 
 
 def _tiles(candidates: DataFrame) -> GroupedData:
-    """Every block of a neighbourhood's rim, alone and together with each of its other blocks."""
-    partner = F.explode(indexes(F.expr("rim_blocks + IF(is_core, 0, core_blocks)")))
+    """Each text in the tiles that its block forms with each of its partners."""
     return (
-        candidates.select("component", "doc_id", "node", "copies", "text", "block", partner.alias("partner"))
+        candidates.selectExpr("component", "doc_id", "node", "copies", "text", "block", "explode(partners) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
         .groupBy("component", "low", "high")
     )

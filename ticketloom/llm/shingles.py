@@ -17,32 +17,34 @@ _MATRIX_CELLS = 2_000_000
 
 def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
     """Each text's sketch. The chance that two sketches agree in a position is their texts' Jaccard similarity."""
-    text, shingles = _shingles(texts, shingle_words)
-    starts = run_starts(text)
-    sketches = np.zeros((len(texts), SKETCH_SIZE), np.uint32)
-    sketches[text[starts]] = np.transpose([np.minimum.reduceat(shingles * odd, starts) for odd in _orderings()])
-    return binary_array(sketches.tobytes(), np.arange(len(texts) + 1) * sketches.strides[0]).cast(pa.binary())
+    return _sketches(*_shingles(texts, shingle_words), len(texts))
 
 
-def compare_sketches(buckets: pa.ListArray, least_agreement: float) -> pa.Array:
-    """Compare all sketches within each bucket.
+def compare_sketches(buckets: pa.ListArray, blocks: pa.ListArray | None, least_agreement: float) -> pa.Array:
+    """Compare all members of each bucket. A member is split on its first sketch, and compared by its last.
 
-    Gives for each member the first member that it is connected to through pairs of at least this agreement, as
-    ``leaders``, and the bucket's ``mean_similarity``.
+    Pairs of at least this agreement are candidates. Of these, ``members`` and ``partners`` give only as many places as
+    needed: for each member the first that it is connected to, or with ``blocks`` one candidate from each block. The
+    ``mean_similarity`` is that of the first sketches.
     """
-    tokens = np.frombuffer(text_bytes(buckets.flatten())[0], np.uint32).reshape(-1, SKETCH_SIZE)
+    offsets = buckets.offsets.to_numpy() - buckets.offsets[0].as_py()
     # One byte of a token is enough to estimate, and can only raise the estimate.
-    tokens = tokens.astype(np.uint8)
-    offsets = buckets.offsets.to_numpy()
-    leaders, similarities = [], []
-    for start, end in pairwise((offsets - offsets[0]).tolist()):
-        members, size = tokens[start:end], end - start
-        blocks = ((members[first : first + 32, None] == members).view(np.uint8) for first in range(0, size, 32))
-        agreement = np.vstack([block.sum(axis=2, dtype=np.uint8) for block in blocks]) / SKETCH_SIZE
-        leaders.append(first_connected(agreement >= least_agreement))
-        similarities.append((agreement.sum() - size) / max(1, size * (size - 1)))
-    fields = [pa.array(leaders, pa.list_(pa.int64())), pa.array(similarities, pa.float64())]
-    return pa.StructArray.from_arrays(fields, ["leaders", "mean_similarity"])
+    tokens = np.frombuffer(text_bytes(buckets.flatten())[0], np.uint32).astype(np.uint8)
+    tokens = tokens.reshape(offsets[-1], -1, SKETCH_SIZE)
+    results = []
+    for number, (start, end) in enumerate(pairwise(offsets.tolist())):
+        agreements, size = [_agreement(own) for own in tokens[start:end].swapaxes(0, 1)], end - start
+        linked = agreements[-1] >= least_agreement
+        if blocks is None:
+            members, partners = np.arange(size), first_connected(linked)
+        else:
+            members, partners = np.nonzero(linked & ~np.eye(size, dtype=bool))
+            reached = blocks[number].values.to_numpy().astype(np.int64)[partners] * size + members
+            chosen = np.unique(reached, return_index=True)[1]
+            members, partners = members[chosen], partners[chosen]
+        results.append((members, partners, (agreements[0].sum() - size) / max(1, size * (size - 1))))
+    places = pa.list_(pa.int64())
+    return pa.array(results, pa.struct({"members": places, "partners": places, "mean_similarity": pa.float64()}))
 
 
 def jaccard_matrix(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -70,16 +72,21 @@ def majority_shingles(texts: pa.Array, shingle_words: int) -> bytes:
     return shingles[2 * holders > len(texts)].tobytes()
 
 
-def similarity_to_centres(texts: pa.Array, centres: pa.Array, shingle_words: int) -> pa.Array:
-    """The exact similarity of each text to its own value of ``majority_shingles``, or 0 if the text has no words."""
-    similarities = np.zeros(len(texts))
+def compare_to_centres(texts: pa.Array, centres: pa.Array, shingle_words: int) -> pa.Array:
+    """Each text's exact ``closeness`` to its own value of ``majority_shingles``, and a sketch of its ``deviation``.
+
+    The deviation is the shingles that only one of the two holds. If neither holds any, the closeness is 0.
+    """
+    compared = []
     for rows in text_slices(texts):
         text, shingles = _shingle_sets(texts[rows], shingle_words)
-        for number, own in grouped(rows.start + text):
-            centre = np.frombuffer(centres[number].as_py(), np.uint64)
-            common = len(np.intersect1d(shingles[own], centre, assume_unique=True))
-            similarities[number] = common / (len(own) + len(centre) - common)
-    return pa.array(similarities)
+        places = dict(grouped(rows.start + text))
+        for number in range(rows.start, rows.stop):
+            own, centre = shingles[places.get(number, [])], np.frombuffer(centres[number].as_py(), np.uint64)
+            deviation, both = np.setxor1d(own, centre, assume_unique=True), len(own) + len(centre)
+            sketch = _sketches(np.zeros(len(deviation), int), deviation, 1)[0].as_py()
+            compared.append(((both - len(deviation)) / max(1, both + len(deviation)), sketch))
+    return pa.array(compared, pa.struct({"closeness": pa.float64(), "deviation": pa.binary()}))
 
 
 def first_connected(linked: np.ndarray) -> np.ndarray:
@@ -91,6 +98,18 @@ def first_connected(linked: np.ndarray) -> np.ndarray:
     return leaders
 
 
+def _sketches(owner: np.ndarray, shingles: np.ndarray, owners: int) -> pa.Array:
+    starts = run_starts(owner)
+    sketches = np.zeros((owners, SKETCH_SIZE), np.uint32)
+    sketches[owner[starts]] = np.transpose([np.minimum.reduceat(shingles * odd, starts) for odd in _orderings()])
+    return binary_array(sketches.tobytes(), np.arange(owners + 1) * sketches.strides[0]).cast(pa.binary())
+
+
+def _agreement(tokens: np.ndarray) -> np.ndarray:
+    rows = ((tokens[first : first + 32, None] == tokens).view(np.uint8) for first in range(0, len(tokens), 32))
+    return np.vstack([equal.sum(axis=2, dtype=np.uint8) for equal in rows]) / SKETCH_SIZE
+
+
 def _orderings() -> np.ndarray:
     """Odd multipliers. Each puts the 64-bit hashes into another order."""
     return mix(np.arange(SKETCH_SIZE)) | 1
