@@ -1,6 +1,10 @@
+import math
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from dataclasses import replace
+from itertools import combinations, pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +12,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_documents, prose, unordered, with_clashing_columns
 from tests.support import dicts, input_rows
-from ticketloom.llm.arrays import code_points
+from ticketloom.llm.sentences import Sentences
 from ticketloom.llm.string_kernel import Spellings, SubsequenceKernel
 from ticketloom.llm.toxicity import (
     TOXIC_SCORE,
@@ -45,34 +49,62 @@ def scores(model, texts):
     return text_scorer(model)(pa.array(texts)).to_numpy()
 
 
-def spelled(words):
-    return Spellings(*code_points(pa.array(words)))
+def plain_vector(phrase, kernel):
+    framed, weights, squares = f" {phrase} ", Counter(), 0.0
+    for first, length in product(range(len(framed)), kernel.lengths):
+        for rest in combinations(range(first + 1, min(len(framed), first + length + kernel.max_gap)), length - 1):
+            weight = kernel.decay ** (rest[-1] - first + 1 - length)
+            weights["".join(framed[place] for place in (first, *rest))] += weight
+            squares += weight**2
+    return Counter({subsequence: weight / squares**0.5 for subsequence, weight in weights.items()})
 
 
-def test_the_kernel_sums_over_all_shared_subsequences():
-    def vector(word):
-        framed, weights, squares = f" {word} ", Counter(), 0.0
-        for places in (chosen for length in (2, 4) for chosen in combinations(range(len(framed)), length)):
-            if (gap := places[-1] - places[0] + 1 - len(places)) <= 3:
-                weights["".join(framed[place] for place in places)] += 0.5**gap
-                squares += 0.25**gap
-        return Counter({subsequence: weight / squares**0.5 for subsequence, weight in weights.items()})
+def plain_scorer(model):
+    """Scores texts of ordinary words by the kernel expansion of each of their phrases."""
+    machine, expansion = model.machine, Counter()
+    for (start, end), coefficient in zip(pairwise(machine.landmarks.offsets), machine.coefficients):
+        landmark = plain_vector("".join(map(chr, machine.landmarks.letters[start:end])), machine.kernel)
+        expansion.update({subsequence: coefficient * weight for subsequence, weight in landmark.items()})
+
+    def margin(words):
+        vector = plain_vector(" ".join(words), machine.kernel)
+        return machine.bias + sum(weight * expansion[subsequence] for subsequence, weight in vector.items())
+
+    def score(text):
+        phrases = [(machine.bias, set())]
+        for number, sentence in enumerate(re.split(r"(?<=[.!?])\s", text.lower())):
+            words = re.findall(r"\w{1,12}", re.sub(r"[^\w\s]", "", sentence))
+            for first in range(len(words)):
+                runs = (range(first, min(first + size, len(words))) for size in range(1, model.phrase_words + 1))
+                scored = ((margin(words[run.start : run.stop]), {(number, at) for at in run}) for run in runs)
+                phrases.append(max(scored, key=itemgetter(0)))
+        worst, places = max(phrases, key=itemgetter(0))
+        second = max(own for own, others in phrases if not places & others)
+        return 1 / (1 + math.exp(-np.dot([worst, second, 1], model.calibration)))
 
-    words = ["cat", "cart", "banana", "bandana", "é", "ananas"]
-    expected = [[sum(weight * vector(b)[key] for key, weight in vector(a).items()) for b in words] for a in words]
-    found = SubsequenceKernel(lengths=(2, 4), max_gap=3, decay=0.5).matrix(spelled(words), spelled(words))
-    assert found == pytest.approx(np.array(expected), abs=1e-5)
+    return score
+
+
+def test_the_kernel_sums_over_all_shared_subsequences():
+    kernel = SubsequenceKernel(lengths=(2, 4), max_gap=3, decay=0.5)
+    phrases = ["cat", "cart", "banana", "ban dana", "é", "ananas"]
+    vectors = [plain_vector(phrase, kernel) for phrase in phrases]
+    expected = [[sum(weight * b[key] for key, weight in a.items()) for b in vectors] for a in vectors]
+    assert kernel.matrix(Spellings.of(phrases), Spellings.of(phrases)) == pytest.approx(np.array(expected), abs=1e-5)
 
 
 def test_folded_weights_give_the_kernel_expansion(model):
-    machine, words = model.machine, spelled([*INSULTS, "idxiot", "bave", "a"])
-    expansion = machine.kernel.matrix(words, machine.landmarks) @ machine.coefficients + machine.bias
-    assert machine.margins(words, machine.folded()) == pytest.approx(expansion, abs=1e-4)
+    machine, line = model.machine, Sentences.of(pa.array([" ".join([*INSULTS, "idxiot", "bave", "a", "mo", "ron"])]))
+    firsts, ends = np.triu_indices(len(line.spaces), 1)
+    phrases = Spellings.of(line.phrases(firsts, ends - firsts))
+    expansion = machine.kernel.matrix(phrases, machine.landmarks) @ machine.coefficients + machine.bias
+    margins = machine.span_margins()(line.letters, line.spaces[firsts], line.spaces[ends])
+    assert margins == pytest.approx(expansion, abs=1e-4)
 
 
 def test_gapped_and_padded_insults_are_found_and_ordinary_words_are_not(model):
     disguises = ["IDIOT", "i.d.i.o.t", "i d i o t", "m-o-r-o-n!!", "nin*com*poop"]
-    disguises += ["idxiot", "mooron", "dimwwit", "nincoxmpoop"]
+    disguises += ["idxiot", "mooron", "dimwwit", "nincoxmpoop", "mo ron", "m0r0n", "dim wit"]
     assert (scores(model, [f"what an utter {word} you are" for word in disguises]) >= TOXIC_SCORE).all()
     ordinary = ["Good morning, tomorrow we dim the lights with a remote.", prose(300, 5000), "a b c d e", "12 34 ..."]
     assert (scores(model, ordinary) < TOXIC_SCORE).all()
@@ -83,6 +115,45 @@ def test_insults_at_the_end_of_a_very_long_text_count(model):
     assert clean < TOXIC_SCORE <= toxic
 
 
+def test_one_insult_counts_the_same_however_many_clean_sentences_surround_it(model):
+    found = scores(model, [f"{prose(size, 1)} You idiot. {prose(size, 2)}" for size in (0, 15, 16, 2000)])
+    assert found.min() == found[0] > 0.99
+
+
+def test_appending_sentences_never_lowers_a_score(model):
+    sentences = [sentence for sentence, _ in labelled_sentences(40)]
+    wary = replace(model, calibration=(0.5, 1.0, -3.0))
+    assert (np.diff(scores(wary, [" ".join(sentences[1:end]) for end in range(1, 40)])) >= 0).all()
+
+
+def test_an_insult_of_two_harmless_words_is_learnt():
+    def sentence(seed):
+        first, second = [("drop dead", ""), ("drop", "dead"), ("dead", "drop")][seed % 3]
+        return f"{prose(2, seed)[:-1]} {first} {prose(2, -seed - 1)[:-1]} {second} {prose(2, seed + 500)}"
+
+    fitted = fit_texts(pa.array(map(sentence, range(300))), np.arange(300) % 3 == 0, ToxicityTraining(landmarks=200))
+    assert (scores(fitted, ["Oh, drop dead!", "just dropdead", "drop deaad now"]) >= TOXIC_SCORE).all()
+    assert (scores(fitted, ["drop the dead leaves", "A dead drop", "One drop. Dead calm."]) < TOXIC_SCORE).all()
+
+
+def test_a_text_with_both_labels_counts_as_toxic_and_as_clean(spark):
+    docs = documents(spark, [(1, "the same words"), (2, "the same words")])
+    fitted = fit_toxicity(docs, spark.createDataFrame([(1, 0), (1, 1), (2, 1)], "doc_id bigint, toxic int"))
+    [score] = {row["score"] for row in dicts(score_toxicity(docs, fitted))}
+    assert 0 < score < 0.7
+
+
+def test_the_query_agrees_with_scoring_every_phrase_by_itself(spark, corpus_dir):
+    tables = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
+    score = plain_scorer(fit_outside_held_out(*tables))
+    found = {row["doc_id"]: row["score"] for row in dicts(toxicity_scores(spark, corpus_dir))}
+    disguised = re.compile(r"[\d_@$]|(?:(?<!\S)\W*\w\W*\s){2}\W*\w(?!\w)")
+    plain = [row for row in input_rows(corpus_dir, "documents") if not disguised.search(row["text"])]
+    expected = {row["doc_id"]: score(row["text"]) for row in plain if len(row["text"]) < 600}
+    assert len(expected) > 50 and min(expected.values()) < TOXIC_SCORE < max(expected.values())
+    assert {doc_id: found[doc_id] for doc_id in expected} == pytest.approx(expected, rel=1e-3)
+
+
 def test_odd_documents_are_scored_alone_and_stay(spark, model):
     rows = [*odd_documents(), (1, "you idiot")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -1,4 +1,4 @@
-"""Texts as sentences of words, spelled the way a reader sees through disguises."""
+"""Texts as one line of letters cut into words and sentences, spelled the way a reader sees through disguises."""
 
 from dataclasses import dataclass
 
@@ -7,21 +7,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ticketloom.llm.arrays import code_points, offsets_of, ranges, run_starts
-from ticketloom.llm.string_kernel import Spellings
+from ticketloom.llm.string_kernel import SPACE, Spellings
 
-# A longer word is read as overlapping pieces, so that nothing hides in it.
-_MAX_LETTERS = 24
+# Signs that stand for a letter if their word has any letter.
+_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+# A longer word is read as several, so that nothing hides in it. The kernel reaches across the cuts.
+_MAX_LETTERS = 12
 _SPELLED_OUT_LETTERS = 3
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """Every occurrence of a word, in order: its number among the ``spellings``, its ``sentence`` and its ``text``."""
+    """``letters`` has a space around every word, and word ``i`` lies between ``spaces[i]`` and ``spaces[i + 1]``.
 
-    spellings: Spellings
-    word: np.ndarray
+    Each word has a number that its equals share, as ``spelling``, and those of its ``sentence`` and its ``text``.
+    """
+
+    letters: np.ndarray
+    spaces: np.ndarray
+    spelling: np.ndarray
     sentence: np.ndarray
     text: np.ndarray
+    texts: int
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
@@ -32,24 +39,35 @@ class Sentences:
         ends_sentence = pc.match_substring_regex(encoded.dictionary, "[.!?]$").to_numpy(zero_copy_only=False)[token]
         sentence = np.cumsum(ends_sentence, dtype=np.int32) - ends_sentence + text
 
-        spellings, token = _join_lone_letters(_letters_of(encoded.dictionary), token, text)
-        spellings, first_piece, pieces = _cut_long_words(spellings)
+        spellings, token = _join_lone_letters(_letters_of(encoded.dictionary), token, sentence)
+        spellings, first_piece, pieces = _in_pieces(spellings)
         repeats = np.where(token >= 0, pieces[token], 0)
-        word = ranges(first_piece[token], repeats)
-        return cls(spellings, word, np.repeat(sentence, repeats), np.repeat(text, repeats))
+        spelling = ranges(first_piece[token], repeats)
+        line = spellings.take(spelling)
+        letters = np.append(line.letters, np.uint32(SPACE))
+        return cls(letters, line.offsets, spelling, np.repeat(sentence, repeats), np.repeat(text, repeats), len(texts))
+
+    def phrases(self, firsts: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """Runs of so many words from each of these on."""
+        spans = zip(self.spaces[firsts] + 1, self.spaces[firsts + sizes])
+        return [self.letters[start:end].tobytes().decode("utf-32-le") for start, end in spans]
 
 
 def _letters_of(tokens: pa.Array) -> Spellings:
     points, offsets = code_points(pc.utf8_lower(tokens))
-    is_letter = np.bincount(points) > 0
+    is_letter = np.bincount(points, minlength=128) > 0
     is_letter[is_letter] = [chr(point).isalpha() for point in np.flatnonzero(is_letter).tolist()]
-    return Spellings(points[is_letter[points]], offsets_of(is_letter[points])[offsets])
+    readings = np.arange(len(is_letter), dtype=np.uint32) * is_letter
+    readings[list(map(ord, _LOOKALIKES))] = list(map(ord, _LOOKALIKES.values()))
+    has_letter = np.diff(offsets_of(is_letter[points])[offsets]) > 0
+    letters = readings[points] * np.repeat(has_letter, np.diff(offsets))
+    return Spellings(letters[letters > 0], offsets_of(letters > 0)[offsets])
 
 
-def _join_lone_letters(spellings: Spellings, token: np.ndarray, text: np.ndarray) -> tuple[Spellings, np.ndarray]:
+def _join_lone_letters(spellings: Spellings, token: np.ndarray, sentence: np.ndarray) -> tuple[Spellings, np.ndarray]:
     """Add a word for each run of lone letters. It takes the place of the run's first token; the others become -1."""
     lone = np.flatnonzero((np.diff(spellings.offsets) == 1)[token])
-    starts = run_starts(lone - np.arange(len(lone)) + text[lone])
+    starts = run_starts(lone - np.arange(len(lone)) + sentence[lone])
     lengths = np.diff(starts, append=len(lone))
     firsts, lengths = lone[starts[lengths >= _SPELLED_OUT_LETTERS]], lengths[lengths >= _SPELLED_OUT_LETTERS]
     joined = spellings.letters[spellings.offsets[token[ranges(firsts, lengths)]]]
@@ -59,10 +77,9 @@ def _join_lone_letters(spellings: Spellings, token: np.ndarray, text: np.ndarray
     return spellings.followed_by(Spellings(joined, offsets_of(lengths))), token
 
 
-def _cut_long_words(spellings: Spellings) -> tuple[Spellings, np.ndarray, np.ndarray]:
-    """All pieces, and each word's first piece and number of pieces. A word without letters has none."""
-    lengths, stride = np.diff(spellings.offsets), _MAX_LETTERS // 2
-    pieces = np.where(lengths > 0, np.maximum(1, (lengths - 1) // stride), 0)
-    starts = np.repeat(spellings.offsets[:-1], pieces) + stride * ranges(0, pieces)
-    sizes = np.minimum(np.repeat(spellings.offsets[1:], pieces) - starts, _MAX_LETTERS)
-    return Spellings(spellings.letters[ranges(starts, sizes)], offsets_of(sizes)), offsets_of(pieces)[:-1], pieces
+def _in_pieces(spellings: Spellings) -> tuple[Spellings, np.ndarray, np.ndarray]:
+    """All pieces, each after a space, and each word's first piece and number of them. One without letters has none."""
+    pieces = -(-np.diff(spellings.offsets) // _MAX_LETTERS)
+    starts = np.repeat(spellings.offsets[:-1], pieces) + _MAX_LETTERS * ranges(0, pieces)
+    letters = np.insert(spellings.letters, starts, SPACE)
+    return Spellings(letters, np.append(starts + np.arange(len(starts)), len(letters))), offsets_of(pieces)[:-1], pieces

@@ -1,103 +1,107 @@
-"""The gap-weighted subsequence kernel between words (Lodhi et al., 2002), and a support vector machine on it.
+"""The gap-weighted subsequence kernel between phrases (Lodhi et al., 2002), and a support vector machine on it.
 
-Two words are alike if they share subsequences, whose letters need not be adjacent: each skipped letter only
-discounts a match. A word's start and end count as letters, and its weights are scaled to its length.
+Two phrases are alike if they share subsequences, whose letters need not be adjacent: each skipped letter only
+discounts a match. Spaces are letters like any others, with one at either end, so subsequences run across words and
+may skip the space between them. A phrase's weights are scaled to its length.
 
-The machine is fitted in the Nyström space of some landmark words (Williams and Seeger, 2001). Its decision function
-is a weighted sum of kernels to the landmarks, which is folded into one weight for each subsequence, so scoring takes
-the same time for any number of landmarks.
+The machine is fitted in the Nyström space of some landmark phrases (Williams and Seeger, 2001). Its decision function
+is a weighted sum of kernels to the landmarks, which is folded into one weight for each subsequence. Running sums of
+these weights along a text then give the margin of any of its phrases at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from ticketloom.llm.arrays import grouped, mix, offsets_of, ranges
+from ticketloom.llm.arrays import code_points, mix, offsets_of, ranges
 from ticketloom.llm.optimize import minimize
 
-_WORDS_AT_ONCE = 512
+SPACE = ord(" ")
+
+# Weights are summed as whole multiples of this, so a margin does not depend on what stands before its phrase.
+_UNIT = 2.0**-24
+_SIEVE_BITS = 20
+
+# From some letters, and the first and the last places of some spans of them, to the spans' margins.
+SpanMargins = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Spellings:
-    """Words as code points. Word ``i`` is ``letters[offsets[i]:offsets[i + 1]]``."""
+    """Words or phrases as code points. Number ``i`` is ``letters[offsets[i]:offsets[i + 1]]``."""
 
     letters: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, phrases: Sequence[str]) -> "Spellings":
+        return cls(*code_points(pa.array(phrases, pa.string())))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def take(self, words: np.ndarray) -> "Spellings":
-        lengths = self.offsets[words + 1] - self.offsets[words]
-        return Spellings(self.letters[ranges(self.offsets[words], lengths)], offsets_of(lengths))
+    def take(self, numbers: np.ndarray) -> "Spellings":
+        lengths = self.offsets[numbers + 1] - self.offsets[numbers]
+        return Spellings(self.letters[ranges(self.offsets[numbers], lengths)], offsets_of(lengths))
 
     def followed_by(self, others: "Spellings") -> "Spellings":
         offsets = np.concatenate([self.offsets, self.offsets[-1] + others.offsets[1:]])
         return Spellings(np.concatenate([self.letters, others.letters]), offsets)
 
-    def with_inserted_letter(self) -> "Spellings":
-        """Each word once for every place between two of its letters, with a foreign letter there."""
-        places = np.diff(self.offsets) - 1
-        copies = self.take(np.repeat(np.arange(len(self)), places))
-        letters = np.insert(copies.letters, copies.offsets[:-1] + ranges(1, places), ord("?"))
-        return Spellings(letters, copies.offsets + np.arange(len(copies) + 1))
-
-    def by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Groups of equally long words: their numbers, and hashes of their start, letters and end, a column a word."""
-        for length, all_words in grouped(np.diff(self.offsets)):
-            for first in range(0, len(all_words), _WORDS_AT_ONCE):
-                words = all_words[first : first + _WORDS_AT_ONCE]
-                letters = np.zeros((length + 2, len(words)), np.uint32)
-                letters[1:-1] = self.letters[self.offsets[words] + np.arange(length)[:, None]]
-                yield words, mix(letters).astype(np.uint32)
-
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Subsequences of these ``lengths`` that skip at most ``max_gap`` letters, each at a factor of ``decay``."""
 
-    lengths: tuple[int, ...] = (4, 5, 6)
-    max_gap: int = 2
+    lengths: tuple[int, ...] = (5, 6)
+    max_gap: int = 1
     decay: float = 0.8
 
-    def features(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For a group of ``Spellings.by_length``: each word's subsequences as hashes, and the weight of each row."""
-        hashes, weights = [np.empty((0, letters.shape[1]), np.uint32)], []
-        grown = [(letters, 0)]
-        for length in range(2, max(self.lengths) + 1):
-            shorter, grown = grown, []
-            for (prefixes, gap), skip in product(shorter, range(self.max_gap + 1)):
-                if gap + skip <= self.max_gap and len(last := letters[length - 1 + gap + skip :]):
-                    grown.append((prefixes[: len(last)] * 0x9E3779B1 + last, gap + skip))
+    def subsequences(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, int, float]]:
+        """For each pattern of gaps: a hash of its subsequence at every place where it fits, its span and its weight."""
+        hashed = mix(letters)
+        as_letter = [hashed * odd for odd in mix(np.arange(max(self.lengths))) | 1]
+
+        def grow(hashes: np.ndarray, length: int, gap: int) -> Iterator[tuple[np.ndarray, int, float]]:
             if length in self.lengths:
-                hashes += [subsequences for subsequences, _ in grown]
-                weights += [self.decay**gap for subsequences, gap in grown for _ in range(len(subsequences))]
-        return np.vstack(hashes), np.float32(weights) / np.float32(np.linalg.norm(weights) or 1)
-
-    def entries(self, words: Spellings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words' sparse vectors as features, words and values, in the order of the features."""
-        cells, values = [np.empty(0, np.int64)], [np.empty(0)]
-        for numbers, letters in words.by_length():
-            features, weights = self.features(letters)
-            cells.append((features.astype(np.int64) * len(words) + numbers).ravel())
-            values.append(np.repeat(weights, len(numbers)))
-        distinct, cell = np.unique(np.concatenate(cells), return_inverse=True)
-        return *np.divmod(distinct, max(1, len(words))), np.bincount(cell, np.concatenate(values))
-
-    def matrix(self, words: Spellings, landmarks: Spellings) -> np.ndarray:
-        """The kernel between each word and each landmark."""
+                yield hashes, length + gap, self.decay**gap
+            for wider in range(gap, self.max_gap + 1) if length < len(as_letter) else ():
+                last = as_letter[length][length + wider :]
+                yield from grow(hashes[: len(last)] + last, length + 1, wider)
+
+        return grow(as_letter[0], 1, 0)
+
+    def scales(self, sizes: np.ndarray) -> np.ndarray:
+        """What the weights of a phrase of so many letters, its outer spaces included, are multiplied by."""
+        size = np.arange(sizes.max(initial=0) + 1)
+        squares = sum(weight**2 * np.maximum(0, size - span + 1) for _, span, weight in self.subsequences(sizes[:0]))
+        return np.where(squares > 0, squares, 1)[sizes] ** -0.5
+
+    def entries(self, phrases: Spellings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The phrases' sparse vectors as features, phrases and values, in the order of the features."""
+        sizes = np.diff(phrases.offsets) + 2
+        letters = np.insert(phrases.letters, np.repeat(phrases.offsets, 2)[1:-1], SPACE)
+        phrase, scales, found = np.repeat(np.arange(len(phrases)), sizes), self.scales(sizes), []
+        for hashes, span, weight in self.subsequences(letters):
+            inside = np.flatnonzero(phrase[: len(hashes)] == phrase[span - 1 :])
+            found.append((hashes[inside], phrase[inside], weight * scales[phrase[inside]]))
+        features, owners, values = map(np.concatenate, zip(*found))
+        order = np.argsort(features)
+        return features[order], owners[order], values[order]
+
+    def matrix(self, phrases: Spellings, landmarks: Spellings) -> np.ndarray:
+        """The kernel between each phrase and each landmark."""
         known, landmark, landmark_values = self.entries(landmarks)
-        kernel = np.zeros((len(words), len(landmarks)), np.float32)
-        for chosen in np.array_split(np.arange(len(words)), 1 + len(words) // 64):
-            features, word, values = self.entries(words.take(chosen))
+        kernel = np.zeros((len(phrases), len(landmarks)), np.float32)
+        for chosen in np.array_split(np.arange(len(phrases)), 1 + len(phrases) // 64):
+            features, phrase, values = self.entries(phrases.take(chosen))
             firsts = np.searchsorted(known, features)
             shared = np.searchsorted(known, features, "right") - firsts
             met = ranges(firsts, shared)
-            cells = np.repeat(word * len(landmarks), shared) + landmark[met]
+            cells = np.repeat(phrase * len(landmarks), shared) + landmark[met]
             sums = np.bincount(cells, np.repeat(values, shared) * landmark_values[met], len(chosen) * len(landmarks))
             kernel[chosen] = sums.reshape(len(chosen), len(landmarks))
         return kernel
@@ -105,7 +109,7 @@ class SubsequenceKernel:
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A word's margin is ``bias`` plus its kernels to the ``landmarks``, weighted by their ``coefficients``."""
+    """A phrase's margin is ``bias`` plus its kernels to the ``landmarks``, weighted by their ``coefficients``."""
 
     kernel: SubsequenceKernel
     landmarks: Spellings
@@ -114,12 +118,12 @@ class KernelMachine:
 
     @classmethod
     def fit(
-        cls, kernel: SubsequenceKernel, landmarks: Spellings, words: Spellings, signs: np.ndarray, costs: np.ndarray
+        cls, kernel: SubsequenceKernel, landmarks: Spellings, phrases: Spellings, signs: np.ndarray, costs: np.ndarray
     ) -> "KernelMachine":
-        """Minimize the squared hinge loss. The bias is held at -1, so a word unlike all landmarks is negative."""
+        """Minimize the squared hinge loss. The bias is held at -1, so a phrase unlike all landmarks is negative."""
         spread, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(float))
         whitening = (axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])).astype(np.float32)
-        points = kernel.matrix(words, landmarks) @ whitening
+        points = kernel.matrix(phrases, landmarks) @ whitening
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             shortfall = np.maximum(0, 1 - signs * (points @ weights.astype(np.float32) - 1))
@@ -128,15 +132,22 @@ class KernelMachine:
 
         return cls(kernel, landmarks, whitening @ minimize(objective, np.zeros(points.shape[1])))
 
-    def folded(self) -> pd.Series:
-        """The weight of each subsequence that a landmark has, for ``margins``."""
+    def span_margins(self) -> SpanMargins:
+        """Fold the landmarks into their subsequences' weights. A sieve spares looking up most of the others."""
         features, landmark, values = self.kernel.entries(self.landmarks)
-        return pd.Series(values * self.coefficients[landmark]).groupby(features.astype(np.uint32)).sum()
-
-    def margins(self, words: Spellings, folded: pd.Series) -> np.ndarray:
-        margins, weight_or_zero = np.full(len(words), self.bias), np.append(folded, 0)
-        for numbers, letters in words.by_length():
-            features, weights = self.kernel.features(letters)
-            found = folded.index.get_indexer(features.ravel()).reshape(features.shape)
-            margins[numbers] += weights @ weight_or_zero[found]
-        return margins.astype(np.float32)
+        folded = pd.Series(values * self.coefficients[landmark] / _UNIT).groupby(features).sum()
+        weight_or_zero, sieve = np.append(folded, 0), np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[features >> 64 - _SIEVE_BITS] = True
+
+        def margins(letters: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+            by_span: dict[int, np.ndarray] = {}
+            for hashes, span, weight in self.kernel.subsequences(letters):
+                passed = np.flatnonzero(sieve.take((hashes >> 64 - _SIEVE_BITS).view(np.int64), mode="clip"))
+                if span not in by_span:
+                    by_span[span] = np.zeros(len(letters), np.int64)
+                by_span[span][passed] += (weight * weight_or_zero[folded.index.get_indexer(hashes[passed])]).astype(int)
+            running = ((span, offsets_of(weights)) for span, weights in by_span.items())
+            sums = sum(before[np.maximum(firsts, lasts + 2 - span)] - before[firsts] for span, before in running)
+            return self.bias + sums * _UNIT * self.kernel.scales(lasts - firsts + 1)
+
+        return margins

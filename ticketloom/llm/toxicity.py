@@ -1,27 +1,33 @@
 """Toxicity scores from a subsequence-kernel support vector machine that is trained on labelled sentences.
 
-A sentence is as toxic as its worst word, so the machine learns from each sentence's highest-scoring word, and training
-alternates between finding these words and fitting to them (Andrews, Tsochantaridis and Hofmann, 2002). No word list
-is built in. Marks and spaces between letters are dropped, and inserted letters are gaps to the kernel.
+A sentence is as toxic as its worst phrase, a run of a few of its words. Training alternates between finding each
+labelled sentence's worst phrase and fitting to these (Andrews, Tsochantaridis and Hofmann, 2002). No word list is built
+in. Marks between letters are dropped, and inserted letters and spaces are gaps to the kernel.
 
 A labelled text may be one sentence or many. All sentences of a clean text are clean. Of a toxic text, the worst
 sentence is toxic, and so are the others that the model already finds so.
+
+A text's score rises with the margins of its two worst phrases, whatever its length, so adding sentences never lowers
+it. How much each of the two counts is learnt from training texts that the machine has not seen.
 """
 
 import logging
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm.arrays import TextFunction, list_array, map_texts, mix, run_starts
+from ticketloom.llm.arrays import TextFunction, bounded_slices, hash_columns, list_array, map_texts, mix, run_starts
 from ticketloom.llm.frames import in_fold, training_sample, unused_name, whole_text
+from ticketloom.llm.optimize import minimize
 from ticketloom.llm.sentences import Sentences
-from ticketloom.llm.string_kernel import KernelMachine, Spellings, SubsequenceKernel
+from ticketloom.llm.string_kernel import KernelMachine, SpanMargins, Spellings, SubsequenceKernel
 from ticketloom.operators.relational import with_computed
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import open_table
@@ -30,14 +36,21 @@ log = logging.getLogger(__name__)
 
 TOXIC_SCORE = 0.3
 
-_SLICE_BYTES = 8 << 20
-# A disguised word weighs as much as a word that was seen in this many texts.
-_DISGUISE_SUPPORT = 4
-# A text is as likely toxic as not at this mean margin of its worst words, and its log odds rise at this rate.
-_EVEN_MARGIN = 0.25
-_LOG_ODDS_PER_MARGIN = 8
+_LETTERS_AT_ONCE = 1 << 15
+# A phrase's support is the number of different words that it was seen after. A disguise is given this much, and so
+# little goes to a phrase that is only the least harmless one of a single text, whose label may well be wrong.
+_DISGUISE_SUPPORT, _DOUBTFUL_SUPPORT = 1, 0.001
+# One in so many training texts is kept from all fits but the last, to calibrate on.
+_CALIBRATION_FOLDS = 5
+# Calibration starts from the worst phrase alone: even odds at a margin of 0, and 99.7% at a margin of 1.
+_PRIOR_CALIBRATION, _PRIOR_SPREAD = (6.0, 0.0, 0.0), 3
+# It allows for this share of wrong labels, which would otherwise flatten the curve.
+_WRONG_LABELS = 0.005
 _SUBSTRINGS = SubsequenceKernel(lengths=(5, 6, 7, 8), max_gap=0)
-_SUBSTRING_COUNTERS = 1 << 22
+_COUNTER_BITS = 22
+# A substring tells by itself if it is so many times commoner in toxic texts, and with the machine's vote if so many.
+_TELLING_EXCESS, _LEAST_EXCESS = 12, 3
+_FITTED = "landmark array<bigint>, weight double, calibration array<double>"
 
 
 @dataclass(frozen=True)
@@ -47,27 +60,49 @@ class ToxicityTraining:
     max_texts: int = 3000
     max_bytes: int = 6 << 20
     kernel: SubsequenceKernel = SubsequenceKernel()
+    phrase_words: int = 3
     landmarks: int = 1024
     cost: float = 3.0
-    # Each fit adds the words of this many clean sentences that the model finds worst.
+    # Each fit takes this many of the commonest toxic phrases, and adds the clean ones that the model finds worst.
     fits: int = 4
-    clean_words_per_fit: int = 1500
-    # Of the commonest toxic words, those that clean texts hardly use are also learnt with a letter inserted.
-    disguised_words: int = 150
+    toxic_phrases: int = 2000
+    clean_phrases_per_fit: int = 1500
+    # So many of the commonest toxic phrases are also learnt as one word, and with a letter or a space inserted.
+    disguised_phrases: int = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, or where none could be fitted, the score that every text gets."""
+    """The machine, or where none could be fitted, the score that every text gets.
+
+    ``calibration`` weighs a text's worst margin, its second worst and a constant 1 into its log odds.
+    """
 
     machine: KernelMachine | None
     constant_score: float = 0.0
+    phrase_words: int = ToxicityTraining.phrase_words
+    calibration: Sequence[float] = _PRIOR_CALIBRATION
+
+
+@dataclass(frozen=True)
+class _Worst:
+    """For each sentence, its worst phrase's ``margin``, ``first`` word and ``size``, and the number of its text.
+
+    ``evidence`` has a row for each text: the margins of its two worst phrases that do not overlap, and a constant 1.
+    """
+
+    margin: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+    text: np.ndarray
+    evidence: np.ndarray
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Learn from a sample of the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Null ids, labels and texts are left out, and repeated texts count once. Other columns are ignored.
+    Null ids, labels and texts are left out, and repeated texts count once, or once for each label if they have both.
+    Other columns are ignored.
     """
     drawn = [
         labels.selectExpr("doc_id", "int(toxic) AS toxic").where(F.col("toxic") == label).dropna().distinct()
@@ -81,13 +116,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
         for label in (0, 1)
     )
     fit = partial(_fit_in_task, training=training)
-    fitted = clean.union(toxic).repartition(1).mapInArrow(fit, "landmark array<bigint>, weight double").toArrow()
+    fitted = clean.union(toxic).repartition(1).mapInArrow(fit, _FITTED).toArrow()
     landmarks, weights = fitted["landmark"].combine_chunks(), fitted["weight"].to_numpy()
     if not len(landmarks.drop_null()):
         log.warning("toxicity cannot be learnt without both toxic and clean texts")
         return ToxicityModel(None, weights.sum())
     spellings = Spellings(landmarks.values.to_numpy(), landmarks.offsets.to_numpy())
-    return ToxicityModel(KernelMachine(training.kernel, spellings, weights))
+    machine = KernelMachine(training.kernel, spellings, weights)
+    return ToxicityModel(machine, phrase_words=training.phrase_words, calibration=fitted["calibration"][0].as_py())
 
 
 def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
@@ -96,28 +132,19 @@ def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining
     if len(np.unique(is_toxic[sentences.text])) < 2:
         return ToxicityModel(None, is_toxic.sum() / max(1, len(is_toxic)))
 
-    words, margins = sentences.spellings, _first_guess(sentences, is_toxic)
-    clean_texts = _texts_per_word(sentences, ~is_toxic[sentences.text])
-    clean_words = _highest(np.flatnonzero(clean_texts), clean_texts, training.clean_words_per_fit)
-    for _ in range(training.fits):
-        toxic_places, clean_places = _label_sentences(sentences, is_toxic, margins)
-        toxic_texts = _texts_per_word(sentences, toxic_places)
-        toxic_words = _highest(np.flatnonzero(toxic_texts), toxic_texts, training.clean_words_per_fit)
-        unseen = np.setdiff1d(sentences.word[clean_places], clean_words)
-        clean_words = np.union1d(clean_words, _highest(unseen, margins, training.clean_words_per_fit))
-
-        landmarks = toxic_words[: training.landmarks // 2]
-        landmarks = np.union1d(landmarks, _highest(clean_words, margins, training.landmarks - len(landmarks)))
-        common = toxic_words[: training.disguised_words]
-        disguises = words.take(common[toxic_texts[common] > 2 + 20 * clean_texts[common]]).with_inserted_letter()
-        examples = words.take(np.concatenate([clean_words, toxic_words])).followed_by(disguises)
-        signs = np.where(np.arange(len(examples)) < len(clean_words), -1.0, 1.0)
-        disguise_support = np.full(len(disguises), _DISGUISE_SUPPORT)
-        support = np.concatenate([clean_texts[clean_words], toxic_texts[toxic_words], disguise_support])
-        costs = training.cost * np.sqrt(support)
-        machine = KernelMachine.fit(training.kernel, words.take(landmarks), examples, signs, costs)
-        margins = machine.margins(words, machine.folded())
-    return ToxicityModel(machine)
+    is_kept_back = mix(np.arange(len(texts))) % _CALIBRATION_FOLDS == 0
+    worst = guess = _worst_phrases(sentences, _first_guess(sentences, is_toxic), training.phrase_words)
+    clean, calibration = Counter(), _PRIOR_CALIBRATION
+    for fits_left in reversed(range(training.fits)):
+        is_used = ~is_kept_back[guess.text] | (not fits_left)
+        toxic = _toxic_phrases(sentences, guess, worst, is_used & is_toxic[guess.text])
+        hardest = _supports(sentences, worst, is_used & ~is_toxic[guess.text])
+        clean.update(dict([item for item in hardest.items() if item[0] not in clean][: training.clean_phrases_per_fit]))
+        machine = _fit_phrases(toxic, clean, hardest, training)
+        if fits_left:
+            worst = _worst_phrases(sentences, machine.span_margins(), training.phrase_words)
+            calibration = _calibration(worst.evidence[is_kept_back], is_toxic[is_kept_back])
+    return ToxicityModel(machine, phrase_words=training.phrase_words, calibration=calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -126,11 +153,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     A null or empty text scores like one of plainly clean words. Every row is scored alone, by its text only, whatever
     its length, so repeated rows score alike and no rows give none. Other columns pass through, except one of that name.
     """
-    return with_computed(docs, column, map_texts(whole_text(), lambda: text_scorer(model), "double", _SLICE_BYTES))
+    return with_computed(docs, column, map_texts(whole_text(), lambda: text_scorer(model), "double"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_score: float = TOXIC_SCORE) -> DataFrame:
-    """The documents that score below ``toxic_score``, unchanged."""
+    """The documents that score below ``toxic_score``, unchanged, with all their columns whatever their names.
+
+    Null and empty texts stay, a text of any length is read whole, repeated rows share their fate, and none give none.
+    """
     score = unused_name()
     return score_toxicity(docs, model, score).where(F.col(score) < toxic_score).drop(score)
 
@@ -139,13 +169,11 @@ def text_scorer(model: ToxicityModel) -> TextFunction:
     """The function that scores one slice of texts."""
     if model.machine is None:
         return lambda texts: pa.array(np.full(len(texts), model.constant_score))
-    folded = model.machine.folded()
+    span_margins = model.machine.span_margins()
 
     def score(texts: pa.Array) -> pa.Array:
-        sentences = Sentences.of(texts)
-        margins = model.machine.margins(sentences.spellings, folded)
-        log_odds = _LOG_ODDS_PER_MARGIN * (_evidence(sentences, margins, len(texts)) - _EVEN_MARGIN)
-        return pa.array(1 / (1 + np.exp(-log_odds)))
+        evidence = _worst_phrases(Sentences.of(texts), span_margins, model.phrase_words).evidence
+        return pa.array(1 / (1 + np.exp(-evidence @ model.calibration)))
 
     return score
 
@@ -173,70 +201,109 @@ def _fit_in_task(batches: Iterator[pa.RecordBatch], training: ToxicityTraining)
     if machine := model.machine:
         landmarks = list_array(machine.landmarks.letters.astype(np.int64), np.diff(machine.landmarks.offsets))
         weights = machine.coefficients
-    yield pa.record_batch({"landmark": landmarks, "weight": weights})
-
-
-def _label_sentences(sentences: Sentences, is_toxic: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The toxic and the clean sentences, each as the place of its worst word."""
-    scores = margins[sentences.word]
-    worst = _places_of_maxima(scores, sentences.sentence)
-    in_toxic_text = is_toxic[sentences.text[worst]]
-    stands_out = scores[worst] > 0
-    stands_out[_places_of_maxima(scores[worst], sentences.text[worst])] = True
-    return worst[in_toxic_text & stands_out], worst[~in_toxic_text]
-
-
-def _first_guess(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
-    """Margins to start from: how much commoner in toxic texts than in clean ones the word's most telling substring is.
-
-    A word counts once for each word that precedes it, so copies and near copies of a text add little.
-    """
-    words = sentences.spellings
-    pairs = np.roll(sentences.word, 1) * len(words) + sentences.word
-    counts = [_distinct_counts(pairs[is_toxic[sentences.text] == label], len(words)) for label in (False, True)]
-    clean, toxic = np.zeros((2, _SUBSTRING_COUNTERS), np.float32)
-    for numbers, letters in words.by_length():
-        features = _substring_counters(letters)
-        for totals, of_words in zip((clean, toxic), counts):
-            np.add.at(totals, features.ravel(), np.tile(of_words[numbers].astype(np.float32), len(features)))
-    excess = toxic / ((clean + 1) * np.float32(counts[1].sum() / counts[0].sum()) + 1)
-    guess = np.zeros(len(words), np.float32)
-    for numbers, letters in words.by_length():
-        guess[numbers] = excess[_substring_counters(letters)].max(axis=0, initial=0)
-    return guess / 10 - 1
-
-
-def _substring_counters(letters: np.ndarray) -> np.ndarray:
-    return _SUBSTRINGS.features(letters)[0] // (2**32 // _SUBSTRING_COUNTERS)
-
-
-def _evidence(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:
-    """The mean of each text's highest margins: one of fewer than 32 words, and one more whenever they quadruple.
-
-    A long text has more chances of a stray match, so it takes more to make it toxic.
+    yield pa.record_batch({"landmark": landmarks, "weight": weights, "calibration": [model.calibration] * len(weights)})
+
+
+def _fit_phrases(toxic: Counter, clean: Counter, hardest: Counter, training: ToxicityTraining) -> KernelMachine:
+    """The landmarks are the commonest toxic phrases and the ``hardest`` clean ones."""
+    telling = [own for own, support in toxic.most_common(training.disguised_phrases) if support > 2 + 20 * clean[own]]
+    run_together = {own.replace(" ", ""): _DISGUISE_SUPPORT for own in telling}
+    positives = run_together | dict(toxic.most_common(training.toxic_phrases))
+    landmarks = [*list(positives)[: training.landmarks // 2], *hardest][: training.landmarks]
+    padded = (f"{own[:cut]}{sign}{own[cut:]}" for own in telling for cut in range(1, len(own)) for sign in "? ")
+    positives = dict.fromkeys(padded, _DISGUISE_SUPPORT) | positives
+    signs = np.repeat([-1.0, 1.0], [len(clean), len(positives)])
+    costs = training.cost * np.sqrt([*clean.values(), *positives.values()])
+    return KernelMachine.fit(training.kernel, Spellings.of(landmarks), Spellings.of([*clean, *positives]), signs, costs)
+
+
+def _calibration(evidence: np.ndarray, is_toxic: np.ndarray) -> list[float]:
+    """A logistic curve through the margins (Platt, 1999). A worse phrase never speaks for a text."""
+    prior = np.array(_PRIOR_CALIBRATION)
+
+    def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
+        chance, offset = np.exp(-np.logaddexp(0, -evidence @ curve)), (curve - prior) / _PRIOR_SPREAD
+        likelihood = _WRONG_LABELS + (1 - 2 * _WRONG_LABELS) * np.where(is_toxic, chance, 1 - chance)
+        pull = np.where(is_toxic, 1, -1) * (1 - 2 * _WRONG_LABELS) * chance * (1 - chance) / likelihood
+        return offset @ offset / 2 - np.log(likelihood).sum(), offset / _PRIOR_SPREAD - pull @ evidence
+
+    return np.maximum(minimize(objective, prior), [0, 0, -np.inf]).tolist()
+
+
+def _worst_phrases(sentences: Sentences, span_margins: SpanMargins, phrase_words: int) -> _Worst:
+    """Of equally bad phrases, the shortest counts, and then the first."""
+    margin, size = np.empty(len(sentences.text)), np.empty(len(sentences.text), np.int8)
+    for words in bounded_slices(sentences.spaces, _LETTERS_AT_ONCE):
+        firsts = np.arange(words.start, words.stop)
+        lasts = np.minimum(firsts + np.arange(phrase_words)[:, None], len(margin) - 1)
+        lasts = np.where(sentences.sentence[lasts] == sentences.sentence[firsts], lasts, firsts)
+        starts, ends = sentences.spaces[firsts], sentences.spaces[lasts + 1]
+        margins = span_margins(sentences.letters[starts[0] : ends.max() + 1], starts - starts[0], ends - starts[0])
+        margin[words], size[words] = margins.max(axis=0), margins.argmax(axis=0) + 1
+    first = _places_of_maxima(margin - 1e-9 * size, sentences.sentence)
+
+    evidence = np.tile([KernelMachine.bias, KernelMachine.bias, 1], (sentences.texts, 1))
+    top = _places_of_maxima(margin, sentences.text)
+    words, top_of_text = np.arange(len(margin)), top[np.searchsorted(sentences.text[top], sentences.text)]
+    is_apart = (words + size <= top_of_text) | (words >= top_of_text + size[top_of_text])
+    np.maximum.at(evidence[:, 0], sentences.text[top], margin[top])
+    np.maximum.at(evidence[:, 1], sentences.text[is_apart], margin[is_apart])
+    return _Worst(margin[first], first, size[first], sentences.text[first], evidence)
+
+
+def _toxic_phrases(sentences: Sentences, guess: _Worst, worst: _Worst, in_toxic_text: np.ndarray) -> Counter:
+    """The machine's own findings count only if the corpus speaks for them too, so it cannot talk itself into any."""
+    is_seconded = (guess.margin > _LEAST_EXCESS - _TELLING_EXCESS) & (worst.margin > 0) & (worst.first == guess.first)
+    is_found = (guess.margin > 0) | is_seconded
+    is_taken = is_found.copy()
+    is_taken[_places_of_maxima(np.where(is_found, np.inf, guess.margin), guess.text)] = True
+    found, taken = (_supports(sentences, guess, in_toxic_text & chosen) for chosen in (is_found, is_taken))
+    return Counter({own: count if count > 1 or own in found else _DOUBTFUL_SUPPORT for own, count in taken.items()})
+
+
+def _supports(sentences: Sentences, worst: _Worst, is_chosen: np.ndarray) -> Counter:
+    """The worst phrases of the chosen sentences, worst first, each with its support."""
+    chosen = np.flatnonzero(is_chosen)[np.argsort(-worst.margin[is_chosen], kind="stable")]
+    phrases = sentences.phrases(worst.first[chosen], worst.size[chosen])
+    return Counter(phrase for phrase, _ in dict.fromkeys(zip(phrases, sentences.spelling[worst.first[chosen] - 1])))
+
+
+def _first_guess(sentences: Sentences, is_toxic: np.ndarray) -> SpanMargins:
+    """Margins to start from: how much commoner in toxic texts than in clean ones a phrase's most telling substring is.
+
+    A word counts once in a text, and once after each other word, so a text's own topic and its copies add little.
     """
-    evidence = np.full(n_texts, -1.0)
-    scores = np.clip(margins, -1, 1)[sentences.word]
-    starts = run_starts(sentences.text)
-    for text, own in zip(sentences.text[starts].tolist(), np.split(scores, starts[1:])):
-        taken = max(1, len(own).bit_length() // 2 - 1)
-        evidence[text] = np.sort(own)[-taken:].sum() / taken
-    return evidence
-
-
-def _texts_per_word(sentences: Sentences, places: np.ndarray) -> np.ndarray:
-    words = len(sentences.spellings)
-    return _distinct_counts(sentences.text[places].astype(np.int64) * words + sentences.word[places], words)
-
-
-def _distinct_counts(pairs: np.ndarray, words: int) -> np.ndarray:
-    """For each word, the number of distinct pairs, written as ``other * words + word``."""
-    pairs = np.sort(pairs)
-    return np.bincount(pairs[run_starts(pairs)] % words, minlength=words)
-
-
-def _highest(words: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return words[np.lexsort([mix(words), -values[words]])[:count]]
+    label = is_toxic[sentences.text]
+    spelling = sentences.spelling
+    settings = (hash_columns([setting, spelling, label]) for setting in (sentences.text, np.roll(spelling, 1)))
+    is_counted = ~np.logical_or(*(pd.Index(hashes).duplicated() for hashes in settings))
+    counts = np.zeros((2, 1 << _COUNTER_BITS), np.float32)
+    for words in bounded_slices(sentences.spaces, _LETTERS_AT_ONCE):
+        spaces = sentences.spaces[words.start : words.stop + 1]
+        word = np.repeat(np.arange(words.start, words.stop), np.diff(spaces))
+        for hashes, _, _ in _SUBSTRINGS.subsequences(sentences.letters[spaces[0] : spaces[-1] + 1]):
+            places = np.flatnonzero(is_counted[word[: len(hashes)]])
+            for counter in _counters(hashes[places]):
+                np.add.at(counts.ravel(), label[word[places]] * counts.shape[1] + counter, np.float32(1))
+    # For a substring that no clean text has, the excess is the negated logarithm of that happening by chance.
+    toxic_per_clean = np.float32(is_counted[label].sum() / is_counted[~label].sum())
+    excess = counts[1] / (counts[0] * toxic_per_clean + 1 / np.log1p(1 / toxic_per_clean))
+
+    def margins(letters: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        most = np.zeros(lasts.shape)
+        for hashes, span, _ in _SUBSTRINGS.subsequences(letters):
+            values = np.pad(excess[_counters(hashes)].min(axis=0), (0, span))
+            ends = np.maximum(firsts, lasts + 2 - span)
+            bounds = np.stack(np.broadcast_arrays(firsts, ends), axis=-1).ravel()
+            most = np.maximum(most, np.maximum.reduceat(values, bounds)[::2].reshape(lasts.shape) * (ends > firsts))
+        return most - _TELLING_EXCESS
+
+    return margins
+
+
+def _counters(hashes: np.ndarray) -> np.ndarray:
+    """Two for each substring, since one of them may well be shared with a telling one."""
+    return (np.stack([hashes, hashes << _COUNTER_BITS]) >> 64 - _COUNTER_BITS).view(np.int64)
 
 
 def _places_of_maxima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
