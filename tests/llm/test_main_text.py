@@ -10,8 +10,9 @@ import pytest
 from tests.llm.corpus import documents, prose, unordered, with_clashing_columns
 from tests.support import frame, input_rows
 from ticketloom.llm.crf import ChainCrf, forward_backward
-from ticketloom.llm.html_blocks import leaf_blocks
-from ticketloom.llm.main_text import extract_main_text, fit_extractor, main_texts
+from ticketloom.llm.html_blocks import parse_page
+from ticketloom.llm.main_text import extract_main_text, fit_extractor, main_text_of, main_texts
+from ticketloom.llm.page_layouts import Layout
 
 # A made-up news page, with a made-up reader comment.
 BUSY_PAGE = """<!DOCTYPE html><html><head><title>Site</title><script>if (a<b) write("</p>")</script></head>
@@ -86,6 +87,49 @@ def test_odd_pages_and_markup_that_training_never_saw(spark, model):
     assert unordered(extracted, "html", "text", "a.b") == unordered((*case, "extra") for case in cases)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav><a>Home</a></nav><div class='content-sidebar-wrap'><h1>{}</h1><p>{}<p>{}<p>{}</div><footer>Us",
+        "<div class='content-sidebar-wrap'><main><article><h1>{}</h1><p>{}<p>{}<p>{}</article></main><aside>Us</aside>",
+        "<div class='main-links'><a href='/'>Home</a></div><div><h1>{}</h1><p>{}<p>{}<p>{}</div>",
+        "<ul class='main-links'><li><a href='/'>Home</a></ul><h1>{}</h1><p>{}<p>{}<p>{}",
+        "<div><h1>{}</h1><p>{}<p>{}<p>{}</div><article><a href='/next'>Read our next story</a></article>",
+        "<article><h1>{}</h1><p>{}<section id='social-security'><p>{}</section><p>{}</article>",
+        "<article><h1>{}</h1><p>{}<p>{}<section id='social-security'><p>{}</section></article>",
+        "<article><header><h1>{}</h1><p>{}</header><p>{}<p>{}</article>",
+        "<article><h1>{}</h1><p>{}</p><ins class='adsbygoogle'>Buy two, get one free.</ins><p>{}<p>{}</article>",
+        "<article><h1>{}</h1><p>{}<div class='adsbygoogle'><p>Buy two today, get one free.</div><p>{}<p>{}</article>",
+        "<article><h1>{}</h1><p>{}<p>{}<p>{}<div id='disqus_thread'><p>I have read all of it twice.</div></article>",
+    ],
+)
+def test_text_and_structure_outvote_misleading_markup(model, layout):
+    # The adverts and the reader comment are made up for the test.
+    for sizes in [(5, 25, 40, 30), (3, 12, 14, 12), (8, 90, 60, 200)]:
+        lines = [prose(size, seed).rstrip("." * (size < 10)) for seed, size in enumerate(sizes)]
+        assert main_text_of(layout.format(*lines), model) == "\n".join(lines)
+
+
+def test_the_field_beats_a_rule_of_tags_and_names_on_layouts_held_out_from_training(model):
+    furniture = re.compile("nav|menu|head|foot|side|ad|comment|share|social|related|form|dialog|notice|banner|button")
+
+    def by_rule(page):
+        is_furniture = [False]
+        for element in page.elements[1:]:
+            is_named_so = any(map(furniture.match, [element.tag, *element.names]))
+            is_furniture.append(is_furniture[element.parent] or is_named_so)
+        return [block.text for block in page.blocks if not is_furniture[block.holder] and block.link_share < 0.5]
+
+    wrong_lines, all_lines = {"field": 0, "rule": 0}, 0
+    for seed in range(100_000, 100_300):
+        page, text = Layout(seed, prose(500, 0).split()).around([prose(40, seed + 1000 * no) for no in range(4)])
+        lines = set(text.split("\n"))
+        wrong_lines["field"] += len(lines ^ set(main_text_of(page, model).split("\n")))
+        wrong_lines["rule"] += len(lines ^ set(by_rule(parse_page(page))))
+        all_lines += len(lines)
+    assert wrong_lines["field"] < min(0.06 * all_lines, wrong_lines["rule"] / 5)
+
+
 def test_without_labelled_pages_markup_decides(spark):
     nothing = documents(spark, [], "page_id", "html").selectExpr("*", "NULL AS main_text")
     fitted = fit_extractor(nothing)
@@ -94,7 +138,7 @@ def test_without_labelled_pages_markup_decides(spark):
 
 
 def test_blocks_know_their_ancestors_despite_missing_and_crossed_end_tags():
-    blocks = leaf_blocks("<ul><li><b>a<li><p>b</b> c</ul><table><tr><td>d<td><a>e</a><tr><th>f</table>g")
+    blocks = parse_page("<ul><li><b>a<li><p>b</b> c</ul><table><tr><td>d<td><a>e</a><tr><th>f</table>g").blocks
     assert [(block.text, block.tag, len(block.ancestors), block.link_share) for block in blocks] == [
         *(("a", "li", 2, 0), ("b c", "p", 3, 0)),
         *(("d", "td", 3, 0), ("e", "td", 3, 1), ("f", "th", 3, 0), ("g", "", 0, 0)),

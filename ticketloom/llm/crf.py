@@ -10,9 +10,6 @@ from ticketloom.llm.optimize import minimize
 
 Features = Sequence[str]
 
-# Training cuts longer chains into pieces, so that its passes run over many short chains at once.
-_PIECE_LENGTH = 64
-
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -22,33 +19,26 @@ class ChainCrf:
     transitions: Sequence[Sequence[float]]
 
     @classmethod
-    def fit(
-        cls,
-        chains: Sequence[tuple[Sequence[Features], Sequence[bool]]],
-        prior: Mapping[str, float],
-        penalty: float = 1.0,
-    ) -> "ChainCrf":
-        """Maximize the likelihood of the labels, with a Gaussian prior around the weights in ``prior``, or zero."""
+    def fit(cls, chains: Sequence[tuple[Sequence[Features], Sequence[bool]]], penalty: float = 1.0) -> "ChainCrf":
+        """Maximize the likelihood of the labels, with a Gaussian prior around zero."""
         items = [features for chain, _ in chains for features in chain]
-        names = sorted({name for features in items for name in features} | prior.keys())
+        names = sorted({name for features in items for name in features})
         numbers = {name: number for number, name in enumerate(names)}
         feature = np.array([numbers[name] for features in items for name in features], int)
         item = np.repeat(np.arange(len(items)), np.array(list(map(len, items)), int))
         labels = np.array([label for _, chain_labels in chains for label in chain_labels], int)
-        places = ranges(0, np.array([len(chain) for chain, _ in chains], int)) % _PIECE_LENGTH
+        places = ranges(0, np.array([len(chain) for chain, _ in chains], int))
         later = np.flatnonzero(places)
         steps_seen = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
-        centre = np.array([0.0] * 4 + [prior.get(name, 0.0) for name in names])
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             scores = np.bincount(item, parameters[4:][feature], len(items))
             log_total, expected, steps_expected = forward_backward(scores, parameters[:4].reshape(2, 2), places)
-            offset = parameters - centre
-            loss = log_total - scores @ labels - parameters[:4] @ steps_seen + penalty * offset @ offset / 2
+            loss = log_total - scores @ labels - parameters[:4] @ steps_seen + penalty * parameters @ parameters / 2
             by_feature = np.bincount(feature, (expected - labels)[item], len(names))
-            return loss, np.concatenate([steps_expected.ravel() - steps_seen, by_feature]) + penalty * offset
+            return loss, np.concatenate([steps_expected.ravel() - steps_seen, by_feature]) + penalty * parameters
 
-        fitted = minimize(objective, centre)
+        fitted = minimize(objective, np.zeros(4 + len(names)))
         return cls(dict(zip(names, fitted[4:].tolist())), fitted[:4].reshape(2, 2).tolist())
 
     def decode(self, chain: Sequence[Features]) -> list[bool]:

@@ -2,9 +2,8 @@
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import filterfalse
 
 # HTML elements, by how browsers lay them out.
 _BLOCK_TAGS = frozenset(
@@ -18,56 +17,48 @@ _INVISIBLE_TAGS = frozenset("iframe noscript object script select style svg temp
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Cues are tags, roles and, with a dot in front, words in class names and ids. An article may lie inside a frame, such
-# as a form around the whole page, but one that lies aside, such as a comment, is never the page's own.
-CONTENT, FRAME, ASIDE = "content", "frame", "aside"
-_CUES = {
-    CONTENT: "article main .article .content .entry .main .post .story",
-    FRAME: """header form button label search banner .ad .ads .advert .advertisement .banner .breadcrumb .breadcrumbs
-        .consent .cookie .cookies .footer .header .masthead .menu .modal .nav .navbar .navigation .newsletter .notice
-        .pagination .popup .promo .share .sidebar .social .sponsor .sponsored .subscribe .widget""",
-    ASIDE: """nav aside footer menu dialog navigation complementary contentinfo alert alertdialog
-        .comment .comments .recommended .related .replies .reply .teaser""",
-}
-REGION_OF_CUE = {cue: region for region, cues in _CUES.items() for cue in cues.split()}
-# Class names such as has-sidebar or comments-open describe the page, and not the element that carries them.
-_STATE_NAME = re.compile(r"(?:has|with|without|no|category|tag)-.*|.*-(?:open|closed|enabled|disabled)")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False, slots=True)
+class Element:
+    """``names`` are the words of its class, id and role. ``parent`` and ``block`` are places in the page's elements."""
+
+    tag: str
+    names: tuple[str, ...]
+    parent: int
+    block: int
+    ancestors: frozenset[str]
+    is_visible: bool
+
+
+@dataclass(frozen=True, slots=True)
 class Block:
-    """``tag`` is the nearest block-level ancestor, and ``cue`` the ancestors' most telling markup, if any."""
+    """``tag`` is the nearest block-level ancestor's. ``holder`` is the place of the innermost that has all the text."""
 
     text: str
     tag: str
     ancestors: frozenset[str]
-    cue: str | None
-    is_in_content: bool
     link_share: float
-
-    @property
-    def region(self) -> str | None:
-        return REGION_OF_CUE.get(self.cue)
+    holder: int
 
 
 @dataclass(frozen=True)
-class _Element:
-    tag: str
-    ancestors: frozenset[str]
-    cue: str | None
-    block_depth: int
-    is_visible: bool
-    is_in_content: bool
+class Page:
+    """The blocks, and the elements in the order in which they open. The first element stands for the whole page."""
+
+    blocks: list[Block]
+    elements: list[Element]
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with character references decoded and each run of white space as one space."""
+def parse_page(html: str) -> Page:
+    """The blocks have their character references decoded, and each run of white space as one space."""
     parser = _BlockParser()
     # Browsers read a marked section as a comment, while the parser rejects unknown ones. A last tag flushes the
     # text. Closing the parser instead would search an unfinished tag or comment again from each of its characters.
     parser.feed(html.replace("<![", "<!") + "<hr>")
     parser.end_block()
-    return _narrowed_to_article(parser.blocks)
+    return Page(parser.blocks, parser.elements)
 
 
 class _BlockParser(HTMLParser):
@@ -76,9 +67,10 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", frozenset(), None, block_depth=0, is_visible=True, is_in_content=False)]
-        self._depths: defaultdict[str, list[int]] = defaultdict(list)
-        self._runs: list[tuple[str, _Element]] = []
+        self.elements = [Element("", (), 0, 0, frozenset(), is_visible=True)]
+        self._open = [0]
+        self._open_by_tag: defaultdict[str, list[int]] = defaultdict(list)
+        self._runs: list[tuple[str, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -89,84 +81,56 @@ class _BlockParser(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID_TAGS:
             return
-        parent, attributes = self._open[-1], dict(attrs)
+        parent, place, attributes = self.elements[self._open[-1]], len(self.elements), dict(attrs)
         is_noted = (tag in _BLOCK_TAGS or tag == "a") and tag not in parent.ancestors
         is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        cue = _cue(tag, attributes, parent)
-        element = _Element(
+        element = Element(
             tag,
+            _names(attributes),
+            self._open[-1],
+            place if tag in _BLOCK_TAGS or tag in _INVISIBLE_TAGS else parent.block,
             parent.ancestors | {tag} if is_noted else parent.ancestors,
-            cue,
-            len(self._open) if tag in _BLOCK_TAGS or tag in _INVISIBLE_TAGS else parent.block_depth,
             parent.is_visible and tag not in _INVISIBLE_TAGS and not is_hidden,
-            parent.is_in_content or REGION_OF_CUE.get(cue) == CONTENT,
         )
-        self._depths[tag].append(len(self._open))
-        self._open.append(element)
+        self.elements.append(element)
+        self._open_by_tag[tag].append(place)
+        self._open.append(place)
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._depths[tag]:
+        if not (places := self._open_by_tag[tag]):
             return
         if tag in _BLOCK_TAGS:
             self.end_block()
         # An inline end tag never ends a block.
-        if tag in _BLOCK_TAGS or tag in _INVISIBLE_TAGS or self._depths[tag][-1] > self._open[-1].block_depth:
+        if tag in _BLOCK_TAGS or tag in _INVISIBLE_TAGS or places[-1] > self.elements[self._open[-1]].block:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].is_visible:
+        if self.elements[self._open[-1]].is_visible:
             self._runs.append((data, self._open[-1]))
 
     def end_block(self) -> None:
         runs, self._runs = self._runs, []
         if text := " ".join("".join(data for data, _ in runs).split()):
-            filled = [(len(data), element) for data, element in runs if data.strip()]
-            linked = sum(chars for chars, element in filled if "a" in element.ancestors)
-            block = self._open[filled[0][1].block_depth]
-            cues = {element.cue for _, element in filled}
-            cue = cues.pop() if len(cues) == 1 else block.cue
+            filled = [(len(data), place) for data, place in runs if data.strip()]
+            linked = sum(chars for chars, place in filled if "a" in self.elements[place].ancestors)
+            (_, first), (_, last) = filled[0], filled[-1]
+            block = self.elements[self.elements[first].block]
+            holder = first if first == last else self.elements[first].block
             link_share = linked / sum(chars for chars, _ in filled)
-            self.blocks.append(Block(text, block.tag, block.ancestors, cue, block.is_in_content, link_share))
+            self.blocks.append(Block(text, block.tag, block.ancestors, link_share, holder))
 
     def _block_tag(self) -> str:
-        return self._open[self._open[-1].block_depth].tag
+        return self.elements[self.elements[self._open[-1]].block].tag
 
     def _close(self, tag: str) -> None:
         while True:
-            closed = self._open.pop().tag
-            self._depths[closed].pop()
+            closed = self.elements[self._open.pop()].tag
+            self._open_by_tag[closed].pop()
             if closed == tag:
                 return
 
 
-def _cue(tag: str, attributes: dict[str, str | None], parent: _Element) -> str | None:
-    if REGION_OF_CUE.get(parent.cue) == ASIDE or tag in ("html", "body"):
-        return parent.cue
-    # A heading's id merely repeats its words.
-    is_heading = tag[0] == "h" and tag[1:].isdigit()
-    named = _named_cues(attributes) if attributes and not is_heading else {}
-    by_tag = next((name for name in (attributes.get("role"), tag) if name in REGION_OF_CUE), None)
-    if own := named.get(ASIDE) or by_tag or named.get(FRAME):
-        return own
-    if tag == "h1" and parent.is_in_content and parent.cue in ("header", ".header"):
-        return "article"
-    return named.get(CONTENT, parent.cue) if parent.cue in (None, "form") else parent.cue
-
-
-def _named_cues(attributes: dict[str, str | None]) -> dict[str | None, str]:
-    """A cue of each region that the class names and the id hold."""
-    names = filterfalse(_STATE_NAME.fullmatch, f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split())
-    cues = (f".{word.lower()}" for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))
-    return {REGION_OF_CUE.get(cue): cue for cue in cues}
-
-
-def _narrowed_to_article(blocks: list[Block]) -> list[Block]:
-    """Where article elements hold most of the content, the wider containers around them mark only the title."""
-
-    def is_around(block: Block) -> bool:
-        return block.region == CONTENT and "article" not in block.ancestors and block.tag != "h1"
-
-    around = sum(len(block.text) for block in blocks if is_around(block))
-    if around >= sum(len(block.text) for block in blocks if block.region == CONTENT and "article" in block.ancestors):
-        return blocks
-    return [replace(block, cue=None) if is_around(block) else block for block in blocks]
+def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
+    named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+    return tuple(word.lower() for word in _NAME_WORD.findall(named))

@@ -1,11 +1,11 @@
 """The main text of web pages, chosen block by block by a conditional random field.
 
-The field is fitted in one process, to a bounded sample of labelled pages. Extraction shuffles nothing.
+The field is fitted in one process, to a bounded sample of labelled pages and to their articles in many other layouts
+(``page_layouts``). All its weights are learnt. Extraction shuffles nothing.
 """
 
 import random
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Sequence
 from difflib import SequenceMatcher
 from itertools import compress
 
@@ -14,43 +14,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import map_texts
-from ticketloom.llm.crf import ChainCrf, Features
+from ticketloom.llm.block_features import block_features
+from ticketloom.llm.crf import ChainCrf
 from ticketloom.llm.frames import training_sample, whole_text
-from ticketloom.llm.html_blocks import CONTENT, REGION_OF_CUE, Block, leaf_blocks
+from ticketloom.llm.html_blocks import Block, Page, parse_page
+from ticketloom.llm.page_layouts import Layout
 from ticketloom.operators.relational import with_computed
 from ticketloom.sources.tables import open_table
 
 TRAINING_PAGES = 600
 TRAINING_BYTES = 8 << 20
+TRAINING_LAYOUTS = 3000
 
-# Weights for the markup that a sample happens to lack. Whatever the sample shows is learnt from zero.
-_UNSEEN_WEIGHTS = {
-    f"cue={cue} in_content={is_in_content}": 16.0 if region == CONTENT else -32.0
-    for cue, region in REGION_OF_CUE.items()
-    for is_in_content in (False, True)
-} | {"region=outside": -32.0, "plain": 1.0}
-_PENALTY = 0.1
-_TEXT_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li ol p pre td th ul".split())
-_SENTENCE_ENDS = tuple(".!?…。")
+_PENALTY = 0.3
+# What articles are written in where the sample has none.
+_PLACEHOLDER_WORDS = "lorem ipsum dolor sit amet, consectetur adipiscing elit.".split()
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES, max_bytes: int = TRAINING_BYTES) -> ChainCrf:
+def fit_extractor(
+    labelled: DataFrame,
+    max_pages: int = TRAINING_PAGES,
+    max_bytes: int = TRAINING_BYTES,
+    layouts: int = TRAINING_LAYOUTS,
+) -> ChainCrf:
     """Fit to at most ``max_pages`` pages and ``max_bytes`` of ``html``, whose ``main_text`` has one block a line.
 
-    Where ``main_text`` is null, the page is labelled by its own markup if that marks an article, and otherwise left
-    out. Repeated pages count once. Without any labelled page, the model goes by markup alone.
+    Where ``main_text`` is null, a page with a single article element that holds only headings and paragraphs is
+    labelled by that, and any other is left out. Repeated pages count once. The articles are also set into so many drawn
+    ``layouts``; without any labelled page, placeholder text is.
     """
     pages = labelled.select(whole_text("html").alias("html"), F.col("main_text").cast("string"))
-    chains = []
-    for page in training_sample(pages, "html", max_pages, max_bytes).toArrow().sort_by("html").to_pylist():
-        blocks = leaf_blocks(page["html"])
-        if page["main_text"] is not None:
-            chains += _training_chains(blocks, _labels_from_text(blocks, page["main_text"]))
-        elif any(by_markup := [block.region == CONTENT for block in blocks]):
-            chains += _training_chains(blocks, by_markup)
-    seen = {name for chain, _ in chains for features in chain for name in features}
-    unseen = {name: weight for name, weight in _UNSEEN_WEIGHTS.items() if name not in seen}
-    return ChainCrf.fit(chains, unseen, _PENALTY)
+    sample = training_sample(pages, "html", max_pages, max_bytes).toArrow().sort_by("html")
+    return fit_pages(zip(sample["html"].to_pylist(), sample["main_text"].to_pylist()), layouts)
+
+
+def fit_pages(labelled: Iterable[tuple[str, str | None]], layouts: int = TRAINING_LAYOUTS) -> ChainCrf:
+    """Like ``fit_extractor``, for pairs of html and main text."""
+    pages = [page for html, main_text in labelled if (page := _labelled(html, main_text))]
+    articles = [[block.text for block in compress(page.blocks, labels)] for page, labels in pages]
+    filler = [word for lines in articles for line in lines for word in line.split()[:50]] or _PLACEHOLDER_WORDS
+    for seed in range(layouts):
+        pages.append(_labelled(*Layout(seed, filler).around(_paragraphs(random.Random(-seed), articles, filler))))
+    return ChainCrf.fit([(block_features(page), labels) for page, labels in pages], _PENALTY)
+
+
+def main_text_of(html: str, model: ChainCrf) -> str:
+    """The blocks of one page that the model labels as main text, one a line."""
+    page = parse_page(html)
+    return "\n".join(block.text for block in compress(page.blocks, model.decode(block_features(page))))
 
 
 def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
@@ -60,35 +71,7 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     long, deep or broken, so repeated rows get the same text and no rows give none. Other columns pass through, except
     for one of that name.
     """
-
-    def main_text(html: str) -> str:
-        blocks = leaf_blocks(html)
-        return "\n".join(block.text for block in compress(blocks, model.decode(block_features(blocks))))
-
-    return with_computed(pages, "text", _map_pages(main_text))
-
-
-def block_features(blocks: Sequence[Block]) -> list[Features]:
-    """What the model sees of each block. Pages that mark their content and plain pages have weights of their own."""
-    kind = "marked" if any(block.region == CONTENT for block in blocks) else "plain"
-
-    def features(place: int, block: Block) -> Features:
-        words = block.text.count(" ") + 1
-        own = (
-            *(f"in={tag}" for tag in sorted(block.ancestors)),
-            f"tag={block.tag}",
-            f"words={min(words.bit_length(), 8)}",
-            f"links={round(3 * block.link_share)}",
-            f"sentence={block.text.endswith(_SENTENCE_ENDS)}",
-            f"copyright={'©' in block.text}",
-            f"before={min(place, 2)}",
-            f"after={min(len(blocks) - 1 - place, 2)}",
-        )
-        region = block.region or ("outside" if kind == "marked" else "unknown")
-        cues = [f"cue={block.cue} in_content={block.is_in_content}"] if block.cue else []
-        return [kind, f"region={region}", *cues, *(f"{kind} {name}" for name in own)]
-
-    return [features(place, block) for place, block in enumerate(blocks)]
+    return with_computed(pages, "text", _map_pages(lambda html: main_text_of(html, model)))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +88,17 @@ def _map_pages(function: Callable[[str], str]) -> Column:
     return map_texts(whole_text("html"), lambda: apply, "string")
 
 
+def _labelled(html: str, main_text: str | None) -> tuple[Page, list[bool]] | None:
+    page = parse_page(html)
+    if main_text is not None:
+        return page, _labels_from_text(page.blocks, main_text)
+    articles = [place for place, element in enumerate(page.elements) if element.tag == "article"]
+    labels = ["article" in block.ancestors for block in page.blocks]
+    holders = [page.elements[page.elements[block.holder].block] for block in compress(page.blocks, labels)]
+    is_plain = all(holder.tag[0] in "hp" and [holder.parent] == articles and not holder.names for holder in holders)
+    return (page, labels) if is_plain and any(holder.tag == "h1" for holder in holders) else None
+
+
 def _labels_from_text(blocks: Sequence[Block], main_text: str) -> list[bool]:
     """Align the blocks with the lines, so that a teaser which repeats one of them is not taken for it."""
     labels = [False] * len(blocks)
@@ -114,25 +108,10 @@ def _labels_from_text(blocks: Sequence[Block], main_text: str) -> list[bool]:
     return labels
 
 
-def _training_chains(blocks: Sequence[Block], labels: list[bool]) -> Iterator[tuple[list[Features], list[bool]]]:
-    """A page as it is, and as other sites might serve it, so that the model does not learn one layout by heart.
-
-    The others are without telling markup, all in divs, the article alone, and marked divs in any order.
-    """
-    unmarked = [
-        replace(
-            block,
-            cue=None,
-            tag=block.tag if block.tag in _TEXT_TAGS else "div",
-            ancestors=block.ancestors & _TEXT_TAGS,
-        )
-        for block in blocks
-    ]
-    yield block_features(blocks), labels
-    yield block_features(unmarked), labels
-    yield block_features([replace(block, tag="div", ancestors=frozenset()) for block in unmarked]), labels
-    yield block_features(list(compress(unmarked, labels))), [True] * sum(labels)
-    if any(block.region == CONTENT for block in blocks):
-        order = random.Random(len(blocks)).sample(range(len(blocks)), len(blocks))
-        mixed = [replace(blocks[place], tag="div", ancestors=frozenset(), link_share=0) for place in order]
-        yield block_features(mixed), [labels[place] for place in order]
+def _paragraphs(draw: random.Random, articles: Sequence[list[str]], filler: Sequence[str]) -> list[str]:
+    """A few lines of a sampled article, or paragraphs of any length in its words."""
+    count = draw.choice([1, 2, 3, 5, 8])
+    if articles and draw.random() < 0.5 and (lines := draw.choice(articles)):
+        return draw.sample(lines, min(count, len(lines)))
+    texts = (" ".join(draw.choices(filler, k=int(2 ** draw.uniform(0, 7)))) for _ in range(count))
+    return [text.rstrip(".,") + "." if draw.random() < 0.8 else text for text in texts]
