@@ -76,14 +76,22 @@ def find_overlap(
 
 
 def drop_contaminated(docs: DataFrame, overlap: DataFrame) -> DataFrame:
-    """The documents that their ``overlap`` does not call contaminated, unchanged."""
+    """The documents that their ``overlap`` does not call contaminated, unchanged.
+
+    Null and empty texts stay, length does not matter, and repeated rows share their fate. No rows give none, and other
+    columns of any name pass through.
+    """
     contaminated = overlap.where("contaminated").select(*DOCUMENT_KEY).distinct()
     docs, found = attach_findings(docs, broadcast_checked(contaminated))
     return docs.where(F.col(found).isNull()).drop(found)
 
 
 def cut_overlap(docs: DataFrame, overlap: DataFrame) -> DataFrame:
-    """All documents, with the spans of their ``overlap`` cut out of ``text``."""
+    """All documents, with the spans of their ``overlap`` cut out of ``text``.
+
+    Null and empty texts stay as they are, a text may have any length, and repeated rows are cut alike. No rows give
+    none, and other columns of any name pass through.
+    """
     spans = overlap.where("n_hit > 0").select(*DOCUMENT_KEY, "spans").distinct()
     docs, found = attach_findings(docs, broadcast_checked(spans))
     rest = let(whole_text().cast("binary"), lambda text: _between_spans(text, F.col(found)["spans"]))
