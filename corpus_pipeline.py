@@ -20,7 +20,11 @@ log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are not toxic, by a model of the labelled ones in ``sf_dir``. Null and empty texts stay."""
+    """The documents that are not toxic, by a model of the labelled ones in ``sf_dir``.
+
+    Null and empty texts stay, long ones are read whole, and repeated rows share their fate. No rows give none, and
+    further columns of any name pass through.
+    """
     model = toxicity.fit_outside_held_out(open_table(spark, sf_dir, "documents"), open_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
@@ -28,24 +32,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the three-line passages that came before. One that loses all its words goes.
 
-    Null and empty texts stay as they are.
+    Null and empty texts stay as they are, long ones are read whole, and repeated rows are treated alike. No rows give
+    none, and further columns of any name pass through.
     """
     return line_dedup.shorten_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, the document with the lowest id. Texts without words are one group."""
+    """Of each group of copies and near copies, the document with the lowest id; of tied ids, by the text's hash.
+
+    Null, empty and blank texts are one group, long ones are compared whole, and a repeated row stays once. No rows give
+    none, and further columns of any name pass through.
+    """
     return chosen_path.keep_one_per_class(docs, chosen_path.similarity_classes(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of which less than a twentieth is from the benchmark in ``sf_dir``. Null and empty texts stay."""
+    """The documents of which less than a twentieth is from the benchmark in ``sf_dir``.
+
+    Null and empty texts stay, long ones are read whole, and repeated rows share their fate. No rows give none, and
+    further columns of any name pass through.
+    """
     overlap = decontamination.find_overlap(docs, open_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, overlap)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of each document. A null or empty text has only the begin and the end id."""
+    """``doc_id``, ``ids`` and ``n_tokens`` of each document.
+
+    A null or empty text has only the begin and the end id, a long one is encoded whole, and each repeated row gets its
+    own. No rows give none, and further columns are left out whatever their names.
+    """
     return pieces.encode_documents(docs, PieceModel.load()).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
