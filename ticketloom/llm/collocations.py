@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.frames import join_salted, whole_text
 from ticketloom.llm.prefix_free import ParseSizes, count_phrases
-from ticketloom.operators.relational import top_rows
+from ticketloom.operators.ordering import scan_in_order
 from ticketloom.sources.tables import open_table
 
 UNKNOWN_LANG = "und"
@@ -81,12 +81,9 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best(scored: DataFrame, top: int) -> DataFrame:
-    """A language's phrases first compete in heats, so that only each heat's best meet in one task."""
-    heats = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    entered = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
-    finalists = top_rows(entered, ["lang", "heat"], order, top, "rank")
-    return top_rows(finalists, ["lang"], order, top, "rank").withColumn("rank", F.col("rank").cast("bigint"))
+    """Phrases are numbered in even slices, so that those of a large language do not meet in one task."""
+    ascending = scored.selectExpr("*", "-score AS weakness", "-a AS rarity")
+    return scan_in_order(ascending, ["lang"], ["weakness", "rarity", "phrase"], {"rank": "1"}).where(f"rank <= {top}")
 
 
 def _wide(count: str) -> str:
