@@ -46,7 +46,10 @@ def group_businesses(businesses: DataFrame, links: DataFrame) -> DataFrame:
 def measure_vip_distance(links: DataFrame, vips: DataFrame) -> DataFrame:
     """Each business connected to a VIP, with the fewest ``hops`` to one and the lowest VIP id at that distance."""
     # Users stay in the graph as nodes, so one who has many businesses adds as many edges and not their square.
-    shared_users = links.groupBy("user_id").count().where("count > 1").select("user_id")
+    # Of users with the same businesses one is enough. The others would be forks that keep a chain from contracting.
+    fingerprint = (F.bit_xor(F.xxhash64("business_id", F.lit(half))).alias(half) for half in ("high", "low"))
+    sets = links.groupBy("user_id").agg(F.count("*").alias("count"), *fingerprint).where("count > 1")
+    shared_users = sets.groupBy("count", "high", "low").agg(F.min("user_id").alias("user_id")).select("user_id")
     edges = join_lookup(links, shared_users, ["user_id"], "left_semi").selectExpr(
         "concat('b', business_id) AS a", "concat('u', user_id) AS b"
     )

@@ -5,6 +5,7 @@ hub burdens no single task. Every pass ends in the shared checkpoint folder, and
 changes.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -53,19 +54,29 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``sources`` has a ``node`` and a bigint ``source``. Chains are first contracted into single steps by pointer
     jumping. Each pass then extends only the labels that the pass before it changed, so the number of passes follows
-    the number of forks on a shortest path, and not its length.
+    the number of forks on a shortest path, and not its length. A pass writes only the labels that it changes.
     """
     sources = materialize(sources)
     steps = materialize(_steps_to_forks(edges, sources))
-    labels, passes = sources.selectExpr("node", "0L AS distance", "source", "true AS is_new"), Passes()
+
+    def nearest(labels: DataFrame) -> DataFrame:
+        best = labels.groupBy("node").agg(F.min(F.struct(*labels.drop("node").columns)).alias("best"))
+        return best.select("node", "best.*")
+
+    frontier, reached, offered = nearest(sources.selectExpr("node", "0L AS distance", "source")), [], Passes()
     while True:
-        best = labels.groupBy("node").agg(F.expr("min(struct(distance, source, is_new)) AS best"))
-        labels, figures = passes.write(best.select("node", "best.*"), {"frontier": "count_if(is_new)"})
-        if not figures["frontier"]:
-            return labels.drop("is_new")
-        frontier = broadcast_if_small(labels.where("is_new").withColumnRenamed("node", "fork"), figures["frontier"])
-        offers = join_lookup(steps, frontier, ["fork"]).selectExpr("node", "distance + length", "source", "true")
-        labels = labels.withColumn("is_new", F.lit(False)).union(offers)
+        frontier, size = write_pass(frontier, {"rows": "count(*)"})
+        reached.append(frontier)
+        labels = reduce(DataFrame.union, reached)
+        if not size["rows"]:
+            return nearest(labels)
+        forks = broadcast_if_small(frontier.withColumnRenamed("node", "fork"), size["rows"])
+        onward = join_lookup(steps, forks, ["fork"])
+        offers = nearest(onward.selectExpr("node", "distance + length AS distance", "source"))
+        offers, size = offered.write(offers, {"rows": "count(*)"})
+        held = labels.join(broadcast_if_small(offers.select("node"), size["rows"]), "node", "left_semi")
+        contest = held.withColumn("is_new", F.lit(False)).union(offers.withColumn("is_new", F.lit(True)))
+        frontier = nearest(contest).where("is_new").drop("is_new")
 
 
 def chain_roots(parents: DataFrame) -> DataFrame:
