@@ -51,7 +51,7 @@ ABSENT = object()
 
 
 class AwkwardTables:
-    """Draws all twelve tables from the pools above. Keys are unique or copies exactly where the inputs promise it."""
+    """Draws all tables from the pools above. Keys are unique or copies exactly where the inputs promise it."""
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -70,6 +70,7 @@ class AwkwardTables:
             "issue_rows": [(no, *row) for no, row in enumerate(self.with_copies([self.issue() for _ in range(200)]))],
             "report_records": list(enumerate(self.with_copies([self.record() for _ in range(60)]))),
             "issue_taxonomy": TAXONOMY,
+            "closing_notes": self.with_copies([self.note(number) for number in range(150)]),
         }
 
     def pick(self, *choices):
@@ -112,6 +113,11 @@ class AwkwardTables:
         times = [self.pick(None, self.instant(), self.instant(), long_ago) for _ in range(2)]
         return business_id, self.pick(*EMAILS), status, *times, self.pick(None, None, None, self.instant())
 
+    def note(self, note_id):
+        spellings = ["Step {}. ", "STEP\xa0 {}!\r\n", "step {}\n"]
+        steps = "".join(self.pick(*spellings).format(step) for step in self.some(range(60), 12))
+        return note_id, self.ticket_id(), self.pick(*PEOPLE), self.pick(steps, self.pick(*TEXTS)), self.instant()
+
     def membership(self):
         user_id = self.rarely(self.pick(*USER_IDS), None, 999)
         return self.business_id(), user_id, self.pick(None, "", "owner", "Owner", "admin,finance", "\uffee", "🙂")

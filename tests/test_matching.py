@@ -117,10 +117,10 @@ def wide_tag_sets(count: int) -> dict[int, set[int]]:
     return sets
 
 
-def even_seek_odd(spark, sets: dict[int, set[int]]):
+def even_seek_odd(spark, sets: dict[int, set[int]], **options):
     report = [{"ticket_id": no, "raw_discovery_tags": list(map(str, tags))} for no, tags in sets.items()]
     tickets = [{"id": no, "solved_at": utc("2025-01-01") if no % 2 else None} for no in sets]
-    return match_solved_tickets(table(spark, "issue_rows", report), table(spark, "support_tickets", tickets))
+    return match_solved_tickets(table(spark, "issue_rows", report), table(spark, "support_tickets", tickets), **options)
 
 
 def sides_of(sets: dict[int, set[int]]) -> list[dict[int, set[int]]]:
@@ -134,10 +134,11 @@ def test_wide_sets_match_across_the_tiles_of_a_crowd(spark, spread_out):
     assert_valid_matches(tuples(similar_wide_sets(members, 0.5, block_sets=2)), *sides_of(sets), 0.5)
 
 
-def test_tickets_with_few_tags_and_with_many_match_each_other(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_tickets_with_few_tags_and_with_many_match_each_other(spark, exact):
     sizes = [(FEW_TAGS // 2 + 1, FEW_TAGS + 1), (2 * FEW_TAGS, FEW_TAGS), (FEW_TAGS, 2 * FEW_TAGS + 1), (1, 2)]
     sets = {no: {100 * (no // 2) + tag for tag in range(size)} for no, size in enumerate(chain(*sizes))}
-    assert_valid_matches(tuples(even_seek_odd(spark, sets)), *sides_of(sets), 0.5)
+    assert_valid_matches(tuples(even_seek_odd(spark, sets, exact=exact)), *sides_of(sets), 0.5)
 
 
 def test_working_rows_follow_the_number_of_wide_tickets(spark, monkeypatch):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.analytics.remedies import closing_notes, rank_remedies
 from ticketloom.functions.json_values import string_array
 from ticketloom.functions.templates import fill_template
 from ticketloom.functions.text import has_text, trimmed, words
@@ -14,7 +15,7 @@ from ticketloom.operators.set_similarity import similar_sets
 from ticketloom.operators.transcripts import usable_comments
 from ticketloom.operators.wide_sets import similar_wide_sets
 from ticketloom.sources.scratch import materialize
-from ticketloom.sources.tables import read_tables
+from ticketloom.sources.tables import has_table, read_table, read_tables
 
 # Up to this many tags have few enough combinations to serve as keys.
 FEW_TAGS = 10
@@ -22,6 +23,7 @@ FEW_TAGS = 10
 # The wording of a draft by what it is based on, best basis first.
 DRAFT_TEMPLATES = {
     "resolution": "Thank you for your report. We have seen this before, and this solved it: {advice}",
+    "closing_note": "Thank you for your report. In such cases, our agents most often advise this: {advice}.",
     "component": "Thank you for your report. For faults in this part of the platform, this has helped most: {advice}",
     "agent_reply": "Thank you for your report. In a similar case that is now solved, our answer was: {advice}",
     "none": "Thank you for your report. Please send us the exact error message and the time at which you saw it.",
@@ -35,13 +37,18 @@ ADVICE_VERBS = (
 _ADVICE = rf"(?im)(?:^|[.!?])\h*+((?:please,? )?(?:{'|'.join(ADVICE_VERBS)}) (?:[^.!?\n]|[.!](?=\w))*+(?:[.!]|$))"
 
 
-def match_solved_tickets(report: DataFrame, tickets: DataFrame, threshold: float = 0.5) -> DataFrame:
+def match_solved_tickets(
+    report: DataFrame, tickets: DataFrame, threshold: float = 0.5, exact: bool = False
+) -> DataFrame:
     """Each unsolved ticket with raw tags, and a solved one of at least this Jaccard similarity if there is any.
 
     Where both tickets have at most ``FEW_TAGS``, no match is missed. Of all others, one in a thousand may be.
+    ``exact`` searches all widths in the first way, which is slow where thousands of wide sets overlap.
     """
     members = with_ticket(ticket_raw_tags(report), tickets, "solved_at IS NULL AS is_seeker")
     members = materialize(members.selectExpr("ticket_id AS id", "raw_tag AS item", "is_seeker"))
+    if exact:
+        return similar_sets(members, threshold).withColumnRenamed("id", "ticket_id")
     # Only these tickets have many tags, or enough to be similar to one that has.
     wide = materialize(members.groupBy("id").count().where(F.col("count") >= (FEW_TAGS + 1) * threshold))
     narrow_members = join_lookup(members, wide.where(F.col("count") > FEW_TAGS), ["id"], "left_anti")
@@ -51,18 +58,29 @@ def match_solved_tickets(report: DataFrame, tickets: DataFrame, threshold: float
 
 
 def draft_answers(
-    report: DataFrame, tickets: DataFrame, comments: DataFrame, responder_ids: Sequence[int] = ()
+    report: DataFrame,
+    tickets: DataFrame,
+    comments: DataFrame,
+    responder_ids: Sequence[int] = (),
+    notes: DataFrame | None = None,
 ) -> DataFrame:
     """A draft for every unsolved ticket. It may quote another merchant's ticket, so an agent must check it.
 
-    The ``basis`` is the first that there is of: the resolution recorded for a similar solved ticket, the commonest
-    resolution of solved tickets about a component that the ticket's issues or its own text name, and an agent's last
-    instruction on a similar solved ticket. Only tickets that have such advice are searched, and ``match_id`` is the one
-    that it comes from. Comments by the automatic ``responder_ids`` are ignored.
+    The ``basis`` is the first that there is of: the resolution recorded for a similar solved ticket, the first remedy
+    that closing ``notes`` give for a component of the ticket's issues, the commonest resolution of solved tickets about
+    a component that these issues or its own text name, and an agent's last instruction on a similar solved ticket. Only
+    tickets that have such advice are searched, and ``match_id`` is the one that it comes from, if it is a single one.
+    Comments by the automatic ``responder_ids`` are ignored.
     """
     unsolved = tickets.where("solved_at IS NULL")
     advice = materialize(_advice_on(tickets.where("solved_at IS NOT NULL"), report, comments, responder_ids))
     leads = _advice_by_component(report, tickets, comments)
+    if notes is not None:
+        playbook = rank_remedies(closing_notes(notes), report).where("remedy_no = 1")
+        noted = join_lookup(with_ticket(component_issues(report), unsolved), playbook, ["component"])
+        noted = first_rows(noted, ["ticket_id"], [F.desc("tickets"), "remedy"])
+        noted = noted.selectExpr("ticket_id", "'closing_note' AS basis", "remedy AS advice")
+        leads = leads.unionByName(noted, allowMissingColumns=True)
     for basis in ("resolution", "agent_reply"):
         offered = advice.where(F.col("basis") == basis)
         candidates = unsolved.unionByName(tickets.join(offered.selectExpr("match_id AS id"), "id", "left_semi"))
@@ -81,14 +99,15 @@ def draft_answers(
     return drafts.select("ticket_id", "match_id", "similarity", "basis", F.coalesce(*wordings).alias("draft"))
 
 
-def similar_solved_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_solved_tickets(spark: SparkSession, data_dir: str, *, exact: bool = False) -> DataFrame:
     """Point each unsolved ticket to a solved one with similar raw tags."""
-    return match_solved_tickets(*read_tables(spark, data_dir, "issue_rows", "support_tickets"))
+    return match_solved_tickets(*read_tables(spark, data_dir, "issue_rows", "support_tickets"), exact=exact)
 
 
 def draft_issue_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft an answer for each unsolved ticket from how a similar one was solved."""
-    return draft_answers(*read_tables(spark, data_dir, "issue_rows", "support_tickets", "ticket_comments"))
+    notes = read_table(spark, data_dir, "closing_notes") if has_table(spark, data_dir, "closing_notes") else None
+    return draft_answers(*read_tables(spark, data_dir, "issue_rows", "support_tickets", "ticket_comments"), notes=notes)
 
 
 def _advice_on(solved: DataFrame, report: DataFrame, comments: DataFrame, responder_ids: Sequence[int]) -> DataFrame:

@@ -79,6 +79,13 @@ TABLE_SCHEMAS: dict[str, dict[str, str]] = {
     },
     "report_records": {"record_no": "bigint", "raw_record": "string"},
     "issue_taxonomy": {"tag_name": "string", "definition": "string", "raw_tags": "array<string>"},
+    "closing_notes": {
+        "note_id": "bigint",
+        "ticket_id": "bigint",
+        "author_id": "bigint",
+        "note": "string",
+        "written_at": "timestamp",
+    },
 }
 
 
