@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.dates import utc_day
-from ticketloom.learning.predictor import ITERATION_LIMIT, Predictor, area_under_curve
+from ticketloom.learning.predictor import Predictor, area_under_curve
 from ticketloom.operators.issues import technical_issues
 from ticketloom.operators.orders import IS_PAID
 from ticketloom.settings import DEFAULT_AS_OF, months_before
@@ -45,7 +45,7 @@ class DormancyModel(Predictor):
     def _stages(cls, examples: int) -> list[Estimator | Transformer]:
         return [
             VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            LogisticRegression(family="binomial", regParam=0.01, maxIter=ITERATION_LIMIT, tol=1e-4),
+            LogisticRegression(family="binomial", regParam=0.01),
         ]
 
     def _answer(self, model: PipelineModel) -> dict[str, Column]:
@@ -98,5 +98,6 @@ def predict_merchant_dormancy(
     tables = read_tables(spark, data_dir, "fct_orders", "dim_businesses", "issue_rows")
     quarters = materialize(merchant_quarters(*tables, months_before(as_of.replace(day=1), 3)))
     history, latest = quarters.where("quarter < -1"), quarters.where("quarter = -1")
-    scored = DormancyModel.train_and_score(history, latest, open_store(spark, output_dir, "dormancy_model"))
+    store = open_store(spark, output_dir, "dormancy_model")
+    scored = DormancyModel.train_and_score(history, latest, store, tolerance=1e-4)
     return scored.rows.select("business_id", "risk", "went_dormant")

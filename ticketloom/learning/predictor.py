@@ -1,6 +1,7 @@
 """What supervised models share: fitting on the past, scoring, reporting quality and being saved."""
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -15,6 +16,11 @@ log = logging.getLogger(__name__)
 
 # A fit ends once it stops improving. One that still does after this many iterations is reported as not converged.
 ITERATION_LIMIT = 1000
+# It has stopped improving once its gradient, or the gain of twenty iterations, is below this share of the loss.
+TOLERANCE = 1e-3
+
+# Every task hands in a whole gradient in every iteration, so a task should have many examples to show for it.
+_EXAMPLES_PER_TASK = 5000
 
 
 class Predictor(ABC):
@@ -25,13 +31,15 @@ class Predictor(ABC):
         self.fit_figures = fit_figures or {}
 
     @classmethod
-    def fit(cls, history: DataFrame, path: str) -> Self:
+    def fit(cls, history: DataFrame, path: str, tolerance: float = TOLERANCE) -> Self:
         """Learn from the rows of ``history`` whose outcome is known, and save the model in a new folder."""
         examples, figures = materialize_tallying(cls._examples(history), {"rows": "count(*)"})
         if not figures["rows"]:
             log.warning("%s has no examples to learn from", cls.__name__)
             return cls(None)
-        fitted = Pipeline(stages=cls._stages(figures["rows"])).fit(examples)
+        examples = examples.coalesce(math.ceil(figures["rows"] / _EXAMPLES_PER_TASK))
+        *preparation, estimator = cls._stages(figures["rows"])
+        fitted = Pipeline(stages=[*preparation, estimator.setMaxIter(ITERATION_LIMIT).setTol(tolerance)]).fit(examples)
         fitted.save(path)
         # A freshly fitted model holds on to its session, which Spark 4.1 cannot send to tasks once the session has
         # observed a DataFrame. The saved model is free of it.
@@ -43,10 +51,12 @@ class Predictor(ABC):
         return cls(PipelineModel.load(store.latest("model")))
 
     @classmethod
-    def train_and_score(cls, history: DataFrame, rows: DataFrame, store: Store) -> JobResult:
+    def train_and_score(
+        cls, history: DataFrame, rows: DataFrame, store: Store, tolerance: float = TOLERANCE
+    ) -> JobResult:
         """Fit on ``history``, score ``rows``, and commit the model with its quality on those that have an outcome."""
         with store.commit("model") as commit:
-            predictor = cls.fit(history, commit.reserve("model"))
+            predictor = cls.fit(history, commit.reserve("model"), tolerance)
             scored = materialize(predictor.score(rows).drop("terms"))
             commit.figures.update(cls.evaluate(scored), **predictor.fit_figures)
         return JobResult(scored, commit.figures)

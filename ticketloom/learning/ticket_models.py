@@ -16,7 +16,7 @@ from ticketloom.analytics.service import with_resolution_hours
 from ticketloom.functions.dates import utc_midnight
 from ticketloom.functions.json_values import string_array
 from ticketloom.learning.features import TERM_BUCKETS, filing_terms, hashing_stages, ticket_terms
-from ticketloom.learning.predictor import ITERATION_LIMIT, Predictor, area_under_curve
+from ticketloom.learning.predictor import TOLERANCE, Predictor, area_under_curve
 from ticketloom.operators.taxonomy import tag_names
 from ticketloom.settings import DEFAULT_AS_OF, months_before
 from ticketloom.sources.scratch import materialize
@@ -29,12 +29,9 @@ SCORED_MONTHS = 6
 # A model has one weight for each class and hash bucket, so the more classes it has, the fewer buckets its terms share.
 CATEGORY_BUCKETS = 1 << 16
 TAG_BUCKETS = 1 << 13
-# A fit ends once twenty iterations together gain less than this share of the first loss.
-TOLERANCE = 0.02
 # A ticket's tags share one probability, so each of several gets only a part of it.
 MIN_TAG_PROBABILITY = 0.2
 
-_STOPPING = {"maxIter": ITERATION_LIMIT, "tol": TOLERANCE}
 _LABELS = ("reviewed_category", "reviewed_tags")
 
 
@@ -151,36 +148,59 @@ class ResolutionTimeModel(Predictor):
 
 
 def triage_technical_tickets(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    tolerance: float = TOLERANCE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Score the recent tickets by how likely they are technical, so that model calls go to those first."""
     history, recent = _labelled_tickets(spark, data_dir, as_of)
-    scored = TechnicalTriage.train_and_score(history, recent, open_store(spark, output_dir, "triage_model"))
+    store = open_store(spark, output_dir, "triage_model")
+    scored = TechnicalTriage.train_and_score(history, recent, store, tolerance)
     return scored.rows.selectExpr("id AS ticket_id", "score")
 
 
 def predict_issue_category(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    tolerance: float = TOLERANCE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give the recent tickets a primary category, learnt from the earlier hand labels."""
     history, recent = _labelled_tickets(spark, data_dir, as_of)
-    scored = CategoryClassifier.train_and_score(history, recent, open_store(spark, output_dir, "category_model"))
+    store = open_store(spark, output_dir, "category_model")
+    scored = CategoryClassifier.train_and_score(history, recent, store, tolerance)
     return scored.rows.selectExpr("id AS ticket_id", "predicted_category", "confidence")
 
 
 def predict_taxonomy_tags(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    tolerance: float = TOLERANCE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give the recent tickets zero or more taxonomy tags, learnt from the earlier hand labels."""
     names = tag_names(read_table(spark, data_dir, "issue_taxonomy"))
     history, recent = _labelled_tickets(spark, data_dir, as_of)
     history = history.withColumn("reviewed_tags", F.array_intersect("reviewed_tags", names))
-    scored = TagClassifier.train_and_score(history, recent, open_store(spark, output_dir, "tag_model"))
+    store = open_store(spark, output_dir, "tag_model")
+    scored = TagClassifier.train_and_score(history, recent, store, tolerance)
     return scored.rows.selectExpr("id AS ticket_id", "predicted_tags")
 
 
 def predict_resolution_time(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    tolerance: float = TOLERANCE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Predict how long each recent ticket will take, from the tickets that were solved before."""
     tickets, comments = read_tables(spark, data_dir, "support_tickets", "ticket_comments")
@@ -189,7 +209,8 @@ def predict_resolution_time(
     history = filed.where(F.col("solved_at") < _cutoff(as_of))
     median = history.agg(F.percentile_approx("hours", 0.5)).scalar()
     recent = filed.where(F.col("created_at") >= _cutoff(as_of)).withColumn("median_hours", median)
-    scored = ResolutionTimeModel.train_and_score(history, recent, open_store(spark, output_dir, "resolution_model"))
+    store = open_store(spark, output_dir, "resolution_model")
+    scored = ResolutionTimeModel.train_and_score(history, recent, store, tolerance)
     return scored.rows.selectExpr("id AS ticket_id", "predicted_hours")
 
 
@@ -207,13 +228,13 @@ def _labelled_tickets(spark: SparkSession, data_dir: str, as_of: date) -> tuple[
 
 
 def _ridge(examples: int) -> dict[str, float]:
-    """The same prior for every term's weight, so that a rare term gains weight only as its examples add up."""
-    return {"regParam": 6 / examples, "standardization": False, **_STOPPING}
+    """A standard normal prior for every term's weight, so that a rare term gains weight only as its examples add up."""
+    return {"regParam": 1 / examples, "standardization": False}
 
 
 def _elastic_net(examples: int) -> dict[str, float]:
     """A penalty that picks the few telling terms. It eases as more examples make chance patterns rarer."""
-    return {"regParam": 2 / math.sqrt(examples), "elasticNetParam": 0.5, **_STOPPING}
+    return {"regParam": 2 / math.sqrt(examples), "elasticNetParam": 0.5}
 
 
 def _classifier_stages(buckets: int, examples: int) -> list[Estimator]:
