@@ -61,10 +61,10 @@ def test_one_array_is_read_by_many_tasks(spark, tmp_path, small_ranges, style):
     assert largest_share(loaded.rows) < 0.4
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_one_list_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, small_ranges, line_end):
     content = io.StringIO(newline="")
-    content.write(f'\n{HEADER},"two\nlines"{line_end}')
+    content.write(f'{line_end}{HEADER},"two\nlines"{line_end}')
     for no, text in enumerate(hard_texts(400)):
         csv.writer(content, lineterminator=line_end).writerow([no % 150, no, "", text])
         if no % 20 == 0:

@@ -22,6 +22,10 @@ class Folder:
         """Whether there is a folder or a file at the path."""
         return self._files.exists(self._hadoop_path(self.path))
 
+    def is_folder(self) -> bool:
+        """Whether the path names a folder, and not a file or nothing."""
+        return self._files.isDirectory(self._hadoop_path(self.path))
+
     def size(self) -> int:
         """The bytes of all files in and below the folder."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()

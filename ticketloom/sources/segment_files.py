@@ -9,7 +9,9 @@ A file's undeclared columns travel as text in one map, ``extras``, so their name
 
 import logging
 import math
+import re
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import chain, count
 
@@ -68,7 +70,11 @@ def read_ticket_lists(spark: SparkSession, folder: str) -> DataFrame:
     Columns are matched by header, so their order may differ between segments. An empty field is null.
     """
     kept, written = _segment_paths(spark, folder, "csv")
-    lists = [_read_kept_lists(spark, kept)] if kept else []
+    line_ends = {segment: _line_end(spark, path) for segment, path in kept.items()}
+    lists = [
+        _read_kept_lists(spark, {segment: kept[segment] for segment in kept if line_ends[segment] == end}, end)
+        for end in set(line_ends.values())
+    ]
     for segment, path in written.items():
         # Without `enforceSchema`, a part whose header differs from its set's fails instead of swapping columns.
         rows = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
@@ -159,8 +165,16 @@ def _segment_paths(spark: SparkSession, folder: str, extension: str) -> tuple[di
     return kept, written
 
 
-def _read_kept_lists(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    texts = records.read_records(spark, list(paths.values()), records.CSV).where(F.col("text").rlike(r"\S"))
+def _line_end(spark: SparkSession, path: str) -> str:
+    """Some spreadsheets end lines with a return alone. A single file shows that at the end of its first line."""
+    parent, _, name = path.rpartition("/")
+    start = b"" if Folder(spark, path).is_folder() else Folder(spark, parent).read_bytes(name, 1 << 16)
+    return "\r" if re.match(rb"[^\r\n]*\r[^\r\n]", start) else "\n"
+
+
+def _read_kept_lists(spark: SparkSession, paths: dict[str, str], line_end: str) -> DataFrame:
+    syntax = replace(records.CSV, separator=line_end)
+    texts = records.read_records(spark, list(paths.values()), syntax).where(F.col("text").rlike(r"\S"))
     headers = (
         texts.groupBy("source", "position.file")
         .agg(lenient_fields(F.min_by("text", "position")).alias("header"))
