@@ -2,7 +2,8 @@
 
 A table is a folder of shards, each written by one task. A shard's hashes are sorted, and every bit of them counts: the
 leading ones are stored once, as an index of offsets, the next 32 are searched, and the rest are packed beside the
-number of the entry's row. Equal rows are stored once too. All workers of a machine share the same pages.
+number of the entry's row. Equal rows are stored once too, and the numbers of rare ones are kept apart, so that the
+others take few bits. All workers of a machine share the same pages.
 """
 
 import numpy as np
@@ -17,6 +18,7 @@ from ticketloom.llm.shared_files import create_file
 MAPPED_SHARDS = 8192
 
 _ENTRIES_PER_OFFSET = 16
+_RARE_ENTRY_BITS = 48
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -33,17 +35,23 @@ def write_shard(
     prefixes, keys, tails = _split(sorted_hashes, leading_bits, tail_bits)
     multipliers = mix(np.arange(len(columns))).view(np.int64) | 1
     codes, distinct = pd.factorize(sum(column * odd for column, odd in zip(columns, multipliers)))
+    codes = np.argsort(np.argsort(-np.bincount(codes), kind="stable"))[codes]
     rows = np.zeros((len(columns), len(distinct)), np.int64)
     for stored, column in zip(rows, columns):
         stored[codes] = column
-    entry_bits = tail_bits + len(distinct).bit_length()
-    entries = (codes.view(np.uint64) << tail_bits | tails).astype("<u8").view(np.uint8).reshape(-1, 8)
+    uses = np.bincount(codes)
+    code_bits = min(range(1, 17), key=lambda bits: bits * len(codes) + _RARE_ENTRY_BITS * uses[(1 << bits) - 1 :].sum())
+    entry_bits, rare_code = tail_bits + code_bits, (1 << code_bits) - 1
+    entries = np.minimum(codes, rare_code).view(np.uint64) << tail_bits | tails
+    entries = entries.astype("<u8").view(np.uint8).reshape(-1, 8)
     packed = np.packbits(np.unpackbits(entries, axis=1, count=entry_bits, bitorder="little"), bitorder="little")
     parts = {
         "bits": np.array([leading_bits, tail_bits, entry_bits]),
         "offsets": np.searchsorted(prefixes, np.arange((1 << leading_bits) + 1)),
         "keys": keys,
         "entries": np.pad(packed, (0, 8)),
+        "rare_places": np.flatnonzero(codes >= rare_code),
+        "rare_codes": codes[codes >= rare_code],
         "rows": rows.ravel(),
     }
     batch = pa.record_batch({name: list_array(narrowed(part), np.array([len(part)])) for name, part in parts.items()})
@@ -77,7 +85,7 @@ class MappedTable:
         return self.lookup(distinct).take(codes, axis=1)
 
     def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:
-        bits, offsets, keys, packed, rows = self._parts(shard)
+        bits, offsets, keys, packed, rare_places, rare_codes, rows = self._parts(shard)
         if not len(keys):
             return np.zeros((self._width, len(hashes)), np.int64)
         leading_bits, tail_bits, entry_bits = bits.tolist()
@@ -98,6 +106,8 @@ class MappedTable:
             codes[unsettled[is_same]] = entries[is_same] >> tail_bits
             unsettled = unsettled[~is_same & (places[unsettled] > firsts[unsettled])]
             places[unsettled] -= 1
+        is_rare = codes == (1 << entry_bits - tail_bits) - 1
+        codes[is_rare] = rare_codes[np.searchsorted(rare_places, places[is_rare].astype(rare_places.dtype))]
         return rows.reshape(self._width, -1).take(codes, axis=1) * (codes >= 0)
 
     def _parts(self, shard: int) -> list[np.ndarray]:
