@@ -27,8 +27,13 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On some Linux kernels, a loopback connection to a Python worker stalls for good once it is full in both directions.
+# A cluster has to choose this for itself, since its folder for the sockets must have a short path.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("ticketloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    defaults = RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("ticketloom").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
