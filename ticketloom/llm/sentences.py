@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ticketloom.llm.arrays import code_points, offsets_of, ranges, run_starts
+from ticketloom.llm.arrays import code_points, hash_spans, offsets_of, ranges, run_starts, text_slices
 from ticketloom.llm.string_kernel import SPACE, Spellings
 
 # Signs that stand for a letter if their word has any letter.
@@ -20,7 +20,7 @@ _SPELLED_OUT_LETTERS = 3
 class Sentences:
     """``letters`` has a space around every word, and word ``i`` lies between ``spaces[i]`` and ``spaces[i + 1]``.
 
-    Each word has a number that its equals share, as ``spelling``, and those of its ``sentence`` and its ``text``.
+    Each word has a hash of its ``spelling``, and the numbers of its ``sentence`` and its ``text``.
     """
 
     letters: np.ndarray
@@ -33,6 +33,25 @@ class Sentences:
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
         """Split at white space and keep only letters, in lower case. Letters that stand alone in a row are one word."""
+        if len(parts := [cls._of_slice(texts[rows]) for rows in text_slices(texts)]) < 2:
+            return parts[0] if parts else cls._of_slice(texts)
+
+        def numbered_on(field: str, sizes: list[int]) -> np.ndarray:
+            firsts = offsets_of(np.array(sizes)).tolist()
+            return np.concatenate([getattr(own, field)[: len(own.text)] + first for own, first in zip(parts, firsts)])
+
+        letters = np.concatenate([parts[0].letters[:1], *(own.letters[1:] for own in parts)])
+        return cls(
+            letters,
+            np.append(numbered_on("spaces", [len(own.letters) - 1 for own in parts]), len(letters) - 1),
+            np.concatenate([own.spelling for own in parts]),
+            numbered_on("sentence", [own.sentence.max(initial=0) + 1 for own in parts]),
+            numbered_on("text", [own.texts for own in parts]),
+            len(texts),
+        )
+
+    @classmethod
+    def _of_slice(cls, texts: pa.Array) -> "Sentences":
         tokens = pc.utf8_split_whitespace(texts)
         encoded = tokens.flatten().dictionary_encode()
         token, text = encoded.indices.to_numpy(), tokens.value_parent_indices().to_numpy().astype(np.int32)
@@ -45,7 +64,9 @@ class Sentences:
         spelling = ranges(first_piece[token], repeats)
         line = spellings.take(spelling)
         letters = np.append(line.letters, np.uint32(SPACE))
-        return cls(letters, line.offsets, spelling, np.repeat(sentence, repeats), np.repeat(text, repeats), len(texts))
+        hashes = hash_spans(spellings.letters.view(np.uint8), 4 * spellings.offsets[:-1], 4 * spellings.offsets[1:])
+        sentence, text = np.repeat(sentence, repeats), np.repeat(text, repeats)
+        return cls(letters, line.offsets, hashes[spelling], sentence, text, len(texts))
 
     def phrases(self, firsts: np.ndarray, sizes: np.ndarray) -> list[str]:
         """Runs of so many words from each of these on."""

@@ -64,15 +64,14 @@ class SubsequenceKernel:
         """For each pattern of gaps: a hash of its subsequence at every place where it fits, its span and its weight."""
         hashed = mix(letters)
         as_letter = [hashed * odd for odd in mix(np.arange(max(self.lengths))) | 1]
-
-        def grow(hashes: np.ndarray, length: int, gap: int) -> Iterator[tuple[np.ndarray, int, float]]:
+        growing = [(as_letter[0], 1, 0)]
+        while growing:
+            hashes, length, gap = growing.pop()
             if length in self.lengths:
                 yield hashes, length + gap, self.decay**gap
             for wider in range(gap, self.max_gap + 1) if length < len(as_letter) else ():
                 last = as_letter[length][length + wider :]
-                yield from grow(hashes[: len(last)] + last, length + 1, wider)
-
-        return grow(as_letter[0], 1, 0)
+                growing.append((hashes[: len(last)] + last, length + 1, wider))
 
     def scales(self, sizes: np.ndarray) -> np.ndarray:
         """What the weights of a phrase of so many letters, its outer spaces included, are multiplied by."""
