@@ -40,7 +40,7 @@ _LETTERS_AT_ONCE = 1 << 15
 # A phrase's support is the number of different words that it was seen after. A disguise is given this much, and so
 # little goes to a phrase that is only the least harmless one of a single text, whose label may well be wrong.
 _DISGUISE_SUPPORT, _DOUBTFUL_SUPPORT = 1, 0.001
-# One in so many training texts is kept from all fits but the last, to calibrate on.
+# For calibration, each of so many folds of the training texts is scored by a machine that was fitted to the others.
 _CALIBRATION_FOLDS = 5
 # Calibration starts from the worst phrase alone: even odds at a margin of 0, and 99.7% at a margin of 1.
 _PRIOR_CALIBRATION, _PRIOR_SPREAD = (6.0, 0.0, 0.0), 3
@@ -132,19 +132,25 @@ def fit_texts(texts: pa.Array, is_toxic: np.ndarray, training: ToxicityTraining
     if len(np.unique(is_toxic[sentences.text])) < 2:
         return ToxicityModel(None, is_toxic.sum() / max(1, len(is_toxic)))
 
-    is_kept_back = mix(np.arange(len(texts))) % _CALIBRATION_FOLDS == 0
-    worst = guess = _worst_phrases(sentences, _first_guess(sentences, is_toxic), training.phrase_words)
-    clean, calibration = Counter(), _PRIOR_CALIBRATION
-    for fits_left in reversed(range(training.fits)):
-        is_used = ~is_kept_back[guess.text] | (not fits_left)
+    guess = _worst_phrases(sentences, _first_guess(sentences, is_toxic), training.phrase_words)
+    searches, folds = [guess], mix(np.arange(len(texts))) % _CALIBRATION_FOLDS
+
+    def fit(without: int | None = None) -> KernelMachine:
+        is_used, clean = (folds != without)[guess.text], Counter()
+        for worst in searches:
+            hardest = _supports(sentences, worst, is_used & ~is_toxic[guess.text])
+            unseen = [item for item in hardest.items() if item[0] not in clean]
+            clean.update(dict(unseen[: training.clean_phrases_per_fit]))
         toxic = _toxic_phrases(sentences, guess, worst, is_used & is_toxic[guess.text])
-        hardest = _supports(sentences, worst, is_used & ~is_toxic[guess.text])
-        clean.update(dict([item for item in hardest.items() if item[0] not in clean][: training.clean_phrases_per_fit]))
-        machine = _fit_phrases(toxic, clean, hardest, training)
-        if fits_left:
-            worst = _worst_phrases(sentences, machine.span_margins(), training.phrase_words)
-            calibration = _calibration(worst.evidence[is_kept_back], is_toxic[is_kept_back])
-    return ToxicityModel(machine, phrase_words=training.phrase_words, calibration=calibration)
+        return _fit_phrases(toxic, clean, hardest, training)
+
+    while len(searches) < training.fits:
+        searches.append(_worst_phrases(sentences, fit().span_margins(), training.phrase_words))
+    evidence = np.empty_like(guess.evidence)
+    for fold in np.unique(folds):
+        own = Sentences.of(texts.filter(folds == fold))
+        evidence[folds == fold] = _worst_phrases(own, fit(fold).span_margins(), training.phrase_words).evidence
+    return ToxicityModel(fit(), phrase_words=training.phrase_words, calibration=_calibration(evidence, is_toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -213,7 +219,7 @@ def _fit_phrases(toxic: Counter, clean: Counter, hardest: Counter, training: Tox
     padded = (f"{own[:cut]}{sign}{own[cut:]}" for own in telling for cut in range(1, len(own)) for sign in "? ")
     positives = dict.fromkeys(padded, _DISGUISE_SUPPORT) | positives
     signs = np.repeat([-1.0, 1.0], [len(clean), len(positives)])
-    costs = training.cost * np.sqrt([*clean.values(), *positives.values()])
+    costs = training.cost * np.array([*clean.values(), *positives.values()])
     return KernelMachine.fit(training.kernel, Spellings.of(landmarks), Spellings.of([*clean, *positives]), signs, costs)
 
 
