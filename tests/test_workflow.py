@@ -99,6 +99,20 @@ def test_the_later_stages_run_alone_on_files_with_a_live_backend(spark, tmp_path
     ]
 
 
+def test_an_archive_is_published_and_then_analysed_in_pieces(spark, command, tmp_path):
+    # The conversation and the reply are made up for the test.
+    call = (1, "extract", 5, "a", utc("2025-01-01"), 5, 200, analysis())
+    tables = {"support_tickets": [(5, 7)], "ticket_comments": [(1, 5, 7, "Help! " * 9)], "model_calls": [call]}
+    (tmp_path / "vip_conversations.csv").write_text("Id,business_id,business_order_count\n5,6,1\n")
+    folders = ("--data", write_tables(tmp_path, tables), "--output", tmp_path / "output")
+
+    assert json.loads(command("run", "archive", *folders, "--ticket-lists", tmp_path))["archive"]["vip"] == 1
+    archive = open_store(spark, tmp_path / "output", "archive").latest("archive")
+    command("run", "issue_report", "--replay", *folders, "--transcripts", archive, "--max-characters", 40)
+    report = open_store(spark, tmp_path / "output", "issue_report").read("report")
+    assert tuples(report, "ticket_id", "error_code", "piece_lengths") == [(5, "E0", [40, 33])]
+
+
 def test_queries_are_listed_and_run_with_options(spark, command, awkward_dir, tmp_path):
     assert [line.split()[0] for line in command("queries").splitlines()] == list(find_queries())
     options = ("--data", awkward_dir, "--as-of", "2025-07-01", "--vip-count", 2)
