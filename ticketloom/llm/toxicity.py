@@ -11,9 +11,11 @@ A text's score rises with the margins of its two worst phrases, whatever its len
 it. How much each of the two counts is learnt from training texts that the machine has not seen.
 """
 
+import ctypes
 import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -203,6 +205,7 @@ def _fit_in_task(batches: Iterator[pa.RecordBatch], training: ToxicityTraining)
         return
     sample = pa.Table.from_batches(held).sort_by([("toxic", "ascending"), ("text", "ascending")])
     model = fit_texts(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training)
+    _release_memory()
     landmarks, weights = pa.nulls(1, pa.list_(pa.int64())), [model.constant_score]
     if machine := model.machine:
         landmarks = list_array(machine.landmarks.letters.astype(np.int64), np.diff(machine.landmarks.offsets))
@@ -210,6 +213,13 @@ def _fit_in_task(batches: Iterator[pa.RecordBatch], training: ToxicityTraining)
     yield pa.record_batch({"landmark": landmarks, "weight": weights, "calibration": [model.calibration] * len(weights)})
 
 
+def _release_memory() -> None:
+    """The worker lives on for later stages, and its allocators would keep what the fit has freed."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def _fit_phrases(toxic: Counter, clean: Counter, hardest: Counter, training: ToxicityTraining) -> KernelMachine:
     """The landmarks are the commonest toxic phrases and the ``hardest`` clean ones."""
     telling = [own for own, support in toxic.most_common(training.disguised_phrases) if support > 2 + 20 * clean[own]]
