@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketloom.learning.features import hashing_stages, plain_words
+from ticketloom.learning.kmeans import fit_clusters
 from ticketloom.learning.predictor import ITERATION_LIMIT, convergence
 from ticketloom.operators.issues import technical_issues
 from ticketloom.operators.relational import broadcast_if_small, top_rows
@@ -31,12 +32,13 @@ def cluster_issues(report: DataFrame, topics: int = 48, seed: int = 0) -> DataFr
             *hashing_stages("words", WORD_BUCKETS, "counts"),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            # The default solver fails if there are fewer distinct texts than topics.
-            KMeans(k=topics, seed=seed, maxIter=ITERATION_LIMIT, solver="row", predictionCol="topic_id"),
         ]
-        fitted = Pipeline(stages=steps).fit(texts)
-        convergence("the clustering of issues", fitted.stages[-1].summary.numIter)
-        clustered = materialize(fitted.transform(texts).select(*texts.columns, "topic_id"))
+        vectors = Pipeline(stages=steps).fit(texts).transform(texts)
+        # The default solver fails if there are fewer distinct texts than topics.
+        estimator = KMeans(k=topics, seed=seed, maxIter=ITERATION_LIMIT, solver="row")
+        topic, iterations = fit_clusters(estimator, vectors, figures["rows"])
+        convergence("the clustering of issues", iterations)
+        clustered = materialize(vectors.select(*texts.columns, topic.alias("topic_id")))
     else:
         clustered = texts.withColumn("topic_id", F.lit(0))
     return clustered.join(broadcast_if_small(_topic_terms(clustered), topics), "topic_id", "left").selectExpr(
