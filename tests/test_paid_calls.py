@@ -16,6 +16,7 @@ from tests.test_model_stages import issue_row, transcripts
 from ticketloom.definitions import definition
 from ticketloom.model.backends import LiveBackend
 from ticketloom.model.clients import FunctionClient
+from ticketloom.model.journal import Journal
 from ticketloom.plans.analysis_tables import as_model_calls
 from ticketloom.plans.call_journal import model_call_journal, send_with_journal
 from ticketloom.plans.extraction import IssueExtraction
@@ -85,6 +86,14 @@ def test_the_budget_holds_over_restarts_and_a_cut_off_entry_counts_as_not_made(s
     assert (again.figures["sent"], again.figures["recovered"], meter.calls) == (1, 5, {"one": 6, "two": 1})
 
 
+def test_the_journal_is_read_back_without_a_list_of_its_entries_in_the_plan(spark, store, meter):
+    requests = frame(spark, "ticket_id text", [(no, f"ticket {no}") for no in range(60)])
+    rows = send_with_journal(requests, F.col("text"), meter.backend(lambda *_: '{"é": 1}'), store).rows
+    assert tuples(rows, "ticket_id", "attempt_no", "reply") == [(no, 1, '{"é": 1}') for no in range(60)]
+    assert rows.inputFiles() == []
+    assert Journal.at(spark, store.folder.child("unused")).read(spark).count() == 0
+
+
 def test_a_later_run_gives_a_failed_ticket_a_new_budget(spark, store, meter):
     for _ in range(2):
         IssueExtraction(store, meter.backend(lambda *_: "Sorry.", max_attempts=2)).run(transcripts(spark, 1))
