@@ -1,6 +1,7 @@
 import math
 import random
 import statistics
+import time
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -11,7 +12,7 @@ import pytest
 
 from tests.llm.corpus import ascii_lower, documents, odd_documents, split_words, with_clashing_columns
 from tests.support import dicts, input_rows, physical_plan
-from ticketloom.llm import hash_arrays, lookups
+from ticketloom.llm import hash_arrays, lookups, ngram_counts
 from ticketloom.llm.arrays import mix, sorted_with_order
 from ticketloom.llm.hash_arrays import MappedTable, shard_of, write_shard
 from ticketloom.llm.kneser_ney import LanguageModel, language_model_scores, score_documents, train_language_model
@@ -144,6 +145,30 @@ def test_a_model_too_large_to_map_whole_is_asked_shard_by_shard(spark, tmp_path,
         assert score_documents(documents(spark, few), model, mapped_bytes=100).count() == len(few)
 
 
+@pytest.mark.parametrize("maps_vocabulary", [False, True])
+def test_waves_give_the_same_scores_and_leave_no_messages_on_disk(spark, tmp_path, monkeypatch, maps_vocabulary):
+    for module in (lookups, ngram_counts):
+        monkeypatch.setattr(module, "count_waves", lambda *_: 3, raising=False)
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    training = [*zipf_texts(200, 1), *["one very common text"] * 300]
+    docs = documents(spark, enumerate(training))
+    model = train_language_model(docs, str(tmp_path), shard_entries=1500, fan_out=4)
+    vocabulary_bytes = sum(path.stat().st_size for path in (tmp_path / model.tables[0]).iterdir())
+    scored = dicts(score_documents(docs, model, mapped_bytes=vocabulary_bytes * maps_vocabulary))
+    textbook = TextbookModel(training, 3)
+    assert sorted(row["doc_id"] for row in scored) == list(range(len(training)))
+    for row in scored:
+        assert row["score"] == pytest.approx(textbook.score(row["text"]), rel=1e-9)
+    # Spark frees shuffle files in the background. What stays is the vocabulary and the names of the blocks.
+    time.sleep(1)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < sum(map(len, training))
+
+
 def test_an_unseen_word_does_not_take_the_count_of_one_whose_hash_starts_alike(spark, tmp_path):
     model = train_language_model(documents(spark, [(1, "w206509")]), str(tmp_path))
     scored = dicts(score_documents(documents(spark, [(1, "w206509"), (2, "w392183")]), model))

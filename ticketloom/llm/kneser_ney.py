@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm import ngram_counts
-from ticketloom.llm.arrays import TextFunction, hash_columns, map_texts, offsets_of, struct_array
+from ticketloom.llm.arrays import TextFunction, hash_columns, map_texts, offsets_of, struct_array, text_slices
 from ticketloom.llm.frames import in_fold, unused_name, whole_text, with_fields
 from ticketloom.llm.lookups import MAPPED_BYTES, StoredTable, Table, ask_shards, mapping_whole
 from ticketloom.llm.ngram_counts import BEGIN, NGRAM_WIDTH, VOCABULARY_WIDTH
@@ -116,11 +116,16 @@ def score_documents(docs: DataFrame, model: LanguageModel, mapped_bytes: int = M
     rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
 
     def score(block: pa.RecordBatch, answers: list[Table]) -> pa.RecordBatch:
-        return block.select(["row"]).append_column(name, _scorer(model, *answers)(block["text"]))
+        scorer, texts = _scorer(model, *answers), block["text"]
+        scores = pa.concat_arrays([scorer(texts[part]) for part in text_slices(texts, _SLICE_BYTES)])
+        return block.select(["row"]).append_column(name, scores)
 
     with_scores = rows.select("row", F.lit(None).cast(f"struct<{schema}>").alias(name)).schema
-    scored = ask_shards(rows, "text", tables, score, with_scores).select("row.*", name)
-    return with_fields(scored, F.col(name)).drop(name)
+    if open_vocabulary := mapping_whole(docs.sparkSession, tables[:1], mapped_bytes):
+        scored = ask_shards(rows, "text", tables[1:], score, with_scores, open_vocabulary)
+    else:
+        scored = ask_shards(rows, "text", tables, score, with_scores)
+    return with_fields(scored.select("row.*", name), F.col(name)).drop(name)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -135,12 +140,11 @@ def language_model_scores(spark: SparkSession, data_dir: str, model_dir: str | N
 
 
 def _vocabulary(path: str, shards: int) -> StoredTable:
-    return StoredTable(path, shards, VOCABULARY_WIDTH, 1, lambda texts, _: Words.of(texts).hashes)
+    return StoredTable(path, shards, VOCABULARY_WIDTH, 1, lambda words, _: words.hashes)
 
 
 def _stored_tables(model: LanguageModel) -> list[StoredTable]:
-    def ngrams(texts: pa.Array, earlier: Sequence[Table], order: int) -> np.ndarray:
-        words = Words.of(texts)
+    def ngrams(words: Words, earlier: Sequence[Table], order: int) -> np.ndarray:
         word_ids, _ = earlier[0].lookup_repeated(words.hashes)
         return _ngram_hashes(ngram_counts.framed_ids(word_ids, words.counts, len(model.tallies)), order)
 

@@ -2,7 +2,8 @@
 
 Tables of a checked size are mapped whole by every worker, and nothing is shuffled. Larger ones stay where they are:
 the rows wait in the shared folder as blocks, each block sends its distinct hashes to the tasks that map one shard
-each, and the answers come back by block. A block asks once for a hash however common it is.
+each, and the answers come back by block. A block asks once for a hash however common it is. The blocks take
+their turns in waves: once a wave's results are stored, its blocks and its shuffle files go.
 """
 
 import uuid
@@ -14,21 +15,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketloom.llm.arrays import list_array, run_starts, text_slices
+from ticketloom.llm.arrays import binary_array, narrowed, run_starts, sorted_with_order, text_bytes, text_slices
 from ticketloom.llm.hash_arrays import MappedTable, shard_of
 from ticketloom.llm.shared_files import create_file, mappable_folder, open_file, unused_folder_uri
-from ticketloom.sources.filesystem import Folder
-from ticketloom.sources.scratch import materialize_tallying, working_folder
+from ticketloom.llm.waves import MAX_WAVES, count_waves, freeing_shuffles
+from ticketloom.llm.words import Words
+from ticketloom.sources.filesystem import Folder, WorkingFolder
+from ticketloom.sources.scratch import materialize, materialize_tallying, shared_folder, working_folder
 
 # The most that one machine maps, and fetches if the tables are not in a mounted folder.
 MAPPED_BYTES = 4 << 30
 
 _BLOCK_BYTES = 8 << 20
-# The numbers are hashes on the way to a shard, and their rows on the way back.
-_MESSAGES = pa.schema({"block": pa.string(), "table": pa.int32(), "shard": pa.int32(), "numbers": pa.list_(pa.int64())})
+# On the way to a shard, `wide` holds hashes. On the way back, `narrow` has a byte for each value of their rows, and
+# `wide` has those that are too large for it.
+_MESSAGES = pa.schema(
+    {"block": pa.string(), "table": pa.int32(), "shard": pa.int32(), "narrow": pa.binary(), "wide": pa.binary()}
+)
+_SEE_WIDE = 255
 
 
 @dataclass(frozen=True)
@@ -39,7 +47,10 @@ class Answers:
     columns: np.ndarray
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        return self.columns.take(np.searchsorted(self.hashes, hashes), axis=1)
+        in_order, order = sorted_with_order(hashes)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self.hashes, in_order)
+        return self.columns.take(places, axis=1).astype(np.int64)
 
     lookup_repeated = lookup
 
@@ -49,13 +60,13 @@ Table = MappedTable | Answers
 
 @dataclass(frozen=True)
 class StoredTable:
-    """``hashes_of`` tells what some texts look up in it, given the tables of the earlier ``step``s."""
+    """``hashes_of`` tells what the words of some texts look up in it, given the tables of the earlier ``step``s."""
 
     path: str
     shards: int
     width: int
     step: int
-    hashes_of: Callable[[pa.Array, Sequence[Table]], np.ndarray]
+    hashes_of: Callable[[Words, Sequence[Table]], np.ndarray]
 
 
 def mapping_whole(
@@ -72,36 +83,42 @@ def ask_shards(
     rows: DataFrame,
     text: str,
     tables: Sequence[StoredTable],
-    work: Callable[[pa.RecordBatch, list[Answers]], pa.RecordBatch],
+    work: Callable[[pa.RecordBatch, list[Table]], pa.RecordBatch],
     schema: StructType,
+    open_mapped: Callable[[], list[Table]] = list,
 ) -> DataFrame:
-    """What ``work`` makes of each block of rows and the answers for their ``text``. Tables come in order of step."""
+    """What ``work`` makes of each block of rows and the answers for their ``text``. Tables come in order of step.
+
+    Those of ``open_mapped``, as from ``mapping_whole``, need no asking and come before all others.
+    """
     spark, messages_schema = rows.sparkSession, from_arrow_schema(_MESSAGES)
-    folder = unused_folder_uri(spark, working_folder(spark, "blocks"))
+    lots = [WorkingFolder(spark, shared_folder(spark), "blocks") for _ in range(MAX_WAVES)]
+    lot_uris, results_uri = [lot.uri() for lot in lots], unused_folder_uri(spark, working_folder(spark, "results"))
     uris = [Folder(spark, table.path).uri() for table in tables]
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[part] for batch in batches for part in text_slices(batch[text], _BLOCK_BYTES)):
-            name, options = uuid.uuid4().hex, pa.ipc.IpcWriteOptions(compression="zstd")
-            with create_file(f"{folder}/{name}") as file, pa.ipc.new_stream(file, block.schema, options=options) as out:
-                out.write_batch(block)
-            yield pa.RecordBatch.from_pylist([{"block": name, "table": -1, "shard": int(name[:7], 16)}], _MESSAGES)
-
-    def recall(messages: pa.Table, known: int) -> tuple[pa.RecordBatch, list[Answers]]:
-        with open_file(f"{folder}/{messages['block'][0]}") as file:
-            block, answers = pa.ipc.open_stream(file).read_next_batch(), []
+            name = uuid.uuid4().hex
+            _write_block(f"{lot_uris[_number_of(name) % len(lot_uris)]}/{name}", block)
+            yield pa.RecordBatch.from_pylist([{"block": name, "table": -1, "shard": _number_of(name)}], _MESSAGES)
+
+    def recall(messages: pa.Table, known: int) -> tuple[pa.RecordBatch, Words, list[Table]]:
+        name = messages["block"][0].as_py()
+        block = _read_block(f"{lot_uris[_number_of(name) % len(lot_uris)]}/{name}")
+        words, answers = Words.of(block[text]), open_mapped()
         for number, table in enumerate(tables[:known]):
-            hashes, by_shard = _questions(table, block[text], answers)
-            own = messages.filter(pc.field("table") == number).sort_by("shard")["numbers"]
-            columns = np.empty((table.width, len(hashes)), np.int64)
-            columns[:, by_shard] = pc.list_flatten(own).to_numpy().reshape(-1, table.width).T
+            hashes, by_shard = _questions(table, words, answers)
+            own = messages.filter(pc.field("table") == number).sort_by("shard")
+            values = narrowed(_answered_values(own))
+            columns = np.empty((table.width, len(hashes)), values.dtype)
+            columns[:, by_shard] = values.reshape(-1, table.width).T
             answers.append(Answers(hashes, columns))
-        return block, answers
+        return block, words, answers
 
-    def exchange(messages: DataFrame, numbers: list[int]) -> DataFrame:
+    def exchange(messages: DataFrame, blocks: int, numbers: list[int]) -> DataFrame:
         def ask(earlier: pa.Table) -> pa.Table:
-            block, answers = recall(earlier, numbers[0])
-            requests = (_requests(earlier["block"][0], no, tables[no], block[text], answers) for no in numbers)
+            _, words, answers = recall(earlier, numbers[0])
+            requests = (_requests(earlier["block"][0], no, tables[no], words, answers) for no in numbers)
             return pa.concat_tables([earlier.cast(_MESSAGES), *requests])
 
         def answer(key: tuple[pa.Scalar, ...], requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,34 +127,79 @@ def ask_shards(
                 return
             shard = MappedTable(uris[number], tables[number].shards, tables[number].width)
             for batch in requests:
-                found = shard.lookup(batch["numbers"].flatten().to_numpy().view(np.uint64))
-                lengths = len(found) * batch["numbers"].value_lengths().to_numpy()
-                yield batch.drop_columns("numbers").append_column("numbers", list_array(found.T.ravel(), lengths))
+                yield _answers(batch, shard)
 
         asked = messages.repartition(blocks, "block").groupBy("block").applyInArrow(ask, messages_schema)
-        dealt = asked.repartition(sum(tables[number].shards for number in numbers), "table", "shard")
+        dealt = asked.repartition(blocks, "table", "shard")
         return dealt.groupBy("table", "shard").applyInArrow(answer, messages_schema)
 
     def finish(answered: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([work(*recall(answered, len(tables)))])
+        block, words, answers = recall(answered, len(tables))
+        del words
+        _write_block(f"{results_uri}/{answered['block'][0]}", work(block, answers))
+        return answered.select(["block"])[:1]
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_read_block(f"{results_uri}/{name}") for batch in batches for name in batch["block"])
 
     # From here on, the blocks are those of each task's one successful attempt.
-    sent, figures = materialize_tallying(rows.mapInArrow(store, messages_schema), {"blocks": "count(*)"})
-    blocks = max(1, figures["blocks"])
-    for _, of_step in groupby(range(len(tables)), lambda number: tables[number].step):
-        sent = exchange(sent, list(of_step))
-    return sent.repartition(blocks, "block").groupBy("block").applyInArrow(finish, schema)
+    sizes = {f"lot_{lot}": f"count_if(shard % {len(lots)} = {lot})" for lot in range(len(lots))}
+    stored, sizes = materialize_tallying(rows.mapInArrow(store, messages_schema), sizes)
+    waves = count_waves(spark, sum(sizes.values()))
+    for own_lots in (range(wave, len(lots), waves) for wave in range(waves)):
+        if blocks := sum(sizes[f"lot_{lot}"] for lot in own_lots):
+            with freeing_shuffles(spark):
+                sent = stored.where((F.col("shard") % len(lots)).isin(*own_lots))
+                for _, of_step in groupby(range(len(tables)), lambda number: tables[number].step):
+                    sent = exchange(sent, blocks, list(of_step))
+                materialize(sent.repartition(blocks, "block").groupBy("block").applyInArrow(finish, "block string"))
+        for lot in own_lots:
+            lots[lot].release()
+    return stored.select("block").repartition(max(1, sum(sizes.values()))).mapInArrow(load, schema)
+
+
+def _number_of(block_name: str) -> int:
+    return int(block_name[:7], 16)
+
+
+def _write_block(uri: str, block: pa.RecordBatch) -> None:
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    with create_file(uri) as file, pa.ipc.new_stream(file, block.schema, options=options) as out:
+        out.write_batch(block)
 
 
-def _questions(table: StoredTable, texts: pa.Array, earlier: list[Answers]) -> tuple[np.ndarray, np.ndarray]:
+def _read_block(uri: str) -> pa.RecordBatch:
+    with open_file(uri) as file:
+        return pa.ipc.open_stream(file).read_next_batch()
+
+
+def _questions(table: StoredTable, words: Words, earlier: list[Table]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in ascending order, and their places in the order of their shards."""
-    hashes = np.sort(table.hashes_of(texts, earlier))
+    hashes = np.sort(table.hashes_of(words, earlier))
     hashes = hashes[run_starts(hashes)]
-    return hashes, np.argsort(shard_of(hashes, table.shards), kind="stable")
+    return hashes, np.argsort(narrowed(shard_of(hashes, table.shards)), kind="stable")
+
+
+def _requests(block: pa.Scalar, number: int, table: StoredTable, words: Words, earlier: list[Table]) -> pa.Table:
+    hashes = np.take(*_questions(table, words, earlier))
+    shards = shard_of(hashes, table.shards)
+    starts = run_starts(shards)
+    address = [pa.repeat(block, len(starts)), [number] * len(starts), shards[starts]]
+    wide = binary_array(hashes, 8 * np.append(starts, len(hashes)))
+    return pa.table([*address, pa.nulls(len(starts), pa.binary()), wide], schema=_MESSAGES)
+
+
+def _answers(requests: pa.RecordBatch, shard: MappedTable) -> pa.RecordBatch:
+    hashes, offsets = text_bytes(requests["wide"])
+    found = shard.lookup(hashes.view(np.uint64))
+    values, offsets = found.T.ravel(), offsets // 8 * len(found)
+    large = np.flatnonzero(values >= _SEE_WIDE)
+    narrow = binary_array(np.minimum(values, _SEE_WIDE).astype(np.uint8), offsets)
+    wide = binary_array(values[large], 8 * np.searchsorted(large, offsets))
+    return pa.record_batch([*requests.select(["block", "table", "shard"]).columns, narrow, wide], schema=_MESSAGES)
 
 
-def _requests(block: pa.Scalar, number: int, table: StoredTable, texts: pa.Array, earlier: list[Answers]) -> pa.Table:
-    hashes, by_shard = _questions(table, texts, earlier)
-    shards, lengths = np.unique(shard_of(hashes, table.shards), return_counts=True)
-    lists = list_array(hashes[by_shard].view(np.int64), lengths)
-    return pa.table([pa.repeat(block, len(shards)), [number] * len(shards), shards, lists], schema=_MESSAGES)
+def _answered_values(answers: pa.Table) -> np.ndarray:
+    values = text_bytes(answers["narrow"].combine_chunks())[0].astype(np.int64)
+    values[values == _SEE_WIDE] = text_bytes(answers["wide"].combine_chunks())[0].view(np.int64)
+    return values

@@ -12,6 +12,9 @@ packs, one for each sender and shard, since a shuffled row for each would be sev
 No task sends to more than ``fan_out`` others. Messages for more shards than that go through relays, each of which
 combines what some senders have for one band of shards and passes it on to narrower bands. So packs stay full however
 large the corpus is, and the commonest n-gram reaches its shard from a bounded number of tasks.
+
+An order's packs wait in the shared folder, and its shards are finished in waves. A wave's packs and shuffle files go
+as soon as it has ended, so the disks hold little more than the model and the messages that are still to be read.
 """
 
 import math
@@ -29,8 +32,10 @@ from ticketloom.llm import arrays
 from ticketloom.llm.arrays import hash_columns, narrowed, run_starts, sorted_with_order, text_slices
 from ticketloom.llm.hash_arrays import shard_of, write_shard
 from ticketloom.llm.lookups import StoredTable, Table, ask_shards, mapping_whole
+from ticketloom.llm.waves import count_waves, freeing_shuffles
 from ticketloom.llm.words import Words
-from ticketloom.sources.scratch import materialize
+from ticketloom.sources.filesystem import WorkingFolder
+from ticketloom.sources.scratch import materialize, shared_folder
 
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 
@@ -42,6 +47,13 @@ VOCABULARY_WIDTH, NGRAM_WIDTH = 2, 5
 _TALLY_WIDTH = 6
 _SENDER_BYTES = 8 << 20
 _PACKS = pa.schema({"shard": pa.int32(), "columns": pa.list_(pa.binary()), "tallies": pa.list_(pa.int64())})
+# Packs are compressed already, and small row groups bound the memory of writers and readers.
+_PACK_FILE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -62,12 +74,17 @@ class Route:
         band = self.choices**self.relays
         return shard_of(hashes, self.shards) // band * band + sender % band
 
+    def wave_width(self, waves: int) -> int:
+        """How many consecutive shards make one of at most so many waves. No relay serves two waves."""
+        band = self.choices**self.relays
+        return math.ceil(self.shards / (waves * band)) * band
+
 
 def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[str, int]:
     """Store the vocabulary. Returns the numbers of ``texts``, ``words``, ``distinct_words`` and ``shards``."""
-    counts = texts.mapInArrow(_word_counts, "hash bigint, count bigint")
-    counts = counts.groupBy("hash").agg(F.sum("count").alias("count"))
-    counts = materialize(counts)
+    with freeing_shuffles(texts.sparkSession):
+        counts = texts.mapInArrow(_word_counts, "hash bigint, count bigint")
+        counts = materialize(counts.groupBy("hash").agg(F.sum("count").alias("count")))
     sizes = counts.selectExpr(
         "coalesce(sum(IF(hash IS NULL, count, 0)), 0) AS texts",
         "coalesce(sum(IF(hash IS NULL, 0, count)), 0) AS words",
@@ -85,7 +102,7 @@ def count_words(texts: DataFrame, folder_uri: str, shard_entries: int) -> dict[s
         return pa.table({"shard": [shard]})
 
     sharded = counts.dropna().withColumn("shard", F.pmod("hash", F.lit(shards)).cast("int"))
-    _by_shard(sharded, shards).applyInArrow(store, "shard bigint").count()
+    _by_shard(sharded, range(shards)).applyInArrow(store, "shard bigint").count()
     return sizes.asDict() | {"shards": shards}
 
 
@@ -99,8 +116,15 @@ def count_ngrams(
 ) -> list[list[int]]:
     """Store the table of each order from 1 up, with the given folders and numbers of shards. Returns their tallies."""
     order, routes = len(shards), [Route.to(count, fan_out) for count in shards]
-    schema = from_arrow_schema(_PACKS)
-    open_tables = mapping_whole(texts.sparkSession, [vocabulary], mapped_bytes)
+    spark, schema = texts.sparkSession, from_arrow_schema(_PACKS)
+    open_tables = mapping_whole(spark, [vocabulary], mapped_bytes)
+    # By length of n-gram. Only the tallies arrive at length 0.
+    inboxes = [WorkingFolder(spark, shared_folder(spark), "packs") for _ in range(order + 1)]
+    widths = [shards[0], *(route.wave_width(count_waves(spark, route.shards)) for route in routes)]
+
+    def deliver(packs: DataFrame, length: int) -> None:
+        by_wave = packs.withColumn("wave", F.expr(f"shard DIV {widths[length]}")).write.partitionBy("wave")
+        by_wave.options(**_PACK_FILE_OPTIONS).mode("append").parquet(inboxes[length].path)
 
     def send(block: pa.RecordBatch, tables: list[Table]) -> pa.RecordBatch:
         return _highest_order(block["text"], *tables, order, routes[-1])
@@ -109,13 +133,26 @@ def count_ngrams(
         tables = open_tables()
         return (send(batch[rows], tables) for batch in batches for rows in text_slices(batch["text"], _SENDER_BYTES))
 
-    packs = texts.mapInArrow(send_all, schema) if open_tables else ask_shards(texts, "text", [vocabulary], send, schema)
-    for length in range(order, 0, -1):
-        route = routes[length - 1]
+    def finish_wave(length: int, wave: int) -> None:
+        route, inbox, width = routes[length - 1], inboxes[length], widths[length]
+        own_shards = range(wave * width, min((wave + 1) * width, route.shards))
+        packs = spark.read.schema(schema).parquet(*map(inbox.child, inbox.find(f"wave={wave}")))
         relays = [_relay(length, replace(route, relays=left)) for left in reversed(range(route.relays))]
         for step in (*relays, _shard_finisher(length, folder_uris[length - 1], routes)):
-            packs = _by_shard(packs, route.shards, per_task=3).applyInArrow(step, schema)
-    sums = packs.select([F.sum(F.col("tallies")[place]) for place in range(order * _TALLY_WIDTH)]).first()
+            packs = _by_shard(packs, own_shards, per_task=2).applyInArrow(step, schema)
+        deliver(packs, length - 1)
+        inbox.release_wave(wave)
+
+    sent = texts.mapInArrow(send_all, schema) if open_tables else ask_shards(texts, "text", [vocabulary], send, schema)
+    with freeing_shuffles(spark):
+        deliver(sent, order)
+        for length in range(order, 0, -1):
+            for wave in range(math.ceil(shards[length - 1] / widths[length])):
+                finish_wave(length, wave)
+    tallies = spark.read.schema(schema).parquet(inboxes[0].path)
+    sums = tallies.select([F.sum(F.col("tallies")[place]) for place in range(order * _TALLY_WIDTH)]).first()
+    for inbox in inboxes:
+        inbox.release()
     return np.reshape(sums, (order, _TALLY_WIDTH)).tolist()
 
 
@@ -128,11 +165,11 @@ def framed_ids(word_ids: np.ndarray, words_per_text: np.ndarray, order: int) ->
     return ids
 
 
-def _by_shard(rows: DataFrame, shards: int, per_task: int = 1) -> GroupedData:
+def _by_shard(rows: DataFrame, shards: range, per_task: int = 1) -> GroupedData:
     """A group for every shard, even an empty one. Tasks take shards in turn, since hashing would pile some up."""
-    placeholders = rows.sparkSession.range(shards, numPartitions=1).selectExpr("int(id) AS shard")
+    placeholders = rows.sparkSession.range(shards.start, shards.stop, numPartitions=1).selectExpr("int(id) AS shard")
     complete = rows.unionByName(placeholders, allowMissingColumns=True)
-    return complete.repartitionById(math.ceil(shards / per_task), "shard").groupBy("shard")
+    return complete.repartitionById(math.ceil(len(shards) / per_task), "shard").groupBy("shard")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
