@@ -9,6 +9,8 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 
+from ticketloom.learning.linear import fit_to_counts
+from ticketloom.learning.sparse import in_even_tasks
 from ticketloom.sources.scratch import materialize, materialize_tallying
 from ticketloom.sources.store import Figures, JobResult, Store
 
@@ -18,6 +20,8 @@ log = logging.getLogger(__name__)
 ITERATION_LIMIT = 1000
 # It has stopped improving once its gradient, or the gain of twenty iterations, is below this share of the loss.
 TOLERANCE = 1e-3
+# Up to this many examples, a pass over them costs so little that Spark's own estimator is the quickest.
+SMALL_HISTORY = 10_000
 
 # Every task hands in a whole gradient in every iteration, so a task should have many examples to show for it.
 _EXAMPLES_PER_TASK = 5000
@@ -26,6 +30,8 @@ _EXAMPLES_PER_TASK = 5000
 class Predictor(ABC):
     """A model together with the way its output is read. One that had nothing to learn from gives a neutral answer."""
 
+    _FEATURES_ARE_COUNTS = False
+
     def __init__(self, model: PipelineModel | None, fit_figures: Figures | None = None):
         self.model = model
         self.fit_figures = fit_figures or {}
@@ -37,13 +43,20 @@ class Predictor(ABC):
         if not figures["rows"]:
             log.warning("%s has no examples to learn from", cls.__name__)
             return cls(None)
-        examples = examples.coalesce(math.ceil(figures["rows"] / _EXAMPLES_PER_TASK))
         *preparation, estimator = cls._stages(figures["rows"])
-        fitted = Pipeline(stages=[*preparation, estimator.setMaxIter(ITERATION_LIMIT).setTol(tolerance)]).fit(examples)
+        estimator.setMaxIter(ITERATION_LIMIT).setTol(tolerance)
+        if cls._FEATURES_ARE_COUNTS and figures["rows"] > SMALL_HISTORY:
+            prepared = Pipeline(stages=preparation).fit(examples)
+            model, iterations = fit_to_counts(estimator, prepared.transform(in_even_tasks(examples, figures["rows"])))
+            fitted = PipelineModel([*prepared.stages, model])
+        else:
+            examples = examples.coalesce(math.ceil(figures["rows"] / _EXAMPLES_PER_TASK))
+            fitted = Pipeline(stages=[*preparation, estimator]).fit(examples)
+            iterations = fitted.stages[-1].summary.totalIterations
         fitted.save(path)
         # A freshly fitted model holds on to its session, which Spark 4.1 cannot send to tasks once the session has
         # observed a DataFrame. The saved model is free of it.
-        return cls(PipelineModel.load(path), convergence(cls.__name__, fitted.stages[-1].summary.totalIterations))
+        return cls(PipelineModel.load(path), convergence(cls.__name__, iterations))
 
     @classmethod
     def load(cls, store: Store) -> Self:

@@ -38,6 +38,7 @@ _LABELS = ("reviewed_category", "reviewed_tags")
 class TechnicalTriage(Predictor):
     """Gives a ``score`` from 0 to 1 that a ticket holds a technical issue."""
 
+    _FEATURES_ARE_COUNTS = True
     _IS_TECHNICAL = f"reviewed_category != '{NO_ISSUE}'"
 
     @classmethod
