@@ -49,3 +49,11 @@ def test_triage_finds_the_same_scores_with_four_bytes_a_weight_and_pass(history,
     found, expected, bytes_a_pass = fit_both_ways(ticket_models.TechnicalTriage)
     assert by_ticket(found, history, "score") == pytest.approx(by_ticket(expected, history, "score"), abs=1e-3)
     assert bytes_a_pass <= 4 * found.model.stages[-1].numFeatures + 16
+
+
+def test_tags_get_the_same_weights_in_fewer_iterations(history, fit_both_ways):
+    found, expected, _ = fit_both_ways(ticket_models.TagClassifier)
+    both = (fit.model.transform(history).orderBy("id").select("probability").collect() for fit in (found, expected))
+    for own, other in zip(*both, strict=True):
+        assert own.probability.toArray() == pytest.approx(other.probability.toArray(), abs=2e-3)
+    assert found.fit_figures["iterations"] < expected.fit_figures["iterations"]
