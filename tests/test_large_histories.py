@@ -57,3 +57,10 @@ def test_tags_get_the_same_weights_in_fewer_iterations(history, fit_both_ways):
     for own, other in zip(*both, strict=True):
         assert own.probability.toArray() == pytest.approx(other.probability.toArray(), abs=2e-3)
     assert found.fit_figures["iterations"] < expected.fit_figures["iterations"]
+
+
+def test_resolution_times_are_the_same_with_four_bytes_a_weight_and_pass(history, fit_both_ways):
+    found, expected, bytes_a_pass = fit_both_ways(ticket_models.ResolutionTimeModel)
+    own, other = (by_ticket(fit, history, "predicted_hours") for fit in (found, expected))
+    assert own == pytest.approx(other, rel=2e-3)
+    assert bytes_a_pass <= 4 * found.model.stages[-1].numFeatures + 16
